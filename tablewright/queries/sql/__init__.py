@@ -1,8 +1,10 @@
 """DuckDB statements of what the queries return, which the tests compare them with.
 
 ``NAME.sql`` states the result of the query ``NAME``, over views that are named after the tables.
+In it, ``{{PART}}`` stands for the common table expressions in ``shared/PART.sql``.
 """
 
+import re
 from importlib import resources
 
 
@@ -13,5 +15,6 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The SQL text for one query."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The complete SQL text for one query."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(f"shared/{part[1]}"), text).strip()
