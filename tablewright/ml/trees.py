@@ -26,6 +26,14 @@ from tablewright.sources.scratch import enable_checkpoints, materialize
 
 _VECTOR = "_features"
 
+# Partitions grow from the first size to the second as the training set grows.
+_SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 10_000, 250_000
+
+
+def _partitions(n_rows: int) -> int:
+    """Few enough that the statistics which every task sends for every node do not dominate."""
+    return math.ceil(max(math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _LARGE_PARTITION_ROWS))
+
 
 def _all_present(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"nanvl(double({quoted(n)}), NULL) IS NOT NULL" for n in names))
@@ -74,9 +82,7 @@ class TreeRegressor(Regressor):
     maxDepth = param("maxDepth", "most splits on the way to a leaf")
     maxBins = param("maxBins", "number of quantile bins whose edges are the candidate thresholds")
     seed = param("seed", "seed of all sampling")
-    rowsPerTask = param("rowsPerTask", "most training rows per partition, on average")
-    minTasks = param("minTasks", "fewest partitions; lower it when many fits run side by side")
-    defaults = {"maxDepth": 10, "maxBins": 32, "seed": 42, "rowsPerTask": 250_000, "minTasks": 1}
+    defaults = {"maxDepth": 10, "maxBins": 32, "seed": 42}
 
     @abstractmethod
     def _learner(self, spark: SparkSession) -> Estimator:
@@ -100,9 +106,8 @@ class TreeRegressor(Regressor):
         if not n_examples:
             raise NoRowsError("There are no complete rows to learn from")
 
-        tasks = max(self.get("minTasks"), math.ceil(n_examples / self.get("rowsPerTask")))
         training = (
-            examples.repartition(tasks, *examples.columns)
+            examples.repartition(_partitions(n_examples), *examples.columns)
             .sortWithinPartitions(*examples.columns)
             .select(array_to_vector(F.col("entries")).alias(_VECTOR), "label", "weight")
             .withMetadata(_VECTOR, {"ml_attr": {"num_attrs": len(features)}})
@@ -130,7 +135,7 @@ class RandomForest(TreeRegressor):
     """The mean of many trees, each grown on its own bootstrap resample of the rows."""
 
     numTrees = param("numTrees", "number of trees")
-    defaults = {"numTrees": 100, "rowsPerTask": 50_000, "minTasks": 4}
+    defaults = {"numTrees": 100}
 
     def _learner(self, spark: SparkSession) -> Estimator:
         # Each task holds the split statistics of as many nodes as this allows, so more memory
@@ -155,7 +160,7 @@ class GradientBoosting(TreeRegressor):
 
     stages = param("stages", "number of trees; the first is the starting value and counts in full")
     learningRate = param("learningRate", "share of the residuals that each later tree takes on")
-    defaults = {"stages": 100, "learningRate": 0.1, "maxDepth": 3, "rowsPerTask": 50_000}
+    defaults = {"stages": 100, "learningRate": 0.1, "maxDepth": 3, "maxBins": 64}
 
     def _examples(self, rows: DataFrame) -> tuple[FeatureVector, DataFrame]:
         features, bins = list(self.get("inputCols")), self.get("maxBins")

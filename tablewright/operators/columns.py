@@ -23,6 +23,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"The input lacks the columns {absent}; it has {present}")
 
 
+def keyed_by(df: DataFrame, key: str) -> DataFrame:
+    """Check that the table has the key, and drop the row number if the key makes it needless."""
+    require_columns(df, [key])
+    return df if key == ROW_NO else df.drop(ROW_NO)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """All columns but the row number."""
     return [name for name in df.columns if name != ROW_NO]

@@ -12,7 +12,7 @@ from tablewright.functions.names import quoted
 from tablewright.ml.imputers import MedianImputer, ModeImputer
 from tablewright.ml.scalers import StandardScaler
 from tablewright.ml.vocabulary import LabelEncoder
-from tablewright.operators.columns import ROW_NO, drop_columns, numeric_columns, require_columns
+from tablewright.operators.columns import drop_columns, keyed_by, numeric_columns, require_columns
 from tablewright.operators.duplicates import N_COPIES, count_copies
 from tablewright.operators.features import with_family_size, with_is_alone, with_title
 from tablewright.operators.frequencies import value_counts
@@ -68,8 +68,7 @@ def prepare_classification(
     ``split_counts``. Returns the cleaned rows with their ``split`` and ``_scaled`` columns.
     """
     require_columns(raw, settings.columns)
-    if settings.key != ROW_NO:
-        raw = raw.drop(ROW_NO)
+    raw = keyed_by(raw, settings.key)
     copies = materialize(count_copies(raw))
     derived = with_family_size(copies.drop(N_COPIES), *settings.relatives)
     derived = with_title(with_is_alone(derived), settings.name)

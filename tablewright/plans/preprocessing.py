@@ -5,12 +5,13 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.ml.dummies import MAX_DUMMY_COLUMNS, AutoEncoder, AutoEncoderModel
+from tablewright.ml.imputers import FillModel
 from tablewright.ml.transforms import FEATURE_INPUTS, FeatureChain, Rounder
-from tablewright.operators.columns import TARGETS, choose_target, numeric_columns, require_columns
+from tablewright.operators.columns import TARGETS, choose_target, keyed_by, numeric_columns
 from tablewright.operators.duplicates import N_COPIES, count_copies
 from tablewright.operators.outliers import trim_outliers
 from tablewright.operators.profile import quality_report_of_copies
@@ -26,7 +27,7 @@ from tablewright.operators.splits import (
     with_split,
     with_stratified_split,
 )
-from tablewright.operators.tidy import keep_non_negative
+from tablewright.operators.tidy import is_non_negative, keep_non_negative
 from tablewright.plans.cleaning import fill_and_tidy
 from tablewright.session import concurrently, small_table, union_all
 from tablewright.sources.outputs import OutputFolder
@@ -85,46 +86,48 @@ def preprocess(
     ``model_<name>`` that puts new raw rows through the same steps without dropping any.
     """
     key, target = settings.key or raw.columns[0], choose_target(raw, settings.targets)
-    require_columns(raw, [key])
+    raw = keyed_by(raw, key)
 
     # The only shuffle of whole rows. Every later step is a scan of some of their columns.
     copies = materialize(count_copies(raw))
-    quality, cleaner = concurrently(
+    distinct, numbers = copies.drop(N_COPIES), numeric_columns(raw, [key])
+    cleaner, _ = concurrently(
         output.spark,
-        lambda: output.write_csv(f"quality_{name}", quality_report_of_copies(copies)).collect(),
-        partial(fill_and_tidy([key]).fit, copies.drop(N_COPIES)),
+        partial(fill_and_tidy([key]).fit, distinct),
+        partial(output.write_csv, f"quality_{name}", quality_report_of_copies(copies)),
     )
-    numbers, rounder = numeric_columns(raw, [key]), Rounder(excludeCols=[key])
-    valid = keep_non_negative(cleaner.transform(copies.drop(N_COPIES)), numbers)
-    n_valid, trimmed = concurrently(output.spark, valid.count, partial(trim_outliers, valid, numbers))
+    valid = keep_non_negative(cleaner.transform(distinct), numbers)
+    trimmed, cleaning_counts = concurrently(
+        output.spark,
+        partial(trim_outliers, valid, numbers),
+        partial(_cleaning_counts, copies, cleaner.stages[0], numbers),
+    )
+    rounder = Rounder(excludeCols=[key])
     kept = materialize(rounder.transform(trimmed))
 
     labelled, features = _split_and_learn(kept, key, target, settings)
     encoder, chain = features.stages
     rows = features.transform(labelled)
-    writes = [kept.count, partial(output.write_csv, f"cleaned_{name}", _flattened(rows, encoder))]
+    writes = [partial(output.write_csv, f"cleaned_{name}", _flattened(rows, encoder))]
     if settings.split_first:
         model = PipelineModel([*cleaner.stages, rounder, encoder, *chain.stages])
         writes.append(partial(output.write_model, f"model_{name}", model))
-    n_kept, *_ = concurrently(output.spark, *writes)
+    n_kept, *_ = concurrently(output.spark, kept.count, *writes)
 
     sizes = split_sizes(n_kept, settings.test_share, settings.valid_share)
-    fills = cleaner.stages[0].get("medians") | cleaner.stages[0].get("modes")
-    account = (
-        name,
-        quality[0].n_rows,
-        quality[0].n_rows - quality[0].n_duplicates,
-        sum(entry.n_missing for entry in quality if entry.column_name in fills),
-        n_valid,
-        n_kept,
-        len(encoder.get("binary")),
-        encoder.get("nDummies"),
-        target,
-        *[sizes[part] for part in (TRAIN, VALID, TEST)],
-    )
+    widths = (len(encoder.get("binary")), encoder.get("nDummies"))
+    parts = (sizes[TRAIN], sizes[VALID], sizes[TEST])
+    account = (name, *cleaning_counts, n_kept, *widths, target, *parts)
     return Preprocessed(rows, small_table(output.spark, [account], _ACCOUNT))
 
 
+def _cleaning_counts(copies: DataFrame, filler: FillModel, numbers: Sequence[str]) -> Row:
+    """The raw rows, the distinct rows, their filled cells, and those of them without negatives."""
+    filled = filler.transform(copies, {filler.countCol: "_n_filled"})
+    valid = F.count_if(is_non_negative(filled, numbers))
+    return filled.agg(F.sum(N_COPIES), F.count("*"), F.sum("_n_filled"), valid).first()
+
+
 def _split_and_learn(
     kept: DataFrame, key: str, target: str, settings: PreprocessSettings
 ) -> tuple[DataFrame, PipelineModel]:

@@ -8,7 +8,7 @@ from tablewright.ml.dummies import AutoEncoder
 from tablewright.ml.evaluation import fit_if_possible
 from tablewright.ml.linear import COEFFICIENTS, LeastSquares
 from tablewright.ml.selection import holdout_predictions, standard_models
-from tablewright.operators.columns import ROW_NO, data_columns
+from tablewright.operators.columns import ROW_NO, data_columns, text_columns
 from tablewright.operators.splits import SPLIT
 from tablewright.plans.cleaning import clean_table
 from tablewright.queries.tables import EXAMS, HOUSING, SCORE, SCORE_PROBLEM, load, modelling_rows
@@ -75,7 +75,8 @@ def housing_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares coefficients of price on the cleaned numbers and dummies of a home."""
     homes = clean_table(load(spark, data_dir, HOUSING).where("price IS NOT NULL"))
     encoded = AutoEncoder(binaryCodes=False).fit(homes).transform(homes)
-    features = data_columns(encoded.drop("price"))
+    # Text that is still there has only one value, and so tells nothing.
+    features = data_columns(encoded.drop("price", *text_columns(encoded)))
     return _coefficients(LeastSquares(inputCols=features, labelCol="price"), encoded)
 
 

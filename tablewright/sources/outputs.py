@@ -31,6 +31,11 @@ _COMPLETE_MARKER = "_SUCCESS"
 _OUTPUT_NAME = re.compile(r"\w[\w=-]*(/\w[\w=-]*)*")
 
 
+def load_model(spark: SparkSession, path: str) -> Transformer:
+    """Load a saved model of whatever class."""
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
 class OutputFolder:
     """A folder of named outputs. Writing a name again replaces it, so jobs can simply be rerun.
 
@@ -97,4 +102,4 @@ class OutputFolder:
         Location(self.spark, self.path(f"{name}/{_COMPLETE_MARKER}")).touch()
 
     def read_model(self, name: str) -> Transformer:
-        return DefaultParamsReader.loadParamsInstance(self.path(name), self.spark)
+        return load_model(self.spark, self.path(name))

@@ -1,7 +1,9 @@
 """Compare tables as unordered collections of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,12 @@ def assert_same_table(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: f
     assert_same_rows(actual[list(expected.columns)], expected, tolerance)
 
 
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
