@@ -65,8 +65,8 @@ def header_names(line: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """The unquoted field, or null if it is empty or a missing-value marker."""
-    spellings = [f"{quote}{marker}{quote}" for marker in ("", *MISSING_MARKERS) for quote in ("", '"')]
-    return F.when(~field.isin(spellings), unquoted(field))
+    bare = ["", *MISSING_MARKERS]
+    return F.when(~field.isin(bare + [f'"{marker}"' for marker in bare]), unquoted(field))
 
 
 def is_number(text: Column) -> Column:

@@ -57,15 +57,18 @@ def cross_products(
     in the number of columns, and so within whole-stage code generation.
     """
     names = [f"x{index}" for index in range(len(values))]
-    rows = df.select(*by, *values).toDF(*by, *names).dropna(subset=names)
+    rows = df.select(*by, *values).toDF(*by, *names)
     [means] = rows.selectExpr(*[f"avg({name})" for name in names]).collect()
-    if means[0] is None:
+    if None in means:
         return {}
 
     shifted = [f"{name} - double('{mean}') AS {name}" for name, mean in zip(names, means)]
+    # Incomplete rows get no factors. A filter would be pushed down and compute the values twice.
+    is_complete = f"least(true, {', '.join(f'{name} IS NOT NULL' for name in names)})"
+    factors = f"if({is_complete}, array(1D, {', '.join(names)}), NULL)"
     matrix_rows = (
         rows.selectExpr(*by, *shifted)
-        .selectExpr("*", f"posexplode(array(1D, {', '.join(names)})) AS (factor_no, factor)")
+        .selectExpr("*", f"posexplode({factors}) AS (factor_no, factor)")
         .groupBy(*by, "factor_no")
         .agg(F.expr(f"array(sum(factor), {', '.join(f'sum(factor * {x})' for x in names)})"))
     )

@@ -1,15 +1,18 @@
 """Encode each text column by its cardinality: a 0/1 code for two values, dummies for more."""
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.errors import TooManyValuesError
+from tablewright.errors import DataError, TooManyValuesError
 from tablewright.functions.names import column
 from tablewright.ml.base import ColumnEstimator, Stage, param
 from tablewright.ml.vocabulary import LabelEncoder, VocabularyModel
 from tablewright.operators.columns import text_columns
-from tablewright.operators.frequencies import count_values, distinct_counts
+from tablewright.operators.frequencies import distinct_counts, present_values
 
 # Beyond this many dummies a table with one column for each is impractical.
 MAX_DUMMY_COLUMNS = 1_000
@@ -26,7 +29,6 @@ class AutoEncoderModel(Stage, Model):
 
     binary = param("binary", "the smaller and the larger value of each two-valued column")
     baselines = param("baselines", "the smallest value of each column that becomes dummies")
-    nDummies = param("nDummies", "number of dummies over all columns")
     dummyValues = param("dummyValues", "the values that get a column; None if they are too many")
     vocabulary = param("vocabulary", "how to look values up in the table, if they are too many")
     listCol = param("listCol", "column to add with the names of the row's true dummies")
@@ -40,11 +42,14 @@ class AutoEncoderModel(Stage, Model):
     @property
     def dummy_columns(self) -> dict[str, tuple[str, str]]:
         """Each boolean column's name, with the source column and value that it stands for."""
-        return {
-            f"{name}_{value}": (name, value)
-            for name, values in (self.get("dummyValues") or {}).items()
-            for value in values
-        }
+        return dict(_named_dummies(self.get("dummyValues") or {}))
+
+    def count_dummies(self, learned_from: DataFrame) -> int:
+        """The number of dummies. If they are only listed, counting them takes a shuffle."""
+        if self.has_dummy_columns:
+            return len(self.dummy_columns)
+        sizes = distinct_counts(learned_from, list(self.get("baselines"))).collect()
+        return sum(row.n_distinct - 1 for row in sizes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         changes = {
@@ -96,51 +101,64 @@ class AutoEncoder(ColumnEstimator):
     }
 
     def _fit(self, dataset: DataFrame) -> AutoEncoderModel:
-        binary, baselines, n_dummies = {}, {}, 0
-        for name, (size, smallest, largest) in self._extents(dataset).items():
+        limit = self.get("maxColumns")
+        sketches = _sketch_columns(dataset, self._columns(dataset, text_columns))
+        # A column that is estimated at twice the limit is surely too wide, so it is not shuffled.
+        narrow = [name for name, sketch in sketches.items() if sketch.size <= 2 * (limit + 2)]
+        values = _sorted_values(dataset, narrow)
+
+        binary, baselines = {}, {}
+        for name, sketch in sketches.items():
+            size = len(values[name]) if name in values else sketch.size
             if size == 2 and self.get("binaryCodes"):
-                binary[name] = (smallest, largest)
+                binary[name] = values[name]
             elif size >= 2:
-                baselines[name] = smallest
-                n_dummies += size - 1
-        learned = {
-            "binary": binary,
-            "baselines": baselines,
-            "nDummies": n_dummies,
-            "listCol": self.get("listCol"),
-        }
+                baselines[name] = sketch.smallest
+        learned = {"binary": binary, "baselines": baselines, "listCol": self.get("listCol")}
 
-        if n_dummies <= self.get("maxColumns"):
-            return AutoEncoderModel(**learned, dummyValues=_dummy_values(dataset, list(baselines)))
+        dummy_values = {name: values[name][1:] for name in baselines if name in values}
+        if len(dummy_values) == len(baselines) and sum(map(len, dummy_values.values())) <= limit:
+            _require_unused_names(dataset, dummy_values)
+            return AutoEncoderModel(**learned, dummyValues=dummy_values)
         if not self.get("listCol"):
             raise TooManyValuesError(
-                f"The columns {list(baselines)} give {n_dummies} dummies, but at most "
-                f"{self.get('maxColumns')} can be columns; exclude some, or set listCol"
+                f"The columns {list(baselines)} give more than {limit} dummies; exclude some, "
+                "raise maxColumns, or set listCol"
             )
         if not self.get("expectUnseen"):
             return AutoEncoderModel(**learned)
         lookup = LabelEncoder(inputCols=list(baselines), nullIsValue=False).fit(dataset)
         return AutoEncoderModel(lookup.table, **learned, vocabulary=lookup.get("columns"))
 
-    def _extents(self, df: DataFrame) -> dict[str, list]:
-        """The number of values, the smallest and the largest, of each column that has any."""
-        names = self._columns(df, text_columns)
-        if not names:
-            return {}
-        figures = (F.count("value_text"), F.min("value_text"), F.max("value_text"))
-        rows = count_values(df, names).groupBy("column_name").agg(*figures).collect()
-        found = {name: extent for name, *extent in rows}
-        return {name: found[name] for name in names if name in found}
 
+def _sketch_columns(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+    """Each column's ``smallest`` value and the ``size`` of its vocabulary, to about 10 percent."""
+    sketches = [
+        F.struct(F.min(value).alias("smallest"), F.approx_count_distinct(value, 0.1).alias("size"))
+        for value in map(column, names)
+    ]
+    return dict(zip(names, df.agg(*sketches).collect()[0])) if names else {}
 
-def _dummy_values(df: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    """The sorted values but the smallest, of columns that are known to have few."""
+
+def _sorted_values(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The values, in code-point order, of columns that are known to have few."""
     values: dict[str, list[str]] = {name: [] for name in names}
     if names:
-        pairs = count_values(df, names).select("column_name", "value_text").dropna()
-        for name, value in pairs.collect():
+        for name, value in present_values(df, names).select("column_name", "value_text").collect():
             values[name].append(value)
-    return {name: sorted(found)[1:] for name, found in values.items()}
+    return {name: sorted(found) for name, found in values.items()}
+
+
+def _named_dummies(dummy_values: Mapping[str, Sequence[str]]) -> list[tuple[str, tuple[str, str]]]:
+    pairs = [(name, value) for name, values in dummy_values.items() for value in values]
+    return [(f"{name}_{value}", (name, value)) for name, value in pairs]
+
+
+def _require_unused_names(df: DataFrame, dummy_values: Mapping[str, Sequence[str]]) -> None:
+    """Fail if a dummy would replace another column. Spark's names ignore case."""
+    names = [*df.columns, *[dummy for dummy, _ in _named_dummies(dummy_values)]]
+    if taken := [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]:
+        raise DataError(f"Several columns would be named {taken}; normalize the text, or rename")
 
 
 def encoding_widths(df: DataFrame) -> DataFrame:

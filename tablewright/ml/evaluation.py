@@ -20,8 +20,9 @@ from tablewright.ml.base import PREDICTION
 from tablewright.ml.cross_products import cross_products
 from tablewright.ml.linear import LeastSquares, weighted_sum
 from tablewright.ml.resampling import Resampling, Subset
+from tablewright.ml.trees import concurrent_fits
 from tablewright.operators.columns import ROW_NO, nan_to_null, select_columns
-from tablewright.session import concurrently, fit_slots, small_table, union_all
+from tablewright.session import concurrently, small_table, union_all
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,7 @@ def trial_predictions(
     plan: Resampling, problem: Problem, models: Mapping[str, Estimator]
 ) -> DataFrame:
     """Each row once per ``model`` and ``trial_no`` that tests it, with its ``prediction``."""
-    spark = plan.rows.sparkSession
-    fits = concurrently(spark, *_fit_tasks(plan, problem, models), limit=fit_slots(spark))
-    return union_all(fit.predictions for fit in fits)
+    return union_all(fits.predictions for fits in _run(plan, _fit_tasks(plan, problem, models)))
 
 
 def evaluate(
@@ -97,7 +96,6 @@ def evaluate(
     A model is released as soon as it is scored, unless it was trained on the subset ``keep``.
     Adjusted R2 counts the problem's features, also for a model that expands them.
     """
-    spark = plan.rows.sparkSession
     actual, n_features = number(problem.target), len(problem.features)
     metrics = regression_metrics(actual, F.col(PREDICTION), n_features, score_constant)
 
@@ -111,7 +109,7 @@ def evaluate(
 
     scored, kept = {}, {}
     tasks = [partial(score, task) for task in _fit_tasks(plan, problem, models)]
-    for figures, fitted in concurrently(spark, *tasks, limit=parallelism or fit_slots(spark)):
+    for figures, fitted in _run(plan, tasks, parallelism):
         scored |= figures
         kept |= fitted
 
@@ -123,7 +121,12 @@ def evaluate(
     ]
     fields = ["model_no int", "model string", *plan.label_fields, "n_test long"]
     schema = ", ".join([*fields, *[f"{metric} double" for metric in METRICS]])
-    return Evaluation(small_table(spark, rows, schema), kept)
+    return Evaluation(small_table(plan.rows.sparkSession, rows, schema), kept)
+
+
+def _run(plan: Resampling, tasks: Sequence[Callable], parallelism: int | None = None) -> list:
+    limit = parallelism or (concurrent_fits(plan.rows) if len(tasks) > 1 else 1)
+    return concurrently(plan.rows.sparkSession, *tasks, limit=limit)
 
 
 def _fit_tasks(
@@ -138,11 +141,25 @@ def _fit_tasks(
     return tasks
 
 
-def _per_trial(rows: DataFrame, tests: Mapping[int, Subset]) -> DataFrame:
+def _per_scheme(plan: Resampling, rows: DataFrame) -> DataFrame:
+    """Each row once per ``_scheme``, with its ``_part`` in that scheme."""
+    return rows.select("*", F.posexplode(F.array(*plan.schemes)).alias("_scheme", "_part"))
+
+
+def _part_keys(plan: Resampling, subset: Subset) -> list[tuple[int, int]]:
+    """The values of ``_scheme`` and ``_part`` that make up the subset."""
+    return [(plan.schemes.index(subset.scheme), part) for part in subset.parts]
+
+
+def _per_trial(plan: Resampling, rows: DataFrame, tests: Mapping[int, Subset]) -> DataFrame:
     """Each row once per ``trial_no`` whose test set holds it."""
-    memberships = ", ".join(f"if({test.condition}, {no}, NULL)" for no, test in tests.items())
-    listed = rows.withColumn("trial_no", F.expr(f"explode(array({memberships}))"))
-    return listed.where("trial_no IS NOT NULL")
+    # One row per trial and part, whatever the size of the table.
+    tested_parts = small_table(
+        rows.sparkSession,
+        [(trial_no, *key) for trial_no, test in tests.items() for key in _part_keys(plan, test)],
+        "trial_no int, _scheme int, _part int",
+    )
+    return _per_scheme(plan, rows).join(F.broadcast(tested_parts), ["_scheme", "_part"])
 
 
 def _fit_one(
@@ -151,18 +168,17 @@ def _fit_one(
     model = fit_if_possible(estimator, plan.rows.where(train.condition))
     tests = {no: trial.test for no, trial in enumerate(plan.trials) if trial.train == train}
     tested = plan.rows.where(" OR ".join(test.condition for test in tests.values()))
-    predictions = _per_trial(predict(model, tested), tests).withColumn("model", F.lit(name))
+    predictions = _per_trial(plan, predict(model, tested), tests).withColumn("model", F.lit(name))
     return _Fits({(name, train): model}, _prediction_columns(predictions, problem))
 
 
 def _fit_linear(plan: Resampling, problem: Problem, models: Mapping[str, LeastSquares]) -> _Fits:
     terms = {name: term for model in models.values() for name, term in model.terms().items()}
-    parts = plan.rows.select("*", F.posexplode(F.array(*plan.schemes)).alias("_scheme", "_part"))
-    by_part = cross_products(parts, [*terms.values(), number(problem.target)], ["_scheme", "_part"])
+    values = [*terms.values(), number(problem.target)]
+    by_part = cross_products(_per_scheme(plan, plan.rows), values, ["_scheme", "_part"])
 
     def solve(model: LeastSquares, train: Subset) -> Transformer | None:
-        keys = [(plan.schemes.index(train.scheme), part) for part in train.parts]
-        products = [by_part[key] for key in keys if key in by_part]
+        products = [by_part[key] for key in _part_keys(plan, train) if key in by_part]
         own_columns = [*map(list(terms).index, model.term_names()), len(terms)]
         return model.solve(reduce(operator.add, products).select(own_columns)) if products else None
 
@@ -184,7 +200,7 @@ def _fit_linear(plan: Resampling, problem: Problem, models: Mapping[str, LeastSq
         ],
         "trial_no int, model string, _weights array<double>",
     )
-    tested = _per_trial(plan.rows, {no: trial.test for no, trial in enumerate(plan.trials)})
+    tested = _per_trial(plan, plan.rows, {no: trial.test for no, trial in enumerate(plan.trials)})
     intercept, *slopes = [F.expr(f"_weights[{index}]") for index in range(len(terms) + 1)]
     predictions = tested.join(F.broadcast(lookup), "trial_no").withColumn(
         PREDICTION, weighted_sum(list(terms.values()), slopes) + intercept

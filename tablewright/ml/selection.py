@@ -53,11 +53,13 @@ def linear_models(problem: Problem) -> dict[str, Estimator]:
     }
 
 
-def standard_models(problem: Problem, seed: int = SEED) -> dict[str, Estimator]:
+def standard_models(
+    problem: Problem, seed: int = SEED, forest_blocks: int | None = None
+) -> dict[str, Estimator]:
     """The five linear and three tree-based candidates, from the simplest on."""
     return linear_models(problem) | {
         "tree": DecisionTree(**problem.params, seed=seed),
-        "forest": RandomForest(**problem.params, seed=seed),
+        "forest": RandomForest(**problem.params, seed=seed, blocks=forest_blocks),
         "boosting": GradientBoosting(**problem.params, seed=seed),
     }
 

@@ -11,7 +11,7 @@ from tablewright.ml.base import ColumnEstimator, Stage, param
 from tablewright.ml.scalers import ScalerModel
 from tablewright.operators.columns import numeric_columns, text_columns
 from tablewright.operators.features import with_family_size, with_name_length, with_price_per_area
-from tablewright.operators.quantiles import Quartiles, exact_quartiles
+from tablewright.operators.quantiles import Quartiles, quartiles
 from tablewright.operators.statistics import moments
 from tablewright.operators.tidy import normalize_text, round_numbers
 
@@ -126,7 +126,7 @@ class FeatureChain(ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         names = self._columns(dataset, numeric_columns)
-        boxes = exact_quartiles(dataset, names)
+        boxes = quartiles(dataset, names)
         stages = [
             ScalerModel(scales={name: (box.median, _divisor(box)) for name, box in boxes.items()}),
             LogModel(loggedCols=[name for name, box in boxes.items() if _is_logged(box)]),

@@ -1,8 +1,12 @@
 """Regression trees, random forests and gradient boosting, grown by MLlib.
 
-These estimators give MLlib its rows in a layout that depends on nothing but their content. Its
-sampling goes by partition and position, so this is what makes a fit repeatable, also when a lost
-partition is computed again.
+MLlib makes a pass over its examples for every level of every tree in turn, and only ever looks at
+the bin that a feature falls in. So once a table has more rows than there are combinations of bins,
+the rows of each combination are first merged into one example with their count and mean target.
+Under squared loss that gives the same trees, and the passes no longer grow with the table.
+
+The examples are laid out by nothing but their content. MLlib samples by partition and position, so
+this is what makes a fit repeatable, also when a lost partition is computed again.
 """
 
 import math
@@ -10,6 +14,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +25,16 @@ from tablewright.functions.names import quoted
 from tablewright.functions.numeric import number
 from tablewright.ml.base import PREDICTION, Regressor, Stage, param
 from tablewright.operators.columns import ROW_NO
-from tablewright.operators.quantiles import exact_quantiles
-from tablewright.session import task_memory
+from tablewright.operators.quantiles import quantiles
+from tablewright.session import heap_size, task_memory
 from tablewright.sources.scratch import enable_checkpoints, materialize
 
 _VECTOR = "_features"
 
 # Partitions grow from the first size to the second as the training set grows.
 _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 10_000, 250_000
+# The heap that one forest needs while it is grown and scored.
+_FIT_BYTES = 2**30
 
 
 def _partitions(n_rows: int) -> int:
@@ -35,18 +42,19 @@ def _partitions(n_rows: int) -> int:
     return math.ceil(max(math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _LARGE_PARTITION_ROWS))
 
 
-def _all_present(names: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"nanvl(double({quoted(n)}), NULL) IS NOT NULL" for n in names))
+def concurrent_fits(rows: DataFrame) -> int:
+    """How many models to fit to these rows at a time.
 
+    Enough to keep the cores busy, as far as the heap allows. Every fit caches its examples, so
+    fits that each fill the cluster run one after the other.
+    """
+    spark = rows.sparkSession
+    to_keep_busy = 4 * spark.sparkContext.defaultParallelism // _partitions(rows.count() or 1)
+    return max(1, min(to_keep_busy, heap_size(spark) // _FIT_BYTES))
 
-def _bin_search(value: str, edges: Sequence[float], first_bin: int = 0) -> str:
-    """SQL for the number of edges below a value, as a binary search."""
-    if not edges:
-        return f"{first_bin}D"
-    middle = len(edges) // 2
-    below = _bin_search(value, edges[:middle], first_bin)
-    above = _bin_search(value, edges[middle + 1 :], first_bin + middle + 1)
-    return f"if({value} <= double('{edges[middle]}'), {below}, {above})"
+
+def _all_present(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"nanvl(double({quoted(n)}), NULL) IS NOT NULL" for n in names))
 
 
 class FeatureVector(Stage, Transformer):
@@ -56,14 +64,20 @@ class FeatureVector(Stage, Transformer):
     edges = param("edges", "the inner bin edges of each feature, if they are to be binned")
     defaults = {"edges": None}
 
-    def entries(self) -> list[Column]:
-        names, edges = self.get("inputCols"), self.get("edges")
-        if edges:
-            return [F.expr(_bin_search(quoted(name), edges[name])) for name in names]
-        return [F.zeroifnull(number(name)) for name in names]
+    def with_array(self, dataset: DataFrame) -> DataFrame:
+        """Add the vector as an array, which can be grouped and sorted by."""
+        names = self.get("inputCols")
+        values = {f"_value_{no}": F.zeroifnull(number(name)) for no, name in enumerate(names)}
+        if not self.get("edges"):
+            return dataset.withColumn(_VECTOR, F.array(*values.values()))
+        bins = [f"{value}_bin" for value in values]
+        splits = [[-math.inf, *self.get("edges")[name], math.inf] for name in names]
+        binner = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=bins)
+        binned = binner.transform(dataset.withColumns(values))
+        return binned.withColumn(_VECTOR, F.array(*bins)).drop(*values, *bins)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(_VECTOR, array_to_vector(F.array(*self.entries())))
+        return self.with_array(dataset).withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
 
 
 class CompletePrediction(Stage, Transformer):
@@ -88,38 +102,63 @@ class TreeRegressor(Regressor):
     def _learner(self, spark: SparkSession) -> Estimator:
         """The MLlib estimator, with the settings that are particular to it."""
 
-    def _examples(self, rows: DataFrame) -> tuple[FeatureVector, DataFrame]:
-        """How to build the vector, and the ``entries``, ``label`` and ``weight`` to learn from."""
-        vector = FeatureVector(inputCols=list(self.get("inputCols")))
-        return vector, rows.select(
-            *([ROW_NO] if ROW_NO in rows.columns else []),
-            F.array(*vector.entries()).alias("entries"),
-            number(self.get("labelCol")).alias("label"),
-            F.lit(1.0).alias("weight"),
-        )
+    def _blocks(self) -> int | None:
+        """How many examples the rows of one combination of bins may be merged into, if at all."""
+        return 1
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        features = list(self.get("inputCols"))
-        rows = dataset.where(_all_present([*features, self.get("labelCol")]))
-        vector, examples = self._examples(rows)
-        n_examples = examples.count()
-        if not n_examples:
+        features, target = list(self.get("inputCols")), self.get("labelCol")
+        rows = dataset.where(_all_present([*features, target]))
+        rows = rows.withColumns({"_label": number(target), "_weight": F.lit(1.0)})
+        n_rows, blocks = rows.count(), self._blocks()
+        if not n_rows:
             raise NoRowsError("There are no complete rows to learn from")
 
+        # Equal rows would share a partition, were it not for their row numbers.
+        identity = [ROW_NO] if ROW_NO in rows.columns else []
+        if blocks and n_rows > blocks * self.get("maxBins") ** len(features):
+            vector = FeatureVector(inputCols=features, edges=self._bin_edges(rows))
+            row_hash = F.xxhash64(*identity, *map(number, features), "_label")
+            examples = materialize(_merged(vector.with_array(rows), F.pmod(row_hash, blocks)))
+            n_rows = examples.count()
+        else:
+            vector = FeatureVector(inputCols=features)
+            examples = vector.with_array(rows).select(*identity, _VECTOR, "_label", "_weight")
+        trees = self._grow(examples, _partitions(n_rows))
+        return PipelineModel([vector, trees, CompletePrediction(inputCols=features)])
+
+    def _bin_edges(self, rows: DataFrame) -> dict[str, list[float]]:
+        """Each feature's quantiles. The maximum is one, so that a rare flag keeps both its bins."""
+        bins = self.get("maxBins")
+        levels = [step / (bins - 1) for step in range(1, bins)]
+        found = quantiles(rows, self.get("inputCols"), levels, exact=False)
+        return {
+            name: sorted(set(filter(math.isfinite, edges))) or [0.0]
+            for name, (_, edges) in found.items()
+        }
+
+    def _grow(self, examples: DataFrame, n_partitions: int) -> Transformer:
         training = (
-            examples.repartition(_partitions(n_examples), *examples.columns)
+            examples.repartition(n_partitions, *examples.columns)
             .sortWithinPartitions(*examples.columns)
-            .select(array_to_vector(F.col("entries")).alias(_VECTOR), "label", "weight")
-            .withMetadata(_VECTOR, {"ml_attr": {"num_attrs": len(features)}})
+            .withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
+            .withMetadata(_VECTOR, {"ml_attr": {"num_attrs": len(self.get("inputCols"))}})
         )
-        learner = self._learner(dataset.sparkSession).setParams(
+        learner = self._learner(examples.sparkSession).setParams(
             featuresCol=_VECTOR,
-            weightCol="weight",
+            labelCol="_label",
+            weightCol="_weight",
             maxDepth=self.get("maxDepth"),
             maxBins=self.get("maxBins"),
             seed=self.get("seed"),
         )
-        return PipelineModel([vector, learner.fit(training), CompletePrediction(inputCols=features)])
+        return learner.fit(training)
+
+
+def _merged(binned: DataFrame, block: Column) -> DataFrame:
+    """One example per combination of bins and block, with its rows' mean target and count."""
+    groups = binned.groupBy(_VECTOR, block.alias("_block"))
+    return groups.agg(F.avg("_label").alias("_label"), F.sum("_weight").alias("_weight"))
 
 
 class DecisionTree(TreeRegressor):
@@ -132,10 +171,19 @@ class DecisionTree(TreeRegressor):
 
 
 class RandomForest(TreeRegressor):
-    """The mean of many trees, each grown on its own bootstrap resample of the rows."""
+    """The mean of many trees, each grown on its own bootstrap resample of the rows.
+
+    Resampling rows one by one rules out merging them. For a table too large for that, ``blocks``
+    deals the rows of each combination of bins into so many random blocks, and resamples those.
+    Every row still counts, and a leaf's mean varies between trees about as much as before.
+    """
 
     numTrees = param("numTrees", "number of trees")
-    defaults = {"numTrees": 100}
+    blocks = param("blocks", "blocks to resample per combination of bins; by default single rows")
+    defaults = {"numTrees": 100, "blocks": None}
+
+    def _blocks(self) -> int | None:
+        return self.get("blocks")
 
     def _learner(self, spark: SparkSession) -> Estimator:
         # Each task holds the split statistics of as many nodes as this allows, so more memory
@@ -151,28 +199,12 @@ class RandomForest(TreeRegressor):
 
 
 class GradientBoosting(TreeRegressor):
-    """Shallow trees in turn, each fitted to the residuals of those before it.
-
-    Boosting makes several passes per stage. So the rows are first merged into one example per
-    combination of feature bins, with their count and mean target. Under squared loss that gives
-    the same trees, and the hundreds of passes run over the combinations instead of the table.
-    """
+    """Shallow trees in turn, each fitted to the residuals of those before it."""
 
     stages = param("stages", "number of trees; the first is the starting value and counts in full")
     learningRate = param("learningRate", "share of the residuals that each later tree takes on")
     defaults = {"stages": 100, "learningRate": 0.1, "maxDepth": 3, "maxBins": 64}
 
-    def _examples(self, rows: DataFrame) -> tuple[FeatureVector, DataFrame]:
-        features, bins = list(self.get("inputCols")), self.get("maxBins")
-        found = exact_quantiles(rows, features, [step / bins for step in range(1, bins)])
-        edges = {name: sorted(set(values) - {None}) for name, (_, values) in found.items()}
-        vector = FeatureVector(inputCols=features, edges=edges)
-        merged = rows.groupBy(F.array(*vector.entries()).alias("entries")).agg(
-            F.avg(number(self.get("labelCol"))).alias("label"),
-            F.count("*").cast("double").alias("weight"),
-        )
-        return vector, materialize(merged)
-
     def _learner(self, spark: SparkSession) -> Estimator:
         enable_checkpoints(spark)
         # MLlib fits each tree to twice the residuals, so its step is half the learning rate.

@@ -4,6 +4,8 @@ MLlib's ``StringIndexer`` gathers all labels on one machine. Here the vocabulary
 numbered by a distributed sort and applied by a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Model, feature
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,12 @@ from tablewright.functions.names import column
 from tablewright.functions.numeric import integer_array
 from tablewright.ml.base import ColumnEstimator, Stage, param
 from tablewright.operators.columns import select_columns, text_columns
-from tablewright.operators.frequencies import count_values
+from tablewright.operators.frequencies import (
+    count_values,
+    per_column,
+    present_values,
+    sort_order,
+)
 from tablewright.operators.ranking import with_position
 
 # A column's vocabulary is broadcast up to this measured size, and joined by a shuffle beyond it.
@@ -36,19 +43,22 @@ class VocabularyModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for name, facts in self.get("columns").items():
-            entries = self.table.where(F.col("column_name") == name)
-            entries = entries.selectExpr("value_text AS _value", "code AS _code")
-            rows = dataset.withColumn("_value", column(name).cast("string"))
-            if facts["broadcast"]:
-                joined = rows.join(F.broadcast(entries), "_value", "left")
-            else:
-                joined = _salted_join(rows, entries, facts["hot_hashes"])
+            coded = self._with_code(dataset.withColumn("_value", column(name).cast("string")), name)
             code = F.when(F.col("_value").isNull(), facts["null_code"]).otherwise(F.col("_code"))
             output = name + self.get("suffix")
             layout = list(dict.fromkeys([*dataset.columns, output]))
-            dataset = select_columns(joined.withColumn(output, code), layout)
+            dataset = select_columns(coded.withColumn(output, code), layout)
         return dataset
 
+    def _with_code(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the ``_code`` that each ``_value`` has in the named column's vocabulary."""
+        facts = self.get("columns")[name]
+        entries = self.table.where(F.col("column_name") == name)
+        entries = entries.selectExpr("value_text AS _value", "code AS _code")
+        if facts["broadcast"]:
+            return rows.join(F.broadcast(entries), "_value", "left")
+        return _salted_join(rows, entries, facts["hot_hashes"])
+
 
 def _salted_join(rows: DataFrame, entries: DataFrame, hot_hashes: list[int]) -> DataFrame:
     """Left-join on ``_value``, spreading the rows with null or a hot value by their partition."""
@@ -118,22 +128,14 @@ class _VocabularyEstimator(ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> VocabularyModel:
         names = self._columns(dataset, text_columns)
-        counts = count_values(dataset, names)
-        if not self.get("nullIsValue"):
-            counts = counts.where("value_text IS NOT NULL")
-        order = [F.col("value_text").isNull(), F.col("sort_key")]
+        counts = (count_values if self.get("nullIsValue") else present_values)(dataset, names)
+        order = [F.col("value_text").isNull(), *sort_order(counts)]
         table = with_position(counts, order, "code", within="column_name").drop("sort_key")
 
-        measures = table.groupBy("column_name").agg(
-            F.count("*"),
-            F.zeroifnull(F.sum(F.octet_length("value_text"))),
-            F.sum("n_rows"),
-            F.max(F.when(F.col("value_text").isNull(), F.col("code"))),
-        )
-        measured = {name: figures for name, *figures in measures.collect()}
+        measured = {name: figures for name, *figures in _measure(table, names).collect()}
         columns = {}
         for name in names:
-            size, text_bytes, n_rows, null_code = measured.get(name, (0, 0, 0, None))
+            size, text_bytes, n_rows, null_code = measured[name]
             small = text_bytes + size * ENTRY_BYTES <= self.get("broadcastBytes")
             columns[name] = {
                 "size": size,
@@ -144,6 +146,18 @@ class _VocabularyEstimator(ColumnEstimator):
         return self.model_type(table, columns=columns, suffix=self.get("suffix"))
 
 
+def _measure(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per column: its entries, their bytes, the rows that they stand for, and null's code."""
+    return per_column(
+        table,
+        names,
+        F.count("code"),
+        F.zeroifnull(F.sum(F.octet_length("value_text"))),
+        F.sum("n_rows"),
+        F.max(F.when(F.col("value_text").isNull(), F.col("code"))),
+    )
+
+
 def _hot_hashes(table: DataFrame, name: str, n_rows: int) -> list[int]:
     """Hashes of the column's hot values, of which there are at most ``1 / HOT_SHARE``."""
     hot = table.where((F.col("column_name") == name) & (F.col("n_rows") >= n_rows * HOT_SHARE))

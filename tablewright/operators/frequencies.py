@@ -39,11 +39,17 @@ def count_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _present_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def present_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``count_values`` without the missing values."""
     return count_values(df, names).where("value_text IS NOT NULL")
 
 
-def _per_column(figures: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+def sort_order(counts: DataFrame) -> list[Column]:
+    """The fields of ``sort_key``. Sorting by them is much faster than sorting by the struct."""
+    return [F.col("sort_key")[slot] for slot in counts.schema["sort_key"].dataType.names]
+
+
+def per_column(figures: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by column, with a row also for a column that has no values."""
     listed = small_table(figures.sparkSession, [(name,) for name in names], "column_name string")
     padded = figures.unionByName(listed, allowMissingColumns=True)
@@ -52,13 +58,13 @@ def _per_column(figures: DataFrame, names: Sequence[str], *aggregates: Column) -
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's non-missing values with their counts, the most frequent first."""
-    counts = _present_values(df, names).drop("sort_key")
+    counts = present_values(df, names).drop("sort_key")
     return counts.orderBy("column_name", F.desc("n_rows"), "value_text")
 
 
 def ranked_value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``value_counts`` with a ``value_rank`` from 1 in each column; ties go by ``value_text``."""
-    counts = _present_values(df, names).drop("sort_key")
+    counts = present_values(df, names).drop("sort_key")
     order = [F.desc("n_rows"), F.asc("value_text")]
     ranked = with_position(counts, order, "value_rank", within="column_name")
     return ranked.select(*counts.columns, (F.col("value_rank") + 1).alias("value_rank"))
@@ -66,7 +72,7 @@ def ranked_value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's number of distinct non-missing values."""
-    return _per_column(count_values(df, names), names, F.count("value_text").alias("n_distinct"))
+    return per_column(count_values(df, names), names, F.count("value_text").alias("n_distinct"))
 
 
 def column_modes(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -75,11 +81,11 @@ def column_modes(df: DataFrame, names: Sequence[str]) -> DataFrame:
     The smallest value wins a tie. Spark's ``mode`` would hold all distinct values in one task.
     """
     by_count = (
-        _present_values(df, names)
+        present_values(df, names)
         .groupBy("column_name", "n_rows")
         .agg(F.min_by("value_text", "sort_key").alias("smallest"), F.count("*").alias("n_tied"))
     )
-    return _per_column(
+    return per_column(
         by_count,
         names,
         F.max_by("smallest", "n_rows").alias("mode_text"),
@@ -93,5 +99,5 @@ def modes(df: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     if not names:
         return {}
     winner = F.min_by("value_text", F.struct(-F.col("n_rows"), "sort_key"))
-    found = dict(_present_values(df, names).groupBy("column_name").agg(winner).collect())
+    found = dict(present_values(df, names).groupBy("column_name").agg(winner).collect())
     return {name: found.get(name) for name in names}

@@ -3,17 +3,18 @@
 Medians, quartiles and exactly sized random splits all come down to this. Spark's ``percentile``
 gathers every distinct value in one task, and a sort moves the whole column. Instead:
 
-1. Count the values in cells of a logarithmic grid, with each cell's smallest and largest value.
-   Running totals tell which cell holds a wanted rank.
+1. Count the values in the cells of a grid, with each cell's smallest and largest value. Running
+   totals tell which cell holds a wanted rank.
 2. If that cell has only one distinct value, or the rank is its first or last, the answer is known.
 3. Otherwise cut that cell alone into equal slices and repeat.
 
 Each pass is a scan with map-side aggregation, so a value that fills a third of the table shuffles
-as one row per task. Columns of small integers take one pass, most others two, and none more than
-five. Only the cells that hold a wanted rank leave the cluster.
+as one row per task. Columns of small integers take one pass and most others two, and a later pass
+reads only the columns that are still open. The number of cells does not depend on the number of
+rows, and only those that hold a wanted rank leave the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,10 +22,39 @@ from pyspark.sql import functions as F
 
 from tablewright.session import small_table
 
-# Cells of the first pass per factor of e: each is 0.4% wide, so integers to 256 get their own.
-GRID_DENSITY = 256
 # Slices that each later pass cuts a cell into.
 SLICES = 65_536
+# A first grid for values of unknown scale. Its cells are 0.1% wide, so that every integer up to
+# 1,024 has its own.
+_LOGARITHMIC_GRID = "floor(ln(abs(double(value)) + 1E-300) * 1024)"
+
+
+@dataclass(frozen=True)
+class Series:
+    """Several series of numbers in one table, numbered from 0.
+
+    Attributes:
+        values: One expression per series, either all doubles or all bigints. Null is skipped.
+        group: A row's group, from 0. Each group has its own series, numbered on from the last.
+        weight: How many times a row counts.
+    """
+
+    df: DataFrame
+    values: Sequence[Column]
+    group: Column | int = 0
+    weight: Column | int = 1
+
+    def stacked(self, needed: Collection[int] | None = None) -> DataFrame:
+        """Rows of ``series``, ``value`` and ``weight``. Series not ``needed`` may be left out."""
+        width = len(self.values)
+        read = range(width) if needed is None else {series % width for series in needed}
+        values = [value if no in read else F.lit(None) for no, value in enumerate(self.values)]
+        return (
+            self.df.select(F.lit(self.group), F.lit(self.weight), F.posexplode(F.array(*values)))
+            .toDF("group_no", "weight", "value_no", "value")
+            .where("value IS NOT NULL")
+            .selectExpr(f"group_no * {width} + value_no AS series", "value", "weight")
+        )
 
 
 @dataclass(frozen=True)
@@ -35,49 +65,48 @@ class Selection:
     values: dict[int, float] = field(default_factory=dict)
 
 
-def as_series(df: DataFrame, values: Sequence[Column], weight: Column | None = None) -> DataFrame:
-    """Stack expressions of one type as series 0, 1, ... in the layout of ``select_ranks``."""
-    return df.select(
-        F.posexplode(F.array(*values)).alias("series", "value"),
-        (F.lit(1) if weight is None else weight).alias("weight"),
-    )
-
-
-def select_ranks(values: DataFrame, ranks: Column, slices: int = SLICES) -> dict[int, Selection]:
-    """Look up ranks in several series at once. A series without values is left out.
+def select_ranks(
+    series: Series,
+    ranks: Column,
+    grid: Column | None = None,
+    slices: int = SLICES,
+    tolerance: float = 0,
+) -> dict[int, Selection]:
+    """Look up ranks in all the series at once. A series without values is left out.
 
-    ``values`` has the columns ``series``, ``value`` (double or bigint; null is skipped) and
-    ``weight`` (how many times the row counts). ``ranks`` is the array of wanted ranks, as an
-    expression that may use the columns ``series`` and ``total``.
+    ``ranks`` is the array of wanted ranks, as an expression of the columns ``series`` and
+    ``total``. ``grid`` numbers the cells of the first pass, as an expression of ``series`` that
+    never falls as ``value`` rises. A grid that suits the data saves passes; any gives the same
+    answer. With a ``tolerance``, a value will do whose rank is off by that share of the total.
     """
-    values = values.where("value IS NOT NULL")
     found: dict[int, Selection] = {}
-    histogram = _grid_histogram(values)
+    histogram = _grid_histogram(series, F.expr(_LOGARITHMIC_GRID) if grid is None else grid)
     while True:
         open_cells = []
         for cell in _cells_holding(histogram, ranks):
-            known = _known_values(cell)
+            known = _known_values(cell, tolerance * cell.total)
             found.setdefault(cell.series, Selection(cell.total)).values.update(known)
             if len(known) < len(cell.ranks):
                 open_cells.append(cell)
         if not open_cells:
             return found
-        histogram = _sliced_histogram(values, open_cells, slices)
+        histogram = _sliced_histogram(series, open_cells, slices)
 
 
-def _count_cells(values: DataFrame, *keys: str) -> DataFrame:
+def _count_cells(values: DataFrame, *keys: Column | str) -> DataFrame:
     figures = ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")
-    return values.groupBy(*map(F.expr, keys)).agg(*map(F.expr, figures))
+    return values.groupBy(*keys).agg(*map(F.expr, figures))
 
 
-def _grid_histogram(values: DataFrame) -> DataFrame:
-    magnitude = f"floor(ln(abs(double(value))) * {GRID_DENSITY})"
-    return _count_cells(values, "series", "value > 0", magnitude).selectExpr(
+def _grid_histogram(series: Series, grid: Column) -> DataFrame:
+    # No cell reaches across 0, so the width of a cell cannot overflow.
+    return _count_cells(series.stacked(), "series", F.expr("value >= 0"), grid).selectExpr(
         "*", "sum(size) OVER (PARTITION BY series) AS total", "0L AS before"
     )
 
 
-def _sliced_histogram(values: DataFrame, cells: Sequence[Row], slices: int) -> DataFrame:
+def _sliced_histogram(series: Series, cells: Sequence[Row], slices: int) -> DataFrame:
+    values = series.stacked({cell.series for cell in cells})
     kind = values.schema["value"].dataType.simpleString()
     bounds = small_table(
         values.sparkSession,
@@ -86,7 +115,7 @@ def _sliced_histogram(values: DataFrame, cells: Sequence[Row], slices: int) -> D
     )
     # There is at most one open cell per wanted rank, whatever the size of the table.
     inside = values.join(F.broadcast(bounds), "series").where("value BETWEEN bottom AND top")
-    slice_no = f"floor((value - bottom) / (top - bottom) * {slices})"
+    slice_no = F.expr(f"floor((value - bottom) / (top - bottom) * {slices})")
     return _count_cells(inside, "series", "total", "before", slice_no)
 
 
@@ -101,8 +130,10 @@ def _cells_holding(histogram: DataFrame, ranks: Column) -> list[Row]:
     )
 
 
-def _known_values(cell: Row) -> dict[int, float]:
+def _known_values(cell: Row, slack: float) -> dict[int, float]:
+    """The values of those of the cell's ranks that lie at most ``slack`` from one of its ends."""
     if cell.low == cell.high:
         return dict.fromkeys(cell.ranks, cell.low)
-    ends = {cell.start: cell.low, cell.start + cell.size - 1: cell.high}
-    return {rank: ends[rank] for rank in cell.ranks if rank in ends}
+    first, last = cell.start, cell.start + cell.size - 1
+    nearest = {rank: min((rank - first, cell.low), (last - rank, cell.high)) for rank in cell.ranks}
+    return {rank: end for rank, (distance, end) in nearest.items() if distance <= slack}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import double, number
-from tablewright.operators.quantiles import Quartiles, exact_quartiles, quartiles
+from tablewright.operators.quantiles import Quartiles, quartiles
 from tablewright.operators.statistics import Moments, moments
 from tablewright.session import concurrently, small_table
 
@@ -50,7 +50,7 @@ def z_outliers(
 
 def iqr_outliers(df: DataFrame, name: str, known: Quartiles | None = None) -> DataFrame:
     """The rows that break the interquartile rule, with the fences that they lie beyond."""
-    box = known or exact_quartiles(df, [name])[name]
+    box = known or quartiles(df, [name])[name]
     fences = dict(zip(("lower_fence", "upper_fence"), map(double, box.fences)))
     return df.where(is_iqr_outlier(name, box)).withColumns(fences)
 
@@ -58,7 +58,7 @@ def iqr_outliers(df: DataFrame, name: str, known: Quartiles | None = None) -> Da
 def compare_outlier_rules(df: DataFrame, names: Sequence[str], limit: float = Z_LIMIT) -> DataFrame:
     """Per column: how many values break both rules, only one of them, or neither."""
     spreads, boxes = concurrently(
-        df.sparkSession, partial(moments, df, names), partial(exact_quartiles, df, names)
+        df.sparkSession, partial(moments, df, names), partial(quartiles, df, names)
     )
 
     def figures(name: str) -> Column:

@@ -53,24 +53,22 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(df: DataFrame) -> DataFrame:
-    """Per data column: position, type and missing count, with the table's shape and repeats."""
-    return quality_report_of_copies(count_copies(df))
-
-
-def quality_report_of_copies(copies: DataFrame) -> DataFrame:
-    """``quality_report`` from the result of ``count_copies``, for jobs that have it anyway."""
-    table = copies.drop(N_COPIES)
-    names = data_columns(table)
-    totals = copies.agg(
-        _missing_by_column(names, N_COPIES).alias("missing"),
-        F.zeroifnull(F.sum(N_COPIES)).alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-    )
-    figures = totals.select(
-        F.explode("missing").alias("column_name", "n_missing"),
-        "n_rows",
+def quality_report(df: DataFrame, n_distinct: int | None = None) -> DataFrame:
+    """Per data column: position, type and missing count, with the table's shape and repeats.
+
+    A job that has already dropped the repeats saves the shuffle by passing ``n_distinct`` rows.
+    """
+    names = data_columns(df)
+    if n_distinct is None:
+        rows, weight, distinct = count_copies(df), N_COPIES, F.count("*")
+    else:
+        rows, weight, distinct = nan_to_null(df), "1L", F.lit(n_distinct)
+    n_rows = F.zeroifnull(F.sum(F.expr(weight)))
+    totals = rows.agg(
+        _missing_by_column(names, weight).alias("missing"),
+        n_rows.alias("n_rows"),
         F.lit(len(names)).alias("n_columns"),
-        F.expr("n_rows - n_distinct").alias("n_duplicates"),
+        (n_rows - distinct).alias("n_duplicates"),
     )
-    return F.broadcast(schema_profile(table)).join(figures, "column_name")
+    figures = totals.select(F.explode("missing").alias("column_name", "n_missing"), "*")
+    return F.broadcast(schema_profile(df)).join(figures.drop("missing"), "column_name")

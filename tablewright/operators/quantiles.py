@@ -1,4 +1,8 @@
-"""Exact interpolated quantiles, and estimated ones for when a single pass has to do."""
+"""Exact interpolated quantiles, and estimates of bounded rank error that mostly take one pass.
+
+The estimates stop ``select_ranks`` early. That is faster than ``percentile_approx``, merges no
+summaries in a single task, and gives the same figures however the rows are stored.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import number
-from tablewright.operators.order_statistics import Selection, as_series, select_ranks
+from tablewright.operators.order_statistics import Selection, Series, select_ranks
 
 # Tukey's rule: the fences lie this many interquartile ranges outside the quartiles.
 FENCE_FACTOR = 1.5
-# An estimated quantile is off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 5_000
+# The rank of an estimated quantile is off by at most this share of the values.
+RANK_TOLERANCE = 0.0009
 
 
 class Quantiles(NamedTuple):
@@ -47,8 +51,12 @@ class Quartiles:
         return self.q1 - FENCE_FACTOR * self.iqr, self.q3 + FENCE_FACTOR * self.iqr
 
 
-def exact_quantiles(
-    df: DataFrame, names: Sequence[str], levels: Sequence[float], weight: Column | None = None
+def quantiles(
+    df: DataFrame,
+    names: Sequence[str],
+    levels: Sequence[float],
+    weight: Column | int = 1,
+    exact: bool = True,
 ) -> dict[str, Quantiles]:
     """Quantiles of each column, interpolated linearly at position ``(n - 1) * level``.
 
@@ -58,11 +66,11 @@ def exact_quantiles(
         raise ValueError(f"Quantile levels must lie between 0 and 1, not {list(levels)}")
     if not names:
         return {}
-    neighbours = ", ".join(
-        f"{side}((total - 1) * {float(level)}D)" for level in levels for side in ("floor", "ceil")
-    )
-    series = as_series(df, [number(name) for name in names], weight)
-    found = select_ranks(series, F.expr(f"array({neighbours})"))
+    listed = ", ".join(f"{float(level)}D" for level in levels)
+    neighbours = "array(floor((total - 1) * level), ceil((total - 1) * level))"
+    ranks = F.expr(f"flatten(transform(array({listed}), level -> {neighbours}))")
+    series = Series(df, [number(name) for name in names], weight=weight)
+    found = select_ranks(series, ranks, tolerance=0 if exact else RANK_TOLERANCE)
     selections = [found.get(series_no, Selection()) for series_no in range(len(names))]
     return {
         name: Quantiles(selection.total, [_interpolate(selection, level) for level in levels])
@@ -83,32 +91,13 @@ def _interpolate(selection: Selection, level: float) -> float | None:
 
 
 def medians(
-    df: DataFrame, names: Sequence[str], weight: Column | None = None
+    df: DataFrame, names: Sequence[str], weight: Column | int = 1
 ) -> dict[str, float | None]:
     """Each column's middle value, or the mean of its middle pair."""
-    found = exact_quantiles(df, names, [0.5], weight)
-    return {name: quantiles.values[0] for name, quantiles in found.items()}
-
-
-def exact_quartiles(df: DataFrame, names: Sequence[str]) -> dict[str, Quartiles]:
-    """The exact five-number summary of each column."""
-    found = exact_quantiles(df, names, [0, 0.25, 0.5, 0.75, 1])
-    return {name: Quartiles(n_values, *values) for name, (n_values, values) in found.items()}
-
-
-def estimated_quartiles(df: DataFrame, names: Sequence[str]) -> dict[str, Quartiles]:
-    """Five-number summaries from one pass. Counts and extremes are exact, quartiles sketched."""
-
-    def summary(value: Column) -> Column:
-        sketch = F.percentile_approx(value, [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-        return F.struct(F.count(value), F.min(value), sketch[0], sketch[1], sketch[2], F.max(value))
-
-    if not names:
-        return {}
-    [row] = df.agg(*[summary(number(name)) for name in names]).collect()
-    return {name: Quartiles(*figures) for name, figures in zip(names, row)}
+    return {name: median for name, (_, [median]) in quantiles(df, names, [0.5], weight).items()}
 
 
 def quartiles(df: DataFrame, names: Sequence[str], exact: bool = True) -> dict[str, Quartiles]:
-    """Five-number summaries, exact unless estimates are asked for."""
-    return exact_quartiles(df, names) if exact else estimated_quartiles(df, names)
+    """The five-number summary of each column. Counts and extremes are always exact."""
+    found = quantiles(df, names, [0, 0.25, 0.5, 0.75, 1], exact=exact)
+    return {name: Quartiles(n_values, *values) for name, (n_values, values) in found.items()}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import TooManyValuesError
 from tablewright.functions.names import column
 from tablewright.functions.numeric import integer_array, label_from
-from tablewright.operators.order_statistics import Selection, as_series, select_ranks
+from tablewright.operators.order_statistics import SLICES, Selection, Series, select_ranks
 from tablewright.operators.ranking import with_position
 
 SEED = 42
@@ -84,19 +84,37 @@ def random_order(key: str, seed: int = SEED, repeat_no: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(repeat_no), column(key))
 
 
-def part_starts(values: DataFrame, sizes: Sequence[Sequence[int]]) -> list[list[int | None]]:
+def _part_starts(
+    series: Series, sizes: Sequence[Sequence[int]], grid: Column | None = None
+) -> list[list[int | None]]:
     """For each series, cut into consecutive parts: the first value of every part but the first.
 
-    ``values`` is laid out for ``select_ranks``. A part that lies past the last value gets None.
+    A part that lies past the last value gets None.
     """
     ranks = [list(accumulate(parts[:-1])) for parts in sizes]
-    found = select_ranks(values, F.array(*map(integer_array, ranks))[F.col("series")])
+    found = select_ranks(series, F.array(*map(_of_series, zip(*ranks))), grid)
     return [
-        [found.get(series, Selection()).values.get(rank) for rank in wanted]
-        for series, wanted in enumerate(ranks)
+        [found.get(series_no, Selection()).values.get(rank) for rank in wanted]
+        for series_no, wanted in enumerate(ranks)
     ]
 
 
+def _random_part_starts(hashes: Series, sizes: Sequence[Sequence[int]]) -> list[list[int | None]]:
+    """``_part_starts`` of a ``random_order``, mostly in a single pass.
+
+    Hashes are evenly spread, so a hash tells its own rank among n to within ``3 * sqrt(n)``. The
+    grid is fine that close to where a part begins, and lumps all other rows together.
+    """
+    *ranks, total = map(_of_series, zip(*map(accumulate, sizes)))
+    likely_rank, reach = (F.col("value") / 2.0**64 + 0.5) * total, 3 * F.sqrt(total)
+    grids = [F.width_bucket(likely_rank, rank - reach, rank + reach, SLICES) for rank in ranks]
+    return _part_starts(hashes, sizes, sum(grids))
+
+
+def _of_series(figures: Sequence[int]) -> Column:
+    return integer_array(figures)[F.col("series")]
+
+
 def with_split(
     df: DataFrame,
     key: str,
@@ -107,7 +125,7 @@ def with_split(
     """Add a random ``split`` of 'train', 'test' and, with a ``valid_share``, 'valid'."""
     order = random_order(key, seed)
     sizes = split_sizes(df.count(), test_share, valid_share)
-    [starts] = part_starts(as_series(df, [order]), [list(sizes.values())])
+    [starts] = _random_part_starts(Series(df, [order]), [list(sizes.values())])
     return df.withColumn(SPLIT, label_from(order, starts, list(sizes)))
 
 
@@ -124,9 +142,9 @@ def with_stratified_split(
     class_no = F.zeroifnull(F.array_position(classes, column(label))).cast("int")
     order = random_order(key, seed)
     sizes = stratified_sizes(class_sizes, test_share, valid_share)
-    values = df.select(class_no, order, F.lit(1)).toDF("series", "value", "weight")
-    starts = part_starts(values, [list(parts.values()) for parts in sizes])
-    own_starts = [integer_array(by_class)[class_no] for by_class in zip(*starts)]
+    by_class = Series(df, [order], group=class_no)
+    starts = _random_part_starts(by_class, [list(parts.values()) for parts in sizes])
+    own_starts = [integer_array(of_part)[class_no] for of_part in zip(*starts)]
     return df.withColumn(SPLIT, label_from(order, own_starts, [TEST, VALID, TRAIN]))
 
 
@@ -146,7 +164,7 @@ def shuffled_folds(
 ) -> list[Column]:
     """A row's fold in each of ``repeats`` independent shufflings, all found in the same scans."""
     orders = [random_order(key, seed, repeat_no) for repeat_no in range(repeats)]
-    starts = part_starts(as_series(df, orders), [fold_sizes(df.count(), folds)] * repeats)
+    starts = _random_part_starts(Series(df, orders), [fold_sizes(df.count(), folds)] * repeats)
     return [label_from(order, cuts, range(folds)) for order, cuts in zip(orders, starts)]
 
 
@@ -167,7 +185,7 @@ def with_repeated_folds(
 def ordered_parts(df: DataFrame, key: str, sizes: Sequence[int]) -> Column:
     """A row's part, from 0, when the rows are cut into the given sizes along an integer key."""
     order = column(key).cast("long")
-    [starts] = part_starts(as_series(df, [order]), [sizes])
+    [starts] = _part_starts(Series(df, [order]), [sizes])
     return label_from(order, starts, range(len(sizes)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import pearson, share
 from tablewright.functions.numeric import number
-from tablewright.operators.quantiles import exact_quantiles, exact_quartiles, quartiles
+from tablewright.operators.quantiles import quantiles, quartiles
 from tablewright.session import concurrently, small_table
 
 _FIVE_NUMBERS = "min_value double, q1 double, median_value double, q3 double, max_value double"
@@ -61,7 +61,7 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles."""
     spark = df.sparkSession
     spreads, boxes = concurrently(
-        spark, partial(moments, df, names), partial(exact_quartiles, df, names)
+        spark, partial(moments, df, names), partial(quartiles, df, names)
     )
     rows = [
         (name, m.n_values, m.mean, m.sample_deviation, q.minimum, q.q1, q.median, q.q3, q.maximum)
@@ -72,7 +72,7 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def five_number_summary(df: DataFrame, names: Sequence[str], exact: bool = True) -> DataFrame:
-    """Per column: count, extremes and quartiles, which take one pass if they may be estimates."""
+    """Per column: count, extremes, and exact or estimated quartiles."""
     rows = [
         (name, q.n_values, q.minimum, q.q1, q.median, q.q3, q.maximum)
         for name, q in quartiles(df, names, exact).items()
@@ -82,7 +82,7 @@ def five_number_summary(df: DataFrame, names: Sequence[str], exact: bool = True)
 
 def percentiles(df: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per column and percent, with the exact interpolated percentile."""
-    found = exact_quantiles(df, names, [percent / 100 for percent in percents])
+    found = quantiles(df, names, [percent / 100 for percent in percents])
     rows = [
         (name, percent, n_values, value)
         for name, (n_values, values) in found.items()

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -28,14 +28,9 @@ def round_numbers(df: DataFrame, places: int = 2, exclude: Collection[str] = ())
     return df.withColumns(floats | decimals)
 
 
-def is_non_negative(df: DataFrame, names: Sequence[str]) -> Column:
-    """Whether every named column is at least 0. A missing value fails."""
+def keep_non_negative(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows in which every named column is present and at least 0."""
     # Comparing the bare columns lets the tests reach the Parquet scan.
     tests = [f"{quoted(name)} >= 0" for name in names]
     tests += [f"NOT isnan({quoted(name)})" for name in floating_columns(df) if name in names]
-    return F.expr(" AND ".join(tests) or "true")
-
-
-def keep_non_negative(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows in which every named column is present and at least 0."""
-    return df.where(is_non_negative(df, names))
+    return df.where(" AND ".join(tests) or "true")

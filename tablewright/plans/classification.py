@@ -13,10 +13,10 @@ from tablewright.ml.imputers import MedianImputer, ModeImputer
 from tablewright.ml.scalers import StandardScaler
 from tablewright.ml.vocabulary import LabelEncoder
 from tablewright.operators.columns import drop_columns, keyed_by, numeric_columns, require_columns
-from tablewright.operators.duplicates import N_COPIES, count_copies
+from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.features import with_family_size, with_is_alone, with_title
 from tablewright.operators.frequencies import value_counts
-from tablewright.operators.profile import quality_report_of_copies
+from tablewright.operators.profile import quality_report
 from tablewright.operators.splits import SEED, SPLIT, TEST_SHARE, TRAIN, with_stratified_split
 from tablewright.operators.statistics import describe
 from tablewright.plans.exports import train_test_files
@@ -69,28 +69,24 @@ def prepare_classification(
     """
     require_columns(raw, settings.columns)
     raw = keyed_by(raw, settings.key)
-    copies = materialize(count_copies(raw))
-    derived = with_family_size(copies.drop(N_COPIES), *settings.relatives)
-    derived = with_title(with_is_alone(derived), settings.name)
-    rows = drop_columns(derived, [settings.name, *settings.dropped])
+    derived = with_is_alone(with_family_size(drop_repeats(raw), *settings.relatives))
+    derived = with_title(derived, settings.name)
+    # The only shuffle of whole rows. The long texts are gone before the result is stored.
+    rows = materialize(drop_columns(derived, [settings.name, *settings.dropped]))
 
     prepared, _ = concurrently(
         output.spark,
         partial(_write_datasets, rows, output, settings),
-        partial(_write_reports, raw, copies, rows, output, settings),
+        partial(_write_reports, raw, rows, output, settings),
     )
     return prepared
 
 
 def _write_reports(
-    raw: DataFrame,
-    copies: DataFrame,
-    rows: DataFrame,
-    output: OutputFolder,
-    settings: ClassificationSettings,
+    raw: DataFrame, rows: DataFrame, output: OutputFolder, settings: ClassificationSettings
 ) -> None:
     reports = {
-        "quality": quality_report_of_copies(copies),
+        "quality": quality_report(raw, n_distinct=rows.count()),
         "numeric_summary": describe(raw, numeric_columns(raw, [settings.key])),
         "value_counts": value_counts(raw, [settings.label]).union(value_counts(rows, ["title"])),
     }
@@ -114,11 +110,12 @@ def _write_datasets(
         partial(numbers.fit, rows),
         partial(texts.fit, rows),
     )
-    cleaned = materialize(encoder.transform(filler.transform(labelled)))
+    filled = filler.transform(labelled)
+    cleaned = encoder.transform(filled)
 
-    train = cleaned.where(F.col(SPLIT) == TRAIN)
+    train = filled.where(F.col(SPLIT) == TRAIN)
     scaler = StandardScaler(inputCols=[*settings.scaled, "family_size"]).fit(train)
-    class_sizes = cleaned.groupBy(SPLIT, quoted(label)).agg(F.count("*").alias("n_rows"))
+    class_sizes = labelled.groupBy(SPLIT, quoted(label)).agg(F.count("*").alias("n_rows"))
     split_size = F.sum("n_rows").over(Window.partitionBy(SPLIT))
     output.write_csvs(
         {

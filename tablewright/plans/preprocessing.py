@@ -5,16 +5,15 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.ml.dummies import MAX_DUMMY_COLUMNS, AutoEncoder, AutoEncoderModel
-from tablewright.ml.imputers import FillModel
 from tablewright.ml.transforms import FEATURE_INPUTS, FeatureChain, Rounder
 from tablewright.operators.columns import TARGETS, choose_target, keyed_by, numeric_columns
-from tablewright.operators.duplicates import N_COPIES, count_copies
+from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.outliers import trim_outliers
-from tablewright.operators.profile import quality_report_of_copies
+from tablewright.operators.profile import missing_counts, quality_report
 from tablewright.operators.splits import (
     SEED,
     SPLIT,
@@ -27,9 +26,9 @@ from tablewright.operators.splits import (
     with_split,
     with_stratified_split,
 )
-from tablewright.operators.tidy import is_non_negative, keep_non_negative
+from tablewright.operators.tidy import keep_non_negative
 from tablewright.plans.cleaning import fill_and_tidy
-from tablewright.session import concurrently, small_table, union_all
+from tablewright.session import concurrently, small_table
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
 
@@ -68,10 +67,14 @@ class PreprocessSettings:
 
 @dataclass(frozen=True)
 class Preprocessed:
-    """The model-ready ``rows``, each with its list of true ``dummies``, and a one-row account."""
+    """The model-ready ``rows``, each with its list of true ``dummies``, and the stages before."""
 
     rows: DataFrame
-    account: DataFrame
+    target: str
+    encoder: AutoEncoderModel
+    distinct: DataFrame
+    non_negative: DataFrame
+    kept: DataFrame
 
 
 def preprocess(
@@ -89,21 +92,15 @@ def preprocess(
     raw = keyed_by(raw, key)
 
     # The only shuffle of whole rows. Every later step is a scan of some of their columns.
-    copies = materialize(count_copies(raw))
-    distinct, numbers = copies.drop(N_COPIES), numeric_columns(raw, [key])
+    distinct = materialize(drop_repeats(raw))
     cleaner, _ = concurrently(
         output.spark,
-        partial(fill_and_tidy([key]).fit, distinct),
-        partial(output.write_csv, f"quality_{name}", quality_report_of_copies(copies)),
+        lambda: fill_and_tidy([key]).fit(distinct),
+        lambda: output.write_csv(f"quality_{name}", quality_report(raw, distinct.count())),
     )
-    valid = keep_non_negative(cleaner.transform(distinct), numbers)
-    trimmed, cleaning_counts = concurrently(
-        output.spark,
-        partial(trim_outliers, valid, numbers),
-        partial(_cleaning_counts, copies, cleaner.stages[0], numbers),
-    )
-    rounder = Rounder(excludeCols=[key])
-    kept = materialize(rounder.transform(trimmed))
+    numbers, rounder = numeric_columns(raw, [key]), Rounder(excludeCols=[key])
+    non_negative = keep_non_negative(cleaner.transform(distinct), numbers)
+    kept = materialize(rounder.transform(trim_outliers(non_negative, numbers)))
 
     labelled, features = _split_and_learn(kept, key, target, settings)
     encoder, chain = features.stages
@@ -112,20 +109,8 @@ def preprocess(
     if settings.split_first:
         model = PipelineModel([*cleaner.stages, rounder, encoder, *chain.stages])
         writes.append(partial(output.write_model, f"model_{name}", model))
-    n_kept, *_ = concurrently(output.spark, kept.count, *writes)
-
-    sizes = split_sizes(n_kept, settings.test_share, settings.valid_share)
-    widths = (len(encoder.get("binary")), encoder.get("nDummies"))
-    parts = (sizes[TRAIN], sizes[VALID], sizes[TEST])
-    account = (name, *cleaning_counts, n_kept, *widths, target, *parts)
-    return Preprocessed(rows, small_table(output.spark, [account], _ACCOUNT))
-
-
-def _cleaning_counts(copies: DataFrame, filler: FillModel, numbers: Sequence[str]) -> Row:
-    """The raw rows, the distinct rows, their filled cells, and those of them without negatives."""
-    filled = filler.transform(copies, {filler.countCol: "_n_filled"})
-    valid = F.count_if(is_non_negative(filled, numbers))
-    return filled.agg(F.sum(N_COPIES), F.count("*"), F.sum("_n_filled"), valid).first()
+    concurrently(output.spark, *writes)
+    return Preprocessed(rows, target, encoder, distinct, non_negative, kept)
 
 
 def _split_and_learn(
@@ -168,9 +153,26 @@ def preprocess_all(
     settings: Mapping[str, PreprocessSettings] | None = None,
 ) -> DataFrame:
     """``preprocess`` named tables side by side. Writes and returns one ``account`` row for each."""
-    jobs = [
-        partial(preprocess, raw, name, output, (settings or {}).get(name, PreprocessSettings()))
-        for name, raw in tables.items()
-    ]
-    results = concurrently(output.spark, *jobs)
-    return output.write_csv("account", union_all(result.account for result in results))
+
+    def run(name: str, raw: DataFrame) -> tuple:
+        own = (settings or {}).get(name, PreprocessSettings())
+        return name, *_account(raw, preprocess(raw, name, output, own), own)
+
+    accounts = concurrently(output.spark, *[partial(run, *table) for table in tables.items()])
+    return output.write_csv("account", small_table(output.spark, accounts, _ACCOUNT))
+
+
+def _account(raw: DataFrame, result: Preprocessed, settings: PreprocessSettings) -> tuple:
+    """The figures of ``_ACCOUNT`` that follow the dataset's name."""
+    *stage_counts, n_kept, n_dummies = concurrently(
+        raw.sparkSession,
+        raw.count,
+        result.distinct.count,
+        lambda: sum(row.n_missing for row in missing_counts(result.distinct).collect()),
+        result.non_negative.count,
+        result.kept.count,
+        lambda: result.encoder.count_dummies(result.kept),
+    )
+    sizes = split_sizes(n_kept, settings.test_share, settings.valid_share)
+    n_binary, parts = len(result.encoder.get("binary")), (sizes[TRAIN], sizes[VALID], sizes[TEST])
+    return *stage_counts, n_kept, n_binary, n_dummies, result.target, *parts

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
 from tablewright.ml.evaluation import Problem
-from tablewright.ml.selection import compare_models, learning_curve, standard_models, with_residuals
+from tablewright.ml.selection import (
+    Comparison,
+    compare_models,
+    learning_curve,
+    standard_models,
+    with_residuals,
+)
+from tablewright.ml.trees import concurrent_fits
 from tablewright.operators.charts import scatter_points
 from tablewright.operators.columns import ROW_NO, require_columns
 from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.profile import missing_counts
 from tablewright.operators.splits import FOLDS, REPEATS, SEED, SPLIT, TEST, TEST_SHARE
 from tablewright.operators.statistics import correlation_matrix
-from tablewright.session import concurrently, fit_slots
+from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
 
@@ -30,6 +37,8 @@ class StudySettings:
         metric: The figure of the comparison table that picks the winner, once rounded.
         places: The decimal places of that table.
         curve_model: The name of the model whose learning curve to measure.
+        forest_blocks: Set this, say to 32, to bound the forests' work on a very large table; see
+            ``RandomForest``.
     """
 
     features: Sequence[str] = ("study_hours", "attendance", "assignment_score")
@@ -42,6 +51,7 @@ class StudySettings:
     metric: str = "r2"
     places: int = 2
     curve_model: str = "forest"
+    forest_blocks: int | None = None
 
     @property
     def problem(self) -> Problem:
@@ -62,29 +72,10 @@ def run_study(
     """
     problem = settings.problem
     require_columns(raw, problem.columns)
-    models = models or standard_models(problem, settings.seed)
+    models = models or standard_models(problem, settings.seed, settings.forest_blocks)
     distinct = materialize(drop_repeats(raw))
     rows = problem.complete_rows(distinct)
-
-    slots = fit_slots(output.spark)
-    each = max(1, slots // 2)
-    compare = partial(
-        compare_models,
-        rows,
-        problem,
-        models,
-        test_share=settings.test_share,
-        folds=settings.folds,
-        repeats=settings.repeats,
-        seed=settings.seed,
-        metric=settings.metric,
-        places=settings.places,
-        parallelism=each,
-    )
-    measure_curve = partial(
-        learning_curve, rows, problem, models[settings.curve_model], settings.folds, parallelism=each
-    )
-    comparison, curve = concurrently(output.spark, compare, measure_curve, limit=slots)
+    comparison, curve = _compare_and_measure_curve(rows, models, settings)
     if comparison.best_model is None:
         raise NoRowsError("There are too few complete rows to learn from")
 
@@ -104,3 +95,27 @@ def run_study(
         partial(output.write_model, "best_model", comparison.best_model),
     )
     return written["comparison"]
+
+
+def _compare_and_measure_curve(
+    rows: DataFrame, models: Mapping[str, Estimator], settings: StudySettings
+) -> tuple[Comparison, DataFrame]:
+    """The comparison and the learning curve, which each get half of the concurrent fits."""
+    slots = concurrent_fits(rows)
+    shared = {"folds": settings.folds, "parallelism": max(1, slots // 2)}
+    compare = partial(
+        compare_models,
+        rows,
+        settings.problem,
+        models,
+        test_share=settings.test_share,
+        repeats=settings.repeats,
+        seed=settings.seed,
+        metric=settings.metric,
+        places=settings.places,
+        **shared,
+    )
+    curve_model = models[settings.curve_model]
+    measure_curve = partial(learning_curve, rows, settings.problem, curve_model, **shared)
+    comparison, curve = concurrently(rows.sparkSession, compare, measure_curve, limit=slots)
+    return comparison, curve

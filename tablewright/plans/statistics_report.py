@@ -20,7 +20,7 @@ from tablewright.operators.outliers import (
     with_z_scores,
     z_outliers,
 )
-from tablewright.operators.quantiles import exact_quartiles
+from tablewright.operators.quantiles import quartiles
 from tablewright.operators.statistics import moments
 from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
@@ -81,7 +81,7 @@ def report_statistics(
     name = settings.score
     require_columns(raw, [settings.key, name, settings.scatter_x, *settings.correlates.values()])
     rows = nan_to_null(raw)
-    measures = [partial(measure, rows, [name]) for measure in (moments, exact_quartiles, modes)]
+    measures = [partial(measure, rows, [name]) for measure in (moments, quartiles, modes)]
     spread, box, mode = [found[name] for found in concurrently(output.spark, *measures)]
 
     lower_fence, upper_fence = box.fences

@@ -8,6 +8,7 @@ from tablewright.ml.dummies import AutoEncoder
 from tablewright.ml.preprocessors import fill_and_one_hot
 from tablewright.ml.vocabulary import LabelEncoder, OneHotEncoder, OneHotModel
 from tablewright.operators.columns import ROW_NO
+from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.tidy import normalize_text
 from tablewright.queries.tables import (
     HOUSING,
@@ -25,10 +26,10 @@ _FEATURE_CELLS = "array<struct<feature: string, encoding_rule: string, encoded:
 def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each passenger's sex, ticket, cabin and port as sorted codes. Writes the ``codes``."""
     names = ["sex", "ticket", "cabin", "embarked"]
-    passengers = distinct_passengers(spark, data_dir, names)
+    passengers = load(spark, data_dir, PASSENGERS).select(PASSENGER_KEY, *names)
     model = LabelEncoder(inputCols=names, suffix="_code").fit(passengers)
     OutputFolder.at(spark, output_dir, "label_encode").write_table("codes", model.codes())
-    return model.transform(passengers).drop(*names)
+    return model.transform(drop_repeats(passengers)).drop(*names)
 
 
 def auto_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tablewright.ml.scalers import MinMaxScaler, RobustScaler, ScalerModel, Stan
 from tablewright.ml.transforms import EqualWidthBands, FeatureChain, LogIfNonNegative
 from tablewright.operators import features
 from tablewright.operators.columns import ROW_NO, cast_numeric
-from tablewright.operators.quantiles import estimated_quartiles
+from tablewright.operators.quantiles import quartiles
 from tablewright.queries.tables import (
     HOUSING,
     HOUSING_NUMBERS,
@@ -100,7 +100,7 @@ def robust_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def approx_impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's price and area, filled and robust-scaled by the estimated quartiles shown."""
     homes = load(spark, data_dir, HOUSING)
-    boxes = estimated_quartiles(homes, ["price", "area"])
+    boxes = quartiles(homes, ["price", "area"], exact=False)
     filler = FillModel(medians={name: box.median for name, box in boxes.items()})
     scaler = ScalerModel(scales={name: (box.median, box.iqr or 1.0) for name, box in boxes.items()})
     cells = [

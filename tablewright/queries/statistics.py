@@ -7,7 +7,7 @@ from tablewright.operators import charts, outliers, statistics
 from tablewright.operators.columns import ROW_NO
 from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.features import with_price_per_area
-from tablewright.operators.quantiles import exact_quartiles
+from tablewright.operators.quantiles import quartiles
 from tablewright.operators.ranking import best_row
 from tablewright.plans.statistics_report import EXAM_EVENTS
 from tablewright.queries.tables import (
@@ -73,7 +73,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box, fences, whiskers and outlier counts of each exam measure."""
     exams = load(spark, data_dir, EXAMS)
-    return charts.box_plots(exams, exact_quartiles(exams, [*STUDY_FEATURES, SCORE]))
+    return charts.box_plots(exams, quartiles(exams, [*STUDY_FEATURES, SCORE]))
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:

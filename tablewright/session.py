@@ -13,30 +13,31 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Used where the cluster's configuration says nothing else.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams that remember every distinct row or value must not keep them on the heap.
+# These must be set before Spark starts, so only ``build_session``'s own settings override them.
+START_SETTINGS = {
+    # Recording the Python call site of every expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# Streams that remember every distinct row or value must not keep them on the heap, nor upload all
+# of them after each batch. These apply where the cluster's configuration says nothing else.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The heap that one forest needs while it is grown and scored.
-FIT_BYTES = 2**30
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. No result depends on its settings, so any session will do."""
     builder = SparkSession.builder.appName("tablewright")
-    # Recording the Python call site of every expression triples the time to build a wide plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in STREAM_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -49,10 +50,9 @@ def task_memory(spark: SparkSession) -> int:
     return sum(each.totalOnHeapStorageMemory() for each in executors) // context.defaultParallelism
 
 
-def fit_slots(spark: SparkSession) -> int:
-    """How many models to fit at a time: enough to keep the cores busy, if the heap allows it."""
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return max(1, min(spark.sparkContext.defaultParallelism * 3 // 2, heap // FIT_BYTES))
+def heap_size(spark: SparkSession) -> int:
+    """The bytes that the JVM which plans the jobs and holds the models may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
 
 
 def small_table(

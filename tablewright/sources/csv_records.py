@@ -106,35 +106,36 @@ def non_numbers(lines: DataFrame, text_columns: Collection[str], strict: bool =
 def convert_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Give each data line either a typed ``record``, or a ``reason`` and its raw ``line``.
 
-    Columns outside the schema are ignored, and those that a file or line lacks are null.
+    Columns outside the schema are ignored, and those that a file or line lacks are null. Store
+    the result before filtering it, or Spark will convert each line twice.
     """
-    texts = {
-        f"text_{number}": field_text(F.get("fields", _position_of(field.name)))
-        for number, field in enumerate(schema)
-    }
+    # A loop over the columns keeps the generated code small enough for the JVM to compile.
+    own_fields = F.transform(F.lit(schema.names), lambda name: F.get("fields", _position_of(name)))
     values, faults = [], [F.expr(_FAULT)]
-    for text_name, field in zip(texts, schema):
-        text = F.col(text_name)
-        value = converted(text, field.dataType)
-        values.append(value.alias(field.name))
+    for position, field in enumerate(schema):
+        text = F.get("texts", position)
+        values.append(converted(text, field.dataType).alias(field.name))
         if not isinstance(field.dataType, StringType):
-            complaint = f"{field.name} is not a {field.dataType.simpleString()}"
-            faults.append(F.when(text.isNotNull() & value.isNull(), complaint))
-
-    with_texts = computed_once(lines.where("line_no > 1"), texts)
-    judged = computed_once(with_texts, {"reason": F.coalesce(*faults)})
-    is_rejected = F.col("reason").isNotNull()
-    return judged.select(
-        "file_id",
-        "file_name",
-        "line_no",
-        "reason",
-        F.when(is_rejected, F.col("line")).alias("line"),
-        F.when(~is_rejected, F.struct(*values)).alias("record"),
+            is_lost = text.isNotNull() & F.col("record")[field.name].isNull()
+            faults.append(F.when(is_lost, f"{field.name} is not a {field.dataType.simpleString()}"))
+
+    return (
+        lines.where("line_no > 1")
+        .withColumn("texts", F.transform(own_fields, field_text))
+        .withColumn("record", F.struct(*values))
+        .withColumn("reason", F.coalesce(*faults))
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "line_no",
+            "reason",
+            "if(reason IS NULL, NULL, line) AS line",
+            "if(reason IS NULL, record, NULL) AS record",
+        )
     )
 
 
-def _position_of(name: str) -> Column:
+def _position_of(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.functions.names import column
 from tablewright.functions.numeric import double
 from tablewright.operators.columns import nan_to_null
-from tablewright.operators.frequencies import count_values
+from tablewright.operators.frequencies import present_values
 from tablewright.operators.profile import missing_counts
 from tablewright.operators.quantiles import medians
 from tablewright.plans.statistics_report import ReportSettings, running_figures
@@ -28,7 +28,7 @@ def track_value_counts(
     rows: DataFrame, names: list[str], table: UpsertTable, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the counts that each batch changes into a table keyed by ``VALUE_KEYS``."""
-    counts = count_values(rows, names).where("value_text IS NOT NULL").drop("sort_key")
+    counts = present_values(rows, names).drop("sort_key")
     return start_stream(counts, table.write, table.output, "update", interval)
 
 

@@ -9,25 +9,25 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import integer_array
-from tablewright.operators.order_statistics import as_series, select_ranks
-from tablewright.operators.quantiles import Quartiles, exact_quantiles, exact_quartiles, medians
+from tablewright.operators.order_statistics import Series, select_ranks
+from tablewright.operators.quantiles import Quartiles, medians, quantiles, quartiles
 
 LEVELS = [0, 0.01, 0.25, 1 / 3, 0.5, 0.75, 0.999, 1]
 
 
-def selected(table, ranks, slices):
-    return select_ranks(as_series(table, [F.col("x")]), integer_array(ranks), slices)[0].values
+def selected(table, ranks, slices, grid=None):
+    return select_ranks(Series(table, [F.col("x")]), integer_array(ranks), grid, slices)[0].values
 
 
 def test_quartiles_interpolate(frame):
     table = frame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (math.nan,)], "x double")
-    box = exact_quartiles(table, ["x"])["x"]
+    box = quartiles(table, ["x"])["x"]
     assert box == Quartiles(4, 1, 1.75, 2.5, 4.75, 10)
     assert box.fences == (-2.75, 9.25)
 
 
 def test_a_column_without_values_has_no_quartiles(frame):
-    boxes = exact_quartiles(frame([(None, 5)], "a double, b long"), ["a", "b"])
+    boxes = quartiles(frame([(None, 5)], "a double, b long"), ["a", "b"])
     assert boxes["a"] == Quartiles(0, None, None, None, None, None)
     assert boxes["a"].fences == (None, None)
     assert boxes["b"] == Quartiles(1, 5, 5, 5, 5, 5)
@@ -43,14 +43,15 @@ def test_quantiles_equal_numpy_to_the_last_bit(frame):
         "few": rng.integers(-2, 3, n).astype(float),
     }
     table = frame(zip(*shapes.values()), ", ".join(f"{name} double" for name in shapes))
-    found = exact_quantiles(table, list(shapes), LEVELS)
+    found = quantiles(table, list(shapes), LEVELS)
     assert found == {name: (n, np.quantile(x, LEVELS).tolist()) for name, x in shapes.items()}
 
 
-def test_cells_are_cut_until_the_rank_is_found(frame):
-    values = [2**62 + step**2 for step in range(200)] + [-(2**63), 2**63 - 1]
-    ranks = [0, 1, 2, 3, 77, 200, 201]
-    found = selected(frame([(value,) for value in values], "x long"), ranks, slices=8)
+@pytest.mark.parametrize("grid", [None, "0L * series"])
+def test_cells_of_any_grid_are_cut_until_the_rank_is_found(frame, grid):
+    values = [2**62 + step**2 for step in range(200)] + [-(2**63), 0, 2**63 - 1]
+    table, ranks = frame([(value,) for value in values], "x long"), [0, 1, 2, 3, 77, 200, 201, 202]
+    found = selected(table, ranks, slices=512 if grid else 8, grid=grid and F.expr(grid))
     assert found == {rank: sorted(values)[rank] for rank in ranks}
 
 
@@ -67,4 +68,4 @@ def test_weights_count_as_repeats(frame):
 
 def test_levels_outside_the_unit_interval_are_refused(frame):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        exact_quantiles(frame([(1,)], "x long"), ["x"], [50])
+        quantiles(frame([(1,)], "x long"), ["x"], [50])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tablewright.operators import charts, outliers, statistics
-from tablewright.operators.quantiles import exact_quartiles
+from tablewright.operators.quantiles import quartiles
 from tablewright.queries import cleaning, features, tables
 from tablewright.queries.statistics import approx_quartiles
 from tests import brute_force
@@ -75,13 +75,13 @@ def test_histogram_equals_numpy(numbers, values):
 def test_charts_of_a_column_without_values(numbers):
     blank = numbers(None)
     assert charts.histogram(blank, "x").count() == 0
-    box = charts.box_plots(blank, exact_quartiles(blank, ["x"]))
+    box = charts.box_plots(blank, quartiles(blank, ["x"]))
     assert_same_rows(box, [("x", 0, *[None] * 7, 0, 0)])
 
 
 def test_a_whisker_never_reaches_into_the_box(numbers):
     table = numbers(0, 0, 0, 100)
-    [box] = charts.box_plots(table, exact_quartiles(table, ["x"])).collect()
+    [box] = charts.box_plots(table, quartiles(table, ["x"])).collect()
     assert (box.q3, box.upper_whisker, box.n_above) == (25, 25, 1)
 
 
