@@ -16,7 +16,10 @@ TITLE_PATTERN = r" ([A-Za-z]+)\."
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends, where ``trim`` would only remove spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # ``btrim`` is slow with so many characters, so text with visible ASCII at both ends skips it.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_bare = (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) <= "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def lowercase(text: Column) -> Column:

@@ -1,80 +1,75 @@
-"""Sums of products of columns, which is all that a linear model needs to know about its rows.
+"""Means and sums of products of columns, which is all that a linear model needs of its rows.
 
 They add up over parts of a table. One scan, grouped by fold, therefore fits every linear model on
 every combination of folds.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A centered sum of squares below this share of the uncentered one is rounding noise.
-_NOISE = 1e-11
-
 
 @dataclass(frozen=True)
 class CrossProducts:
-    """``sums`` is the Gram matrix of a constant 1 followed by the columns less their ``anchor``."""
+    """Some columns' means, and as ``scatter`` the sums of their products about those means."""
 
-    anchor: np.ndarray
-    sums: np.ndarray
+    n_rows: int
+    means: np.ndarray
+    scatter: np.ndarray
 
     def __add__(self, other: "CrossProducts") -> "CrossProducts":
-        return CrossProducts(self.anchor, self.sums + other.sums)
-
-    def select(self, indices: Sequence[int]) -> "CrossProducts":
+        """Pool two sets of rows, by the update of Chan, Golub and LeVeque (1979)."""
+        n_rows, gap = self.n_rows + other.n_rows, other.means - self.means
+        share = other.n_rows / n_rows
+        between = np.outer(gap, gap) * self.n_rows * share
+        return CrossProducts(
+            n_rows, self.means + gap * share, self.scatter + other.scatter + between
+        )
+
+    def select(self, indices: list[int]) -> "CrossProducts":
         """The cross products of some of the columns."""
-        kept = [0, *[index + 1 for index in indices]]
-        return CrossProducts(self.anchor[list(indices)], self.sums[np.ix_(kept, kept)])
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.sums[0, 0])
-
-    @property
-    def means(self) -> np.ndarray:
-        return self.anchor + self.sums[0, 1:] / self.n_rows
-
-    @property
-    def scatter(self) -> np.ndarray:
-        """The sums of products about the means, which are exactly 0 for a constant column."""
-        totals, products = self.sums[0, 1:], self.sums[1:, 1:]
-        centered = products - np.outer(totals, totals) / self.n_rows
-        varies = np.diag(centered) > _NOISE * np.diag(products)
-        return centered * np.outer(varies, varies)
+        scatter = self.scatter[np.ix_(indices, indices)]
+        return CrossProducts(self.n_rows, self.means[indices], scatter)
 
 
 def cross_products(
     df: DataFrame, values: Sequence[Column], by: Sequence[str] = ()
 ) -> dict[tuple, CrossProducts]:
-    """The cross products of the rows that have all values, for each of a few groups.
+    """The cross products of the rows that have all values, for each of a few groups, in one pass.
 
-    A first pass finds the means, which are subtracted so that large values do not drown small
-    differences. The second sums one row of the matrix per group key. That keeps the plan linear
-    in the number of columns, and so within whole-stage code generation.
+    Covariances are taken about running means, so large values do not drown small differences.
+    Each row of the matrix is a group of its own. That keeps the plan linear in the number of
+    columns, and so within whole-stage code generation.
     """
     names = [f"x{index}" for index in range(len(values))]
-    rows = df.select(*by, *values).toDF(*by, *names)
-    [means] = rows.selectExpr(*[f"avg({name})" for name in names]).collect()
-    if None in means:
-        return {}
-
-    shifted = [f"{name} - double('{mean}') AS {name}" for name, mean in zip(names, means)]
     # Incomplete rows get no factors. A filter would be pushed down and compute the values twice.
     is_complete = f"least(true, {', '.join(f'{name} IS NOT NULL' for name in names)})"
-    factors = f"if({is_complete}, array(1D, {', '.join(names)}), NULL)"
+    factors = f"if({is_complete}, array({', '.join(names)}), NULL)"
+    figures = (
+        "count(*) AS n_rows",
+        "min(factor) < max(factor) AS varies",
+        "if(min(factor) < max(factor), avg(factor), min(factor)) AS mean",
+        f"array({', '.join(f'covar_pop(factor, {name})' for name in names)}) AS covariances",
+    )
     matrix_rows = (
-        rows.selectExpr(*by, *shifted)
+        df.select(*by, *values)
+        .toDF(*by, *names)
         .selectExpr("*", f"posexplode({factors}) AS (factor_no, factor)")
         .groupBy(*by, "factor_no")
-        .agg(F.expr(f"array(sum(factor), {', '.join(f'sum(factor * {x})' for x in names)})"))
+        .agg(*map(F.expr, figures))
     )
-    anchor, found = np.array(means), {}
-    for *group, factor_no, sums in matrix_rows.collect():
-        if tuple(group) not in found:
-            found[tuple(group)] = CrossProducts(anchor, np.zeros((len(sums), len(sums))))
-        found[tuple(group)].sums[factor_no] = sums
-    return found
+    matrices = defaultdict(list)
+    for row in sorted(matrix_rows.collect(), key=lambda row: row.factor_no):
+        matrices[row[: len(by)]].append(row)
+    return {group: _assembled(rows) for group, rows in matrices.items()}
+
+
+def _assembled(rows: Sequence[Row]) -> CrossProducts:
+    n_rows, varies = rows[0].n_rows, [row.varies for row in rows]
+    # Rounding must not give a constant column a spread.
+    scatter = np.array([row.covariances for row in rows]) * n_rows * np.outer(varies, varies)
+    return CrossProducts(n_rows, np.array([row.mean for row in rows]), scatter)

@@ -47,7 +47,8 @@ class LinearModel(Stage, Model):
     r2 = param("r2", "R2 on those rows; 1 for a constant target")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms, slopes = polynomial_terms(self.get("inputCols"), self.get("degree")), self.get("slopes")
+        terms = polynomial_terms(self.get("inputCols"), self.get("degree"))
+        slopes = self.get("slopes")
         effect = weighted_sum([terms[name] for name in slopes], list(slopes.values()))
         return dataset.withColumn(PREDICTION, effect + self.get("intercept"))
 
@@ -82,9 +83,9 @@ class LeastSquares(Regressor):
 
     def solve(self, products: CrossProducts) -> LinearModel:
         """Fit to the cross products of the terms and, last, the target."""
-        if not np.isfinite(products.sums).all():
-            raise DataError("Cannot fit a linear model to infinite values")
         scatter, means = products.scatter, products.means
+        if not np.isfinite(scatter).all():
+            raise DataError("Cannot fit a linear model to infinite values")
         xx, xy, yy = scatter[:-1, :-1], scatter[:-1, -1], scatter[-1, -1]
         slopes, varies = np.zeros(len(xy)), np.diag(xx) > 0
         if varies.any():

@@ -15,7 +15,7 @@ from tablewright.ml.base import PREDICTION
 from tablewright.ml.evaluation import Problem, evaluate, fit_if_possible, predict, trial_predictions
 from tablewright.ml.linear import ElasticNet, Lasso, LeastSquares, Ridge
 from tablewright.ml.resampling import CURVE_SHARES
-from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest
+from tablewright.ml.trees import FOREST_BLOCKS, DecisionTree, GradientBoosting, RandomForest
 from tablewright.operators.ranking import best_row
 from tablewright.operators.splits import (
     FOLDS,
@@ -54,7 +54,7 @@ def linear_models(problem: Problem) -> dict[str, Estimator]:
 
 
 def standard_models(
-    problem: Problem, seed: int = SEED, forest_blocks: int | None = None
+    problem: Problem, seed: int = SEED, forest_blocks: int | None = FOREST_BLOCKS
 ) -> dict[str, Estimator]:
     """The five linear and three tree-based candidates, from the simplest on."""
     return linear_models(problem) | {

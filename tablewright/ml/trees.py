@@ -29,6 +29,9 @@ from tablewright.operators.quantiles import quantiles
 from tablewright.session import heap_size, task_memory
 from tablewright.sources.scratch import enable_checkpoints, materialize
 
+# With three features, a forest then learns from at most 4 * 32^3 = 131,072 weighted examples.
+FOREST_BLOCKS = 4
+
 _VECTOR = "_features"
 
 # Partitions grow from the first size to the second as the training set grows.
@@ -120,11 +123,10 @@ class TreeRegressor(Regressor):
             vector = FeatureVector(inputCols=features, edges=self._bin_edges(rows))
             row_hash = F.xxhash64(*identity, *map(number, features), "_label")
             examples = materialize(_merged(vector.with_array(rows), F.pmod(row_hash, blocks)))
-            n_rows = examples.count()
+            trees = self._grow(examples, examples.count(), [_VECTOR, "_block"])
         else:
             vector = FeatureVector(inputCols=features)
-            examples = vector.with_array(rows).select(*identity, _VECTOR, "_label", "_weight")
-        trees = self._grow(examples, _partitions(n_rows))
+            trees = self._grow(vector.with_array(rows), n_rows, [*identity, _VECTOR, "_label"])
         return PipelineModel([vector, trees, CompletePrediction(inputCols=features)])
 
     def _bin_edges(self, rows: DataFrame) -> dict[str, list[float]]:
@@ -137,10 +139,11 @@ class TreeRegressor(Regressor):
             for name, (_, edges) in found.items()
         }
 
-    def _grow(self, examples: DataFrame, n_partitions: int) -> Transformer:
+    def _grow(self, examples: DataFrame, n_examples: int, layout: Sequence[str]) -> Transformer:
+        """Fit the MLlib learner to the examples, placed and ordered by the ``layout`` columns."""
         training = (
-            examples.repartition(n_partitions, *examples.columns)
-            .sortWithinPartitions(*examples.columns)
+            examples.repartition(_partitions(n_examples), *layout)
+            .sortWithinPartitions(*layout)
             .withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
             .withMetadata(_VECTOR, {"ml_attr": {"num_attrs": len(self.get("inputCols"))}})
         )
@@ -173,14 +176,15 @@ class DecisionTree(TreeRegressor):
 class RandomForest(TreeRegressor):
     """The mean of many trees, each grown on its own bootstrap resample of the rows.
 
-    Resampling rows one by one rules out merging them. For a table too large for that, ``blocks``
-    deals the rows of each combination of bins into so many random blocks, and resamples those.
-    Every row still counts, and a leaf's mean varies between trees about as much as before.
+    MLlib caches a count for every row and tree, which outgrows the table many times over. So once
+    there are more than ``blocks`` rows per combination of bins, those of each combination are
+    dealt into so many random blocks, and the blocks are resampled. No row is left out: each is
+    still drawn as often as in a plain bootstrap, only together with the others of its block.
     """
 
     numTrees = param("numTrees", "number of trees")
-    blocks = param("blocks", "blocks to resample per combination of bins; by default single rows")
-    defaults = {"numTrees": 100, "blocks": None}
+    blocks = param("blocks", "blocks per combination of bins; None always resamples single rows")
+    defaults = {"numTrees": 100, "blocks": FOREST_BLOCKS}
 
     def _blocks(self) -> int | None:
         return self.get("blocks")

@@ -1,32 +1,44 @@
-"""One-pass estimates in fixed memory, for when exact counts would shuffle too much."""
+"""One-pass estimates in fixed memory, for when exact counts would shuffle too much.
+
+Every task that scans the table makes its own sketches. They are merged in two steps, since a
+million tasks' sketches would be too much for the one task that gives the result.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column
+from tablewright.functions.names import column, quoted
 from tablewright.operators.columns import nan_to_null
+from tablewright.operators.frequencies import per_column
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
+# The first step of merging leaves at most this many sketches per column.
+MERGE_GROUPS = 512
 
 
 def estimated_distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many of them are distinct."""
-
-    def figures(name: str) -> Column:
-        value = column(name)
-        # The sketch takes no doubles and skips empty text, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("n_distinct_estimate"),
-        )
-
-    listed = nan_to_null(df).agg(F.array(*map(figures, names)).alias("columns"))
-    return listed.select(F.inline("columns"))
+    # The sketch takes no doubles and skips empty text, so it is fed hashes.
+    figures = [
+        f"""struct(count({value}) AS n_values, hll_sketch_agg(
+            nvl2({value}, xxhash64({value}), NULL), {REGISTER_BITS}) AS sketch)"""
+        for value in map(quoted, names)
+    ]
+    by_name = F.map_from_arrays(F.lit(list(names)), F.expr(f"array({', '.join(figures)})"))
+    sketches = (
+        _by_merge_group(nan_to_null(df))
+        .agg(by_name.alias("columns"))
+        .select(F.explode("columns").alias("column_name", "figures"))
+        .select("column_name", "figures.*")
+    )
+    n_values = F.zeroifnull(F.sum("n_values"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_values)
+    return per_column(
+        sketches, names, n_values.alias("n_values"), estimate.alias("n_distinct_estimate")
+    )
 
 
 def frequent_values(df: DataFrame, names: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -39,16 +51,21 @@ def frequent_values(df: DataFrame, names: Sequence[str], min_share: float = 0.01
     tracked = round(30 / min_share)
     reported = round(2 / min_share)
     cells = df.unpivot([], [column(name) for name in names], "column_name", "value_text")
-    sketches = (
-        cells.where("value_text IS NOT NULL")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.expr(f"approx_top_k(value_text, {reported}, {tracked})").alias("top"),
-        )
+    sketches = _by_merge_group(cells.where("value_text IS NOT NULL"), "column_name").agg(
+        F.count("*").alias("n_values"),
+        F.expr(f"approx_top_k_accumulate(value_text, {tracked})").alias("sketch"),
+    )
+    merged = sketches.groupBy("column_name").agg(
+        F.sum("n_values").alias("n_values"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {reported})")
     return (
-        sketches.select("*", F.inline("top").alias("value_text", "n_rows_estimate"))
+        merged.select("*", F.inline(top).alias("value_text", "n_rows_estimate"))
         .where(F.col("n_rows_estimate") >= F.col("n_values") * (0.75 * min_share))
         .select("column_name", "value_text", "n_values", "n_rows_estimate")
     )
+
+
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)

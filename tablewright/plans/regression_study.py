@@ -17,7 +17,7 @@ from tablewright.ml.selection import (
     standard_models,
     with_residuals,
 )
-from tablewright.ml.trees import concurrent_fits
+from tablewright.ml.trees import FOREST_BLOCKS, concurrent_fits
 from tablewright.operators.charts import scatter_points
 from tablewright.operators.columns import ROW_NO, require_columns
 from tablewright.operators.duplicates import drop_repeats
@@ -37,8 +37,7 @@ class StudySettings:
         metric: The figure of the comparison table that picks the winner, once rounded.
         places: The decimal places of that table.
         curve_model: The name of the model whose learning curve to measure.
-        forest_blocks: Set this, say to 32, to bound the forests' work on a very large table; see
-            ``RandomForest``.
+        forest_blocks: What bounds the forests' work on a large table; see ``RandomForest``.
     """
 
     features: Sequence[str] = ("study_hours", "attendance", "assignment_score")
@@ -51,7 +50,7 @@ class StudySettings:
     metric: str = "r2"
     places: int = 2
     curve_model: str = "forest"
-    forest_blocks: int | None = None
+    forest_blocks: int | None = FOREST_BLOCKS
 
     @property
     def problem(self) -> Problem:

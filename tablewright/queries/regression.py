@@ -11,7 +11,15 @@ from tablewright.ml.selection import holdout_predictions, standard_models
 from tablewright.operators.columns import ROW_NO, data_columns, text_columns
 from tablewright.operators.splits import SPLIT
 from tablewright.plans.cleaning import clean_table
-from tablewright.queries.tables import EXAMS, HOUSING, SCORE, SCORE_PROBLEM, load, modelling_rows
+from tablewright.queries.tables import (
+    EXAMS,
+    HOUSING,
+    SCORE,
+    SCORE_PROBLEM,
+    load,
+    modelling_rows,
+    usable_records,
+)
 from tablewright.session import small_table
 from tablewright.sources.outputs import OutputFolder
 
@@ -23,27 +31,27 @@ def score_model(name: str) -> Estimator:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares coefficients of exam score on the three study features."""
-    return _coefficients(score_model("linear"), modelling_rows(spark, data_dir))
+    return _coefficients(score_model("linear"), usable_records(spark, data_dir))
 
 
 def polynomial_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares coefficients of exam score on all terms up to degree two."""
-    return _coefficients(score_model("polynomial"), modelling_rows(spark, data_dir))
+    return _coefficients(score_model("polynomial"), usable_records(spark, data_dir))
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of exam score under a squared penalty of strength 1."""
-    return _coefficients(score_model("ridge"), modelling_rows(spark, data_dir))
+    return _coefficients(score_model("ridge"), usable_records(spark, data_dir))
 
 
 def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of exam score under an absolute penalty of strength 0.1."""
-    return _coefficients(score_model("lasso"), modelling_rows(spark, data_dir))
+    return _coefficients(score_model("lasso"), usable_records(spark, data_dir))
 
 
 def elastic_net_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of exam score under an even mix of both penalties, of strength 0.1."""
-    return _coefficients(score_model("elastic_net"), modelling_rows(spark, data_dir))
+    return _coefficients(score_model("elastic_net"), usable_records(spark, data_dir))
 
 
 def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +72,9 @@ def gradient_boosting_regression(spark: SparkSession, data_dir: str) -> DataFram
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every exam sitting's predicted score, from a polynomial ``model`` that is saved and loaded."""
+    """Every exam sitting's predicted score, from a polynomial ``model``, saved and reloaded."""
     output = OutputFolder.at(spark, output_dir, "score_with_saved_model")
-    output.write_model("model", score_model("polynomial").fit(modelling_rows(spark, data_dir)))
+    output.write_model("model", score_model("polynomial").fit(usable_records(spark, data_dir)))
     scored = output.read_model("model").transform(load(spark, data_dir, EXAMS))
     return scored.select("student_id", SCORE, PREDICTION)
 

@@ -17,7 +17,7 @@ from tablewright.queries.tables import (
     data_schema,
     distinct_passengers,
     follow,
-    modelling_rows,
+    usable_records,
 )
 from tablewright.sources.batch_tables import BATCH_NO, BatchTable, SnapshotTable, UpsertTable
 from tablewright.sources.outputs import OutputFolder
@@ -99,7 +99,7 @@ def stream_score_students(
     """Each arriving student's score as predicted by a linear model of the study records."""
 
     def learn() -> Transformer:
-        return score_model("linear").fit(modelling_rows(spark, data_dir))
+        return score_model("linear").fit(usable_records(spark, data_dir))
 
     table = BatchTable(OutputFolder.at(spark, output_dir, "stream_score_students"), "predictions")
     layout = ["student_id", SCORE, PREDICTION]

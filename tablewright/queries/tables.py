@@ -84,6 +84,11 @@ def distinct_passengers(spark: SparkSession, data_dir: str, names: Sequence[str]
     return materialize(drop_repeats(chosen))
 
 
+def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete, distinct study records."""
+    return drop_repeats(SCORE_PROBLEM.complete_rows(load(spark, data_dir, STUDY)))
+
+
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete, distinct study records, stored for repeated passes."""
-    return materialize(drop_repeats(SCORE_PROBLEM.complete_rows(load(spark, data_dir, STUDY))))
+    """The ``usable_records``, stored for repeated passes."""
+    return materialize(usable_records(spark, data_dir))

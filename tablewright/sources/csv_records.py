@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tablewright.errors import BadValueError
+from tablewright.errors import BadValueError, TooManyValuesError
 from tablewright.functions.csv_fields import converted, field_text, is_integer, is_number
 from tablewright.sources.csv_lines import computed_once
 
@@ -19,6 +19,9 @@ _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": Strin
 
 _LINE_ID = ("file_id", "line_no")
 
+# Files that lack their header would each bring new column names.
+MAX_COLUMNS = 20_000
+
 
 def audit_files(lines: DataFrame, describe_by: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per file: its columns, and its data lines that are complete, short, too long or broken."""
@@ -83,7 +86,9 @@ def column_report(lines: DataFrame, dataset: str = "dataset") -> DataFrame:
 
 def infer_schema(fields: DataFrame) -> StructType:
     """The schema of some ``cells``, with the columns in the order in which they first appear."""
-    found = sorted(infer_types(fields).collect(), key=lambda row: (row.first_file, row.position))
+    found = infer_types(fields).orderBy("first_file", "position").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise TooManyValuesError(f"The files name over {MAX_COLUMNS} columns; do all have headers?")
     return StructType([StructField(r.column_name, _INFERRED_TYPES[r.data_type]) for r in found])
 
 

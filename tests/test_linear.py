@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.errors import NoRowsError
+from tablewright.errors import DataError, NoRowsError
 from tablewright.ml.linear import Lasso, LeastSquares
 from tablewright.queries import regression, tables
 from tests import brute_force
@@ -57,7 +57,8 @@ def test_large_offsets_do_not_drown_the_signal(fit):
 def test_a_wide_design_is_solved(fit):
     rng = np.random.default_rng(3)
     x, y = rng.normal(size=(300, 120)), rng.normal(size=300)
-    assert coefficients_of(fit(LeastSquares, x, y)) == pytest.approx(brute_force.least_squares(x, y))
+    expected = brute_force.least_squares(x, y)
+    assert coefficients_of(fit(LeastSquares, x, y)) == pytest.approx(expected)
 
 
 def test_a_constant_target_is_fitted_perfectly(fit):
@@ -76,6 +77,11 @@ def test_fitting_needs_a_complete_row(fit):
         fit(LeastSquares, np.array([[np.nan]]), np.array([1.0]))
 
 
+def test_an_infinite_value_is_an_error(fit):
+    with pytest.raises(DataError, match="infinite"):
+        fit(LeastSquares, np.array([[1.0], [np.inf]]), np.array([1.0, 2.0]))
+
+
 def test_a_saved_model_scores_other_students(spark, data_dir):
     exams = brute_force.read(data_dir, tables.EXAMS)
     predicted = brute_force.predictions(brute_force.modelling_rows(data_dir), exams, "polynomial")

@@ -53,6 +53,18 @@ def test_estimated_cardinalities_are_within_five_percent(spark, medium_dir):
         assert estimate == pytest.approx(values.nunique(), rel=0.05, abs=2)
 
 
+def test_the_sketches_of_many_tasks_merge(spark):
+    text = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN '' ELSE string(id) END"
+    table = spark.range(0, 300_000, 1, 20).selectExpr(f"{text} AS t", "string(NULL) AS hollow")
+    found = sketches.frequent_values(table, table.columns).collect()
+    estimates = {row.value_text: row.n_rows_estimate for row in found}
+    assert estimates == pytest.approx({"hot": 100_000, "": 4_000}, abs=300)
+
+    hollow, filled = sorted(sketches.estimated_distinct_counts(table, table.columns).collect())
+    assert hollow == ("hollow", 0, 0)
+    assert filled == ("t", 300_000, pytest.approx(196_002, rel=0.02))
+
+
 def test_frequent_values_hold_all_common_and_no_rare_ones(spark, medium_dir):
     found = profiling.approx_frequent_values(spark, medium_dir).collect()
     passengers = brute_force.read(medium_dir, tables.PASSENGERS)

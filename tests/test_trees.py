@@ -72,11 +72,42 @@ def test_a_fit_ignores_storage_order_and_survives_saving(examples, output, estim
 def test_incomplete_rows_are_neither_learned_from_nor_predicted(examples, estimator):
     gappy = examples.withColumn("a", F.expr("if(row_no < 10, double('NaN'), nullif(a, 36))"))
     unpredicted = estimator.fit(gappy).transform(gappy).where("prediction IS NULL")
-    assert_same_rows(unpredicted.select("row_no"), [(n,) for n in [*range(10), *range(36, 600, 37)]])
+    assert_same_rows(unpredicted.select("row_no"), zip([*range(10), *range(36, 600, 37)]))
     with pytest.raises(NoRowsError):
         estimator.fit(gappy.where("row_no < 10"))
 
 
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Far more rows than combinations of feature values, and a third of them in a single one."""
+    return spark.range(6_000).selectExpr(
+        "id AS row_no",
+        "if(id % 3 = 0, 0, id % 5) AS a",
+        "if(id % 3 = 0, 0, id % 4) AS `b.c`",
+        "a * a * `b.c` + 3 * a + pmod(xxhash64(id), 7) AS y",
+    )
+
+
+@pytest.mark.parametrize("estimator", SMALL_MODELS[::2], ids=type)
+def test_merging_rows_by_their_bins_gives_the_same_trees(crowded, estimator):
+    merged, plain = [estimator.fit(crowded, {estimator.maxBins: bins}) for bins in (16, 128)]
+    assert merged.stages[0].get("edges") and not plain.stages[0].get("edges")
+    assert_same_rows(merged.transform(crowded), plain.transform(crowded))
+
+
+def test_a_forest_of_resampled_blocks_predicts_like_one_of_resampled_rows(crowded, output):
+    forest = RandomForest(**COLUMNS, numTrees=30, maxDepth=8, maxBins=16)
+    train, test = crowded.where("row_no < 5000"), crowded.where("row_no >= 5000")
+    by_blocks, by_rows = forest.fit(train), forest.fit(train, {forest.blocks: None})
+    assert by_blocks.stages[0].get("edges") and not by_rows.stages[0].get("edges")
+    scored = [model.transform(test).toPandas() for model in (by_blocks, by_rows)]
+    blocks_r2, rows_r2 = [brute_force.r_squared(rows.y, rows.prediction) for rows in scored]
+    assert blocks_r2 == pytest.approx(rows_r2, abs=0.005)
+
+    output.write_model("model", forest.fit(train.repartition(5, "y")))
+    assert_same_rows(output.read_model("model").transform(test), scored[0])
+
+
 def test_each_boosting_stage_takes_on_its_share_of_the_residuals(frame):
     rows = [(0, 0, 0.0), (0, 1, 1.0), (0, 1, 3.0), (1, 0, 10.0), (1, 1, 12.0), (1, 1, 12.0)]
     table = frame(rows, "a long, `b.c` long, y double")
