@@ -1,14 +1,9 @@
-"""Run the end-to-end jobs on tables or headed CSV files."""
-
-import argparse
-import json
-import sys
-from collections.abc import Callable, Sequence
+"""Commands that run a job once, on tables or headed CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.errors import DataError
+from tablewright.cli.arguments import Args, Commands, job_settings
 from tablewright.operators.columns import ROW_NO, numeric_columns
 from tablewright.operators.profile import preview, quality_report
 from tablewright.operators.statistics import describe
@@ -19,19 +14,17 @@ from tablewright.plans.exports import export_train_test
 from tablewright.plans.preprocessing import PreprocessSettings, preprocess_all
 from tablewright.plans.regression_study import StudySettings, run_study
 from tablewright.plans.statistics_report import ReportSettings, report_statistics
-from tablewright.session import build_session
 from tablewright.sources.csv_lines import lines_of_folder
 from tablewright.sources.csv_records import audit_files, cells, infer_schema
 from tablewright.sources.inputs import read_input
 from tablewright.sources.outputs import OutputFolder, load_model
 
-Args = argparse.Namespace
-
-SHOWN_ROWS = 50
-
 
 def _read(spark: SparkSession, args: Args, source: str | None = None) -> DataFrame:
-    return read_input(spark, source or args.input, args.schema, args.multiline)
+    table = read_input(spark, source or args.input, args.schema, args.multiline)
+    lowercased = {name: name.lower() for name in table.columns if args.lowercase}
+    names = lowercased | dict(args.rename)
+    return table.toDF(*[names.get(name, name) for name in table.columns])
 
 
 def _preview(spark: SparkSession, args: Args) -> DataFrame:
@@ -49,26 +42,26 @@ def _profile(spark: SparkSession, args: Args) -> DataFrame:
 
 def _classification(spark: SparkSession, args: Args) -> DataFrame:
     """Write a cleaned table and scaled, stratified train and test sets of passengers."""
-    settings = ClassificationSettings(**args.settings)
+    settings = job_settings(ClassificationSettings, args.settings)
     return prepare_classification(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
 def _statistics(spark: SparkSession, args: Args) -> DataFrame:
     """Report the distribution, correlations, probabilities and outliers of a score."""
-    settings = ReportSettings(**args.settings)
+    settings = job_settings(ReportSettings, args.settings)
     return report_statistics(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
 def _regression(spark: SparkSession, args: Args) -> DataFrame:
     """Compare eight regressors, save the best, and write its diagnostics."""
-    settings = StudySettings(**args.settings)
+    settings = job_settings(StudySettings, args.settings)
     return run_study(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
 def _preprocess(spark: SparkSession, args: Args) -> DataFrame:
     """Make named tables model-ready. Settings are given by name: {"homes": {"key": "id"}}."""
+    settings = {name: job_settings(PreprocessSettings, own) for name, own in args.settings.items()}
     tables = {name: _read(spark, args, source) for name, source in args.inputs}
-    settings = {name: PreprocessSettings(**own) for name, own in args.settings.items()}
     return preprocess_all(tables, OutputFolder(spark, args.output), settings)
 
 
@@ -104,33 +97,14 @@ def _export_split(spark: SparkSession, args: Args) -> DataFrame:
 
 def _append(spark: SparkSession, args: Args) -> DataFrame:
     """Add a delivery's new rows to the stored table NAME, which begins as the input."""
-    start, delivery = [_read(spark, args, each).drop(ROW_NO) for each in (args.input, args.delivery)]
+    start = _read(spark, args).drop(ROW_NO)
+    delivery = _read(spark, args, args.delivery).drop(ROW_NO)
     table = add_delivery(start, delivery, args.name, OutputFolder(spark, args.output))
     return table.groupBy("is_new").count()
 
 
-def _named_source(text: str) -> tuple[str, str]:
-    name, _, source = text.partition("=")
-    if not source:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=INPUT")
-    return name, source
-
-
-_ARGUMENTS = {
-    "input": {"help": "Parquet table, headed CSV file or folder, or table:NAME in the catalog"},
-    "inputs": {"nargs": "+", "type": _named_source, "metavar": "NAME=INPUT"},
-    "delivery": {"help": "rows to add, given like the input"},
-    "--output": {"required": True, "help": "folder for the outputs; a rerun replaces them"},
-    "--name": {"required": True, "help": "name of the dataset in the output folder"},
-    "--model": {"required": True, "help": "folder of a saved model"},
-    "--schema": {"help": "columns to read, as in 'id long, name string'; by default inferred"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
-    "--clean": {"action": "store_true", "help": "also clean the rows, and write them as CSV"},
-    "--settings": {"type": json.loads, "default": {}, "help": "the job's settings, as JSON"},
-}
-
-_READING = ("--schema", "--multiline")
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], DataFrame], Sequence[str]]] = {
+_READING = ("--schema", "--multiline", "--rename", "--lowercase")
+COMMANDS: Commands = {
     "preview": (_preview, ("input", *_READING)),
     "profile": (_profile, ("input", *_READING)),
     "classification": (_classification, ("input", "--output", "--settings", *_READING)),
@@ -144,25 +118,3 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], DataFrame], Sequence[s
     "export-split": (_export_split, ("input", "--output", "--name", *_READING)),
     "append": (_append, ("input", "delivery", "--output", "--name", *_READING)),
 }
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, show the start of its result, and return the exit status."""
-    args = _parser().parse_args(argv)
-    try:
-        args.run(spark or build_session(), args).show(SHOWN_ROWS, truncate=40)
-    except (DataError, FileNotFoundError, FileExistsError) as error:
-        print(f"tablewright: {error}", file=sys.stderr)
-        return 1
-    return 0

@@ -28,7 +28,8 @@ class FillModel(Stage, Model):
         numbers, categories = self.get("medians"), self.get("modes")
         changes = {name: F.coalesce(number(name), double(fill)) for name, fill in numbers.items()}
         for name, fill in categories.items():
-            changes[name] = F.coalesce(column(name), F.lit(fill).cast(dataset.schema[name].dataType))
+            own_type = dataset.schema[name].dataType
+            changes[name] = F.coalesce(column(name), F.lit(fill).cast(own_type))
         if count_name := self.get("countCol"):
             filled = [name for name, fill in (numbers | categories).items() if fill is not None]
             changes[count_name] = sum((column(n).isNull().cast("int") for n in filled), F.lit(0))
@@ -70,7 +71,9 @@ class TableImputer(_Imputer):
         numbers = [name for name in self._columns(dataset, numeric_columns) if name in numeric]
         others = [name for name in self._columns(dataset, text_columns) if name not in numeric]
         by_median, by_mode = concurrently(
-            dataset.sparkSession, partial(medians, dataset, numbers), partial(modes, dataset, others)
+            dataset.sparkSession,
+            partial(medians, dataset, numbers),
+            partial(modes, dataset, others),
         )
         if empty := [name for name, fill in (by_median | by_mode).items() if fill is None]:
             raise EmptyColumnError(f"Cannot fill the columns {empty}: they have no value at all")

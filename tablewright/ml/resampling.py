@@ -59,7 +59,9 @@ def _leave_out(scheme: str, part: int, n_parts: int, labels: tuple = ()) -> Tria
     return Trial(Subset(scheme, others), Subset(scheme, (part,)), labels)
 
 
-def holdout(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Resampling:
+def holdout(
+    df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> Resampling:
     """One trial on a random test set. The rows also get their ``split``."""
     rows = splits.with_split(df, key, test_share, seed=seed)
     rows = rows.withColumn("_held_out", (F.col(SPLIT) == TEST).cast("int"))

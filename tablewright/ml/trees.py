@@ -20,12 +20,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import NoRowsError
+from tablewright.errors import DataError, NoRowsError
 from tablewright.functions.names import quoted
 from tablewright.functions.numeric import number
 from tablewright.ml.base import PREDICTION, Regressor, Stage, param
 from tablewright.operators.columns import ROW_NO
 from tablewright.operators.quantiles import quantiles
+from tablewright.operators.statistics import Moments, moments
 from tablewright.session import heap_size, task_memory
 from tablewright.sources.scratch import enable_checkpoints, materialize
 
@@ -84,12 +85,14 @@ class FeatureVector(Stage, Transformer):
 
 
 class CompletePrediction(Stage, Transformer):
-    """Drops the vector again, and the predictions for rows that lack a feature."""
+    """Adds the target's center back, drops the vector, and blanks rows that lack a feature."""
 
     inputCols = param("inputCols", "feature columns")
+    center = param("center", "what was subtracted from the target before the trees were grown")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prediction = F.when(_all_present(self.get("inputCols")), F.col(PREDICTION))
+        is_complete = _all_present(self.get("inputCols"))
+        prediction = F.when(is_complete, F.col(PREDICTION) + self.get("center"))
         return dataset.withColumn(PREDICTION, prediction).drop(_VECTOR)
 
 
@@ -112,10 +115,11 @@ class TreeRegressor(Regressor):
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         features, target = list(self.get("inputCols")), self.get("labelCol")
         rows = dataset.where(_all_present([*features, target]))
-        rows = rows.withColumns({"_label": number(target), "_weight": F.lit(1.0)})
-        n_rows, blocks = rows.count(), self._blocks()
-        if not n_rows:
+        targets = moments(rows, [target])[target]
+        if not targets.n_values:
             raise NoRowsError("There are no complete rows to learn from")
+        n_rows, center, blocks = targets.n_values, _center(targets), self._blocks()
+        rows = rows.withColumns({"_label": number(target) - center, "_weight": F.lit(1.0)})
 
         # Equal rows would share a partition, were it not for their row numbers.
         identity = [ROW_NO] if ROW_NO in rows.columns else []
@@ -127,7 +131,7 @@ class TreeRegressor(Regressor):
         else:
             vector = FeatureVector(inputCols=features)
             trees = self._grow(vector.with_array(rows), n_rows, [*identity, _VECTOR, "_label"])
-        return PipelineModel([vector, trees, CompletePrediction(inputCols=features)])
+        return PipelineModel([vector, trees, CompletePrediction(inputCols=features, center=center)])
 
     def _bin_edges(self, rows: DataFrame) -> dict[str, list[float]]:
         """Each feature's quantiles. The maximum is one, so that a rare flag keeps both its bins."""
@@ -158,6 +162,17 @@ class TreeRegressor(Regressor):
         return learner.fit(training)
 
 
+def _center(targets: Moments) -> float:
+    """A typical target to measure the others from.
+
+    On a handful of rows, MLlib's resample can come out empty, and its tree then predicts 0. The
+    center is a whole number where possible, which keeps the sums of whole targets exact.
+    """
+    if not math.isfinite(targets.mean):
+        raise DataError("Cannot fit trees to infinite targets")
+    return float(min(max(round(targets.mean), targets.minimum), targets.maximum))
+
+
 def _merged(binned: DataFrame, block: Column) -> DataFrame:
     """One example per combination of bins and block, with its rows' mean target and count."""
     groups = binned.groupBy(_VECTOR, block.alias("_block"))

@@ -1 +1 @@
-"""End-to-end jobs. Each takes DataFrames and an output folder, and replaces its outputs on a rerun."""
+"""End-to-end jobs. Each takes DataFrames and an output folder; a rerun replaces its outputs."""

@@ -83,7 +83,7 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "assignment": charts.scatter_points(exams, "assignment_score", SCORE),
         "hours": charts.scatter_points(records, "study_hours", SCORE),
     }
-    return union_all(points.select(F.lit(plot).alias("plot"), "*") for plot, points in plots.items())
+    return union_all(rows.select(F.lit(plot).alias("plot"), "*") for plot, rows in plots.items())
 
 
 def exam_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

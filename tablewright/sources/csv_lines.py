@@ -23,7 +23,7 @@ CHUNK_LINES = 2_000
 
 
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, so that later filters cannot inline and repeat them."""
+    """Add costly columns through a generator, so that later filters cannot repeat their work."""
     record = F.struct(*[value.alias(name) for name, value in columns.items()])
     return df.select("*", F.inline(F.array(record)))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablewright.errors import BadValueError, MissingColumnError
@@ -55,8 +56,8 @@ def read_csv(
             raise MissingColumnError(f"No file at {path} has the columns {absent}")
 
     converted = materialize(convert_lines(lines, schema))
-    if first := rejected_lines(converted).orderBy("file_id", "line_no").first():
-        raise BadValueError(f"Cannot read line {first.line_no} of {first.file_name}: {first.reason}")
+    if bad := rejected_lines(converted).orderBy("file_id", "line_no").first():
+        raise BadValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
     row_no = (F.col("file_id") * ROWS_PER_FILE + F.col("line_no") - 1).alias(ROW_NO)
     return converted.select(*([] if ROW_NO in schema.names else [row_no]), "record.*")
 
@@ -65,11 +66,31 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at a path. ``max_bytes`` bounds the input of one batch."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema)
+    return nan_to_null(_follow(spark, reader, path, max_bytes))
+
+
+def read_csv_stream(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """Follow the CSV files at a path, one row per file. ``file_id`` is a hash of the file's name.
+
+    Each file is read whole, so this suits deliveries of many files. ``read_csv`` and
+    ``lines_of_folder`` take files of any size.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
+    return _follow(spark, reader, path, max_bytes).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path AS file_name",
+        "value AS csv_text",
+    )
+
+
+def _follow(
+    spark: SparkSession, reader: DataStreamReader, path: str, max_bytes: int | None
+) -> DataFrame:
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     if Location(spark, path).is_file():
         # A stream follows folders and patterns, so a single file is given as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    return nan_to_null(reader.parquet(path))
+    return reader.load(path)

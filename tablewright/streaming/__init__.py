@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its output folder without losing or repeating rows."""
+"""Structured Streaming jobs. Each resumes after a stop without losing or repeating rows."""

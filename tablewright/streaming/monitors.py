@@ -60,6 +60,7 @@ def track_statistics(
                 "median_score": double(median),
                 "mode_score": F.min_by("_score", rarity),
             }
-            report.write(batch.agg(*[total.alias(name) for name, total in totals.items()]), batch_no)
+            summary = batch.agg(*[total.alias(name) for name, total in totals.items()])
+            report.write(summary, batch_no)
 
     return start_stream(state, write_batch, report.output, "complete", interval)

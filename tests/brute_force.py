@@ -50,7 +50,9 @@ def trimmed(table: pd.DataFrame) -> pd.DataFrame:
     return table
 
 
-def model_ready(kept: pd.DataFrame, learn_from: pd.Series, spared: str | None = None) -> pd.DataFrame:
+def model_ready(
+    kept: pd.DataFrame, learn_from: pd.Series, spared: str | None = None
+) -> pd.DataFrame:
     """Encode and scale, running the three scalers one after the other."""
     table = kept.round(2)
     dummies = pd.Series([[] for _ in table.index], table.index)
@@ -149,9 +151,10 @@ def linear_learning_curve(rows: pd.DataFrame) -> list[tuple]:
     curve = []
     for size_no, per_mille in enumerate((100, 325, 550, 775, 1000), start=1):
         size = split_counts(len(rows))["train"] * per_mille // 1000
+        trials = [(train[:size], test) for train, test in ordered_folds(rows)]
         scores = [
-            [r_squared(part[SCORE], predictions(train[:size], part)) for part in (train[:size], test)]
-            for train, test in ordered_folds(rows)
+            [r_squared(part[SCORE], predictions(train, part)) for part in (train, test)]
+            for train, test in trials
         ]
         curve.append((size_no, size, *np.mean(scores, axis=0)))
     return curve

@@ -17,7 +17,7 @@ Rows = DataFrame | pd.DataFrame | pa.Table | Iterable[Sequence]
 
 
 def rows_of(table: Rows) -> list[tuple]:
-    """Plain tuples with None for null. Only in pandas, which cannot tell them apart, is NaN null."""
+    """Plain tuples with None for null. NaN is null only in pandas, which confuses the two."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
     if isinstance(table, pd.DataFrame):
@@ -48,7 +48,9 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert all(matches), f"{row} instead of {wanted_row}"
 
 
-def assert_same_table(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
+def assert_same_table(
+    actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9
+) -> None:
     """``assert_same_rows`` on the columns of the expected table."""
     assert_same_rows(actual[list(expected.columns)], expected, tolerance)
 

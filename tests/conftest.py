@@ -24,7 +24,7 @@ settings.register_profile(
 settings.load_profile("spark")
 
 # Thousands of tiny jobs are over before the optimising compiler would pay off.
-SHORT_RUN_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "10g",
-            "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM),
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",

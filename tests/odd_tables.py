@@ -1,4 +1,4 @@
-"""Small tables of awkward rows. All names, figures and broken CSV lines are made up for the tests."""
+"""Small tables of awkward rows. Names, figures and broken CSV lines are made up for the tests."""
 
 import math
 import random
@@ -113,7 +113,7 @@ def _record(rng: random.Random) -> tuple:
     score = 16 * math.log1p(hours) + attendance * assignment / 190 + rng.gauss(8, 3)
     return (
         _or_odd(rng, round(hours, 3), None, math.nan),
-        *[_or_odd(rng, value, None, share=0.03) for value in (attendance, assignment, round(score))],
+        *[_or_odd(rng, mark, None, share=0.03) for mark in (attendance, assignment, round(score))],
     )
 
 

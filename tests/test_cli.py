@@ -1,11 +1,16 @@
 """The command line, on made-up CSV files with other column names than the defaults."""
 
 import json
+import shlex
 from pathlib import Path
 
 import pytest
 
 from tablewright.cli import main
+from tablewright.ml.imputers import FillModel
+from tablewright.queries import tables
+from tests import odd_tables
+from tests.comparing import assert_same_rows
 
 PASSENGERS = """Id,Survived,Name,Sex,Age,SibSp,Parch,Fare,Port
 1,0,"Quill, Mr. Ash",male,22,1,0,7.25,S
@@ -26,14 +31,15 @@ def run(spark, tmp_path):
     (tmp_path / "homes.csv").write_text(HOMES)
 
     def command(line, settings=None):
-        words = [word.replace("@", str(tmp_path)) for word in line.split()]
+        words = [word.replace("@", str(tmp_path)) for word in shlex.split(line)]
         return main(words + (["--settings", json.dumps(settings)] if settings else []), spark)
 
     return command
 
 
 def data_lines(folder: Path) -> list[str]:
-    return sorted(line for part in folder.glob("*.csv") for line in part.read_text().splitlines()[1:])
+    texts = [part.read_text() for part in folder.glob("*.csv")]
+    return sorted(line for text in texts for line in text.splitlines()[1:])
 
 
 @pytest.mark.parametrize(
@@ -80,6 +86,46 @@ def test_a_preprocessing_model_is_applied_to_raw_rows(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "again")).dropna().count() == 21
 
 
-def test_a_data_error_is_reported_without_a_traceback(run, capsys):
-    assert run("statistics @/homes.csv --output @/out") == 1
-    assert "exam_score" in capsys.readouterr().err
+def test_columns_can_be_renamed_as_they_are_read(run, tmp_path):
+    assert run("export @/passengers.csv --output @/out --name all --lowercase --rename Id=Key") == 0
+    [part] = (tmp_path / "out" / "all").glob("*.csv")
+    assert part.read_text().startswith("row_no,Key,survived,name,sex,age,sibsp,parch,fare,port\n")
+
+
+@pytest.mark.parametrize(("settings", "named"), [(None, "exam_score"), ({"mark": "price"}, "mark")])
+def test_a_data_error_is_reported_without_a_traceback(run, capsys, settings, named):
+    assert run("statistics @/homes.csv --output @/out", settings) == 1
+    assert named in capsys.readouterr().err
+
+
+def test_csv_files_are_loaded_as_they_arrive(spark, run, tmp_path):
+    line = "stream-load-csv @/in --output @/out --name rows --schema 'a long, b string'"
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(["a,b\n1,x\noops,y\n", "b,a\r\nz,NA\r\n"]):
+        (tmp_path / "in" / f"{number}.csv").write_bytes(text.encode())
+        assert run(line) == 0
+    loaded = spark.read.parquet(f"{tmp_path}/out/rows").drop("file_id")
+    assert_same_rows(loaded, [(2, 1, "x", 0), (2, None, "z", 1)])
+    [bad] = spark.read.parquet(f"{tmp_path}/out/quarantine_rows").collect()
+    assert (Path(bad.file_name).name, bad.line_no, bad.line) == ("0.csv", 3, "oops,y")
+
+
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("stream-distinct", "|2|6|NULL|70|85|"),
+        ("stream-missing", "|attendance|4|2|0.5|"),
+        ("stream-counts --columns study_hours", "|study_hours|6|2|"),
+        ("stream-statistics", "|4|62.5|675.0|"),
+        ("stream-apply --model @/output/filler", "|2|6|77.0|70|85|"),
+    ],
+)
+def test_a_stream_works_through_its_files_in_batches(run, tmp_path, output, capsys, command, shown):
+    output.write_model("filler", FillModel(medians={"attendance": 77}))
+    for part in range(2):
+        sittings = [(1, 2, 90, 50, 40), (2, 6, None, 70, 85)]
+        odd_tables.write_part(tables.EXAMS, sittings, tmp_path, part)
+    following = f"--schema '{tables.FIELDS[tables.EXAMS]}' --max-bytes 1 @/{tables.EXAMS}.parquet"
+    assert run(f"{command} {following} --output @/out --name result") == 0
+    assert shown in capsys.readouterr().out.replace(" ", "")
+    assert (tmp_path / "out" / "result" / "batch_no=1").exists()

@@ -97,7 +97,8 @@ def test_any_mllib_estimator_can_compete_on_any_holdout(spark, odd_dir):
     )
     own, mllib = comparison.table.drop("model_no", "model", "is_best").collect()
     assert own == mllib and comparison.best_name == "own"
-    assert own.n_test == comparison.rows.where("split = 'test'").count() == -(-rows.count() * 3 // 10)
+    n_marked = comparison.rows.where("split = 'test'").count()
+    assert own.n_test == n_marked == -(-rows.count() * 3 // 10)
 
 
 def test_residuals_come_from_the_winner(spark, small_dir):

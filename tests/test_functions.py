@@ -52,14 +52,23 @@ def test_ratio_is_null_where_it_would_divide_by_zero(apply):
 
 
 def test_normalizing_strips_all_white_space_but_only_at_the_ends(apply):
-    values = [f"{text.WHITE_SPACE}A \u00a0B{text.WHITE_SPACE}", " \t", None, "İI ΟΔΟΣ", "E\u0301\u200b"]
+    padded = f"{text.WHITE_SPACE}A \u00a0B{text.WHITE_SPACE}"
+    values = [padded, " \t", None, "İI ΟΔΟΣ", "E\u0301\u200b"]
     expected = ["a \u00a0b", "", None, "İI ΟΔΟΣ".lower(), "e\u0301\u200b"]
     assert apply(text.normalized, values, "string") == expected
 
 
+@given(st.lists(st.text(text.WHITE_SPACE + "!~a\0\x7f\u00e0\U00020bb7", max_size=4), min_size=60))
+def test_stripping_equals_python(apply, values):
+    values += [f"a{value}" for value in values] + [f"{value}a" for value in values]
+    expected = [value.strip(text.WHITE_SPACE) for value in values]
+    assert apply(text.strip, values, "string") == expected
+
+
 def test_title_is_the_first_match_or_null(apply):
     # The names are made up.
-    names = ["Orr, Mrs. Dr. Bo", "Mr. First", "No title", "x" * 50_000 + " Sir. Late", "Ö, Zoë. A", None]
+    long_name = "x" * 50_000 + " Sir. Late"
+    names = ["Orr, Mrs. Dr. Bo", "Mr. First", "No title", long_name, "Ö, Zoë. A", None]
     titles = apply(lambda x: text.first_match(x, text.TITLE_PATTERN), names, "string")
     assert titles == ["Mrs", None, None, "Sir", None, None]
 
@@ -101,4 +110,5 @@ def test_share_counts_null_as_failing(frame):
 )
 def test_regression_metrics(frame, pairs, expected):
     figures = regression_metrics(F.col("y"), F.col("p"), n_features=1)
-    assert tuple(frame(pairs, "y double, p double").agg(*figures).first()) == pytest.approx(expected)
+    [found] = frame(pairs, "y double, p double").agg(*figures).collect()
+    assert tuple(found) == pytest.approx(expected)

@@ -111,7 +111,8 @@ def test_regression_study(spark, medium_dir, output):
     assert curve.valid_r2.iloc[-1] > max(curve.valid_r2.iloc[0], linear_valid_r2[-1] - 0.05)
     _, correlations = run_sql(sql.statement("corr_matrix"), medium_dir)
     assert_same_rows(written(output, "correlations"), correlations)
-    distinct = brute_force.distinct(brute_force.read(medium_dir, tables.STUDY)).drop(columns="row_no")
+    raw = brute_force.read(medium_dir, tables.STUDY)
+    distinct = brute_force.distinct(raw).drop(columns="row_no")
     gaps = written(output, "missing_values")[["column_name", "n_missing"]]
     assert_same_rows(gaps, distinct.isna().sum().items())
     points = distinct.value_counts(["study_hours", "exam_score"]).reset_index()

@@ -16,7 +16,8 @@ def test_positions_run_on_across_partitions(spark, configure):
     assert "SinglePartition" not in physical_plan(overall)
 
     by_kind = with_position(table, [F.col("id")], "place", within="kind")
-    assert by_kind.where("place = if(kind = 'rare', id div 10, id - id div 10 - 1)").count() == 5_000
+    expected = "if(kind = 'rare', id div 10, id - id div 10 - 1)"
+    assert by_kind.where(f"place = {expected}").count() == 5_000
 
 
 def test_an_empty_table_has_no_positions(spark):

@@ -76,7 +76,8 @@ def test_no_feature_is_derived_from_an_excluded_target(frame):
 
 
 def test_cleaning_learns_before_it_tidies_and_filters(frame):
-    rows = [(-1, -9, "b"), (-2, 1, "b"), (-3, 2, "A"), (-4, None, "a"), (-5, 8, " a"), (-6, 0, None)]
+    rows = [(-1, -9, "b"), (-2, 1, "b"), (-3, 2, "A")]
+    rows += [(-4, None, "a"), (-5, 8, " a"), (-6, 0, None)]
     table = frame(rows + rows[2:3] * 5, "id long, x long, t string")
     expected = [(-2, 1, "b"), (-3, 2, "a"), (-4, 1, "a"), (-5, 8, "a"), (-6, 0, "b")]
     assert_same_rows(clean_table(table, keys=["id"]), expected)

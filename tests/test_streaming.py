@@ -54,6 +54,6 @@ def test_a_restart_keeps_the_model_that_the_stream_began_with(spark, tmp_path, o
 
 def test_every_arriving_line_is_either_loaded_or_quarantined(spark, odd_dir, output):
     loaded = streams.stream_csv_ingest(spark, odd_dir, output.root)
-    audit = sql.statement("csv_load_audit")
-    _, [(n_lines,)] = run_sql(f"SELECT sum(n_lines) FROM ({audit}) WHERE dataset = 'exams'", odd_dir)
+    audit = f"FROM ({sql.statement('csv_load_audit')}) WHERE dataset = 'exams'"
+    _, [(n_lines,)] = run_sql(f"SELECT sum(n_lines) {audit}", odd_dir)
     assert loaded.count() + output.read_table("quarantine_exams").count() == n_lines

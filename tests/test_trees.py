@@ -108,6 +108,13 @@ def test_a_forest_of_resampled_blocks_predicts_like_one_of_resampled_rows(crowde
     assert_same_rows(output.read_model("model").transform(test), scored[0])
 
 
+@pytest.mark.parametrize("targets", [[71.0], [71.0, 74.0], [0.25, 0.375]])
+def test_a_forest_on_a_handful_of_rows_stays_within_their_targets(frame, targets):
+    table = frame([(n, 0, y) for n, y in enumerate(targets)], "a long, `b.c` long, y double")
+    for row in RandomForest(**COLUMNS).fit(table).transform(table).collect():
+        assert min(targets) <= row.prediction <= max(targets)
+
+
 def test_each_boosting_stage_takes_on_its_share_of_the_residuals(frame):
     rows = [(0, 0, 0.0), (0, 1, 1.0), (0, 1, 3.0), (1, 0, 10.0), (1, 1, 12.0), (1, 1, 12.0)]
     table = frame(rows, "a long, `b.c` long, y double")
