@@ -63,6 +63,11 @@ def header_names(line: Column) -> Column:
     return F.coalesce(F.transform(raw_fields(header), unquoted), F.array())
 
 
+def first_uses(names: Column) -> Column:
+    """The names, with null in place of each that has come before."""
+    return F.transform(names, lambda name, at: F.when(F.array_position(names, name) > at, name))
+
+
 def field_text(field: Column) -> Column:
     """The unquoted field, or null if it is empty or a missing-value marker."""
     bare = ["", *MISSING_MARKERS]

@@ -3,7 +3,8 @@
 The table has one row per header and per non-empty later line:
 
 - ``file_id`` and ``file_name`` identify the file;
-- ``header`` holds the file's column names, so files may order or omit columns as they like;
+- ``header`` holds the file's column names, so files may order or omit columns as they like. Of a
+  repeated name only the first counts, and the others are null;
 - ``line_no`` counts from 1 for the header, empty lines included;
 - ``line`` is the raw text, and ``fields`` its fields, or null if its quoting is broken.
 
@@ -13,7 +14,7 @@ No field spans lines. That is what lets a large file be read by many tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.csv_fields import header_names, raw_fields, requoted
+from tablewright.functions.csv_fields import first_uses, header_names, raw_fields, requoted
 from tablewright.functions.names import column
 from tablewright.operators.ranking import with_position
 from tablewright.sources.scratch import materialize
@@ -32,10 +33,11 @@ def lines_of_texts(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """The lines of a table with one whole file per row. Its other columns are carried along."""
     carried = [name for name in files.columns if name != text]
     split = computed_once(files, {"lines": F.split(F.coalesce(text, F.lit("")), r"\r?\n", -1)})
+    split = split.withColumn("names", header_names(F.col("lines")[0]))
     chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(CHUNK_LINES))
     chunked = split.select(
         *carried,
-        header_names(F.col("lines")[0]).alias("header"),
+        first_uses(F.col("names")).alias("header"),
         F.transform(chunk_starts, lambda at: F.slice("lines", at, CHUNK_LINES)).alias("chunks"),
     )
     chunks = chunked.select(*carried, "header", F.posexplode("chunks").alias("chunk_no", "chunk"))
@@ -62,11 +64,13 @@ def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(scanned)
 
     first_lines = lines.where("block = 0").groupBy("file_name")
-    headers = first_lines.agg(header_names(F.min_by("line", "serial")).alias("header"))
+    names = first_lines.agg(header_names(F.min_by("line", "serial")).alias("names"))
+    headers = names.select("file_name", first_uses(F.col("names")).alias("header"))
     files = with_position(headers, [F.col("file_name")], "file_id")
 
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
+    # Stored, the blocks have a known size. Up to Spark's broadcast limit, no line is then shuffled.
+    blocks = materialize(
         lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .withColumn("shift", lines_so_far - F.col("last_serial"))

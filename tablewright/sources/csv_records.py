@@ -42,14 +42,14 @@ def cells(lines: DataFrame) -> DataFrame:
     """One row per field of an accepted line, with its ``position``, ``column_name`` and ``text``.
 
     The text is null if the field is missing. A header gives one such row for each name, so that
-    columns without any data appear too. Of a repeated name, only the first field counts.
+    columns without any data appear too.
     """
     own_fields = "if(line_no = 1, array_repeat('', size(header)), fields)"
     return (
         lines.where(f"line_no = 1 OR {_FAULT} IS NULL")
         .selectExpr("*", f"posexplode({own_fields}) AS (position, field)")
         .withColumn("column_name", F.expr("header[position]"))
-        .where("array_position(header, column_name) = position + 1")
+        .where("column_name IS NOT NULL")
         .withColumn("text", field_text(F.col("field")))
     )
 
@@ -115,7 +115,9 @@ def convert_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     the result before filtering it, or Spark will convert each line twice.
     """
     # A loop over the columns keeps the generated code small enough for the JVM to compile.
-    own_fields = F.transform(F.lit(schema.names), lambda name: F.get("fields", _position_of(name)))
+    names = F.lit(schema.names)
+    reordered = F.transform(names, lambda name: F.get("fields", _position_of(name)))
+    own_fields = F.when(F.col("header") == names, F.col("fields")).otherwise(reordered)
     values, faults = [], [F.expr(_FAULT)]
     for position, field in enumerate(schema):
         text = F.get("texts", position)

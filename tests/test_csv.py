@@ -8,13 +8,14 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from tablewright.errors import BadValueError, MissingColumnError
+from tablewright.errors import BadValueError, MissingColumnError, TooManyValuesError
 from tablewright.plans.csv_loading import load_csv
 from tablewright.queries import files, tables
+from tablewright.sources import csv_records
 from tablewright.sources.csv_lines import lines_of_folder
 from tablewright.sources.inputs import read_input
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -51,6 +52,22 @@ def test_a_file_that_is_read_in_blocks_keeps_its_line_numbers(spark, folder, con
     assert_same_rows(read_input(spark, path, "n long"), [(n, n) for n in range(1, 5_000) if n % 7])
 
 
+def test_lines_meet_their_header_without_being_shuffled(spark, folder, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20000")
+    lines = lines_of_folder(spark, folder("n\n" + "".join(f"{n}\n" for n in range(50_000))))
+    assert "hashpartitioning" not in physical_plan(lines)
+
+
+def test_the_first_of_a_repeated_name_counts(spark, folder):
+    assert_same_rows(read_input(spark, folder("a,b,a\n1,2,x\n")), [(1, 1, 2)])
+
+
+def test_files_without_headers_do_not_make_an_endless_schema(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_COLUMNS", 3)
+    with pytest.raises(TooManyValuesError, match="headers"):
+        read_input(spark, folder("1,2\n3,4\n", "5,6\n7,8\n"))
+
+
 @pytest.mark.parametrize(
     ("text", "error", "message"),
     [
