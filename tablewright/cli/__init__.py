@@ -1,6 +1,7 @@
 """Profile, clean and model tables or headed CSV files, at once or as they arrive."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, show the start of its result, and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args).show(SHOWN_ROWS, truncate=40)
     except (DataError, FileNotFoundError, FileExistsError) as error:

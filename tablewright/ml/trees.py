@@ -130,7 +130,7 @@ class TreeRegressor(Regressor):
             trees = self._grow(examples, examples.count(), [_VECTOR, "_block"])
         else:
             vector = FeatureVector(inputCols=features)
-            trees = self._grow(vector.with_array(rows), n_rows, [*identity, _VECTOR, "_label"])
+            trees = self._grow(vector.with_array(rows), n_rows, [_VECTOR, "_label", *identity])
         return PipelineModel([vector, trees, CompletePrediction(inputCols=features, center=center)])
 
     def _bin_edges(self, rows: DataFrame) -> dict[str, list[float]]:
@@ -144,7 +144,11 @@ class TreeRegressor(Regressor):
         }
 
     def _grow(self, examples: DataFrame, n_examples: int, layout: Sequence[str]) -> Transformer:
-        """Fit the MLlib learner to the examples, placed and ordered by the ``layout`` columns."""
+        """Fit the MLlib learner to the examples, placed and ordered by the ``layout`` columns.
+
+        With the features first, neighbouring examples reach the same nodes, whose statistics then
+        stay in the processor's cache.
+        """
         training = (
             examples.repartition(_partitions(n_examples), *layout)
             .sortWithinPartitions(*layout)

@@ -1,7 +1,13 @@
 """The few file operations that DataFrames do not offer, on any Hadoop-compatible store."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# Spark skips the files and folders whose names begin like this.
+_HIDDEN = re.compile(r"/[_.]")
+
 
 class Location:
     """A path on whichever file system the session resolves it to."""
@@ -24,14 +30,15 @@ class Location:
         """The paths that match this one, read as a glob pattern."""
         return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
 
-    def first_data_file(self) -> str:
-        """The name of some file at or below this path or pattern, ignoring hidden ones."""
+    def first_bytes(self, count: int) -> bytes:
+        """The start of some file at or below this path or pattern, ignoring hidden ones."""
         for match in self._store.globStatus(self._path) or []:
             files = self._store.listFiles(match.getPath(), True)
             while files.hasNext():
-                name = files.next().getPath().getName()
-                if not name.startswith(("_", ".")):
-                    return name
+                file = files.next().getPath()
+                if not _HIDDEN.search(file.toString().removeprefix(match.getPath().toString())):
+                    with closing(self._store.open(file)) as stream:
+                        return bytes(stream.readNBytes(count))
         raise FileNotFoundError(f"There are no data files at {self._path.toString()}")
 
     def touch(self) -> None:

@@ -13,6 +13,7 @@ from tablewright.sources.filesystem import Location
 from tablewright.sources.scratch import materialize
 
 CATALOG_PREFIX = "table:"
+PARQUET_MAGIC = b"PAR1"
 
 # A CSV row's number is its line number plus this much for each file before its own.
 ROWS_PER_FILE = 10**12
@@ -24,14 +25,14 @@ def read_input(
     schema: StructType | str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read ``table:NAME`` from the catalog, or a path as Parquet or CSV by its files' names.
+    """Read ``table:NAME`` from the catalog, or a path as Parquet or CSV by its files' content.
 
     A ``schema`` picks and types the columns, and fails if one is absent. NaN becomes null.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
-    elif Location(spark, source).first_data_file().endswith(".parquet"):
+    elif Location(spark, source).first_bytes(len(PARQUET_MAGIC)) == PARQUET_MAGIC:
         table = spark.read.parquet(source)
     else:
         return read_csv(spark, source, declared, multiline)

@@ -51,7 +51,6 @@ class OutputFolder:
             if not Location(spark, self.root).is_vacant():
                 raise FileExistsError(f"{root} holds other files; choose a new or empty folder")
             marker.touch()
-        logger.info("Outputs go to %s", self.root)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, label: str) -> "OutputFolder":
@@ -73,6 +72,7 @@ class OutputFolder:
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as written."""
         df.write.mode("overwrite").parquet(self.path(name))
+        logger.info("Wrote the table %s", self.path(name))
         return self.read_table(name, df.schema)
 
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -86,6 +86,7 @@ class OutputFolder:
         """
         writer = nan_to_null(df).write.mode("overwrite").options(**CSV_DIALECT)
         writer.csv(self.path(name), emptyValue="")
+        logger.info("Wrote the CSV files %s", self.path(name))
         return self.read_csv(name, df.schema)
 
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
@@ -100,6 +101,7 @@ class OutputFolder:
     def write_model(self, name: str, model: MLWritable) -> None:
         model.write().session(self.spark).overwrite().save(self.path(name))
         Location(self.spark, self.path(f"{name}/{_COMPLETE_MARKER}")).touch()
+        logger.info("Saved the model %s", self.path(name))
 
     def read_model(self, name: str) -> Transformer:
         return load_model(self.spark, self.path(name))

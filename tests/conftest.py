@@ -88,6 +88,24 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(odd_tables.build(), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def odd_study_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Awkward tables with enough study records to judge a tree model by."""
+    return odd_tables.write(odd_tables.build(n_records=2_500), tmp_path_factory.mktemp("study"))
+
+
+@pytest.fixture(scope="session")
+def hollow_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables in which every column that may be null always is."""
+    return odd_tables.write(odd_tables.hollow(), tmp_path_factory.mktemp("hollow"))
+
+
 @pytest.fixture(scope="session", params=["small_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def estimated_dir(request: pytest.FixtureRequest) -> str:
+    """Tables for estimates: some large enough to be inexact, and the awkward ones."""
+    return request.getfixturevalue(request.param)

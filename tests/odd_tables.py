@@ -38,7 +38,7 @@ _ODDER_NUMBERS = ("9223372036854775808", "\t7", "٣", "Infinity", " NA", '"4"',
 _ODD_TEXTS = ('"a ""b"", c"', "back\\slash", '""', " YES ", "#N/A N/A", 'ha"lf', '"open', '"a"b')
 
 
-def build(seed: int = 7) -> dict[str, list[tuple]]:
+def build(seed: int = 7, n_records: int = 300) -> dict[str, list[tuple]]:
     """The rows of all six tables."""
     rng = random.Random(seed)
     passengers = [_passenger(rng, 2**60 + 3 * number) for number in range(-5, 400)]
@@ -50,12 +50,24 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         tables.PASSENGERS: passengers + passengers[-3:] + [passengers[9]] * 200,
         tables.LATE_PASSENGERS: newcomers + newcomers[:7] + passengers[:20] + amended,
         tables.EXAMS: exams + exams[:9],
-        tables.STUDY: _numbered(rng, [_record(rng) for _ in range(300)]),
+        tables.STUDY: _numbered(rng, [_record(rng) for _ in range(n_records)]),
         tables.HOUSING: _numbered(rng, [_home(rng) for _ in range(400)]),
         tables.CSV_FILES: _csv_files(rng),
     }
 
 
+def hollow() -> dict[str, list[tuple]]:
+    """A few rows of each table, with nothing but the leading columns that are never null."""
+    n_filled = dict.fromkeys(tables.FIELDS, 1) | {tables.PASSENGERS: 2, tables.CSV_FILES: 4}
+
+    def emptied(row: tuple, kept: int) -> tuple:
+        return row[:kept] + (None,) * (len(row) - kept)
+
+    return {
+        name: [emptied(row, n_filled[name]) for row in rows[:6]] for name, rows in build().items()
+    }
+
+
 def write(rows_by_table: dict[str, list[tuple]], folder: Path, parts: int = 3) -> str:
     """Write each table, shuffled, as a folder of several Parquet files."""
     for name, rows in rows_by_table.items():

@@ -93,6 +93,13 @@ def test_tables_are_read_from_paths_and_from_the_catalog(spark, frame, output):
         read_input(spark, output.path("absent"))
 
 
+def test_parquet_is_recognised_without_its_suffix(spark, frame, tmp_path):
+    (tmp_path / "_logs").mkdir()
+    (tmp_path / "_logs" / "history").write_text("not a table")
+    frame([(1,)], "n long").toPandas().to_parquet(tmp_path / "000000_0")
+    assert_same_rows(read_input(spark, str(tmp_path)), [(1,)])
+
+
 def test_a_folder_loads_like_the_table_of_its_texts(spark, odd_dir, folder, output):
     delivered = brute_force.read(odd_dir, tables.CSV_FILES).query("dataset == 'passengers'")
     expected = files.csv_scan_passengers(spark, odd_dir, output.root)

@@ -73,6 +73,15 @@ def test_a_forest_learns_from_more_rows(spark, odd_dir):
     assert few.valid_r2 < many.valid_r2 < many.train_r2
 
 
+def test_the_forest_curve_fits_closer_than_the_linear_one(spark, odd_dir):
+    curve = evaluation.learning_curve_forest(spark, odd_dir).toPandas()
+    linear = brute_force.linear_learning_curve(brute_force.modelling_rows(odd_dir))
+    numbers, sizes, train_r2, valid_r2 = zip(*linear)
+    assert (tuple(curve.size_no), tuple(curve.train_size)) == (numbers, sizes)
+    assert (curve.train_r2 > train_r2).all()
+    assert curve.valid_r2.iloc[-1] > max(curve.valid_r2.iloc[0], valid_r2[-1] - 0.05)
+
+
 def test_one_model_is_judged_on_the_shared_holdout_and_folds(spark, odd_dir):
     folds = with_features(evaluation.repeated_cross_val_r2(spark, odd_dir).toPandas(), odd_dir)
     scores = [
@@ -101,8 +110,8 @@ def test_any_mllib_estimator_can_compete_on_any_holdout(spark, odd_dir):
     assert own.n_test == n_marked == -(-rows.count() * 3 // 10)
 
 
-def test_residuals_come_from_the_winner(spark, small_dir):
-    result = with_features(evaluation.best_model_residuals(spark, small_dir).toPandas(), small_dir)
+def test_residuals_come_from_the_winner(spark, data_dir):
+    result = with_features(evaluation.best_model_residuals(spark, data_dir).toPandas(), data_dir)
     train, test = result[result.split == "train"], result[result.split == "test"]
     [winner] = set(result.model)
     best = round(r_squared(test.exam_score, test.prediction), 2)

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from tablewright.errors import MissingColumnError
+from tablewright.ml.selection import linear_models
 from tablewright.plans.classification import prepare_classification
 from tablewright.plans.exports import export_train_test
-from tablewright.plans.regression_study import run_study
+from tablewright.plans.regression_study import StudySettings, run_study
 from tablewright.plans.statistics_report import report_statistics
 from tablewright.queries import files, jobs, sql, tables
 from tests import brute_force
@@ -119,6 +120,17 @@ def test_regression_study(spark, medium_dir, output):
     assert_same_rows(written(output, "scatter"), points)
 
 
+def test_a_study_of_chosen_models_skips_gaps_and_repeats(spark, odd_dir, output):
+    raw, models = tables.load(spark, odd_dir, tables.STUDY), linear_models(tables.SCORE_PROBLEM)
+    table = run_study(raw, output, StudySettings(curve_model="linear"), models)
+    [best] = table.where("is_best").collect()
+    rows, residuals = brute_force.modelling_rows(odd_dir), written(output, "residuals")
+    held_out = rows.row_no.isin(residuals.row_no)
+    predicted = brute_force.predictions(rows[~held_out], rows[held_out], best.model)
+    assert_same_table(residuals, rows[held_out].assign(prediction=predicted), 1e-7)
+    assert_same_rows(written(output, "learning_curve"), brute_force.linear_learning_curve(rows))
+
+
 def test_housing_preprocessing(spark, data_dir, output):
     result = jobs.preprocess_housing(spark, data_dir, output.root).toPandas()
     kept = kept_rows(data_dir, tables.HOUSING)

@@ -44,11 +44,11 @@ def test_both_zeros_are_one_value_and_nan_is_none(frame):
     assert_same_rows(sketches.estimated_distinct_counts(table.limit(0), ["x"]), [("x", 0, 0)])
 
 
-def test_estimated_cardinalities_are_within_five_percent(spark, medium_dir):
-    estimates = profiling.approx_distinct_counts(spark, medium_dir).collect()
+def test_estimated_cardinalities_are_within_five_percent(spark, estimated_dir):
+    estimates = profiling.approx_distinct_counts(spark, estimated_dir).collect()
     assert len(estimates) == 26
     for dataset, name, n_values, estimate in estimates:
-        values = brute_force.read(medium_dir, dataset)[name]
+        values = brute_force.read(estimated_dir, dataset)[name]
         assert estimate <= n_values == values.count()
         assert estimate == pytest.approx(values.nunique(), rel=0.05, abs=2)
 
@@ -65,9 +65,9 @@ def test_the_sketches_of_many_tasks_merge(spark):
     assert filled == ("t", 300_000, pytest.approx(196_002, rel=0.02))
 
 
-def test_frequent_values_hold_all_common_and_no_rare_ones(spark, medium_dir):
-    found = profiling.approx_frequent_values(spark, medium_dir).collect()
-    passengers = brute_force.read(medium_dir, tables.PASSENGERS)
+def test_frequent_values_hold_all_common_and_no_rare_ones(spark, estimated_dir):
+    found = profiling.approx_frequent_values(spark, estimated_dir).collect()
+    passengers = brute_force.read(estimated_dir, tables.PASSENGERS)
     for name in tables.PASSENGER_TEXTS:
         counts, n = passengers[name].value_counts(), passengers[name].count()
         listed = {row.value_text: row for row in found if row.column_name == name}

@@ -85,9 +85,9 @@ def test_a_whisker_never_reaches_into_the_box(numbers):
     assert (box.q3, box.upper_whisker, box.n_above) == (25, 25, 1)
 
 
-def test_estimated_quartiles_have_bounded_rank_error(spark, medium_dir):
-    passengers = brute_force.read(medium_dir, tables.PASSENGERS)
-    summaries = approx_quartiles(spark, medium_dir).collect()
+def test_estimated_quartiles_have_bounded_rank_error(spark, estimated_dir):
+    passengers = brute_force.read(estimated_dir, tables.PASSENGERS)
+    summaries = approx_quartiles(spark, estimated_dir).collect()
     assert [summary.column_name for summary in summaries] == list(tables.PASSENGER_NUMBERS)
     for name, n_values, minimum, *estimates, maximum in summaries:
         values = passengers[name]

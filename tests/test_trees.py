@@ -27,21 +27,26 @@ def examples(spark):
     )
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "odd_study_dir"])
+def study_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def predicted(spark, medium_dir):
-    """The results of the three tree queries, with the features of their rows."""
+def predicted(spark, study_dir):
+    """The results of the three tree queries."""
     results = concurrently(
         spark,
-        lambda: regression.decision_tree_regression(spark, medium_dir).toPandas(),
-        lambda: regression.random_forest_regression(spark, medium_dir).toPandas(),
-        lambda: regression.gradient_boosting_regression(spark, medium_dir).toPandas(),
+        lambda: regression.decision_tree_regression(spark, study_dir).toPandas(),
+        lambda: regression.random_forest_regression(spark, study_dir).toPandas(),
+        lambda: regression.gradient_boosting_regression(spark, study_dir).toPandas(),
     )
     return dict(zip(("tree", "forest", "boosting"), results))
 
 
 @pytest.mark.parametrize(("name", "lag"), [("tree", 0.3), ("forest", 0.05), ("boosting", 0.02)])
-def test_trees_fit_closer_than_a_line_and_generalise(predicted, medium_dir, name, lag):
-    rows = brute_force.modelling_rows(medium_dir)
+def test_trees_fit_closer_than_a_line_and_generalise(predicted, study_dir, name, lag):
+    rows = brute_force.modelling_rows(study_dir)
     assert_same_table(predicted[name], rows[["row_no", "exam_score"]])
     result = predicted[name].merge(rows)
     assert Counter(result.split) == brute_force.split_counts(len(rows))
