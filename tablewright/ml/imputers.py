@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import EmptyColumnError
 from tablewright.functions.names import column
-from tablewright.functions.numeric import double, number
+from tablewright.functions.numeric import number
 from tablewright.ml.base import ColumnEstimator, Stage, param
-from tablewright.operators.columns import nan_to_null, numeric_columns, text_columns
+from tablewright.operators.columns import floating_columns, numeric_columns, text_columns
 from tablewright.operators.frequencies import modes
 from tablewright.operators.quantiles import medians
 from tablewright.session import concurrently
@@ -25,15 +25,18 @@ class FillModel(Stage, Model):
     defaults = {"medians": {}, "modes": {}, "countCol": None}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers, categories = self.get("medians"), self.get("modes")
-        changes = {name: F.coalesce(number(name), double(fill)) for name, fill in numbers.items()}
-        for name, fill in categories.items():
-            own_type = dataset.schema[name].dataType
-            changes[name] = F.coalesce(column(name), F.lit(fill).cast(own_type))
+        fills = self.get("medians") | self.get("modes")
+        doubles = {*self.get("medians"), *floating_columns(dataset)}
+        changes, gaps = {}, []
+        for name, fill in fills.items():
+            value = number(name) if name in doubles else column(name)
+            kind = "double" if name in doubles else dataset.schema[name].dataType
+            changes[name] = F.coalesce(value, F.lit(fill).cast(kind))
+            if fill is not None and self.get("countCol"):
+                gaps.append(value.isNull().cast("int"))
         if count_name := self.get("countCol"):
-            filled = [name for name, fill in (numbers | categories).items() if fill is not None]
-            changes[count_name] = sum((column(n).isNull().cast("int") for n in filled), F.lit(0))
-        return nan_to_null(dataset).withColumns(changes)
+            changes[count_name] = sum(gaps, F.lit(0))
+        return dataset.withColumns(changes)
 
 
 class _Imputer(ColumnEstimator):

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import column
 from tablewright.functions.numeric import double, number
 from tablewright.operators.quantiles import Quartiles, quartiles
 from tablewright.operators.statistics import Moments, moments
@@ -98,8 +99,9 @@ def trimming_steps(df: DataFrame, names: Sequence[str], exact: bool = True) -> d
 
 def within_fences(df: DataFrame, steps: Mapping[str, Quartiles]) -> DataFrame:
     """The rows on or inside the fences of every step. A missing value fails."""
+    # NaN sorts above every fence, so the bare column will do, and its tests can reach the scan.
     for name, box in steps.items():
-        df = df.where(~is_iqr_outlier(name, box))
+        df = df.where(column(name).between(*map(double, box.fences)))
     return df
 
 

@@ -51,9 +51,12 @@ def head_rows(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the lowest key, numbered from 1 in ``row_pos``.
 
     Rows with the same key are ordered by their other columns, so storage order never matters.
+    Only the key is read in full; the scan of the other columns can skip blocks by it.
     """
+    [(last_key,)] = df.orderBy(column(key)).limit(n).agg(F.max(column(key))).collect()
+    candidates = df.where(column(key).isNull() | (column(key) <= F.lit(last_key)))
     ordering = [column(key), *[column(name) for name in df.columns if name != key]]
-    first = df.orderBy(*ordering).limit(n)
+    first = candidates.orderBy(*ordering).limit(n)
     listed = first.agg(F.sort_array(F.collect_list(F.struct(*ordering))).alias("rows"))
     return listed.select(F.posexplode("rows")).select(
         (F.col("pos") + 1).alias("row_pos"),

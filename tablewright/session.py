@@ -13,15 +13,20 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+COMPILED_METHOD_BYTES = 8_000
+
 # These must be set before Spark starts, so only ``build_session``'s own settings override them.
 START_SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-# Streams that remember every distinct row or value must not keep them on the heap, nor upload all
-# of them after each batch. These apply where the cluster's configuration says nothing else.
-STREAM_SETTINGS = {
+# These apply where the cluster's configuration says nothing else.
+SCALE_SETTINGS = {
+    # The JVM never compiles a longer method, which makes a pass over many columns ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": str(COMPILED_METHOD_BYTES),
+    # Streams that remember every distinct row or value must not keep them on the heap, nor upload
+    # all of them after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,7 +42,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in STREAM_SETTINGS.items():
+    for key, value in SCALE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

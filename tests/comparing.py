@@ -55,9 +55,9 @@ def assert_same_table(
     assert_same_rows(actual[list(expected.columns)], expected, tolerance)
 
 
-def physical_plan(table: DataFrame) -> str:
+def physical_plan(table: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
+        table.explain(mode)
     return text.getvalue()
 
 

@@ -30,6 +30,12 @@ def test_head_counts_repeats_and_ignores_storage_order(frame):
     assert head_rows(table, "id", 50).count() == 5
 
 
+def test_missing_keys_come_first(frame):
+    table = frame([(3, "c"), (None, "b"), (None, "a"), (1, "d")], "id long, name string")
+    assert_same_rows(head_rows(table, "id", 1), [(1, None, "a")])
+    assert_same_rows(head_rows(table, "id", 3), [(1, None, "a"), (2, None, "b"), (3, 1, "d")])
+
+
 def test_the_first_of_the_best_rows_wins(frame):
     table = frame([(1, None), (2, math.nan), (4, 0.9), (3, 0.9), (5, 0.1)], "id int, score double")
     assert_same_rows(best_row(table, F.col("score"), "id"), [(3, 0.9)])

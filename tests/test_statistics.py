@@ -49,7 +49,8 @@ def test_a_value_on_a_fence_is_no_outlier(numbers):
 
 
 def test_a_zero_range_between_the_quartiles_keeps_one_value(numbers):
-    assert_same_rows(outliers.trim_outliers(numbers(0, 0, 0, 0, 5, None), ["x"]), [(0,)] * 4)
+    table = numbers(0, 0, 0, 0, 5, None, math.nan)
+    assert_same_rows(outliers.trim_outliers(table, ["x"]), [(0,)] * 4)
 
 
 def test_trimming_recomputes_quartiles_on_the_rows_left(frame):
