@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
 from tablewright.functions.metrics import METRICS, regression_metrics
+from tablewright.functions.names import quoted
 from tablewright.functions.numeric import double, number
 from tablewright.ml.base import PREDICTION
 from tablewright.ml.cross_products import cross_products
 from tablewright.ml.linear import LeastSquares, weighted_sum
 from tablewright.ml.resampling import Resampling, Subset
 from tablewright.ml.trees import concurrent_fits
-from tablewright.operators.columns import ROW_NO, nan_to_null, select_columns
+from tablewright.operators.columns import ROW_NO, select_columns
 from tablewright.session import concurrently, small_table, union_all
 
 
@@ -44,7 +45,7 @@ class Problem:
 
     def complete_rows(self, df: DataFrame) -> DataFrame:
         """The problem's columns of the rows that have all of them."""
-        return nan_to_null(select_columns(df, self.columns)).dropna()
+        return select_columns(df, self.columns).dropna(subset=list(map(quoted, self.columns)))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,10 @@
 """Regression trees, random forests and gradient boosting, grown by MLlib.
 
 MLlib makes a pass over its examples for every level of every tree in turn, and only ever looks at
-the bin that a feature falls in. So once a table has more rows than there are combinations of bins,
-the rows of each combination are first merged into one example with their count and mean target.
-Under squared loss that gives the same trees, and the passes no longer grow with the table.
+the bin that a feature falls in. So once a table has more rows than there are cells, meaning
+combinations of bins, the rows of each cell are first merged into one example with their count and
+mean target. Under squared loss that gives the same trees, and the passes no longer grow with the
+table. Likewise, the trees then predict each cell once, and a row only looks its cell up.
 
 The examples are laid out by nothing but their content. MLlib samples by partition and position, so
 this is what makes a fit repeatable, also when a lost partition is computed again.
@@ -14,8 +15,6 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +22,25 @@ from pyspark.sql import functions as F
 from tablewright.errors import DataError, NoRowsError
 from tablewright.functions.names import quoted
 from tablewright.functions.numeric import number
-from tablewright.ml.base import PREDICTION, Regressor, Stage, param
+from tablewright.ml.base import PREDICTION, Regressor, param
+from tablewright.ml.tree_stages import (
+    CELL,
+    MAX_LOOKUP_CELLS,
+    VECTOR,
+    CellPredictions,
+    CompletePrediction,
+    FeatureBins,
+    FeatureVector,
+    all_present,
+)
 from tablewright.operators.columns import ROW_NO
-from tablewright.operators.quantiles import quantiles
-from tablewright.operators.statistics import Moments, moments
+from tablewright.operators.quantiles import Quantiles, quantiles
 from tablewright.session import heap_size, task_memory
 from tablewright.sources.scratch import enable_checkpoints, materialize
 
 # With three features, a forest then learns from at most 4 * 32^3 = 131,072 weighted examples.
 FOREST_BLOCKS = 4
 
-_VECTOR = "_features"
-
 # Partitions grow from the first size to the second as the training set grows.
 _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 10_000, 250_000
 # The heap that one forest needs while it is grown and scored.
@@ -57,45 +63,6 @@ def concurrent_fits(rows: DataFrame) -> int:
     return max(1, min(to_keep_busy, heap_size(spark) // _FIT_BYTES))
 
 
-def _all_present(names: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"nanvl(double({quoted(n)}), NULL) IS NOT NULL" for n in names))
-
-
-class FeatureVector(Stage, Transformer):
-    """Gathers the features, or the numbers of their bins, into the vector that MLlib reads."""
-
-    inputCols = param("inputCols", "feature columns")
-    edges = param("edges", "the inner bin edges of each feature, if they are to be binned")
-    defaults = {"edges": None}
-
-    def with_array(self, dataset: DataFrame) -> DataFrame:
-        """Add the vector as an array, which can be grouped and sorted by."""
-        names = self.get("inputCols")
-        values = {f"_value_{no}": F.zeroifnull(number(name)) for no, name in enumerate(names)}
-        if not self.get("edges"):
-            return dataset.withColumn(_VECTOR, F.array(*values.values()))
-        bins = [f"{value}_bin" for value in values]
-        splits = [[-math.inf, *self.get("edges")[name], math.inf] for name in names]
-        binner = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=bins)
-        binned = binner.transform(dataset.withColumns(values))
-        return binned.withColumn(_VECTOR, F.array(*bins)).drop(*values, *bins)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_array(dataset).withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
-
-
-class CompletePrediction(Stage, Transformer):
-    """Adds the target's center back, drops the vector, and blanks rows that lack a feature."""
-
-    inputCols = param("inputCols", "feature columns")
-    center = param("center", "what was subtracted from the target before the trees were grown")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        is_complete = _all_present(self.get("inputCols"))
-        prediction = F.when(is_complete, F.col(PREDICTION) + self.get("center"))
-        return dataset.withColumn(PREDICTION, prediction).drop(_VECTOR)
-
-
 class TreeRegressor(Regressor):
     """A squared-error learner that tries every feature at every split."""
 
@@ -109,78 +76,77 @@ class TreeRegressor(Regressor):
         """The MLlib estimator, with the settings that are particular to it."""
 
     def _blocks(self) -> int | None:
-        """How many examples the rows of one combination of bins may be merged into, if at all."""
+        """How many examples the rows of one cell may be merged into, if they may be at all."""
         return 1
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         features, target = list(self.get("inputCols")), self.get("labelCol")
-        rows = dataset.where(_all_present([*features, target]))
-        targets = moments(rows, [target])[target]
-        if not targets.n_values:
-            raise NoRowsError("There are no complete rows to learn from")
-        n_rows, center, blocks = targets.n_values, _center(targets), self._blocks()
+        n_bins, blocks = self.get("maxBins"), self._blocks()
+        rows = dataset.where(all_present([*features, target]))
+        levels = [step / (n_bins - 1) for step in range(n_bins)]
+        spreads = quantiles(rows, [*features, target], levels, exact=False)
+        n_rows, center = spreads[target].n_values, _center(spreads[target])
         rows = rows.withColumns({"_label": number(target) - center, "_weight": F.lit(1.0)})
 
-        # Equal rows would share a partition, were it not for their row numbers.
-        identity = [ROW_NO] if ROW_NO in rows.columns else []
-        if blocks and n_rows > blocks * self.get("maxBins") ** len(features):
-            vector = FeatureVector(inputCols=features, edges=self._bin_edges(rows))
-            row_hash = F.xxhash64(*identity, *map(number, features), "_label")
-            examples = materialize(_merged(vector.with_array(rows), F.pmod(row_hash, blocks)))
-            trees = self._grow(examples, examples.count(), [_VECTOR, "_block"])
+        # Equal rows would share a partition or a block, were it not for their row numbers.
+        identity = [*map(quoted, features), "_label", *({ROW_NO} & set(rows.columns))]
+        if blocks and n_rows > blocks * n_bins ** len(features):
+            bins = FeatureBins(edges={name: _bin_edges(spreads[name]) for name in features})
+            stages = self._fit_to_cells(rows, bins, F.pmod(F.xxhash64(*identity), blocks))
         else:
             vector = FeatureVector(inputCols=features)
-            trees = self._grow(vector.with_array(rows), n_rows, [_VECTOR, "_label", *identity])
-        return PipelineModel([vector, trees, CompletePrediction(inputCols=features, center=center)])
-
-    def _bin_edges(self, rows: DataFrame) -> dict[str, list[float]]:
-        """Each feature's quantiles. The maximum is one, so that a rare flag keeps both its bins."""
-        bins = self.get("maxBins")
-        levels = [step / (bins - 1) for step in range(1, bins)]
-        found = quantiles(rows, self.get("inputCols"), levels, exact=False)
-        return {
-            name: sorted(set(filter(math.isfinite, edges))) or [0.0]
-            for name, (_, edges) in found.items()
-        }
-
-    def _grow(self, examples: DataFrame, n_examples: int, layout: Sequence[str]) -> Transformer:
-        """Fit the MLlib learner to the examples, placed and ordered by the ``layout`` columns.
-
-        With the features first, neighbouring examples reach the same nodes, whose statistics then
-        stay in the processor's cache.
-        """
-        training = (
-            examples.repartition(_partitions(n_examples), *layout)
-            .sortWithinPartitions(*layout)
-            .withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
-            .withMetadata(_VECTOR, {"ml_attr": {"num_attrs": len(self.get("inputCols"))}})
-        )
+            stages = [vector, self._grow(vector.transform(_laid_out(rows, n_rows, identity)))]
+        return PipelineModel([*stages, CompletePrediction(inputCols=features, center=center)])
+
+    def _fit_to_cells(self, rows: DataFrame, bins: FeatureBins, block: Column) -> list[Transformer]:
+        """Learn from one example per cell and block, with its rows' mean target and count."""
+        groups = bins.transform(rows).groupBy(CELL, block.alias("_block"))
+        merged = groups.agg(F.avg("_label").alias("_label"), F.sum("_weight").alias("_weight"))
+        stored = materialize(merged)
+        trees = self._grow(bins.with_vector(_laid_out(stored, stored.count(), [CELL, "_block"])))
+        if bins.n_cells > MAX_LOOKUP_CELLS:
+            return [bins, trees]
+        cells = bins.with_vector(rows.sparkSession.range(bins.n_cells).toDF(CELL))
+        return [bins, CellPredictions(materialize(trees.transform(cells).select(CELL, PREDICTION)))]
+
+    def _grow(self, examples: DataFrame) -> Transformer:
         learner = self._learner(examples.sparkSession).setParams(
-            featuresCol=_VECTOR,
+            featuresCol=VECTOR,
             labelCol="_label",
             weightCol="_weight",
             maxDepth=self.get("maxDepth"),
             maxBins=self.get("maxBins"),
             seed=self.get("seed"),
         )
-        return learner.fit(training)
+        return learner.fit(examples)
 
 
-def _center(targets: Moments) -> float:
+def _center(targets: Quantiles) -> float:
     """A typical target to measure the others from.
 
     On a handful of rows, MLlib's resample can come out empty, and its tree then predicts 0. The
     center is a whole number where possible, which keeps the sums of whole targets exact.
     """
-    if not math.isfinite(targets.mean):
+    n_values, values = targets
+    if not n_values:
+        raise NoRowsError("There are no complete rows to learn from")
+    if not all(map(math.isfinite, values)):
         raise DataError("Cannot fit trees to infinite targets")
-    return float(min(max(round(targets.mean), targets.minimum), targets.maximum))
+    return float(min(max(round(values[len(values) // 2]), values[0]), values[-1]))
 
 
-def _merged(binned: DataFrame, block: Column) -> DataFrame:
-    """One example per combination of bins and block, with its rows' mean target and count."""
-    groups = binned.groupBy(_VECTOR, block.alias("_block"))
-    return groups.agg(F.avg("_label").alias("_label"), F.sum("_weight").alias("_weight"))
+def _bin_edges(feature: Quantiles) -> list[float]:
+    """The quantiles after the first. The maximum is one, so that a rare flag keeps both bins."""
+    return sorted(set(filter(math.isfinite, feature.values[1:]))) or [0.0]
+
+
+def _laid_out(examples: DataFrame, n_examples: int, identity: Sequence[str]) -> DataFrame:
+    """Place and order the examples by the columns that tell them apart.
+
+    With the features first, neighbouring examples reach the same nodes, whose statistics then stay
+    in the processor's cache.
+    """
+    return examples.repartition(_partitions(n_examples), *identity).sortWithinPartitions(*identity)
 
 
 class DecisionTree(TreeRegressor):
@@ -196,13 +162,13 @@ class RandomForest(TreeRegressor):
     """The mean of many trees, each grown on its own bootstrap resample of the rows.
 
     MLlib caches a count for every row and tree, which outgrows the table many times over. So once
-    there are more than ``blocks`` rows per combination of bins, those of each combination are
-    dealt into so many random blocks, and the blocks are resampled. No row is left out: each is
-    still drawn as often as in a plain bootstrap, only together with the others of its block.
+    there are more than ``blocks`` rows per cell, the rows of each cell are dealt into so many
+    random blocks, and the blocks are resampled. No row is left out: each is still drawn as often
+    as in a plain bootstrap, only together with the others of its block.
     """
 
     numTrees = param("numTrees", "number of trees")
-    blocks = param("blocks", "blocks per combination of bins; None always resamples single rows")
+    blocks = param("blocks", "blocks per cell; None always resamples single rows")
     defaults = {"numTrees": 100, "blocks": FOREST_BLOCKS}
 
     def _blocks(self) -> int | None:

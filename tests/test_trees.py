@@ -1,11 +1,15 @@
 """Tree models are judged by held-out accuracy and by what must hold for any tree."""
 
+import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
+from tablewright.ml import trees
+from tablewright.ml.tree_stages import CellPredictions
 from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest
 from tablewright.queries import regression
 from tablewright.session import concurrently
@@ -82,6 +86,10 @@ def test_incomplete_rows_are_neither_learned_from_nor_predicted(examples, estima
         estimator.fit(gappy.where("row_no < 10"))
 
 
+def looks_cells_up(model):
+    return any(isinstance(stage, CellPredictions) for stage in model.stages)
+
+
 @pytest.fixture(scope="module")
 def crowded(spark):
     """Far more rows than combinations of feature values, and a third of them in a single one."""
@@ -96,15 +104,29 @@ def crowded(spark):
 @pytest.mark.parametrize("estimator", SMALL_MODELS[::2], ids=type)
 def test_merging_rows_by_their_bins_gives_the_same_trees(crowded, estimator):
     merged, plain = [estimator.fit(crowded, {estimator.maxBins: bins}) for bins in (16, 128)]
-    assert merged.stages[0].get("edges") and not plain.stages[0].get("edges")
+    assert looks_cells_up(merged) and not looks_cells_up(plain)
     assert_same_rows(merged.transform(crowded), plain.transform(crowded))
 
 
+def test_looking_cells_up_equals_walking_the_trees(crowded, frame, monkeypatch):
+    estimator = DecisionTree(**COLUMNS, maxBins=16)
+    looking_up = estimator.fit(crowded)
+    monkeypatch.setattr(trees, "MAX_LOOKUP_CELLS", 0)
+    walking = estimator.fit(crowded)
+    assert looks_cells_up(looking_up) and not looks_cells_up(walking)
+
+    values = (-math.inf, -1.0, 0.0, 1.5, 3.0, 1e9, math.inf, math.nan, None)
+    strangers = frame(product(values, values), "a double, `b.c` double")
+    predicted = looking_up.transform(strangers).where("prediction IS NOT NULL")
+    assert predicted.count() == 7 * 7
+    assert_same_rows(predicted, walking.transform(strangers).where("prediction IS NOT NULL"))
+
+
 def test_a_forest_of_resampled_blocks_predicts_like_one_of_resampled_rows(crowded, output):
     forest = RandomForest(**COLUMNS, numTrees=30, maxDepth=8, maxBins=16)
     train, test = crowded.where("row_no < 5000"), crowded.where("row_no >= 5000")
     by_blocks, by_rows = forest.fit(train), forest.fit(train, {forest.blocks: None})
-    assert by_blocks.stages[0].get("edges") and not by_rows.stages[0].get("edges")
+    assert looks_cells_up(by_blocks) and not looks_cells_up(by_rows)
     scored = [model.transform(test).toPandas() for model in (by_blocks, by_rows)]
     blocks_r2, rows_r2 = [brute_force.r_squared(rows.y, rows.prediction) for rows in scored]
     assert blocks_r2 == pytest.approx(rows_r2, abs=0.005)
