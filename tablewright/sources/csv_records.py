@@ -8,7 +8,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tablewright.errors import BadValueError, TooManyValuesError
 from tablewright.functions.csv_fields import converted, field_text, is_integer, is_number
-from tablewright.sources.csv_lines import computed_once
 
 # Why a line cannot be loaded whatever its types, or null if it can.
 _FAULT = """CASE WHEN fields IS NULL THEN 'broken quoting'
