@@ -16,6 +16,11 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to every reader."""
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -45,6 +50,15 @@ class Location:
         """Create an empty marker file, and the folders above it."""
         self._store.create(self._path).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a new file, and the folders above it."""
+        with closing(self._store.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def remove(self) -> None:
+        """Remove the path and all below it. Only for what this application wrote itself."""
+        self._store.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have the path removed when the application ends."""
         self._store.deleteOnExit(self._path)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from tablewright.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STORED: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,7 +38,7 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, as a Parquet table that lasts until the application ends.
+    """Compute the rows once, as a Parquet table that lasts until ``release`` or the exit.
 
     Unlike a cache, the table outlives lost executors and holds no memory. Unlike a checkpoint,
     it lets each later pass read only the columns that it needs.
@@ -43,5 +46,17 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_path(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
-    Location(spark, path).remove_on_exit()
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[stored] = Location(spark, path)
+    _STORED[stored].remove_on_exit()
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame, even one derived from such a table, is left alone.
+    """
+    for table in tables:
+        if location := _STORED.pop(table, None):
+            location.remove()
