@@ -24,6 +24,10 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def stack_rows(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow list of the rows."""
     values = np.concatenate([np.empty(0, dtype), *rows], dtype=dtype)

@@ -92,10 +92,10 @@ def linked_nodes(
     pending = [(np.zeros(1, int), np.zeros(1, int))]
     while pending:
         nodes, partners = pending.pop()
-        partner_centres, partner_radii = right.points[right.centres[partners]], right.radii[partners]
+        partner_centres = right.points[right.centres[partners]]
         for strip in _strips(nodes):
             cosines = left.points[left.centres[strip]] @ partner_centres.T
-            distances, radii = chord(cosines), left.radii[strip, None] + partner_radii
+            distances, radii = chord(cosines), left.radii[strip, None] + right.radii[partners]
             whole = np.where(radii > 0, distances + radii <= limit, cosines >= min_cosine)
             rows, columns = np.nonzero(whole)
             if len(rows):
@@ -104,7 +104,8 @@ def linked_nodes(
             undecided = ~whole & (radii > 0) & (distances - radii <= limit)
             is_leaf = left.sizes[strip] == 1
             for row in np.flatnonzero(~is_leaf & undecided.any(axis=1)):
-                pending.append((left.children(strip[[row]]), right.children(partners[undecided[row]])))
+                theirs = right.children(partners[undecided[row]])
+                pending.append((left.children(strip[[row]]), theirs))
             undecided, leaves = undecided[is_leaf], strip[is_leaf]
             for column in np.flatnonzero(undecided.any(axis=0)):
                 pending.append((leaves[undecided[:, column]], right.children(partners[[column]])))

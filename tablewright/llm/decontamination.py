@@ -107,14 +107,19 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_rows: in
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     hit = F.col("hit")
-    starts = F.filter(hit, lambda word, at: ~F.get(hit, at - 1).eqNullSafe(word - 1))
-    lasts = F.filter(hit, lambda word, at: ~F.get(hit, at + 1).eqNullSafe(word + 1))
-    merged = F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
-    hits = store(by_text.select(*_ROW, F.size(hit).alias("n_hit"), merged.alias("spans"), "item_ids"))
+    figures = [F.size(hit).alias("n_hit"), _stretches(hit).alias("spans"), "item_ids"]
+    hits = store(by_text.select(*_ROW, *figures))
     release(windows, candidates)
     return hits
 
 
+def _stretches(numbers: Column) -> Column:
+    """The runs of consecutive values in a sorted array, as (start, end) with the end exclusive."""
+    firsts = F.filter(numbers, lambda n, at: ~F.get(numbers, at - 1).eqNullSafe(n - 1))
+    lasts = F.filter(numbers, lambda n, at: ~F.get(numbers, at + 1).eqNullSafe(n + 1))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(text_or_empty("text")), F.lit(WORD), 0).alias("words")
 

@@ -265,4 +265,5 @@ def _traverse_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         n_found = left.push_down(left_found) + counts * ~met_itself
     else:
         n_found = np.concatenate((left.push_down(left_found), right.push_down(right_found)))
-    return pa.table({"node": nodes, "n_found": n_found, "partner": nodes[roots]}).filter(n_found > 0)
+    findings = pa.table({"node": nodes, "n_found": n_found, "partner": nodes[roots]})
+    return findings.filter(n_found > 0)

@@ -57,7 +57,8 @@ def similarity_classes(
     roots = roots.select("digest", F.coalesce("root", "node").alias("root"))
     labelled = spread_join(members, roots, "digest", spread_by="doc_id", counts=classes)
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
-    result = store(labelled.select("doc_id", "n_rows", "n_shingles", component.alias("component_id")))
+    labelled = labelled.withColumn("component_id", component)
+    result = store(labelled.select("doc_id", "n_rows", "n_shingles", "component_id"))
     release(members, classes, sets, components)
     return result
 
@@ -99,7 +100,7 @@ def _screened_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row (doc_id, size, tokens, parity) per id, of the text that ``_screened_members`` chose."""
+    """One row (doc_id, size, tokens, parity) per id, of the text that the screen chose."""
     schema = "doc_id long, digest binary, size long, tokens array<long>, parity array<long>"
     sets = map_batches(texts, partial(_set_batch, similarity), schema)
     chosen = F.max_by(F.struct("size", "tokens", "parity"), "digest").alias("set")
@@ -108,7 +109,8 @@ def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(sets: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     postings = _postings(sets, similarity)
-    spokes = postings.where("doc_id != pivot.doc_id AND size <= pivot.reach AND pivot.size <= reach")
+    spokes = postings.where("doc_id != pivot.doc_id")
+    spokes = spokes.where("size <= pivot.reach AND pivot.size <= reach")
     links = _verified(spokes.select("pivot.doc_id", "doc_id"), sets, similarity)
     components = connected_components(links)
 
@@ -184,7 +186,8 @@ def _pairs_across(
 
     differing = (F.expr(f"bit_count(a.parity[{n}] ^ b.parity[{n}])") for n in range(PARITY_LONGS))
     return (
-        tiles.where("(b.root = b.main OR a.root < b.root) AND a.size <= b.reach AND b.size <= a.reach")
+        tiles.where("b.root = b.main OR a.root < b.root")
+        .where("a.size <= b.reach AND b.size <= a.reach")
         .where(_close_enough(reduce(add, differing), F.expr("a.size + b.size"), similarity))
         .select("a.doc_id", "b.doc_id")
     )
@@ -214,12 +217,13 @@ def _close_enough(n_unshared: Column, total_size: Column, similarity: Similarity
 
 def _probe_batch(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     sets = similarity.shingle_sets(batch["text"])
+    probes = [each[: similarity.probe_length(len(each))] for each in sets]
     return {
         "doc_id": batch["doc_id"],
         "digest": [xxh3_128_digest(each) for each in sets],
         "n_shingles": [len(each) for each in sets],
         "max_private": [similarity.max_private(len(each)) for each in sets],
-        "probe": stack_rows([each[: similarity.probe_length(len(each))] for each in sets], np.int64),
+        "probe": stack_rows(probes, np.int64),
     }
 
 

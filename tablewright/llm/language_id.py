@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import owners_of, ranges, stack_rows, string_bytes
+from tablewright.llm.arrays import owners_of, ranges, stack_rows, string_bytes, struct_array
 from tablewright.llm.text import text_or_empty
 from tablewright.llm.training import (
     SampleBound,
@@ -89,8 +89,8 @@ class _Grams:
             distinct, which = np.unique(grams[grams != NO_GRAM], return_inverse=True)
             found.append(distinct)
             values.append(np.bincount(which, shares[grams != NO_GRAM]))
-        lists = [stack_rows(found, np.int32), stack_rows(values, np.float32)]
-        return pa.StructArray.from_arrays(lists, ["buckets", "values"])
+        buckets = stack_rows(found, np.int32)
+        return struct_array(buckets=buckets, values=stack_rows(values, np.float32))
 
 
 @dataclass(frozen=True)
@@ -174,8 +174,7 @@ class LanguageIdentifier:
                 winners, confidences = self.within_family[family].play(grams)
                 languages[members], families[members] = winners[members], family
                 scores[members] = (kin_scores * confidences)[members]
-        columns = [pa.array(languages, pa.string()), pa.array(families, pa.string()), scores]
-        return pa.StructArray.from_arrays(columns, ["lang", "family", "score"])
+        return struct_array(lang=languages, family=families, score=scores)
 
 
 def _gram_lists(texts: pa.Array) -> pa.StructArray:

@@ -67,8 +67,9 @@ def line_sightings(docs: DataFrame, min_chars: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _version(), "text").dropna(subset="doc_id")
     lines = texts.select("doc_id", "version", F.posexplode(_lines("text")).alias("line_no", "line"))
     keys = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
+    keys = keys.where(F.length("line") >= min_chars)
     line_hash = F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash")
-    return keys.where(F.length("line") >= min_chars).select("doc_id", "version", "line_no", line_hash)
+    return keys.select("doc_id", "version", "line_no", line_hash)
 
 
 def _version() -> Column:
@@ -88,13 +89,14 @@ def _falling_ranges(sightings: DataFrame, n_batches: int) -> list[Column]:
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    numbers = store(dropped.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("gone")))
+    numbers = dropped.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
-    rows = rows.join(numbers.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    rows = rows.join(store(numbers).hint("shuffle_hash"), ["doc_id", "version"], "left")
     rows = rows.select("row", "gone", _lines("row.text").alias("lines"))
 
     lines, gone = F.col("lines"), F.col("gone")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda n: lines[n])
+    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    kept = F.transform(kept_numbers, lambda line_no: lines[line_no])
     columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {
         "text": F.array_join(F.when(gone.isNull(), lines).otherwise(kept), "\n"),
         "n_lines": F.size(lines).cast("long"),

@@ -1,4 +1,4 @@
-"""The lines seen so far, as levelled runs of Parquet tables that are bucketed and sorted by hash."""
+"""The lines seen so far, as levelled runs of Parquet tables, bucketed and sorted by hash."""
 
 import re
 import uuid
@@ -68,7 +68,8 @@ class LineIndex:
             self.runs.append(self._write(fresh, 0, batch, batch))
         elif batch != self.next_batch - 1 or batch < 0:
             raise ValueError(f"Batch {self.next_batch} is due, not batch {batch}")
-        return store(sightings.join(self._read(self.runs[-1]), ["line_hash", "doc_id"], "left_anti"))
+        owners = self._read(self.runs[-1])
+        return store(sightings.join(owners, ["line_hash", "doc_id"], "left_anti"))
 
     def discard(self) -> None:
         """Remove the runs that this object wrote, when the index served one job only."""

@@ -104,7 +104,8 @@ class MergeTable:
             tokens[places[best[going] + 1]] = _GONE
             places = places[np.repeat(going, lengths) & (tokens[places] != _GONE)]
             lengths = lengths[going] - 1
-        return list_array(offsets_of(tokens != _GONE)[offsets], tokens[tokens != _GONE].astype("i4"))
+        kept = tokens != _GONE
+        return list_array(offsets_of(kept)[offsets], tokens[kept].astype(np.int32))
 
     @cached_property
     def _as_arrays(self) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:

@@ -155,7 +155,7 @@ def personal_data(text: Column | str, tagger: PiiTagger | None = None) -> Column
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:
-    """The text with ``[KIND]`` for each of its ordered spans; overlapping ones share the first's."""
+    """The text with ``[KIND]`` for each of its ordered spans; overlapping ones share a mark."""
 
     def replace(batch: pa.Array) -> pa.Array:
         return pa.array([_redacted(**row) for row in batch.to_pylist()], pa.string())

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import list_array, offsets_of
+from tablewright.llm.arrays import list_array, offsets_of, struct_array
 from tablewright.llm.text import text_or_empty
 from tablewright.llm.training import (
     SampleBound,
@@ -84,8 +84,8 @@ class QualityModel:
                 tail = has_words * np.minimum(chances @ (self.grades >= min_grade), 1.0)
             else:
                 expected, tail = pa.nulls(len(texts), pa.float64()), has_words * 1.0
-            columns = [expected, tail, has_words & (tail >= min_probability)]
-            return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability", "keep"])
+            keep = has_words & (tail >= min_probability)
+            return struct_array(expected_grade=expected, tail_probability=tail, keep=keep)
 
         return batch_column(judge, text_or_empty(text), SCORES)
 
@@ -135,9 +135,8 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
     matrix = _features(Words.split(texts))
     order = np.argsort(matrix.rows, kind="stable")
     offsets = offsets_of(np.bincount(matrix.rows, minlength=len(texts)))
-    columns = (matrix.columns[order].astype(np.int32), matrix.values[order])
-    lists = [list_array(offsets, column) for column in columns]
-    return pa.StructArray.from_arrays(lists, ["buckets", "values"])
+    buckets = list_array(offsets, matrix.columns[order].astype(np.int32))
+    return struct_array(buckets=buckets, values=list_array(offsets, matrix.values[order]))
 
 
 def _fit_cumulative_logit(

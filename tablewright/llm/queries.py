@@ -134,7 +134,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that share ten consecutive words with a benchmark item."""
-    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    docs = load(spark, data_dir, "documents")
+    found = find_contamination(docs, load(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

@@ -39,14 +39,14 @@ class Similarity:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and up to 1")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted distinct tokens of each text. Too few words make one token, and none no token."""
+        """The sorted distinct tokens of each text. One that is short of words has one token."""
         words = Words.split(pc.ascii_lower(texts))
         hashes, width = hash_strings(words.vocabulary)[words.codes], self.shingle_words
         padding = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
         hashes = np.insert(hashes, np.repeat(words.offsets[1:], padding), 0)
         offsets = words.offsets + np.concatenate(([0], np.cumsum(padding)))
         tokens = reduce(chain_hashes, (np.roll(hashes, -n) for n in range(width))).view(np.int64)
-        ordered = (np.sort(tokens[a : max(a, b - width + 1)]) for a, b in pairwise(offsets.tolist()))
+        ordered = (np.sort(tokens[a : max(a, b - width + 1)]) for a, b in pairwise(offsets))
         return [np.concatenate((each[:1], each[1:][each[1:] != each[:-1]])) for each in ordered]
 
     def min_overlap(self, size: int) -> int:

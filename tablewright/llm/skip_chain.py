@@ -23,7 +23,7 @@ TRAINING_SWEEPS = 12
 
 @dataclass(frozen=True)
 class TokenGraph:
-    """``features[template, token]`` are rows of the weights, and ``neighbours[direction, token]``."""
+    """``features[template, token]`` index the weights, ``neighbours[direction, token]`` tokens."""
 
     features: np.ndarray
     neighbours: np.ndarray
@@ -39,7 +39,8 @@ class TokenGraph:
         mentions = np.flatnonzero(keys)
         mentions = mentions[np.argsort(keys[mentions], kind="stable")]
         early, late = mentions[:-1], mentions[1:]
-        skips = (keys[early] == keys[late]) & (documents[early] == documents[late]) & (late > early + 1)
+        are_similar = (keys[early] == keys[late]) & (documents[early] == documents[late])
+        skips = are_similar & (late > early + 1)
         early, late = early[skips], late[skips]
         neighbours[LATER_MENTION, early], neighbours[EARLIER_MENTION, late] = late, early
         return cls(features, neighbours)
@@ -111,7 +112,7 @@ class SkipChainCrf:
         return beliefs, inbox
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows of the weights in use, then observed minus expected counts for each parameter."""
+        """The weights' rows in use, then observed minus expected counts for each parameter."""
         beliefs, inbox = self._propagate(graph, TRAINING_SWEEPS)
         truth = np.eye(len(self.chain))[labels]
         errors = truth - beliefs
@@ -123,7 +124,8 @@ class SkipChainCrf:
         def by_edge(side: int) -> np.ndarray:
             first = np.flatnonzero(graph.neighbours[side] != NOBODY)
             second, potential = graph.neighbours[side, first], self._potentials()[side]
-            ours, theirs = beliefs[first] / inbox[side, first], beliefs[second] / inbox[side ^ 1, second]
+            ours = beliefs[first] / inbox[side, first]
+            theirs = beliefs[second] / inbox[side ^ 1, second]
             totals = ((ours @ potential) * theirs).sum(axis=1, keepdims=True)
             return truth[first].T @ truth[second] - potential * ((ours / totals).T @ theirs)
 

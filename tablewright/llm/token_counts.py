@@ -31,7 +31,7 @@ REMEMBERED_CHUNKS = 340_000
 REMEMBERED_PAIRS = 170_000
 
 # Unicode's white space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES = re.compile(f"[{_SPACE}]+")
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]++")
 # The splitter always cuts before a run of white space and between a letter and punctuation,
@@ -56,7 +56,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         counter = _counter(tokenizer_file)
         return stack_rows([counter.prefix_counts(text) for text in texts.to_pylist()], np.int32)
 
-    return docs.withColumn("prefix_counts", batch_column(count, text_or_empty("text"), "array<int>"))
+    counts = batch_column(count, text_or_empty("text"), "array<int>")
+    return docs.withColumn("prefix_counts", counts)
 
 
 def total_tokens(counts: Column | str = "prefix_counts") -> Column:

@@ -43,7 +43,7 @@ def labelled_sample(
     each label an equal share of the rows.
     """
     labels = labels.select("doc_id", "label").dropna()
-    rate = _class_rates(labels, bound.max_rows) if balanced else _rate(bound.max_rows, labels.count())
+    rate = (_rate_by_label if balanced else _common_rate)(labels, bound.max_rows)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
     place = F.xxhash64("doc_id", F.lit("order"))
     chosen = labels.where(draw < rate).groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -60,15 +60,15 @@ def labelled_sample(
         release(sample)
 
 
-def _rate(wanted: float, available: int) -> Column:
-    return F.lit(wanted / max(available, 1))
+def _common_rate(labels: DataFrame, max_rows: int) -> Column:
+    return F.lit(max_rows / max(labels.count(), 1))
 
 
-def _class_rates(labels: DataFrame, max_rows: int) -> Column:
+def _rate_by_label(labels: DataFrame, max_rows: int) -> Column:
     counts = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
         raise TooManyValuesError(f"There are more than {MAX_CLASSES} different labels")
-    rates = [(F.lit(label), _rate(max_rows / len(counts), n)) for label, n in counts]
+    rates = [(F.lit(label), F.lit(max_rows / len(counts) / n)) for label, n in counts]
     return F.create_map(*sum(rates, ()))[F.col("label")] if rates else F.lit(0.0)
 
 

@@ -44,7 +44,7 @@ def compile_transducer(outputs: Mapping[str, Sequence[int]]) -> bytes:
 
 
 def _pack(states: list[Arcs], start: int) -> bytes:
-    """A state's labels are 256 bits, and an arc's number is the count of set bits before its own."""
+    """A state's labels are 256 bits, and an arc's number counts the set bits before its own."""
     masks = [0] * (MASKS_PER_STATE * len(states))
     targets, lengths, emitted = [], [], []
     for state, arcs in enumerate(states):

@@ -47,7 +47,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def gram_hashes(host: Column, path: Column) -> Column:
-    """Hashes of the character n-grams of both parts, which are kept apart and marked at the ends."""
+    """Hashes of the character n-grams of both parts, kept apart and marked at the ends."""
 
     def hashes(name: str, part: Column, length: int) -> Column:
         marked = F.concat(F.lit("^"), part, F.lit("$"))

@@ -10,7 +10,7 @@ AWKWARD_TEXTS = (
     " \t\r\n ",
     "one",
     "It's 12:30, and they'RE here  -- we'll see.\n\n  Done!",
-    "Éa ÉA İstanbul ΟΔΟΣ ß é J̌ 日本語　テキスト\xa0😀 \x1c\x00 end",
+    "Éa ÉA İstanbul ΟΔΟΣ ß é J\u030c 日本語\u3000テキスト\xa0😀 \x1c\x00 end",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|><|endoftext|><|endof",
     "x" * 30_000 + " " + "=" * 5_000,
     " ".join(f"word{number % 9_973}" for number in range(60_000)),

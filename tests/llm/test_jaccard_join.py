@@ -66,7 +66,8 @@ def test_no_filter_loses_a_pair_on_the_threshold(threshold):
 
 def test_frequent_tokens_are_indexed_only_in_combinations():
     tokens = np.random.default_rng(1).integers(0, 2**63, 10_000)
-    rare, frequent = (Similarity().signatures(10_000, tokens, np.full(10_000, n)) for n in (2, 9**9))
+    rare = Similarity().signatures(10_000, tokens, np.full(10_000, 2))
+    frequent = Similarity().signatures(10_000, tokens, np.full(10_000, 10**9))
     assert rare.keys() <= set(tokens) and len(rare) == 2_001
     assert frequent.keys().isdisjoint(tokens) and len(frequent) < 30_000
 

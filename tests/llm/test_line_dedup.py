@@ -34,7 +34,8 @@ def test_any_batching_gives_the_same_texts(documents, awkward_rows, n_batches):
     rng = random.Random(n_batches)
     footer = "Subscribe to our newsletter"
     pool = [f"line number {number} of the made-up pool" for number in range(150)]
-    pool += [footer, f"\t{footer.upper()} \r", f"\xa0{footer}", "", "😀" * 19, "É" * 20, "é" * 20] * 4
+    pool += [footer, f"\t{footer.upper()} \r", f"\xa0{footer}"] * 4
+    pool += ["", "😀" * 19, "É" * 20, "é" * 20] * 4
     rows = [(no * 2**55, "\n".join(rng.choices(pool, k=4))) for no in range(-60, 60) if no]
     rows += [*awkward_rows, rows[0], (rows[1][0], footer), (None, footer), (2**63 - 1, pool[0])]
     rows += [(100, "only in one repeated document")] * 3 + [(101, f"{footer}\nshort\n" * 20_000)]

@@ -31,8 +31,9 @@ def test_a_query_matches_its_statement(spark, small_dir, name):
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, frame, medium_dir):
     docs, labels = (queries.load(spark, medium_dir, name) for name in ("documents", "labels"))
     leaks = queries.benchmark_overlap(spark, medium_dir).where("contaminated")
-    good = docs.join(labels.where("quality = 1 AND toxic = 0"), "doc_id").join(leaks, "doc_id", "anti")
-    lines = {line[:20]: line for row in good.orderBy("doc_id").collect() for line in row.text.split("\n")}
+    good = labels.where("quality = 1 AND toxic = 0").join(leaks, "doc_id", "anti")
+    prose = docs.join(good, "doc_id").orderBy("doc_id").collect()
+    lines = {line[:20]: line for row in prose for line in row.text.split("\n")}
     a, b, c, d, e, footer = [line for line in lines.values() if len(line) > 600][:6]
     item = queries.load(spark, medium_dir, "benchmark").orderBy("item_id").first().text
     texts = [

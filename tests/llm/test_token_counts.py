@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 
 FRAGMENTS = (
     *("a", "the", "aaaa", "ing", "é", "日本", "😀", "1", "23", ".", ",", "==", "<|", "<|endoftext|>"),
-    *("'", "re", "'ll", "'s", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "᠎", "　"),
+    *("'", "re", "'ll", "'s", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u180e", "\u3000"),
 )
 
 
