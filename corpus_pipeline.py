@@ -1,10 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were
-given, and an empty table stays empty.
+``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they
+were given, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tablewright.llm.line_dedup import WHITE_SPACE, dedup_lines
 from tablewright.llm.merges import tokenizer_path
 from tablewright.llm.queries import TOP_GRADE, WORD_TOKENIZER, fit_quality_model, load
 from tablewright.llm.shuffles import store
+from tablewright.session import build_session
 from tablewright.sources.scratch import release
 
 
@@ -70,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a table of token ids.")
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the Parquet table of token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
