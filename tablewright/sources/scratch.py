@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from tablewright.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _STORED: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
@@ -60,3 +64,19 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if location := _STORED.pop(table, None):
             location.remove()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Store]:
+    """Gives a ``materialize`` whose tables are released at the end of the block."""
+    tables = []
+
+    def store(df: DataFrame) -> DataFrame:
+        table = materialize(df)
+        tables.append(table)
+        return table
+
+    try:
+        yield store
+    finally:
+        release(*tables)

@@ -2,14 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.queries.tables import FIELDS
 
@@ -61,6 +62,27 @@ def physical_plan(table: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, holds the plan of each table that was collected, written or streamed."""
+    kind, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def record(table):
+            execution = table._jdf.queryExecution()
+            plan = execution.analyzed() if table.isStreaming else execution.executedPlan()
+            plans.append(plan.toString())
+            return action(table)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "collect", recording(kind.collect))
+        for name in ("write", "writeStream"):
+            patch.setattr(kind, name, property(recording(getattr(kind, name).fget)))
+        yield plans
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import build_session, small_table
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import shared_folder
 from tests import odd_tables
 
 # Every example runs Spark jobs, so there are few of them and they are the same on every run.
@@ -58,6 +59,14 @@ def output(spark: SparkSession, tmp_path: Path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def stage_tables(spark: SparkSession) -> Callable[[], list[DataFrame]]:
+    """Lists the intermediate tables that the test has written and that are still there."""
+    folder = Path(shared_folder(spark), "tablewright")
+    earlier = set(folder.glob("stage-*"))
+    return lambda: [spark.read.parquet(str(new)) for new in set(folder.glob("stage-*")) - earlier]
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes a setting of the session for the length of one test."""
@@ -72,14 +81,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
