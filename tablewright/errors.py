@@ -21,5 +21,9 @@ class TooManyValuesError(DataError):
     """A column has too many distinct values for the role that it was given."""
 
 
+class NoOptimumError(DataError):
+    """A model's best fit cannot be found within the precision of its figures."""
+
+
 class NoRowsError(DataError):
     """There are no rows to learn from."""

@@ -12,6 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# A search for a value that is absent gives null exactly if the array holds a null.
+_IS_COMPLETE = "array_contains(xs, double('NaN')) IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class CrossProducts:
@@ -42,34 +45,65 @@ def cross_products(
     """The cross products of the rows that have all values, for each of a few groups, in one pass.
 
     Covariances are taken about running means, so large values do not drown small differences.
-    Each row of the matrix is a group of its own. That keeps the plan linear in the number of
-    columns, and so within whole-stage code generation.
+    Each entry of the matrix is a group of its own. The generated code is therefore the same small
+    loop for any number of columns.
     """
-    names = [f"x{index}" for index in range(len(values))]
-    # Incomplete rows get no factors. A filter would be pushed down and compute the values twice.
-    is_complete = f"least(true, {', '.join(f'{name} IS NOT NULL' for name in names)})"
-    factors = f"if({is_complete}, array({', '.join(names)}), NULL)"
-    figures = (
-        "count(*) AS n_rows",
-        "min(factor) < max(factor) AS varies",
-        "if(min(factor) < max(factor), avg(factor), min(factor)) AS mean",
-        f"array({', '.join(f'covar_pop(factor, {name})' for name in names)}) AS covariances",
-    )
-    matrix_rows = (
-        df.select(*by, *values)
-        .toDF(*by, *names)
-        .selectExpr("*", f"posexplode({factors}) AS (factor_no, factor)")
-        .groupBy(*by, "factor_no")
-        .agg(*map(F.expr, figures))
+    entries = (
+        df.select(*by, F.array(*values).alias("xs"))
+        # Incomplete rows get no factors. A filter would be pushed down and compute them twice.
+        .selectExpr("*", f"posexplode(if({_IS_COMPLETE}, xs, NULL)) AS (i, a)")
+        .selectExpr(*by, "i", "a", "posexplode(xs) AS (j, b)")
+        .where("j <= i")
+        .groupBy(*by, "i", "j")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(a) < max(a) AS varies"),
+            F.expr("if(min(a) < max(a), avg(a), min(a)) AS mean"),
+            F.expr("covar_pop(a, b) AS covariance"),
+        )
     )
     matrices = defaultdict(list)
-    for row in sorted(matrix_rows.collect(), key=lambda row: row.factor_no):
-        matrices[row[: len(by)]].append(row)
-    return {group: _assembled(rows) for group, rows in matrices.items()}
+    for entry in entries.collect():
+        matrices[entry[: len(by)]].append(entry)
+    return {group: _assembled(own) for group, own in matrices.items()}
+
+
+def with_dummies(
+    products: CrossProducts,
+    df: DataFrame,
+    values: Sequence[Column],
+    listed: Column,
+    dummies: Sequence[str],
+) -> CrossProducts:
+    """Extend the ``products`` of the values by 0/1 columns, of which rows list their true ones.
+
+    Their products follow from the rows per pair of dummies and the values' means per dummy.
+    """
+    n_rows, n_values = products.n_rows, len(values)
+    rows = df.select(F.array(*values).alias("xs"), listed.alias("names"))
+    pairs = rows.selectExpr("*", f"explode(if({_IS_COMPLETE}, names, NULL)) AS a")
+    pairs = pairs.selectExpr("xs", "a", "explode(names) AS b").where("b <= a")
+    gaps = [F.sum(F.col("xs")[at] - mean) for at, mean in enumerate(products.means.tolist())]
+
+    places = {dummy: at for at, dummy in enumerate(dummies)}
+    together, mixed = np.zeros((len(places), len(places))), np.zeros((len(places), n_values))
+    for a, b, count, *sums in pairs.groupBy("a", "b").agg(F.count("*"), *gaps).collect():
+        if a in places and b in places:
+            together[places[a], places[b]] = together[places[b], places[a]] = count
+            if a == b:
+                mixed[places[a]] = sums
+    shares = np.diag(together) / n_rows
+    among_dummies = together - np.outer(shares, shares) * n_rows
+    scatter = np.block([[products.scatter, mixed.T], [mixed, among_dummies]])
+    return CrossProducts(n_rows, np.concatenate((products.means, shares)), scatter)
 
 
-def _assembled(rows: Sequence[Row]) -> CrossProducts:
-    n_rows, varies = rows[0].n_rows, [row.varies for row in rows]
+def _assembled(entries: Sequence[Row]) -> CrossProducts:
+    diagonal = sorted((entry for entry in entries if entry.i == entry.j), key=lambda entry: entry.i)
+    n_rows, varies = diagonal[0].n_rows, [entry.varies for entry in diagonal]
+    covariances = np.zeros((len(diagonal), len(diagonal)))
+    for entry in entries:
+        covariances[entry.i, entry.j] = covariances[entry.j, entry.i] = entry.covariance
     # Rounding must not give a constant column a spread.
-    scatter = np.array([row.covariances for row in rows]) * n_rows * np.outer(varies, varies)
-    return CrossProducts(n_rows, np.array([row.mean for row in rows]), scatter)
+    scatter = covariances * n_rows * np.outer(varies, varies)
+    return CrossProducts(n_rows, np.array([entry.mean for entry in diagonal]), scatter)

@@ -5,7 +5,7 @@ Spark sums the cross products, and the slopes follow from that small matrix. MLl
 rescales penalties by the target's spread, and settles collinear features arbitrarily.
 """
 
-import warnings
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,10 +13,11 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.errors import DataError, NoRowsError
+from tablewright.errors import DataError, NoOptimumError, NoRowsError
+from tablewright.functions.names import column
 from tablewright.functions.numeric import number
 from tablewright.ml.base import PREDICTION, Regressor, Stage, param
-from tablewright.ml.cross_products import CrossProducts, cross_products
+from tablewright.ml.cross_products import CrossProducts, cross_products, with_dummies
 from tablewright.operators.features import polynomial_factors, polynomial_terms
 from tablewright.session import small_table
 
@@ -24,8 +25,9 @@ COEFFICIENTS = "term string, coefficient double, n_rows long, r2 double"
 
 # A direction counts as collinear if its eigenvalue in the correlation matrix is below this.
 _COLLINEAR = 1e-11
-_CONVERGED = 1e-13
-_MAX_SWEEPS = 100_000
+# How far, as a share of the figures involved, rounding may keep a fit from its optimum.
+_OPTIMAL = 1e-13
+_STEPS_PER_TERM = 100
 
 
 def weighted_sum(terms: Sequence[Column], weights: Sequence[Column | float]) -> Column:
@@ -45,11 +47,20 @@ class LinearModel(Stage, Model):
     slopes = param("slopes", "the coefficient of each term")
     nRows = param("nRows", "number of rows learned from")
     r2 = param("r2", "R2 on those rows; 1 for a constant target")
+    listCol = param("listCol", "column with the names of the row's true dummies")
+    defaults = {"listCol": None}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = polynomial_terms(self.get("inputCols"), self.get("degree"))
         slopes = self.get("slopes")
-        effect = weighted_sum([terms[name] for name in slopes], list(slopes.values()))
+        effect = weighted_sum(list(terms.values()), [slopes[name] for name in terms])
+        if by_dummy := {name: slope for name, slope in slopes.items() if name not in terms}:
+            lookup = F.from_json(F.lit(json.dumps(by_dummy)), "map<string, double>")
+            effect = F.aggregate(
+                column(self.get("listCol")),
+                effect,
+                lambda total, dummy: total + F.coalesce(lookup[dummy], F.lit(0.0)),
+            )
         return dataset.withColumn(PREDICTION, effect + self.get("intercept"))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
@@ -64,22 +75,33 @@ class LeastSquares(Regressor):
 
     Of several equally good fits it takes the one with the smallest sum of squared slopes. The
     subclasses add penalties, which act on unscaled slopes and spare the intercept.
+
+    ``dummies`` are further 0/1 terms, of which each row lists its true ones in ``listCol``. They
+    cost a row nothing unless it lists them, however many there are.
     """
 
     degree = param("degree", "highest degree of the terms")
-    defaults = {"degree": 1}
+    dummies = param("dummies", "names of the dummies to fit")
+    listCol = param("listCol", "column with the names of the row's true dummies")
+    defaults = {"degree": 1, "dummies": (), "listCol": None}
 
     def terms(self) -> dict[str, Column]:
         return polynomial_terms(self.get("inputCols"), self.get("degree"))
 
     def term_names(self) -> list[str]:
-        return list(polynomial_factors(self.get("inputCols"), self.get("degree")))
+        factors = polynomial_factors(self.get("inputCols"), self.get("degree"))
+        return [*factors, *self.get("dummies")]
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        found = cross_products(dataset, [*self.terms().values(), number(self.get("labelCol"))])
-        if not found:
+        values = [*self.terms().values(), number(self.get("labelCol"))]
+        products = cross_products(dataset, values).get(())
+        if products is None:
             raise NoRowsError("There are no complete rows to learn from")
-        return self.solve(found[()])
+        if dummies := self.get("dummies"):
+            products = with_dummies(products, dataset, values, column(self.get("listCol")), dummies)
+            *terms, target = range(len(values))
+            products = products.select([*terms, *range(len(values), len(products.means)), target])
+        return self.solve(products)
 
     def solve(self, products: CrossProducts) -> LinearModel:
         """Fit to the cross products of the terms and, last, the target."""
@@ -96,6 +118,7 @@ class LeastSquares(Regressor):
             degree=self.get("degree"),
             intercept=float(means[-1] - slopes @ means[:-1]),
             slopes=dict(zip(self.term_names(), slopes.tolist())),
+            listCol=self.get("listCol"),
             nRows=products.n_rows,
             r2=min(float(explained / yy), 1.0) if yy else 1.0,
         )
@@ -124,7 +147,9 @@ class ElasticNet(LeastSquares):
     def _slopes(self, xx: np.ndarray, xy: np.ndarray, n_rows: int) -> np.ndarray:
         strength, l1_share = self.get("alpha") * n_rows, self.get("l1Share")
         curvature = xx + strength * (1 - l1_share) * np.eye(len(xy))
-        return _coordinate_descent(curvature, xy, strength * l1_share)
+        if not strength * l1_share:
+            return _smallest_solution(curvature, xy)
+        return _sparse_solution(curvature, xy, strength * l1_share)
 
 
 class Lasso(ElasticNet):
@@ -144,15 +169,43 @@ def _smallest_solution(xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
     return solution - idle @ (idle.T @ solution)
 
 
-def _coordinate_descent(xx: np.ndarray, xy: np.ndarray, threshold: float) -> np.ndarray:
-    """Minimise ``w @ xx @ w / 2 - xy @ w + threshold * sum(|w|)`` by soft thresholding."""
-    slopes, scale = np.zeros(len(xy)), np.sqrt(np.diag(xx))
-    for _ in range(_MAX_SWEEPS):
-        before = slopes.copy()
-        for j in range(len(xy)):
-            pull = xy[j] - xx[j] @ slopes + xx[j, j] * slopes[j]
-            slopes[j] = (pull - min(max(pull, -threshold), threshold)) / xx[j, j]
-        if np.abs(scale * (slopes - before)).max() <= _CONVERGED * np.abs(scale * slopes).max():
-            return slopes
-    warnings.warn("The slopes did not converge; the features are nearly collinear", stacklevel=2)
+def _sparse_solution(xx: np.ndarray, xy: np.ndarray, threshold: float) -> np.ndarray:
+    """Minimise ``w @ xx @ w / 2 - xy @ w + threshold * sum(|w|)`` by an active-set method.
+
+    The slope that most wants to leave 0 is let in, and the slopes in use are solved directly, so
+    collinearity does not slow the search. It returns only a point that passes the optimality test.
+    """
+    scale = np.sqrt(np.diag(xx))
+    xx, xy, thresholds = xx / np.outer(scale, scale), xy / scale, threshold / scale
+    slopes = np.zeros(len(xy))
+    for _ in range(_STEPS_PER_TERM * len(xy)):
+        pull, signs = xy - xx @ slopes, np.sign(slopes)
+        excess = np.where(signs, np.abs(pull - thresholds * signs), np.abs(pull) - thresholds)
+        worst = np.argmax(excess)
+        if excess[worst] <= _OPTIMAL * (np.abs(xy).max() + np.abs(slopes).sum()):
+            return slopes / scale
+        signs[worst] = signs[worst] or np.sign(pull[worst])
+        slopes = _best_with_signs(xx, xy - thresholds * signs, slopes, signs)
+    raise NoOptimumError("The penalised slopes cannot be settled; drop nearly collinear features")
+
+
+def _best_with_signs(
+    xx: np.ndarray, xy: np.ndarray, start: np.ndarray, signs: np.ndarray
+) -> np.ndarray:
+    """Descend to the solution on the terms that have a sign, dropping each that reaches 0.
+
+    Along a direction without curvature the step is huge, so it ends where some slope reaches 0.
+    """
+    slopes, used = start.copy(), np.flatnonzero(signs)
+    while len(used):
+        curvatures, directions = np.linalg.eigh(xx[np.ix_(used, used)])
+        pull = directions.T @ (xy - xx @ slopes)[used]
+        step = directions @ (pull / np.maximum(curvatures, np.finfo(float).eps))
+        crossing = np.flatnonzero((slopes[used] + step) * signs[used] < 0)
+        shares = -slopes[used][crossing] / step[crossing]
+        slopes[used] += shares.min(initial=1.0) * step
+        if not len(crossing):
+            break
+        dropped = used[crossing[np.argmin(shares)]]
+        slopes[dropped], used = 0.0, used[used != dropped]
     return slopes

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.errors import DataError, NoRowsError
-from tablewright.ml.linear import Lasso, LeastSquares
+from tablewright.errors import DataError, NoOptimumError, NoRowsError
+from tablewright.ml import linear
+from tablewright.ml.cross_products import CrossProducts
+from tablewright.ml.linear import ElasticNet, Lasso, LeastSquares
 from tablewright.queries import regression, tables
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -72,6 +74,55 @@ def test_lasso_drops_a_useless_feature(fit):
     assert slopes["x1"] == 0 < slopes["x0"] < 2
 
 
+def assert_optimal(model, x, y, alpha, l1_share):
+    """No slope can move either way and lower the penalised loss."""
+    intercept, *slopes = coefficients_of(model)
+    pull = x.T @ (y - intercept - x @ slopes) / len(y) - alpha * (1 - l1_share) * np.array(slopes)
+    used, limit = np.flatnonzero(slopes), alpha * l1_share
+    assert pull[used] == pytest.approx(limit * np.sign(slopes)[used], abs=1e-5)
+    assert np.abs(pull).max() <= limit + 1e-5
+
+
+@pytest.mark.parametrize("l1_share", [1.0, 0.5])
+def test_penalised_fits_converge_on_nearly_collinear_features(fit, l1_share):
+    rng = np.random.default_rng(0)
+    a, gap = rng.normal(0, 10_000, 2_000), rng.normal(0, 10, 2_000)
+    x, y = np.column_stack([a, a + gap]), gap + rng.normal(size=2_000)
+    model = fit(ElasticNet, x, y, l1Share=l1_share)
+    assert_optimal(model, x, y, 0.1, l1_share)
+    assert model.get("r2") > 0.98
+
+
+@pytest.mark.parametrize("n_rows", [3, 8, 200])
+def test_lasso_converges_on_dependent_features(spark, n_rows):
+    for seed in range(60):
+        rng = np.random.default_rng(seed)
+        x = rng.normal(size=(n_rows, 5)) @ rng.integers(-2, 3, (5, 12))
+        y = x[:, 0] + rng.normal(size=n_rows)
+        both = np.column_stack([x, y])
+        products = CrossProducts(n_rows, both.mean(axis=0), np.cov(both.T, ddof=0) * n_rows)
+        assert_optimal(Lasso(inputCols=list("abcdefghijkl")).solve(products), x, y, 0.1, 1)
+
+
+def test_a_fit_that_is_not_optimal_is_never_returned(fit, monkeypatch):
+    monkeypatch.setattr(linear, "_STEPS_PER_TERM", 0)
+    with pytest.raises(NoOptimumError):
+        fit(Lasso, np.arange(30.0)[:, None], np.arange(30.0))
+
+
+def test_listed_dummies_fit_and_predict_like_columns(spark):
+    rows = spark.range(90).selectExpr(
+        "nullif(id, 5) AS x",
+        "id % 3 = 0 AS p",
+        "id % 4 = 0 AS q",
+        "array_compact(array(if(p, 'p', NULL), if(q, 'q', NULL), 'unknown')) AS listed",
+        "sin(id) + id % 3 AS y",
+    )
+    dense = LeastSquares(inputCols=["x", "p", "q"], labelCol="y").fit(rows)
+    sparse = LeastSquares(inputCols=["x"], dummies=["p", "q"], listCol="listed", labelCol="y")
+    assert_same_rows(sparse.fit(rows).transform(rows), dense.transform(rows))
+
+
 def test_fitting_needs_a_complete_row(fit):
     with pytest.raises(NoRowsError):
         fit(LeastSquares, np.array([[np.nan]]), np.array([1.0]))
