@@ -6,7 +6,8 @@ estimator is fitted once per distinct training set, and those fits run side by s
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.ml import Estimator, Transformer
@@ -21,7 +22,7 @@ from tablewright.ml.base import PREDICTION
 from tablewright.ml.cross_products import cross_products
 from tablewright.ml.linear import LeastSquares, weighted_sum
 from tablewright.ml.resampling import Resampling, Subset
-from tablewright.ml.trees import concurrent_fits
+from tablewright.ml.trees import RandomForest, concurrent_fits, shared_layout
 from tablewright.operators.columns import ROW_NO, select_columns
 from tablewright.session import concurrently, small_table, union_all
 
@@ -77,6 +78,15 @@ def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
     return model.transform(rows) if model else rows.withColumn(PREDICTION, double(None))
 
 
+def rows_for(
+    models: Mapping[str, Estimator], rows: DataFrame, problem: Problem
+) -> AbstractContextManager[DataFrame]:
+    """The rows, in a ``shared_layout`` if a forest is among the models."""
+    if any(isinstance(model, RandomForest) for model in models.values()):
+        return shared_layout(rows, problem.features, problem.target)
+    return nullcontext(rows)
+
+
 def trial_predictions(
     plan: Resampling, problem: Problem, models: Mapping[str, Estimator]
 ) -> DataFrame:
@@ -109,10 +119,12 @@ def evaluate(
         )
 
     scored, kept = {}, {}
-    tasks = [partial(score, task) for task in _fit_tasks(plan, problem, models)]
-    for figures, fitted in _run(plan, tasks, parallelism):
-        scored |= figures
-        kept |= fitted
+    with rows_for(models, plan.rows, problem) as shared_rows:
+        plan = replace(plan, rows=shared_rows)
+        tasks = [partial(score, task) for task in _fit_tasks(plan, problem, models)]
+        for figures, fitted in _run(plan, tasks, parallelism):
+            scored |= figures
+            kept |= fitted
 
     unscored = [0, *[None for _ in METRICS]]
     rows = [
@@ -133,7 +145,11 @@ def _run(plan: Resampling, tasks: Sequence[Callable], parallelism: int | None =
 def _fit_tasks(
     plan: Resampling, problem: Problem, models: Mapping[str, Estimator]
 ) -> list[Callable[[], _Fits]]:
-    linear = {name: model for name, model in models.items() if isinstance(model, LeastSquares)}
+    linear = {
+        name: model
+        for name, model in models.items()
+        if isinstance(model, LeastSquares) and not model.get("dummies")
+    }
     tasks = [partial(_fit_linear, plan, problem, linear)] if linear else []
     for train in dict.fromkeys(trial.train for trial in plan.trials):
         for name, estimator in models.items():

@@ -15,7 +15,7 @@ from tablewright.ml.base import PREDICTION
 from tablewright.ml.evaluation import Problem, evaluate, fit_if_possible, predict, trial_predictions
 from tablewright.ml.linear import ElasticNet, Lasso, LeastSquares, Ridge
 from tablewright.ml.resampling import CURVE_SHARES
-from tablewright.ml.trees import FOREST_BLOCKS, DecisionTree, GradientBoosting, RandomForest
+from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest
 from tablewright.operators.ranking import best_row
 from tablewright.operators.splits import (
     FOLDS,
@@ -53,13 +53,11 @@ def linear_models(problem: Problem) -> dict[str, Estimator]:
     }
 
 
-def standard_models(
-    problem: Problem, seed: int = SEED, forest_blocks: int | None = FOREST_BLOCKS
-) -> dict[str, Estimator]:
+def standard_models(problem: Problem, seed: int = SEED) -> dict[str, Estimator]:
     """The five linear and three tree-based candidates, from the simplest on."""
     return linear_models(problem) | {
         "tree": DecisionTree(**problem.params, seed=seed),
-        "forest": RandomForest(**problem.params, seed=seed, blocks=forest_blocks),
+        "forest": RandomForest(**problem.params, seed=seed),
         "boosting": GradientBoosting(**problem.params, seed=seed),
     }
 
@@ -124,7 +122,7 @@ def _mean_r2(among: Column) -> Column:
     return F.when(F.count(r2) == F.count_if(among), F.avg(r2))
 
 
-def _best_name(table: DataFrame, metric: str, places: int) -> str:
+def best_name(table: DataFrame, metric: str, places: int) -> str:
     """The model with the best rounded metric. Rounding lets the simpler model win a near tie."""
     rounded = round_half_even(F.col(metric), places)
     [best] = best_row(table, -rounded if metric in ERROR_METRICS else rounded, "model_no").collect()
@@ -143,7 +141,7 @@ def compare_on_holdout(
     """Score all models on one random holdout, and pick the best by the rounded ``metric``."""
     plan = resampling.holdout(df, problem.key, test_share, seed)
     result = evaluate(plan, problem, models, keep=plan.trials[0].train)
-    best = _best_name(result.scores, metric, places)
+    best = best_name(result.scores, metric, places)
     table = round_numbers(result.scores, places).withColumn("is_best", F.col("model") == best)
     return Comparison(table, best, result.models[best], plan.rows.drop(*plan.schemes))
 
@@ -180,7 +178,7 @@ def compare_models(
         _mean_r2(repeat_no == 0).alias("kfold_r2"),
         _mean_r2(repeat_no < repeats).alias("repeated_r2"),
     )
-    best = _best_name(table, metric, places)
+    best = best_name(table, metric, places)
     table = round_numbers(table, places).withColumn("is_best", F.col("model") == best)
     split = F.when(F.expr(held_out.test.condition), TEST).otherwise(TRAIN)
     rows = plan.rows.withColumn(SPLIT, split).drop(*plan.schemes)

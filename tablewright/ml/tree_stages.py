@@ -1,9 +1,7 @@
-"""The stages around MLlib's trees that let them read plain columns and score large tables."""
+"""The stages around MLlib's trees that let them read plain columns."""
 
 import math
-import operator
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer
@@ -16,68 +14,41 @@ from tablewright.functions.numeric import number
 from tablewright.ml.base import PREDICTION, Stage, param
 
 VECTOR = "_features"
-CELL = "_cell"
-
-# The predictions of this many cells take 16 MB, and are broadcast.
-MAX_LOOKUP_CELLS = 2**20
 
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the numeric columns is null or NaN."""
-    return F.expr(" AND ".join(f"nanvl(double({quoted(n)}), NULL) IS NOT NULL" for n in names))
-
-
-def _with_vector(dataset: DataFrame, values: Sequence[Column]) -> DataFrame:
-    # The declared size saves MLlib a job to find it out.
-    size = {"ml_attr": {"num_attrs": len(values)}}
-    return dataset.select("*", array_to_vector(F.array(*values)).alias(VECTOR, metadata=size))
+    tests = [f"nanvl(double({quoted(name)}), NULL) IS NOT NULL" for name in names]
+    return F.expr(f"least(true, {', '.join(tests)})")
 
 
 class FeatureVector(Stage, Transformer):
-    """Gathers the features into the vector that MLlib reads."""
+    """Gathers the features into the vector that MLlib reads, as bins where they have ``edges``."""
 
     inputCols = param("inputCols", "feature columns")
+    edges = param("edges", "the inner bin edges of the features that are binned")
+    defaults = {"edges": {}}
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _with_vector(dataset, [F.zeroifnull(number(name)) for name in self.get("inputCols")])
-
-
-class FeatureBins(Stage, Transformer):
-    """Adds the number of a row's cell, its combination of feature bins, and the vector of bins."""
-
-    edges = param("edges", "the inner bin edges of each feature")
-
-    @property
-    def n_cells(self) -> int:
-        return math.prod(size for size, _ in self._digits())
-
-    def _digits(self) -> list[tuple[int, int]]:
-        """Per feature: its number of bins, and what one bin adds to the cell's number."""
-        sizes = [len(edges) + 1 for edges in self.get("edges").values()]
-        return list(zip(sizes, accumulate(sizes, operator.mul, initial=1)))
-
-    def with_vector(self, cells: DataFrame) -> DataFrame:
-        """Add the vector of bins to rows that have the number of their cell."""
-        bins = [F.expr(f"double({CELL} div {stride} % {size})") for size, stride in self._digits()]
-        return _with_vector(cells, bins)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def with_values(self, dataset: DataFrame) -> DataFrame:
+        """Add the vector as a plain array, by which rows can be grouped and sorted."""
         edges = self.get("edges")
-        values = {f"_value_{no}": F.zeroifnull(number(name)) for no, name in enumerate(edges)}
-        bins = [f"{value}_bin" for value in values]
-        splits = [[-math.inf, *inner, math.inf] for inner in edges.values()]
-        binner = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=bins)
-        parts = [f"bigint({name}) * {stride}" for name, (_, stride) in zip(bins, self._digits())]
-        binned = binner.transform(dataset.withColumns(values))
-        cells = binned.withColumn(CELL, F.expr(" + ".join(parts))).drop(*values, *bins)
-        return self.with_vector(cells)
-
-
-class CellPredictions(Stage, Transformer):
-    """Looks a row's cell up in ``table``, which has at most ``MAX_LOOKUP_CELLS`` predictions."""
+        values = {name: F.zeroifnull(number(name)) for name in self.get("inputCols")}
+        sources = {f"_value_{no}": values[name] for no, name in enumerate(edges)}
+        bins = [f"{source}_bin" for source in sources]
+        if edges:
+            splits = [[-math.inf, *inner, math.inf] for inner in edges.values()]
+            binner = Bucketizer(splitsArray=splits, inputCols=list(sources), outputCols=bins)
+            dataset = binner.transform(dataset.withColumns(sources))
+        values |= zip(edges, map(F.col, bins))
+        return dataset.withColumn(VECTOR, F.array(*values.values())).drop(*sources, *bins)
+
+    def as_vector(self, dataset: DataFrame) -> DataFrame:
+        """Turn that array into a vector, whose declared size saves MLlib a job to find it out."""
+        size = {"ml_attr": {"num_attrs": len(self.get("inputCols"))}}
+        return dataset.withColumn(VECTOR, array_to_vector(VECTOR)).withMetadata(VECTOR, size)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.join(F.broadcast(self.table), CELL, "left")
+        return self.as_vector(self.with_values(dataset))
 
 
 class CompletePrediction(Stage, Transformer):
@@ -89,4 +60,4 @@ class CompletePrediction(Stage, Transformer):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         is_complete = all_present(self.get("inputCols"))
         prediction = F.when(is_complete, F.col(PREDICTION) + self.get("center"))
-        return dataset.withColumn(PREDICTION, prediction).drop(VECTOR, CELL)
+        return dataset.withColumn(PREDICTION, prediction).drop(VECTOR)

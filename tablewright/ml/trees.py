@@ -1,10 +1,10 @@
 """Regression trees, random forests and gradient boosting, grown by MLlib.
 
-MLlib makes a pass over its examples for every level of every tree in turn, and only ever looks at
-the bin that a feature falls in. So once a table has more rows than there are cells, meaning
-combinations of bins, the rows of each cell are first merged into one example with their count and
-mean target. Under squared loss that gives the same trees, and the passes no longer grow with the
-table. Likewise, the trees then predict each cell once, and a row only looks its cell up.
+Each model has one method at every size. MLlib makes a pass over its examples for every level of
+every tree in turn, and only ever looks at the bin that a feature falls in. So for a single tree and
+for boosting, the rows of each combination of bins are merged into one example with their count and
+mean target. Under squared loss that gives the same trees, and the passes do not grow with the
+table. A forest resamples single rows, so its examples are the rows themselves.
 
 The examples are laid out by nothing but their content. MLlib samples by partition and position, so
 this is what makes a fit repeatable, also when a lost partition is computed again.
@@ -12,34 +12,26 @@ this is what makes a fit repeatable, also when a lost partition is computed agai
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import DataError, NoRowsError
 from tablewright.functions.names import quoted
 from tablewright.functions.numeric import number
-from tablewright.ml.base import PREDICTION, Regressor, param
-from tablewright.ml.tree_stages import (
-    CELL,
-    MAX_LOOKUP_CELLS,
-    VECTOR,
-    CellPredictions,
-    CompletePrediction,
-    FeatureBins,
-    FeatureVector,
-    all_present,
-)
-from tablewright.operators.columns import ROW_NO
+from tablewright.ml.base import Regressor, param
+from tablewright.ml.tree_stages import VECTOR, CompletePrediction, FeatureVector, all_present
+from tablewright.operators.columns import ROW_NO, numeric_columns
 from tablewright.operators.quantiles import Quantiles, quantiles
 from tablewright.session import heap_size, task_memory
-from tablewright.sources.scratch import enable_checkpoints, materialize
+from tablewright.sources.scratch import enable_checkpoints, temporary_tables
 
-# With three features, a forest then learns from at most 4 * 32^3 = 131,072 weighted examples.
-FOREST_BLOCKS = 4
+# Marks rows that are in a repeatable order already.
+LAID_OUT = "_laid_out"
 
 # Partitions grow from the first size to the second as the training set grows.
 _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 10_000, 250_000
@@ -63,6 +55,20 @@ def concurrent_fits(rows: DataFrame) -> int:
     return max(1, min(to_keep_busy, heap_size(spark) // _FIT_BYTES))
 
 
+@contextmanager
+def shared_layout(rows: DataFrame, features: Sequence[str], target: str) -> Iterator[DataFrame]:
+    """Lay the rows out once, for all forests that learn from filters of them."""
+    if LAID_OUT in rows.columns:
+        yield rows
+        return
+    placed = _laid_out(rows, rows.count(), _identity(rows, features, target))
+    placed = placed.withColumn(LAID_OUT, F.lit(True)).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
+
+
 class TreeRegressor(Regressor):
     """A squared-error learner that tries every feature at every split."""
 
@@ -75,41 +81,16 @@ class TreeRegressor(Regressor):
     def _learner(self, spark: SparkSession) -> Estimator:
         """The MLlib estimator, with the settings that are particular to it."""
 
-    def _blocks(self) -> int | None:
-        """How many examples the rows of one cell may be merged into, if they may be at all."""
-        return 1
+    @abstractmethod
+    def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
+        """Learn from rows that have all their values."""
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         features, target = list(self.get("inputCols")), self.get("labelCol")
-        n_bins, blocks = self.get("maxBins"), self._blocks()
-        rows = dataset.where(all_present([*features, target]))
-        levels = [step / (n_bins - 1) for step in range(n_bins)]
-        spreads = quantiles(rows, [*features, target], levels, exact=False)
-        n_rows, center = spreads[target].n_values, _center(spreads[target])
-        rows = rows.withColumns({"_label": number(target) - center, "_weight": F.lit(1.0)})
-
-        # Equal rows would share a partition or a block, were it not for their row numbers.
-        identity = [*map(quoted, features), "_label", *({ROW_NO} & set(rows.columns))]
-        if blocks and n_rows > blocks * n_bins ** len(features):
-            bins = FeatureBins(edges={name: _bin_edges(spreads[name]) for name in features})
-            stages = self._fit_to_cells(rows, bins, F.pmod(F.xxhash64(*identity), blocks))
-        else:
-            vector = FeatureVector(inputCols=features)
-            stages = [vector, self._grow(vector.transform(_laid_out(rows, n_rows, identity)))]
-        return PipelineModel([*stages, CompletePrediction(inputCols=features, center=center)])
-
-    def _fit_to_cells(self, rows: DataFrame, bins: FeatureBins, block: Column) -> list[Transformer]:
-        """Learn from one example per cell and block, with its rows' mean target and count."""
-        groups = bins.transform(rows).groupBy(CELL, block.alias("_block"))
-        merged = groups.agg(F.avg("_label").alias("_label"), F.sum("_weight").alias("_weight"))
-        stored = materialize(merged)
-        trees = self._grow(bins.with_vector(_laid_out(stored, stored.count(), [CELL, "_block"])))
-        if bins.n_cells > MAX_LOOKUP_CELLS:
-            return [bins, trees]
-        cells = bins.with_vector(rows.sparkSession.range(bins.n_cells).toDF(CELL))
-        return [bins, CellPredictions(materialize(trees.transform(cells).select(CELL, PREDICTION)))]
-
-    def _grow(self, examples: DataFrame) -> Transformer:
+        return self._fit_complete(dataset.where(all_present([*features, target])), features, target)
+
+    def _grow(self, examples: DataFrame, vector: FeatureVector, center: float) -> PipelineModel:
+        """Learn from examples with a vector, a ``_weight``, and a ``_label`` less the center."""
         learner = self._learner(examples.sparkSession).setParams(
             featuresCol=VECTOR,
             labelCol="_label",
@@ -118,21 +99,43 @@ class TreeRegressor(Regressor):
             maxBins=self.get("maxBins"),
             seed=self.get("seed"),
         )
-        return learner.fit(examples)
+        complete = CompletePrediction(inputCols=vector.get("inputCols"), center=center)
+        return PipelineModel([vector, learner.fit(examples), complete])
+
+
+class _MergingRegressor(TreeRegressor):
+    """Learns from one example per combination of bins, with its rows' mean target and count."""
+
+    def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
+        n_bins, numeric = self.get("maxBins"), set(numeric_columns(rows))
+        binned = [name for name in features if name in numeric]
+        levels = [step / (n_bins - 1) for step in range(n_bins)]
+        spreads = quantiles(rows, [*binned, target], levels, exact=False)
+        center = _center(spreads[target].values[0], spreads[target].values[-1])
+        edges = {name: _bin_edges(spreads[name]) for name in binned}
+        vector = FeatureVector(inputCols=features, edges=edges)
+
+        merged = vector.with_values(rows).groupBy(VECTOR)
+        merged = merged.agg(
+            F.avg(number(target) - center).alias("_label"), F.count("*").alias("_weight")
+        )
+        with temporary_tables() as store:
+            cells = store(merged)
+            examples = vector.as_vector(_laid_out(cells, cells.count(), [VECTOR]))
+            return self._grow(examples, vector, center)
 
 
-def _center(targets: Quantiles) -> float:
-    """A typical target to measure the others from.
+def _center(lowest: float | None, highest: float | None) -> float:
+    """A target in the middle of their range, to measure the others from.
 
     On a handful of rows, MLlib's resample can come out empty, and its tree then predicts 0. The
     center is a whole number where possible, which keeps the sums of whole targets exact.
     """
-    n_values, values = targets
-    if not n_values:
+    if lowest is None:
         raise NoRowsError("There are no complete rows to learn from")
-    if not all(map(math.isfinite, values)):
+    if not (math.isfinite(lowest) and math.isfinite(highest)):
         raise DataError("Cannot fit trees to infinite targets")
-    return float(min(max(round(values[len(values) // 2]), values[0]), values[-1]))
+    return float(min(max(round(lowest / 2 + highest / 2), lowest), highest))
 
 
 def _bin_edges(feature: Quantiles) -> list[float]:
@@ -140,16 +143,22 @@ def _bin_edges(feature: Quantiles) -> list[float]:
     return sorted(set(filter(math.isfinite, feature.values[1:]))) or [0.0]
 
 
+def _identity(rows: DataFrame, features: Sequence[str], target: str) -> list[str]:
+    """What tells rows apart. Equal rows would share a partition, but for their row numbers."""
+    return list(map(quoted, [*features, target, *({ROW_NO} & set(rows.columns))]))
+
+
 def _laid_out(examples: DataFrame, n_examples: int, identity: Sequence[str]) -> DataFrame:
     """Place and order the examples by the columns that tell them apart.
 
     With the features first, neighbouring examples reach the same nodes, whose statistics then stay
     in the processor's cache.
     """
-    return examples.repartition(_partitions(n_examples), *identity).sortWithinPartitions(*identity)
+    placed = examples.repartition(_partitions(n_examples or 1), *identity)
+    return placed.sortWithinPartitions(*identity)
 
 
-class DecisionTree(TreeRegressor):
+class DecisionTree(_MergingRegressor):
     """One unpruned tree, which predicts the mean target of a row's leaf."""
 
     defaults = {"maxBins": 128}
@@ -159,20 +168,19 @@ class DecisionTree(TreeRegressor):
 
 
 class RandomForest(TreeRegressor):
-    """The mean of many trees, each grown on its own bootstrap resample of the rows.
-
-    MLlib caches a count for every row and tree, which outgrows the table many times over. So once
-    there are more than ``blocks`` rows per cell, the rows of each cell are dealt into so many
-    random blocks, and the blocks are resampled. No row is left out: each is still drawn as often
-    as in a plain bootstrap, only together with the others of its block.
-    """
+    """The mean of many trees, each grown on its own bootstrap resample of the rows."""
 
     numTrees = param("numTrees", "number of trees")
-    blocks = param("blocks", "blocks per cell; None always resamples single rows")
-    defaults = {"numTrees": 100, "blocks": FOREST_BLOCKS}
+    defaults = {"numTrees": 100}
 
-    def _blocks(self) -> int | None:
-        return self.get("blocks")
+    def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
+        label = number(target)
+        [(n_rows, *extent)] = rows.agg(F.count("*"), F.min(label), F.max(label)).collect()
+        center, vector = _center(*extent), FeatureVector(inputCols=features)
+        if LAID_OUT not in rows.columns:
+            rows = _laid_out(rows, n_rows, _identity(rows, features, target))
+        examples = rows.withColumns({"_label": label - center, "_weight": F.lit(1.0)})
+        return self._grow(vector.transform(examples), vector, center)
 
     def _learner(self, spark: SparkSession) -> Estimator:
         # Each task holds the split statistics of as many nodes as this allows, so more memory
@@ -187,7 +195,7 @@ class RandomForest(TreeRegressor):
         )
 
 
-class GradientBoosting(TreeRegressor):
+class GradientBoosting(_MergingRegressor):
     """Shallow trees in turn, each fitted to the residuals of those before it."""
 
     stages = param("stages", "number of trees; the first is the starting value and counts in full")

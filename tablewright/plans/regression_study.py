@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
-from tablewright.ml.evaluation import Problem
+from tablewright.ml.evaluation import Problem, rows_for
 from tablewright.ml.selection import (
     Comparison,
     compare_models,
@@ -17,7 +17,7 @@ from tablewright.ml.selection import (
     standard_models,
     with_residuals,
 )
-from tablewright.ml.trees import FOREST_BLOCKS, concurrent_fits
+from tablewright.ml.trees import LAID_OUT, concurrent_fits
 from tablewright.operators.charts import scatter_points
 from tablewright.operators.columns import ROW_NO, require_columns
 from tablewright.operators.duplicates import drop_repeats
@@ -26,7 +26,7 @@ from tablewright.operators.splits import FOLDS, REPEATS, SEED, SPLIT, TEST, TEST
 from tablewright.operators.statistics import correlation_matrix
 from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,6 @@ class StudySettings:
         metric: The figure of the comparison table that picks the winner, once rounded.
         places: The decimal places of that table.
         curve_model: The name of the model whose learning curve to measure.
-        forest_blocks: What bounds the forests' work on a large table; see ``RandomForest``.
     """
 
     features: Sequence[str] = ("study_hours", "attendance", "assignment_score")
@@ -50,7 +49,6 @@ class StudySettings:
     metric: str = "r2"
     places: int = 2
     curve_model: str = "forest"
-    forest_blocks: int | None = FOREST_BLOCKS
 
     @property
     def problem(self) -> Problem:
@@ -71,14 +69,24 @@ def run_study(
     """
     problem = settings.problem
     require_columns(raw, problem.columns)
-    models = models or standard_models(problem, settings.seed, settings.forest_blocks)
-    distinct = materialize(drop_repeats(raw))
-    rows = problem.complete_rows(distinct)
-    comparison, curve = _compare_and_measure_curve(rows, models, settings)
-    if comparison.best_model is None:
-        raise NoRowsError("There are too few complete rows to learn from")
+    models = models or standard_models(problem, settings.seed)
+    with temporary_tables() as store:
+        distinct = store(drop_repeats(raw))
+        with rows_for(models, problem.complete_rows(distinct), problem) as rows:
+            comparison, curve = _compare_and_measure_curve(rows, models, settings)
+            if comparison.best_model is None:
+                raise NoRowsError("There are too few complete rows to learn from")
+            return _write_findings(comparison, curve, distinct, problem, output)
 
-    held_out = comparison.rows.where(F.col(SPLIT) == TEST).drop(SPLIT)
+
+def _write_findings(
+    comparison: Comparison,
+    curve: DataFrame,
+    distinct: DataFrame,
+    problem: Problem,
+    output: OutputFolder,
+) -> DataFrame:
+    held_out = comparison.rows.where(F.col(SPLIT) == TEST).drop(SPLIT, LAID_OUT)
     tables = {
         "comparison": comparison.table,
         "baseline": comparison.table.where("model_no = 1").select("model", "mae"),

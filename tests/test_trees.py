@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
 from tablewright.ml import trees
-from tablewright.ml.tree_stages import CellPredictions
+from tablewright.ml.evaluation import Problem
+from tablewright.ml.selection import compare_models
+from tablewright.ml.tree_stages import VECTOR
 from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest
 from tablewright.queries import regression
 from tablewright.session import concurrently
@@ -86,53 +90,54 @@ def test_incomplete_rows_are_neither_learned_from_nor_predicted(examples, estima
         estimator.fit(gappy.where("row_no < 10"))
 
 
-def looks_cells_up(model):
-    return any(isinstance(stage, CellPredictions) for stage in model.stages)
-
-
 @pytest.fixture(scope="module")
 def crowded(spark):
-    """Far more rows than combinations of feature values, and a third of them in a single one."""
+    """Far more rows than combinations of bins, and a third of them in a single one."""
     return spark.range(6_000).selectExpr(
         "id AS row_no",
-        "if(id % 3 = 0, 0, id % 5) AS a",
-        "if(id % 3 = 0, 0, id % 4) AS `b.c`",
-        "a * a * `b.c` + 3 * a + pmod(xxhash64(id), 7) AS y",
+        "if(id % 3 = 0, 0, id % 501) AS a",
+        "if(id % 3 = 0, 0, sin(id)) AS `b.c`",
+        "a * a * `b.c` / 500 + a + pmod(xxhash64(id), 70) AS y",
     )
 
 
-@pytest.mark.parametrize("estimator", SMALL_MODELS[::2], ids=type)
-def test_merging_rows_by_their_bins_gives_the_same_trees(crowded, estimator):
-    merged, plain = [estimator.fit(crowded, {estimator.maxBins: bins}) for bins in (16, 128)]
-    assert looks_cells_up(merged) and not looks_cells_up(plain)
-    assert_same_rows(merged.transform(crowded), plain.transform(crowded))
+@pytest.mark.parametrize(
+    ("estimator", "on_rows"),
+    [
+        (SMALL_MODELS[0], partial(DecisionTreeRegressor, maxDepth=4)),
+        (SMALL_MODELS[2], partial(GBTRegressor, maxDepth=3, maxIter=3, stepSize=0.05)),
+    ],
+    ids=type,
+)
+def test_merging_rows_by_their_bins_gives_the_same_trees(crowded, estimator, on_rows):
+    merged = estimator.fit(crowded, {estimator.maxBins: 16})
+    binned = merged.stages[0].transform(crowded)
+    plain = on_rows(featuresCol=VECTOR, labelCol="y", maxBins=16).fit(binned)
+    assert_same_rows(merged.transform(crowded), plain.transform(binned).drop(VECTOR))
 
 
-def test_looking_cells_up_equals_walking_the_trees(crowded, frame, monkeypatch):
-    estimator = DecisionTree(**COLUMNS, maxBins=16)
-    looking_up = estimator.fit(crowded)
-    monkeypatch.setattr(trees, "MAX_LOOKUP_CELLS", 0)
-    walking = estimator.fit(crowded)
-    assert looks_cells_up(looking_up) and not looks_cells_up(walking)
-
+def test_values_beyond_all_bins_are_predicted(crowded, frame):
     values = (-math.inf, -1.0, 0.0, 1.5, 3.0, 1e9, math.inf, math.nan, None)
     strangers = frame(product(values, values), "a double, `b.c` double")
-    predicted = looking_up.transform(strangers).where("prediction IS NOT NULL")
-    assert predicted.count() == 7 * 7
-    assert_same_rows(predicted, walking.transform(strangers).where("prediction IS NOT NULL"))
-
-
-def test_a_forest_of_resampled_blocks_predicts_like_one_of_resampled_rows(crowded, output):
-    forest = RandomForest(**COLUMNS, numTrees=30, maxDepth=8, maxBins=16)
-    train, test = crowded.where("row_no < 5000"), crowded.where("row_no >= 5000")
-    by_blocks, by_rows = forest.fit(train), forest.fit(train, {forest.blocks: None})
-    assert looks_cells_up(by_blocks) and not looks_cells_up(by_rows)
-    scored = [model.transform(test).toPandas() for model in (by_blocks, by_rows)]
-    blocks_r2, rows_r2 = [brute_force.r_squared(rows.y, rows.prediction) for rows in scored]
-    assert blocks_r2 == pytest.approx(rows_r2, abs=0.005)
-
-    output.write_model("model", forest.fit(train.repartition(5, "y")))
-    assert_same_rows(output.read_model("model").transform(test), scored[0])
+    predicted = DecisionTree(**COLUMNS, maxBins=16).fit(crowded).transform(strangers)
+    assert predicted.where("prediction IS NOT NULL").count() == 7 * 7
+
+
+def test_a_large_forest_resamples_single_rows(spark, output):
+    n_rows = 140_000
+    rows = spark.range(n_rows).selectExpr("id % 2 AS a", "0 AS `b.c`", "id % 6 AS y")
+    output.write_model("trees", RandomForest(**COLUMNS, numTrees=4).fit(rows).stages[1])
+    roots = output.read_table("trees/data").where("nodeData.id = 0").select("nodeData.rawCount")
+    drawn = [n for (n,) in roots.collect()]
+    assert drawn == pytest.approx([n_rows] * 4, abs=5 * math.sqrt(n_rows)) and len(set(drawn)) == 4
+
+
+def test_all_folds_of_a_forest_share_one_layout(examples, monkeypatch):
+    layouts, lay_out = [], trees._laid_out
+    monkeypatch.setattr(trees, "_laid_out", lambda *args: layouts.append(args) or lay_out(*args))
+    problem, models = Problem(["a", "b.c"], "y"), {"forest": SMALL_MODELS[1]}
+    [scores] = compare_models(examples, problem, models, folds=3, repeats=1).table.collect()
+    assert len(layouts) == 1 and scores.kfold_r2 > 0.8
 
 
 @pytest.mark.parametrize("targets", [[71.0], [71.0, 74.0], [0.25, 0.375]])
