@@ -59,7 +59,7 @@ def compare_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of the five linear models on five unshuffled folds, which exposes drift."""
     plan = resampling.ordered_folds(modelling_rows(spark, data_dir), ROW_NO)
     models = selection.linear_models(SCORE_PROBLEM)
-    return evaluate(plan, SCORE_PROBLEM, models, score_constant=False).scores.drop("model_no")
+    return evaluate(plan, SCORE_PROBLEM, models).scores.drop("model_no")
 
 
 def best_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

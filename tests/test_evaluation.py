@@ -61,6 +61,13 @@ def test_linear_models_are_compared_on_contiguous_folds(spark, data_dir):
     assert_same_rows(evaluation.compare_linear_models(spark, data_dir), expected, 1e-7)
 
 
+def test_a_constant_fold_that_is_predicted_exactly_scores_one(spark, small_dir, tmp_path):
+    rows = brute_force.modelling_rows(small_dir).assign(exam_score=70)
+    rows.to_parquet(tmp_path / f"{tables.STUDY}.parquet", index=False)
+    scores = evaluation.compare_linear_models(spark, str(tmp_path))
+    assert {row.r2 for row in scores.collect()} == {1}
+
+
 def test_linear_learning_curve(spark, data_dir):
     expected = brute_force.linear_learning_curve(brute_force.modelling_rows(data_dir))
     assert_same_rows(evaluation.learning_curve_linear(spark, data_dir), expected, 1e-7)
