@@ -1,10 +1,12 @@
 """Find outliers by the z-score rule and the interquartile rule, and trim them."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewright.functions.names import column
 from tablewright.functions.numeric import double, number
@@ -15,6 +17,9 @@ from tablewright.session import concurrently, small_table
 # A value is an outlier if it lies more than this many deviations from the mean.
 Z_LIMIT = 2.0
 
+# Up to here, every integer is a double, so both compare alike with a fence.
+_EXACT_INTEGERS = 2**53
+
 _AUDIT = (
     "step_no int, column_name string, n_before long, q1 double, q3 double, lower_fence double, "
     "upper_fence double, n_missing long, n_below long, n_above long, n_after long"
@@ -36,6 +41,17 @@ def is_iqr_outlier(name: str, box: Quartiles) -> Column:
     return ~number(name).between(*map(double, box.fences))
 
 
+def _between(df: DataFrame, name: str, lower: float | None, upper: float | None) -> Column:
+    """A range test on the bare column, which can reach the scan. NaN lies above every range.
+
+    An integer column gets integer bounds, because a double would have Spark cast the column.
+    """
+    is_exact = all(end is not None and abs(end) < _EXACT_INTEGERS for end in (lower, upper))
+    if is_exact and isinstance(df.schema[name].dataType, IntegralType):
+        return column(name).between(math.ceil(lower), math.floor(upper))
+    return column(name).between(double(lower), double(upper))
+
+
 def with_z_scores(df: DataFrame, name: str, known: Moments | None = None) -> DataFrame:
     """Add the column's ``z_score``. Passing its ``known`` moments saves a pass."""
     return df.withColumn("z_score", z_score(name, known or moments(df, [name])[name]))
@@ -46,6 +62,10 @@ def z_outliers(
 ) -> DataFrame:
     """The rows that break the z-score rule, with their ``z_score``."""
     spread = known or moments(df, [name])[name]
+    if spread.deviation and math.isfinite(spread.deviation):
+        # The scan can skip a range that is safely inside the limit. The exact test follows.
+        reach = limit * spread.deviation * (1 - 1e-9) - 4 * math.ulp(spread.mean)
+        df = df.where(~_between(df, name, spread.mean - reach, spread.mean + reach))
     return with_z_scores(df.where(is_z_outlier(name, spread, limit)), name, spread)
 
 
@@ -53,7 +73,8 @@ def iqr_outliers(df: DataFrame, name: str, known: Quartiles | None = None) -> Da
     """The rows that break the interquartile rule, with the fences that they lie beyond."""
     box = known or quartiles(df, [name])[name]
     fences = dict(zip(("lower_fence", "upper_fence"), map(double, box.fences)))
-    return df.where(is_iqr_outlier(name, box)).withColumns(fences)
+    outside = ~_between(df, name, *box.fences) & number(name).isNotNull()
+    return df.where(outside).withColumns(fences)
 
 
 def compare_outlier_rules(df: DataFrame, names: Sequence[str], limit: float = Z_LIMIT) -> DataFrame:
@@ -99,9 +120,8 @@ def trimming_steps(df: DataFrame, names: Sequence[str], exact: bool = True) -> d
 
 def within_fences(df: DataFrame, steps: Mapping[str, Quartiles]) -> DataFrame:
     """The rows on or inside the fences of every step. A missing value fails."""
-    # NaN sorts above every fence, so the bare column will do, and its tests can reach the scan.
     for name, box in steps.items():
-        df = df.where(column(name).between(*map(double, box.fences)))
+        df = df.where(_between(df, name, *box.fences))
     return df
 
 

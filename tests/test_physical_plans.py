@@ -5,12 +5,24 @@ import re
 import pytest
 
 from tablewright.operators.columns import numeric_columns
-from tablewright.operators.outliers import trim_outliers
+from tablewright.operators.outliers import iqr_outliers, trim_outliers, within_fences, z_outliers
+from tablewright.operators.quantiles import Quartiles
 from tablewright.operators.tidy import round_numbers
 from tablewright.plans.cleaning import clean_table
-from tablewright.queries import cleaning, features, profiling, splitting, statistics, tables
+from tablewright.queries import (
+    cleaning,
+    encoding,
+    evaluation,
+    features,
+    profiling,
+    regression,
+    splitting,
+    statistics,
+    streams,
+    tables,
+)
 from tablewright.session import COMPILED_METHOD_BYTES
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan, recorded_plans
 
 
 @pytest.mark.parametrize(
@@ -18,6 +30,9 @@ from tests.comparing import physical_plan
     [
         (profiling.preview_passengers, "LessThanOrEqual(passenger_id,"),
         (cleaning.filter_non_negative, "GreaterThanOrEqual(pclass,0)"),
+        (cleaning.remove_outliers_iqr, "LessThanOrEqual(price,"),
+        (statistics.iqr_outliers, "Or(LessThan(exam_score,"),
+        (statistics.zscore_outliers, "Or(LessThan(exam_score,"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_dir, query, pushed):
@@ -25,6 +40,41 @@ def test_filters_reach_the_scan(spark, small_dir, query, pushed):
     assert pushed in filters
 
 
+@pytest.mark.parametrize("kind", ["tinyint", "bigint", "double"])
+def test_a_value_on_a_fence_is_no_outlier(spark, kind):
+    values = spark.range(-4, 7).selectExpr(f"{kind}(id) AS x")
+    for q3, lowest, highest in ((2, -3, 5), (1, -1, 2), (1e30, -4, 6)):
+        box, inside = Quartiles(11, -4, 0, 0, q3, 6), range(lowest, highest + 1)
+        assert_same_rows(within_fences(values, {"x": box}), zip(inside))
+        outside = set(range(-4, 7)).difference(inside)
+        assert_same_rows(iqr_outliers(values, "x", box).select("x"), zip(outside))
+    ends = values.where("abs(x) = 4")
+    assert [z_outliers(ends, "x", limit).count() for limit in (1, 1 - 1e-12)] == [0, 2]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        statistics.describe_numeric,
+        regression.lasso_regression,
+        regression.housing_price_regression,
+        evaluation.compare_linear_models,
+        encoding.label_encode,
+        splitting.stratified_split,
+        streams.stream_exam_statistics,
+        streams.stream_value_counts,
+    ],
+)
+def test_the_passes_before_a_result_scale_too(spark, small_dir, query):
+    with recorded_plans(spark) as plans:
+        query(spark, small_dir)
+    assert plans
+    for plan in plans:
+        assert not re.search("EvalPython|Cartesian|NestedLoop|collect_list|percentile", plan)
+        if "Exchange SinglePartition" in plan:
+            assert "partial_" in plan and "Window" not in plan
+
+
 @pytest.mark.parametrize(
     ("query", "read"),
     [
