@@ -1,5 +1,6 @@
 """Encode each text column by its cardinality: a 0/1 code for two values, dummies for more."""
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -14,8 +15,8 @@ from tablewright.ml.vocabulary import LabelEncoder, VocabularyModel
 from tablewright.operators.columns import text_columns
 from tablewright.operators.frequencies import distinct_counts, present_values
 
-# Beyond this many dummies a table with one column for each is impractical.
-MAX_DUMMY_COLUMNS = 1_000
+# Dummy columns are part of the plan. This is far more of them than Spark can plan with.
+MAX_COLLECTED_VALUES = 100_000
 
 _CODE = "__code"
 
@@ -29,8 +30,8 @@ class AutoEncoderModel(Stage, Model):
 
     binary = param("binary", "the smaller and the larger value of each two-valued column")
     baselines = param("baselines", "the smallest value of each column that becomes dummies")
-    dummyValues = param("dummyValues", "the values that get a column; None if they are too many")
-    vocabulary = param("vocabulary", "how to look values up in the table, if they are too many")
+    dummyValues = param("dummyValues", "the values that get a column; None if they are listed")
+    vocabulary = param("vocabulary", "how to look values up in the table, if they are listed")
     listCol = param("listCol", "column to add with the names of the row's true dummies")
     defaults = {"dummyValues": None, "vocabulary": None, "listCol": None}
 
@@ -51,6 +52,29 @@ class AutoEncoderModel(Stage, Model):
         sizes = distinct_counts(learned_from, list(self.get("baselines"))).collect()
         return sum(row.n_distinct - 1 for row in sizes)
 
+    def long_form(self, dataset: DataFrame, key: str) -> DataFrame:
+        """One row per row and encoded column: the key, feature, encoding_rule and encoded.
+
+        The features are one constant list, so the plan is the same size for any number of them.
+        """
+        binary = self.get("binary")
+        sources = [*binary, *self.get("baselines")]
+        features = [(name, "binary", name, larger) for name, (_, larger) in binary.items()]
+        features += [(dummy, "dummy", *origin) for dummy, origin in self.dummy_columns.items()]
+        listing = [
+            {"feature": feature, "rule": rule, "source": sources.index(name), "value": value}
+            for feature, rule, name, value in features
+        ]
+        kind = "array<struct<feature: string, rule: string, source: int, value: string>>"
+        cells = F.array(*map(column, sources)).cast("array<string>").alias("_cells")
+        is_set = "if(rule = 'binary', _cells[source] = value, _cells[source] <=> value)"
+        return (
+            dataset.select(column(key).alias("_key"), cells)
+            .select("*", F.inline(F.from_json(F.lit(json.dumps(listing)), kind)))
+            .selectExpr("_key", "feature", "rule", f"int({is_set})")
+            .toDF(key, "feature", "encoding_rule", "encoded")
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         changes = {
             name: F.when(column(name) == smaller, 0).when(column(name) == larger, 1).cast("long")
@@ -81,12 +105,14 @@ class AutoEncoderModel(Stage, Model):
 class AutoEncoder(ColumnEstimator):
     """Chooses each text column's encoding by its number of values; one value leaves it as it is.
 
-    Up to ``maxColumns`` dummies become boolean columns. More can only be given as a list per row,
-    so they need a ``listCol``; their values then never leave the cluster.
+    The layout is the caller's choice and never depends on the data. With ``dummyColumns`` every
+    dummy becomes a boolean column. Without, rows only list their true dummies in ``listCol``, and
+    the values never leave the cluster; that suits columns whose values grow with the table.
     """
 
     binaryCodes = param("binaryCodes", "whether two values give a 0/1 code rather than one dummy")
-    maxColumns = param("maxColumns", "most dummies that may each get a column")
+    dummyColumns = param("dummyColumns", "whether each dummy gets a column")
+    maxValues = param("maxValues", "most values to gather for such columns before giving up")
     listCol = param("listCol", "column to add with the names of the row's true dummies")
     expectUnseen = param(
         "expectUnseen",
@@ -95,41 +121,51 @@ class AutoEncoder(ColumnEstimator):
     )
     defaults = {
         "binaryCodes": True,
-        "maxColumns": MAX_DUMMY_COLUMNS,
+        "dummyColumns": True,
+        "maxValues": MAX_COLLECTED_VALUES,
         "listCol": None,
         "expectUnseen": True,
     }
 
     def _fit(self, dataset: DataFrame) -> AutoEncoderModel:
-        limit = self.get("maxColumns")
-        sketches = _sketch_columns(dataset, self._columns(dataset, text_columns))
-        # A column that is estimated at twice the limit is surely too wide, so it is not shuffled.
-        narrow = [name for name, sketch in sketches.items() if sketch.size <= 2 * (limit + 2)]
-        values = _sorted_values(dataset, narrow)
-
-        binary, baselines = {}, {}
-        for name, sketch in sketches.items():
-            size = len(values[name]) if name in values else sketch.size
-            if size == 2 and self.get("binaryCodes"):
-                binary[name] = values[name]
-            elif size >= 2:
-                baselines[name] = sketch.smallest
-        learned = {"binary": binary, "baselines": baselines, "listCol": self.get("listCol")}
-
-        dummy_values = {name: values[name][1:] for name in baselines if name in values}
-        if len(dummy_values) == len(baselines) and sum(map(len, dummy_values.values())) <= limit:
-            _require_unused_names(dataset, dummy_values)
-            return AutoEncoderModel(**learned, dummyValues=dummy_values)
+        names = self._columns(dataset, text_columns)
+        if self.get("dummyColumns"):
+            return self._fit_columns(dataset, names)
         if not self.get("listCol"):
-            raise TooManyValuesError(
-                f"The columns {list(baselines)} give more than {limit} dummies; exclude some, "
-                "raise maxColumns, or set listCol"
-            )
-        if not self.get("expectUnseen"):
+            raise ValueError("Dummies need columns or a list; set dummyColumns or listCol")
+        return self._fit_list(dataset, names)
+
+    def _fit_columns(self, dataset: DataFrame, names: Sequence[str]) -> AutoEncoderModel:
+        values = _sorted_values(dataset, names, self.get("maxValues"))
+        learned = self._choose_rules(values)
+        dummy_values = {name: values[name][1:] for name in learned["baselines"]}
+        _require_unused_names(dataset, dummy_values)
+        return AutoEncoderModel(**learned, dummyValues=dummy_values)
+
+    def _fit_list(self, dataset: DataFrame, names: Sequence[str]) -> AutoEncoderModel:
+        sketches = _sketch_columns(dataset, names)
+        # A column that is estimated at more surely has over two values, so it is not shuffled.
+        narrow = [name for name, sketch in sketches.items() if sketch.size <= 4]
+        values = _sorted_values(dataset, narrow, self.get("maxValues"))
+        learned = self._choose_rules(values)
+        learned["baselines"] = {
+            name: sketch.smallest
+            for name, sketch in sketches.items()
+            if name in learned["baselines"] or name not in values
+        }
+        if not (self.get("expectUnseen") and learned["baselines"]):
             return AutoEncoderModel(**learned)
-        lookup = LabelEncoder(inputCols=list(baselines), nullIsValue=False).fit(dataset)
+        lookup = LabelEncoder(inputCols=list(learned["baselines"]), nullIsValue=False).fit(dataset)
         return AutoEncoderModel(lookup.table, **learned, vocabulary=lookup.get("columns"))
 
+    def _choose_rules(self, values: Mapping[str, list[str]]) -> dict:
+        n_plain = 2 if self.get("binaryCodes") else 1
+        return {
+            "binary": {name: own for name, own in values.items() if 1 < len(own) <= n_plain},
+            "baselines": {name: own[0] for name, own in values.items() if len(own) > n_plain},
+            "listCol": self.get("listCol"),
+        }
+
 
 def _sketch_columns(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
     """Each column's ``smallest`` value and the ``size`` of its vocabulary, to about 10 percent."""
@@ -140,13 +176,20 @@ def _sketch_columns(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
     return dict(zip(names, df.agg(*sketches).collect()[0])) if names else {}
 
 
-def _sorted_values(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The values, in code-point order, of columns that are known to have few."""
+def _sorted_values(df: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[str]]:
+    """The values of the columns in code-point order. More than ``limit`` in all is an error."""
     values: dict[str, list[str]] = {name: [] for name in names}
     if names:
-        for name, value in present_values(df, names).select("column_name", "value_text").collect():
+        found = present_values(df, names).select("column_name", "value_text")
+        for name, value in found.take(limit + 1):
             values[name].append(value)
-    return {name: sorted(found) for name, found in values.items()}
+    if sum(map(len, values.values())) > limit:
+        widest = max(values, key=lambda name: len(values[name]))
+        raise TooManyValuesError(
+            f"There are over {limit} values to make columns of, most of them in {widest}; "
+            "leave that column out, or have the dummies listed instead"
+        )
+    return {name: sorted(own) for name, own in values.items()}
 
 
 def _named_dummies(dummy_values: Mapping[str, Sequence[str]]) -> list[tuple[str, tuple[str, str]]]:

@@ -1,16 +1,21 @@
 """Choose, check and retype columns. These read only the schema and start no Spark job."""
 
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from tablewright.errors import MissingColumnError
+from tablewright.errors import DataError, MissingColumnError
 from tablewright.functions.names import column, quoted
 
 # Holds a row's place in a source that has no key. It identifies the row but is not data.
 ROW_NO = "row_no"
+# The metadata of a row number that the reader added, as opposed to one that the source holds.
+GENERATED = {"generated": True}
+# Names such as id, passenger_id, "Order Key" and PassengerId, but not "paid".
+_KEY_NAME = re.compile(r"(?i:(^|[\W_])(id|key))$|[a-z](Id|ID|Key)$")
 
 # The columns that a table's target is looked for in, by precedence.
 TARGETS = ("survived", "price")
@@ -23,6 +28,31 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnError(f"The input lacks the columns {absent}; it has {present}")
 
 
+def source_columns(df: DataFrame) -> list[str]:
+    """All columns but a row number that the reader added."""
+    return [field.name for field in df.schema if field.metadata != GENERATED]
+
+
+def own_key(df: DataFrame) -> str | None:
+    """The source's first column, if its name says that it is a key."""
+    first = next(iter(source_columns(df)), "")
+    return first if first == ROW_NO or _KEY_NAME.search(first) else None
+
+
+def choose_key(df: DataFrame, key: str | None = None, target: str | None = None) -> str:
+    """The named key, else the source's ``own_key``, else the row number. It is never the target."""
+    key = key or own_key(df) or (ROW_NO if ROW_NO in df.columns else None)
+    if key is None:
+        raise MissingColumnError(
+            f"The input has no {ROW_NO}, and its first column is not named like an id; "
+            f"name the key among {df.columns}"
+        )
+    require_columns(df, [key])
+    if key == target:
+        raise DataError(f"The column {key} cannot be both the key and the target")
+    return key
+
+
 def keyed_by(df: DataFrame, key: str) -> DataFrame:
     """Check that the table has the key, and drop the row number if the key makes it needless."""
     require_columns(df, [key])

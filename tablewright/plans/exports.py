@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
-from tablewright.operators.columns import TARGETS, choose_target, nan_to_null, split_features_target
+from tablewright.operators.columns import (
+    TARGETS,
+    choose_key,
+    choose_target,
+    keyed_by,
+    nan_to_null,
+    split_features_target,
+)
 from tablewright.operators.splits import SEED, SPLIT, TEST, TEST_SHARE, TRAIN, with_split
 from tablewright.session import union_all
 from tablewright.sources.outputs import OutputFolder
@@ -32,10 +39,12 @@ def export_train_test(
 ) -> DataFrame:
     """Split the rows that have a target, and write their ``train_test_files`` under ``name``.
 
-    The key, by default the first column, must be unique. Returns a check of what was written:
-    one row per key that is found in both files of its split.
+    The key, by default as ``choose_key`` finds it, must be unique. Returns a check of what was
+    written: one row per key that is found in both files of its split.
     """
-    key, target = key or df.columns[0], choose_target(df, targets)
+    target = choose_target(df, targets)
+    key = choose_key(df, key, target)
+    df = keyed_by(df, key)
     labelled = nan_to_null(df).where(column(target).isNotNull())
     files = train_test_files(with_split(labelled, key, test_share, seed=seed), key, target)
     written = output.write_csvs({f"{name}/{file}": rows for file, rows in files.items()})

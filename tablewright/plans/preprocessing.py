@@ -8,9 +8,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.dummies import MAX_DUMMY_COLUMNS, AutoEncoder, AutoEncoderModel
+from tablewright.ml.dummies import AutoEncoder, AutoEncoderModel
 from tablewright.ml.transforms import FEATURE_INPUTS, FeatureChain, Rounder
-from tablewright.operators.columns import TARGETS, choose_target, keyed_by, numeric_columns
+from tablewright.operators.columns import (
+    TARGETS,
+    choose_key,
+    choose_target,
+    keyed_by,
+    numeric_columns,
+)
 from tablewright.operators.duplicates import drop_repeats
 from tablewright.operators.outliers import trim_outliers
 from tablewright.operators.profile import missing_counts, quality_report
@@ -22,7 +28,6 @@ from tablewright.operators.splits import (
     TRAIN,
     VALID,
     VALID_SHARE,
-    split_sizes,
     with_split,
     with_stratified_split,
 )
@@ -30,7 +35,7 @@ from tablewright.operators.tidy import keep_non_negative
 from tablewright.plans.cleaning import fill_and_tidy
 from tablewright.session import concurrently, small_table
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, release
 
 DUMMIES = "dummies"
 
@@ -45,12 +50,13 @@ class PreprocessSettings:
     """How to preprocess a table.
 
     Attributes:
-        key: The column that identifies a row; by default the first.
+        key: The column that identifies a row; by default as ``choose_key`` finds it.
         targets: The columns to take as the target, by precedence.
         class_targets: Those of them that are class labels, whose shares the split keeps.
         split_first: Learn encoding and scaling from the train rows only, leave the target out of
             both, and save the model. Use this when the test score must be honest.
-        max_dummy_columns: With more dummies than this, each row lists its true ones instead.
+        list_dummies: Write a list of each row's true dummies in place of a column for each dummy.
+            Use this for text such as names, whose values grow with the table.
         feature_inputs: The columns that each derived feature is made from, if the table has them.
     """
 
@@ -58,7 +64,7 @@ class PreprocessSettings:
     targets: Sequence[str] = TARGETS
     class_targets: Sequence[str] = ("survived",)
     split_first: bool = False
-    max_dummy_columns: int = MAX_DUMMY_COLUMNS
+    list_dummies: bool = False
     feature_inputs: Mapping[str, Sequence[str]] = field(default_factory=FEATURE_INPUTS.copy)
     test_share: float = TEST_SHARE
     valid_share: float = VALID_SHARE
@@ -67,11 +73,17 @@ class PreprocessSettings:
 
 @dataclass(frozen=True)
 class Preprocessed:
-    """The model-ready ``rows``, each with its list of true ``dummies``, and the stages before."""
+    """The model-ready ``rows``, each with its list of true ``dummies``."""
 
     rows: DataFrame
     target: str
     encoder: AutoEncoderModel
+
+
+@dataclass(frozen=True)
+class _Stages:
+    """The rows on their way. The first and the last are stored, and the result reads the last."""
+
     distinct: DataFrame
     non_negative: DataFrame
     kept: DataFrame
@@ -88,7 +100,16 @@ def preprocess(
     Writes ``cleaned_<name>``, the input's ``quality_<name>`` and, with ``split_first``, the
     ``model_<name>`` that puts new raw rows through the same steps without dropping any.
     """
-    key, target = settings.key or raw.columns[0], choose_target(raw, settings.targets)
+    result, stages = _run(raw, name, output, settings)
+    release(stages.distinct)
+    return result
+
+
+def _run(
+    raw: DataFrame, name: str, output: OutputFolder, settings: PreprocessSettings
+) -> tuple[Preprocessed, _Stages]:
+    target = choose_target(raw, settings.targets)
+    key = choose_key(raw, settings.key, target)
     raw = keyed_by(raw, key)
 
     # The only shuffle of whole rows. Every later step is a scan of some of their columns.
@@ -110,7 +131,7 @@ def preprocess(
         model = PipelineModel([*cleaner.stages, rounder, encoder, *chain.stages])
         writes.append(partial(output.write_model, f"model_{name}", model))
     concurrently(output.spark, *writes)
-    return Preprocessed(rows, target, encoder, distinct, non_negative, kept)
+    return Preprocessed(rows, target, encoder), _Stages(distinct, non_negative, kept)
 
 
 def _split_and_learn(
@@ -126,7 +147,7 @@ def _split_and_learn(
     spared = [key, SPLIT, target] if settings.split_first else [key]
     encoder = AutoEncoder(
         excludeCols=spared,
-        maxColumns=settings.max_dummy_columns,
+        dummyColumns=not settings.list_dummies,
         listCol=DUMMIES,
         expectUnseen=settings.split_first,
     )
@@ -155,24 +176,26 @@ def preprocess_all(
     """``preprocess`` named tables side by side. Writes and returns one ``account`` row for each."""
 
     def run(name: str, raw: DataFrame) -> tuple:
-        own = (settings or {}).get(name, PreprocessSettings())
-        return name, *_account(raw, preprocess(raw, name, output, own), own)
+        result, stages = _run(raw, name, output, (settings or {}).get(name, PreprocessSettings()))
+        figures = _account(raw, result, stages)
+        release(stages.distinct, stages.kept)
+        return name, *figures
 
     accounts = concurrently(output.spark, *[partial(run, *table) for table in tables.items()])
     return output.write_csv("account", small_table(output.spark, accounts, _ACCOUNT))
 
 
-def _account(raw: DataFrame, result: Preprocessed, settings: PreprocessSettings) -> tuple:
+def _account(raw: DataFrame, result: Preprocessed, stages: _Stages) -> tuple:
     """The figures of ``_ACCOUNT`` that follow the dataset's name."""
-    *stage_counts, n_kept, n_dummies = concurrently(
+    *stage_counts, sizes, n_dummies = concurrently(
         raw.sparkSession,
         raw.count,
-        result.distinct.count,
-        lambda: sum(row.n_missing for row in missing_counts(result.distinct).collect()),
-        result.non_negative.count,
-        result.kept.count,
-        lambda: result.encoder.count_dummies(result.kept),
+        stages.distinct.count,
+        lambda: sum(row.n_missing for row in missing_counts(stages.distinct).collect()),
+        stages.non_negative.count,
+        lambda: dict(result.rows.groupBy(SPLIT).count().collect()),
+        lambda: result.encoder.count_dummies(stages.kept),
     )
-    sizes = split_sizes(n_kept, settings.test_share, settings.valid_share)
-    n_binary, parts = len(result.encoder.get("binary")), (sizes[TRAIN], sizes[VALID], sizes[TEST])
-    return *stage_counts, n_kept, n_binary, n_dummies, result.target, *parts
+    parts = [sizes.get(part, 0) for part in (TRAIN, VALID, TEST)]
+    n_binary = len(result.encoder.get("binary"))
+    return *stage_counts, sum(parts), n_binary, n_dummies, result.target, *parts

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column
 from tablewright.ml.dummies import AutoEncoder
 from tablewright.ml.preprocessors import fill_and_one_hot
 from tablewright.ml.vocabulary import LabelEncoder, OneHotEncoder, OneHotModel
@@ -20,8 +19,6 @@ from tablewright.queries.tables import (
 )
 from tablewright.sources.outputs import OutputFolder
 
-_FEATURE_CELLS = "array<struct<feature: string, encoding_rule: string, encoded: int>>"
-
 
 def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each passenger's sex, ticket, cabin and port as sorted codes. Writes the ``codes``."""
@@ -37,14 +34,8 @@ def auto_encode(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     homes = normalize_text(load(spark, data_dir, HOUSING))
     model = AutoEncoder().fit(homes)
     output = OutputFolder.at(spark, output_dir, "auto_encode")
-    wide = output.write_table("encoded_housing", model.transform(homes))
-    rules = {"binary": model.get("binary"), "dummy": model.dummy_columns}
-    cells = [
-        F.struct(F.lit(feature), F.lit(rule), column(feature).cast("int"))
-        for rule, names in rules.items()
-        for feature in names
-    ]
-    return wide.select(ROW_NO, F.inline(F.array(*cells).cast(_FEATURE_CELLS)))
+    output.write_table("encoded_housing", model.transform(homes))
+    return model.long_form(homes, ROW_NO)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ _HOUSING_FEATURES = (
 _PASSENGER_FEATURES = ("survived", "pclass", "sex", "age", "sibsp", "parch", "fare")
 
 # Names, tickets and cabins give about one dummy per row, so rows only list their true ones.
-_LISTED_DUMMIES = PreprocessSettings(max_dummy_columns=0)
+_LISTED_DUMMIES = PreprocessSettings(list_dummies=True)
 
 
 def prepare_classification_dataset(

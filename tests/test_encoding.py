@@ -75,14 +75,14 @@ def test_two_values_can_be_a_dummy_instead(known):
     assert model.transform(known).columns == ["id", "kind", "one", "flag_yes"]
 
 
-def test_too_many_dummies_for_columns_need_a_list(known):
+def test_values_are_gathered_only_up_to_a_bound(known):
     with pytest.raises(TooManyValuesError, match="kind"):
-        AutoEncoder(maxColumns=1).fit(known)
+        AutoEncoder(maxValues=5).fit(known)
 
 
-@pytest.mark.parametrize("max_columns", [1, 100])
-def test_listed_dummies_omit_the_smallest_and_unseen_values(known, late, output, max_columns):
-    output.write_model("model", AutoEncoder(maxColumns=max_columns, listCol="dummies").fit(known))
+@pytest.mark.parametrize("columns", [False, True])
+def test_listed_dummies_omit_the_smallest_and_unseen_values(known, late, output, columns):
+    output.write_model("model", AutoEncoder(dummyColumns=columns, listCol="dummies").fit(known))
     listed = output.read_model("model").transform(known.union(late)).select("id", "dummies")
     expected = [["kind_b."], [], ["kind_c`"], [], [], ["kind_c`"]]
     assert_same_rows(listed, enumerate(expected, start=1))
