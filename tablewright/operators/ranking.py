@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.session import small_table
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import Store, materialize
 
 
 def with_position(
-    df: DataFrame, order: Sequence[Column], name: str, within: str | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    within: str | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add each row's place in the given order, counted from 0 without gaps.
 
@@ -29,7 +33,7 @@ def with_position(
         "_partition": F.spark_partition_id(),
         "_serial": F.monotonically_increasing_id(),
     }
-    ordered = materialize(df.orderBy(*([group] if within else []), *order).withColumns(tags))
+    ordered = store(df.orderBy(*([group] if within else []), *order).withColumns(tags))
     runs = ordered.groupBy("_partition", "_group").agg(F.min("_serial"), F.count("*"))
 
     shifts, seen = [], Counter()

@@ -136,9 +136,10 @@ def with_stratified_split(
     test_share: float = TEST_SHARE,
     valid_share: float = 0,
     seed: int = SEED,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Like ``with_split``, but each part keeps the shares of the label's classes, null included."""
-    classes, class_sizes = _classes(df, label)
+    classes, class_sizes = _classes(df, label, max_classes)
     class_no = F.zeroifnull(F.array_position(classes, column(label))).cast("int")
     order = random_order(key, seed)
     sizes = stratified_sizes(class_sizes, test_share, valid_share)
@@ -148,12 +149,12 @@ def with_stratified_split(
     return df.withColumn(SPLIT, label_from(order, own_starts, [TEST, VALID, TRAIN]))
 
 
-def _classes(df: DataFrame, label: str) -> tuple[Column, list[int]]:
+def _classes(df: DataFrame, label: str, max_classes: int) -> tuple[Column, list[int]]:
     """The label's sorted values as an array, and the class sizes, led by that of the null class."""
     counts = df.groupBy(column(label).alias("label")).count()
-    sizes = dict(counts.orderBy("label").take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise TooManyValuesError(f"Cannot stratify by {label}: it has over {MAX_CLASSES} classes")
+    sizes = dict(counts.orderBy("label").take(max_classes + 1))
+    if len(sizes) > max_classes:
+        raise TooManyValuesError(f"Cannot stratify by {label}: it has over {max_classes} classes")
     n_unlabelled = sizes.pop(None, 0)
     classes = F.lit(list(sizes)).cast(f"array<{df.schema[label].dataType.simpleString()}>")
     return classes, [n_unlabelled, *sizes.values()]

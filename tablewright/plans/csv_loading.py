@@ -12,7 +12,7 @@ from tablewright.plans.cleaning import clean_table
 from tablewright.session import concurrently
 from tablewright.sources.csv_records import accepted_rows, convert_lines, rejected_lines
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, release
 
 
 def load_csv(lines: DataFrame, schema: StructType, name: str, output: OutputFolder) -> DataFrame:
@@ -23,6 +23,7 @@ def load_csv(lines: DataFrame, schema: StructType, name: str, output: OutputFold
         partial(output.write_table, name, accepted_rows(converted)),
         partial(output.write_table, f"quarantine_{name}", rejected_lines(converted)),
     )
+    release(converted)
     return table
 
 
@@ -41,6 +42,7 @@ def load_and_clean_csv(
         partial(clean_table, rows),
         partial(output.write_table, f"quarantine_{name}", rejected_lines(converted)),
     )
+    release(converted)
     table = cleaned.select(f"{ROW_NO}.*", *values)
     output.write_csv(f"cleaned_{name}", table)
     return table

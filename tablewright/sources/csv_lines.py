@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.csv_fields import first_uses, header_names, raw_fields, requoted
 from tablewright.functions.names import column
 from tablewright.operators.ranking import with_position
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import Store, materialize
 
 # Files that arrive as one text are dealt out to tasks in runs of this many lines.
 CHUNK_LINES = 2_000
+STRIPE_BYTES = 128 * 2**20
+STRIPE_RECORDS = 2**20
 
 
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -49,41 +51,61 @@ def lines_of_texts(files: DataFrame, text: str = "csv_text") -> DataFrame:
     )
 
 
-def lines_of_folder(spark: SparkSession, path: str) -> DataFrame:
+def lines_of_folder(spark: SparkSession, path: str, store: Store = materialize) -> DataFrame:
     """The lines of the non-empty files at a path. ``file_id`` numbers them from 0 by name.
 
-    Large files are read in blocks, as usual. A line's number is its place in its block plus the
-    sizes of the blocks before. The lines are stored first, as another scan may cut other blocks.
+    Large files are read in blocks, as usual. The raw lines are stored, to be numbered.
     """
-    scanned = spark.read.text(path, lineSep="\n").select(
+    lines = store(scan_folder(spark, path))
+    numbered = with_line_numbers(with_headers(lines, file_headers(lines, store)), store)
+    return _with_fields(numbered.select("file_id", "file_name", "header", "line_no", "line"))
+
+
+def scan_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the files, with its ``block`` and a ``serial`` that rises within it."""
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    lines = materialize(scanned)
 
-    first_lines = lines.where("block = 0").groupBy("file_name")
-    names = first_lines.agg(header_names(F.min_by("line", "serial")).alias("names"))
-    headers = names.select("file_name", first_uses(F.col("names")).alias("header"))
-    files = with_position(headers, [F.col("file_name")], "file_id")
 
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    # Stored, the blocks have a known size. Up to Spark's broadcast limit, no line is then shuffled.
-    blocks = materialize(
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .withColumn("shift", lines_so_far - F.col("last_serial"))
-        .join(files, "file_name")
-    )
-    return _with_fields(
-        lines.join(blocks, ["file_name", "block"]).selectExpr(
-            "file_id", "file_name", "header", "serial + shift AS line_no", "line"
-        )
+def file_headers(scanned: DataFrame, store: Store = materialize) -> DataFrame:
+    """Each file's ``file_id`` and ``header``, once per ``stripe``, so that no file is a hot key.
+
+    Stored, they have a known size. Up to Spark's broadcast limit, no line is shuffled to meet them.
+    """
+    first_blocks = scanned.where("block = 0").groupBy("file_name", "file_size")
+    names = first_blocks.agg(header_names(F.min_by("line", "serial")).alias("names"))
+    headers = names.select("file_name", "file_size", first_uses(F.col("names")).alias("header"))
+    files = with_position(headers, [F.col("file_name")], "file_id", store=store)
+    stripes = F.expr(f"explode(sequence(0, file_size div {STRIPE_BYTES}))")
+    return store(files.withColumn("stripe", stripes).drop("file_size"))
+
+
+def with_headers(scanned: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add to scanned lines what ``file_headers`` found."""
+    striped = scanned.withColumn("stripe", F.expr(f"block div {STRIPE_BYTES}"))
+    return striped.join(headers, ["file_name", "stripe"])
+
+
+def with_line_numbers(stored: DataFrame, store: Store = materialize) -> DataFrame:
+    """Add ``line_no``: a line's place in its block plus the sizes of the blocks before.
+
+    There must be a row for every line, and they must be stored, as a new scan may cut other blocks.
+    """
+    blocks = stored.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    shift = (lines_so_far - F.col("last_serial")).alias("shift")
+    shifted = stored.join(store(blocks.select("file_name", "block", shift)), ["file_name", "block"])
+    return shifted.withColumn("line_no", F.expr("serial + shift")).drop("block", "serial", "shift")
 
 
-def records_of_folder(spark: SparkSession, path: str) -> DataFrame:
+def records_of_folder(spark: SparkSession, path: str, store: Store = materialize) -> DataFrame:
     """Like ``lines_of_folder``, for files with line breaks in quoted fields.
 
     Spark's own parser finds the records, so each file is read by one task, all files must have
@@ -96,10 +118,13 @@ def records_of_folder(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.array(*[requoted(column(name)) for name in parsed.columns]).alias("fields"),
     )
-    records = materialize(scanned)
-    starts = records.groupBy("file_name").agg(F.min("serial").alias("first_serial"))
-    files = with_position(starts, [F.col("file_name")], "file_id")
-    data = records.join(files, "file_name").selectExpr(
+    records = store(scanned).withColumn("stripe", F.expr(f"serial div {STRIPE_RECORDS}"))
+    starts = records.groupBy("file_name").agg(
+        F.min("serial").alias("first_serial"), F.collect_set("stripe").alias("stripes")
+    )
+    files = with_position(starts, [F.col("file_name")], "file_id", store=store)
+    files = files.withColumn("stripe", F.explode("stripes"))
+    data = records.join(files, ["file_name", "stripe"]).selectExpr(
         "file_id", "file_name", "serial - first_serial + 2 AS line_no", "fields"
     )
     header = spark.range(1).selectExpr("0L AS file_id", "1L AS line_no")

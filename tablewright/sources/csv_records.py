@@ -83,11 +83,11 @@ def column_report(lines: DataFrame, dataset: str = "dataset") -> DataFrame:
     )
 
 
-def infer_schema(fields: DataFrame) -> StructType:
+def infer_schema(fields: DataFrame, max_columns: int = MAX_COLUMNS) -> StructType:
     """The schema of some ``cells``, with the columns in the order in which they first appear."""
-    found = infer_types(fields).orderBy("first_file", "position").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise TooManyValuesError(f"The files name over {MAX_COLUMNS} columns; do all have headers?")
+    found = infer_types(fields).orderBy("first_file", "position").take(max_columns + 1)
+    if len(found) > max_columns:
+        raise TooManyValuesError(f"The files name over {max_columns} columns; do all have headers?")
     return StructType([StructField(r.column_name, _INFERRED_TYPES[r.data_type]) for r in found])
 
 
@@ -113,6 +113,11 @@ def convert_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Columns outside the schema are ignored, and those that a file or line lacks are null. Store
     the result before filtering it, or Spark will convert each line twice.
     """
+    return convert_fields(lines.where("line_no > 1"), schema, ["file_id", "file_name", "line_no"])
+
+
+def convert_fields(lines: DataFrame, schema: StructType, carried: Sequence[str]) -> DataFrame:
+    """``convert_lines`` for lines that need not be numbered, keeping the ``carried`` columns."""
     # A loop over the columns keeps the generated code small enough for the JVM to compile.
     names = F.lit(schema.names)
     reordered = F.transform(names, lambda name: F.get("fields", _position_of(name)))
@@ -126,14 +131,11 @@ def convert_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             faults.append(F.when(is_lost, f"{field.name} is not a {field.dataType.simpleString()}"))
 
     return (
-        lines.where("line_no > 1")
-        .withColumn("texts", F.transform(own_fields, field_text))
+        lines.withColumn("texts", F.transform(own_fields, field_text))
         .withColumn("record", F.struct(*values))
         .withColumn("reason", F.coalesce(*faults))
         .selectExpr(
-            "file_id",
-            "file_name",
-            "line_no",
+            *carried,
             "reason",
             "if(reason IS NULL, NULL, line) AS line",
             "if(reason IS NULL, record, NULL) AS record",

@@ -6,17 +6,35 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablewright.errors import BadValueError, MissingColumnError
-from tablewright.operators.columns import ROW_NO, nan_to_null, select_columns
-from tablewright.sources.csv_lines import lines_of_folder, records_of_folder
-from tablewright.sources.csv_records import cells, convert_lines, infer_schema, rejected_lines
+from tablewright.functions.csv_fields import raw_fields
+from tablewright.operators.columns import GENERATED, ROW_NO, nan_to_null, select_columns
+from tablewright.sources.csv_lines import (
+    computed_once,
+    file_headers,
+    lines_of_folder,
+    records_of_folder,
+    scan_folder,
+    with_headers,
+    with_line_numbers,
+)
+from tablewright.sources.csv_records import (
+    MAX_COLUMNS,
+    cells,
+    convert_fields,
+    convert_lines,
+    infer_schema,
+    rejected_lines,
+)
 from tablewright.sources.filesystem import Location
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import Store, materialize, temporary_tables
 
 CATALOG_PREFIX = "table:"
 PARQUET_MAGIC = b"PAR1"
 
 # A CSV row's number is its line number plus this much for each file before its own.
 ROWS_PER_FILE = 10**12
+# A stream works through a backlog in batches of this much input, recording progress after each.
+BATCH_BYTES = 64 * 2**30
 
 
 def read_input(
@@ -40,38 +58,66 @@ def read_input(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Read headed CSV files, each by its own header, inferring types unless they are declared.
 
     Unless the files have such a column, rows get a rising ``row_no`` by file name and line. A line
     that cannot be read is an error; ``plans.csv_loading`` quarantines such lines instead.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
+    ``multiline`` allows line breaks in quoted fields, at the price of one task per file. Only the
+    typed rows stay stored, and with a declared schema plain files are converted within the scan.
     """
-    lines = records_of_folder(spark, path) if multiline else lines_of_folder(spark, path)
-    if schema is None:
-        schema = infer_schema(cells(lines))
-    else:
-        present = infer_schema(cells(lines.where("line_no = 1"))).names
-        if absent := [name for name in schema.names if name not in present]:
-            raise MissingColumnError(f"No file at {path} has the columns {absent}")
+    with temporary_tables() as store:
+        if schema is not None and not multiline:
+            converted = _converted_in_scan(spark, path, schema, store)
+        else:
+            lines = (records_of_folder if multiline else lines_of_folder)(spark, path, store)
+            if schema is None:
+                schema = infer_schema(cells(lines), max_columns)
+            else:
+                _require_in_headers(lines.where("line_no = 1"), schema, path)
+            converted = materialize(convert_lines(lines, schema))
 
-    converted = materialize(convert_lines(lines, schema))
     if bad := rejected_lines(converted).orderBy("file_id", "line_no").first():
         raise BadValueError(f"Cannot read line {bad.line_no} of {bad.file_name}: {bad.reason}")
-    row_no = (F.col("file_id") * ROWS_PER_FILE + F.col("line_no") - 1).alias(ROW_NO)
-    return converted.select(*([] if ROW_NO in schema.names else [row_no]), "record.*")
+    row_no = F.col("file_id") * ROWS_PER_FILE + F.col("line_no") - 1
+    added = [] if ROW_NO in schema.names else [row_no.alias(ROW_NO, metadata=GENERATED)]
+    return converted.select(*added, "record.*")
+
+
+def _converted_in_scan(
+    spark: SparkSession, path: str, schema: StructType, store: Store
+) -> DataFrame:
+    """What ``convert_lines`` gives. Header and empty lines are dropped once lines are numbered."""
+    headers = file_headers(scan_folder(spark, path), store)
+    _require_in_headers(headers, schema, path)
+    lines = with_headers(scan_folder(spark, path), headers)
+    lines = computed_once(lines, {"fields": raw_fields(F.col("line"))})
+    carried = ["file_id", "file_name", "block", "serial", "line = '' AS is_empty"]
+    numbered = with_line_numbers(materialize(convert_fields(lines, schema, carried)))
+    return numbered.where("line_no > 1 AND NOT is_empty").drop("is_empty")
+
+
+def _require_in_headers(files: DataFrame, schema: StructType, path: str) -> None:
+    wanted = files.select(F.explode(F.array_intersect("header", F.lit(schema.names))))
+    present = {name for (name,) in wanted.distinct().collect()}
+    if absent := [name for name in schema.names if name not in present]:
+        raise MissingColumnError(f"No file at {path} has the columns {absent}")
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow the Parquet files at a path. ``max_bytes`` bounds the input of one batch."""
     reader = spark.readStream.format("parquet").schema(schema)
     return nan_to_null(_follow(spark, reader, path, max_bytes))
 
 
-def read_csv_stream(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+def read_csv_stream(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow the CSV files at a path, one row per file. ``file_id`` is a hash of the file's name.
 
     Each file is read whole, so this suits deliveries of many files. ``read_csv`` and
@@ -85,13 +131,9 @@ def read_csv_stream(spark: SparkSession, path: str, max_bytes: int | None = None
     )
 
 
-def _follow(
-    spark: SparkSession, reader: DataStreamReader, path: str, max_bytes: int | None
-) -> DataFrame:
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+def _follow(spark: SparkSession, reader: DataStreamReader, path: str, max_bytes: int) -> DataFrame:
     if Location(spark, path).is_file():
         # A stream follows folders and patterns, so a single file is given as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    return reader.load(path)
+    return reader.load(path, maxBytesPerTrigger=max_bytes)

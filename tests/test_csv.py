@@ -11,11 +11,10 @@ from hypothesis import strategies as st
 from tablewright.errors import BadValueError, MissingColumnError, TooManyValuesError
 from tablewright.plans.csv_loading import load_csv
 from tablewright.queries import files, tables
-from tablewright.sources import csv_records
 from tablewright.sources.csv_lines import lines_of_folder
-from tablewright.sources.inputs import read_input
+from tablewright.sources.inputs import read_csv, read_input
 from tests import brute_force
-from tests.comparing import assert_same_rows, physical_plan
+from tests.comparing import assert_same_rows, physical_plan, recorded_plans
 
 
 @pytest.fixture
@@ -58,14 +57,24 @@ def test_lines_meet_their_header_without_being_shuffled(spark, folder, configure
     assert "hashpartitioning" not in physical_plan(lines)
 
 
+@pytest.mark.parametrize(("schema", "n_copies"), [("n long", 1), (None, 2)])
+def test_only_the_typed_rows_stay_stored(spark, folder, stage_tables, schema, n_copies):
+    path = folder("n\n" + "".join(f"{n}\n" for n in range(100)), "")
+    with recorded_plans(spark) as plans:
+        table = read_input(spark, path, schema)
+    assert_same_rows(table, enumerate(range(100), start=1))
+    assert len([stored for stored in stage_tables() if stored.count() >= 100]) == 1
+    whole_passes = [plan for plan in plans if "line#" in plan and "Aggregate" not in plan]
+    assert len([plan for plan in whole_passes if "TakeOrdered" not in plan]) == n_copies
+
+
 def test_the_first_of_a_repeated_name_counts(spark, folder):
     assert_same_rows(read_input(spark, folder("a,b,a\n1,2,x\n")), [(1, 1, 2)])
 
 
-def test_files_without_headers_do_not_make_an_endless_schema(spark, folder, monkeypatch):
-    monkeypatch.setattr(csv_records, "MAX_COLUMNS", 3)
+def test_files_without_headers_do_not_make_an_endless_schema(spark, folder):
     with pytest.raises(TooManyValuesError, match="headers"):
-        read_input(spark, folder("1,2\n3,4\n", "5,6\n7,8\n"))
+        read_csv(spark, folder("1,2\n3,4\n", "5,6\n7,8\n"), max_columns=3)
 
 
 @pytest.mark.parametrize(
