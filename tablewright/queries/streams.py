@@ -20,6 +20,7 @@ from tablewright.queries.tables import (
     usable_records,
 )
 from tablewright.sources.batch_tables import BATCH_NO, BatchTable, SnapshotTable, UpsertTable
+from tablewright.sources.inputs import BATCH_BYTES
 from tablewright.sources.outputs import OutputFolder
 from tablewright.streaming import ingest, monitors, scoring
 
@@ -35,11 +36,11 @@ def stream_csv_ingest(
 
 
 def stream_drop_duplicates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each distinct late passenger row that has arrived, once."""
     table = BatchTable(OutputFolder.at(spark, output_dir, "stream_drop_duplicates"), "passengers")
-    arrivals = follow(spark, data_dir, LATE_PASSENGERS)
+    arrivals = follow(spark, data_dir, LATE_PASSENGERS, max_bytes)
     ingest.pass_first_occurrences(arrivals, table).awaitTermination()
     return table.read().drop(BATCH_NO)
 
@@ -54,12 +55,13 @@ def stream_missing_counts(
 
 
 def stream_value_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The stored counts of every label, port and ticket among the rows that have arrived."""
     output = OutputFolder.at(spark, output_dir, "stream_value_counts")
     table = UpsertTable(output, "value_counts", monitors.VALUE_KEYS)
-    arrivals, names = follow(spark, data_dir, PASSENGERS), ["survived", "embarked", "ticket"]
+    arrivals = follow(spark, data_dir, PASSENGERS, max_bytes)
+    names = ["survived", "embarked", "ticket"]
     monitors.track_value_counts(arrivals, names, table).awaitTermination()
     return table.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tablewright.ml.evaluation import Problem
 from tablewright.operators.columns import ROW_NO, nan_to_null, select_columns
 from tablewright.operators.duplicates import drop_repeats
-from tablewright.sources.inputs import read_stream
+from tablewright.sources.inputs import BATCH_BYTES, read_stream
 from tablewright.sources.scratch import materialize
 
 PASSENGERS = "passenger_list"
@@ -70,9 +70,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(f"{data_dir}/{table}.parquet"))
 
 
-def follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream, under its declared schema."""
-    return read_stream(spark, f"{data_dir}/{table}.parquet", FIELDS[table])
+def follow(
+    spark: SparkSession, data_dir: str, table: str, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A table as a stream, under its declared schema, in batches of about ``max_bytes``."""
+    return read_stream(spark, f"{data_dir}/{table}.parquet", FIELDS[table], max_bytes)
 
 
 def distinct_passengers(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:

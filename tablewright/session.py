@@ -25,12 +25,6 @@ START_SETTINGS = {
 SCALE_SETTINGS = {
     # The JVM never compiles a longer method, which makes a pass over many columns ten times slower.
     "spark.sql.codegen.hugeMethodLimit": str(COMPILED_METHOD_BYTES),
-    # Streams that remember every distinct row or value must not keep them on the heap, nor upload
-    # all of them after each batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -42,10 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SCALE_SETTINGS.items():
+    set_defaults(spark, SCALE_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that neither the cluster nor the user has made."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def task_memory(spark: SparkSession) -> int:

@@ -6,8 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.session import set_defaults
 from tablewright.sources.outputs import OutputFolder
 
+# Streams that remember every distinct row or value must not keep them on the heap, nor upload all
+# of them after each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -21,7 +31,9 @@ def start_stream(
     After a stop, the last batch may be passed again with the same rows and number, so the write
     must replace rather than add. With an ``interval`` such as '1 minute' the stream keeps running;
     without one it works through what has arrived and ends. Each stream needs its own folder.
+    State is kept in RocksDB, unless the session names another store.
     """
+    set_defaults(stream.sparkSession, STATE_SETTINGS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)

@@ -1,12 +1,16 @@
 """Streams end in the same result however their rows arrive, and whenever they are stopped."""
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewright.queries import sql, streams, tables
 from tablewright.sources.outputs import OutputFolder
-from tests import odd_tables
-from tests.comparing import assert_same_rows, run_sql
+from tablewright.streaming.runner import STATE_SETTINGS
+from tests import brute_force, odd_tables
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
 FOLLOWED_TABLES = {
     streams.stream_csv_ingest: tables.CSV_FILES,
@@ -57,3 +61,71 @@ def test_every_arriving_line_is_either_loaded_or_quarantined(spark, odd_dir, out
     audit = f"FROM ({sql.statement('csv_load_audit')}) WHERE dataset = 'exams'"
     _, [(n_lines,)] = run_sql(f"SELECT sum(n_lines) {audit}", odd_dir)
     assert loaded.count() + output.read_table("quarantine_exams").count() == n_lines
+
+
+def distinct_late_rows(data_dir):
+    return brute_force.read(data_dir, tables.LATE_PASSENGERS).drop_duplicates()
+
+
+def value_counts(data_dir):
+    rows = brute_force.read(data_dir, tables.PASSENGERS)[["survived", "embarked", "ticket"]]
+    counts = {name: rows[name].value_counts() for name in rows}
+    return [(name, str(value), n) for name in counts for value, n in counts[name].items()]
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (streams.stream_drop_duplicates, distinct_late_rows),
+        (streams.stream_value_counts, value_counts),
+    ],
+)
+def test_state_is_kept_off_the_heap_in_a_plain_session(spark, tmp_path, output, query, expected):
+    followed, folder = FOLLOWED_TABLES[query], tmp_path / "tables"
+    for part in range(3):
+        odd_tables.write_part(followed, odd_tables.build()[followed][part::3], folder, part)
+    plain = spark.newSession()
+    assert not any(plain.conf.get(key, None) for key in STATE_SETTINGS)
+    assert_same_rows(query(plain, str(folder), output.root, max_bytes=1), expected(folder))
+    assert Path(output.root, "_checkpoint", "state", "0", "0", "3.changelog").exists()
+
+
+def test_missing_counts_equal_those_of_pandas(spark, odd_dir):
+    gaps = brute_force.read(odd_dir, tables.PASSENGERS).isna()
+    expected = [(name, len(gaps), gaps[name].sum(), gaps[name].mean()) for name in gaps]
+    assert_same_rows(streams.stream_missing_counts(spark, odd_dir), expected)
+
+
+def test_running_statistics_equal_those_of_pandas(spark, odd_dir):
+    exams = brute_force.read(odd_dir, tables.EXAMS)
+    [found], scores = streams.stream_exam_statistics(spark, odd_dir).collect(), exams.exam_score
+    figures = (found.mean_score, found.median_score, found.mode_score, found.corr_hours)
+    expected = (scores.mean(), scores.median(), scores.mode()[0], scores.corr(exams.study_hours))
+    assert figures == pytest.approx(expected)
+
+
+def test_arriving_passengers_are_treated_as_the_known_ones_teach(spark, odd_dir):
+    known = brute_force.read(odd_dir, tables.PASSENGERS).drop_duplicates()
+    late = brute_force.read(odd_dir, tables.LATE_PASSENGERS)
+    ages, ports = known.age.fillna(known.age.median()), sorted(set(known.embarked.dropna()))
+    filled_ports = late.embarked.fillna(brute_force.most_frequent(known.embarked))
+    expected = late[["passenger_id"]].assign(
+        age_scaled=(late.age.fillna(known.age.median()) - ages.mean()) / np.std(ages),
+        embarked_slot=filled_ports.map({port: slot for slot, port in enumerate(ports)}),
+    )
+    assert_same_table(streams.stream_preprocess_passengers(spark, odd_dir).toPandas(), expected)
+
+
+def test_arriving_students_are_scored_as_by_numpy(spark, odd_dir):
+    exams = brute_force.read(odd_dir, tables.EXAMS)
+    predicted = brute_force.predictions(brute_force.modelling_rows(odd_dir), exams)
+    expected = exams[["student_id", "exam_score"]].assign(prediction=predicted)
+    assert_same_rows(streams.stream_score_students(spark, odd_dir), expected, 1e-7)
+
+
+def test_an_arriving_file_is_typed_by_its_own_header(spark, tmp_path):
+    # The last two lines are broken on purpose.
+    text = 'exam_score,student_id\r\n70,1\r\n\r\nNA," 2"\nhigh,3\n4,5,6'
+    odd_tables.write_part(tables.CSV_FILES, [(9, "exams", "a.csv", 0, text)], tmp_path, 0)
+    expected = [(9, 2, 1, None, None, None, 70), (9, 4, 2, None, None, None, None)]
+    assert_same_rows(streams.stream_csv_ingest(spark, str(tmp_path)), expected)
