@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import DataError
+from tablewright.sources.inputs import BATCH_BYTES
 
 Args = argparse.Namespace
 # By name: the function that runs a command, and the arguments that it takes.
@@ -47,6 +48,8 @@ BATCH_ARGUMENTS = _SHARED | {
     "--multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
     "--rename": {"nargs": "+", "type": _pair, "default": [], "metavar": "OLD=NEW"},
     "--lowercase": {"action": "store_true", "help": "lowercase the names of the other columns"},
+    "--key": {"help": "column that identifies a row; by default a leading id, else the row number"},
+    "--list-dummies": {"action": "store_true", "help": "list true dummies, with no column each"},
     "--clean": {"action": "store_true", "help": "also clean the rows, and write them as CSV"},
 }
 
@@ -56,5 +59,5 @@ STREAM_ARGUMENTS = _SHARED | {
     "--schema": {"required": True, "help": "columns to read, as in 'id long, name string'"},
     "--columns": {"nargs": "+", "required": True, "help": "columns whose values to count"},
     "--interval": {"help": "keep running, as in '1 minute'; by default end once caught up"},
-    "--max-bytes": {"type": int, "help": "most input to take into one batch"},
+    "--max-bytes": {"type": int, "default": BATCH_BYTES, "help": "most input for one batch"},
 }

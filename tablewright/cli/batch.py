@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.cli.arguments import Args, Commands, job_settings
-from tablewright.operators.columns import ROW_NO, numeric_columns
+from tablewright.cli.arguments import Args, Commands, Settings, job_settings
+from tablewright.operators.columns import (
+    ROW_NO,
+    keyed_by,
+    numeric_columns,
+    own_key,
+    select_columns,
+    source_columns,
+)
 from tablewright.operators.profile import preview, quality_report
 from tablewright.operators.statistics import describe
 from tablewright.plans.classification import ClassificationSettings, prepare_classification
 from tablewright.plans.csv_loading import load_and_clean_csv, load_csv
 from tablewright.plans.deliveries import add_delivery
 from tablewright.plans.exports import export_train_test
+from tablewright.plans.model_selection import SelectionSettings, select_model
 from tablewright.plans.preprocessing import PreprocessSettings, preprocess_all
 from tablewright.plans.regression_study import StudySettings, run_study
 from tablewright.plans.statistics_report import ReportSettings, report_statistics
@@ -20,17 +28,30 @@ from tablewright.sources.inputs import read_input
 from tablewright.sources.outputs import OutputFolder, load_model
 
 
-def _read(spark: SparkSession, args: Args, source: str | None = None) -> DataFrame:
+def _read_with_key(
+    spark: SparkSession, args: Args, source: str | None = None
+) -> tuple[DataFrame, str | None]:
+    """The renamed input, and its key if that is given or shown by its name in the source."""
     table = read_input(spark, source or args.input, args.schema, args.multiline)
     lowercased = {name: name.lower() for name in table.columns if args.lowercase}
-    names = lowercased | dict(args.rename)
-    return table.toDF(*[names.get(name, name) for name in table.columns])
+    names = {name: name for name in table.columns} | lowercased | dict(args.rename)
+    key = vars(args).get("key") or names.get(own_key(table))
+    return table.toDF(*map(names.get, table.columns)), key
+
+
+def _read(spark: SparkSession, args: Args, source: str | None = None) -> DataFrame:
+    return _read_with_key(spark, args, source)[0]
+
+
+def _settings(kind: type[Settings], args: Args) -> Settings:
+    return job_settings(kind, args.settings | ({"key": args.key} if args.key else {}))
 
 
 def _preview(spark: SparkSession, args: Args) -> DataFrame:
-    """Show a table's shape and its first five rows."""
-    table = _read(spark, args)
-    return preview(table, table.columns[0])
+    """Show a table's shape and the five rows with the lowest keys."""
+    table, key = _read_with_key(spark, args)
+    key = key or own_key(table) or table.columns[0]
+    return preview(keyed_by(table, key), key)
 
 
 def _profile(spark: SparkSession, args: Args) -> DataFrame:
@@ -42,26 +63,36 @@ def _profile(spark: SparkSession, args: Args) -> DataFrame:
 
 def _classification(spark: SparkSession, args: Args) -> DataFrame:
     """Write a cleaned table and scaled, stratified train and test sets of passengers."""
-    settings = job_settings(ClassificationSettings, args.settings)
+    settings = _settings(ClassificationSettings, args)
     return prepare_classification(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
 def _statistics(spark: SparkSession, args: Args) -> DataFrame:
     """Report the distribution, correlations, probabilities and outliers of a score."""
-    settings = job_settings(ReportSettings, args.settings)
+    settings = _settings(ReportSettings, args)
     return report_statistics(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
 def _regression(spark: SparkSession, args: Args) -> DataFrame:
     """Compare eight regressors, save the best, and write its diagnostics."""
-    settings = job_settings(StudySettings, args.settings)
+    settings = _settings(StudySettings, args)
     return run_study(_read(spark, args), OutputFolder(spark, args.output), settings)
 
 
+def _select_model(spark: SparkSession, args: Args) -> DataFrame:
+    """Clean and encode a table, choose among four regressors, and save all steps as one model."""
+    table, key = _read_with_key(spark, args)
+    settings = job_settings(SelectionSettings, {"key": key} | args.settings)
+    return select_model(table, OutputFolder(spark, args.output), settings)
+
+
 def _preprocess(spark: SparkSession, args: Args) -> DataFrame:
     """Make named tables model-ready. Settings are given by name: {"homes": {"key": "id"}}."""
-    settings = {name: job_settings(PreprocessSettings, own) for name, own in args.settings.items()}
-    tables = {name: _read(spark, args, source) for name, source in args.inputs}
+    tables, settings = {}, {}
+    for name, source in args.inputs:
+        tables[name], key = _read_with_key(spark, args, source)
+        own = {"key": key, "list_dummies": args.list_dummies} | args.settings.get(name, {})
+        settings[name] = job_settings(PreprocessSettings, own)
     return preprocess_all(tables, OutputFolder(spark, args.output), settings)
 
 
@@ -87,12 +118,15 @@ def _load_csv(spark: SparkSession, args: Args) -> DataFrame:
 
 def _export(spark: SparkSession, args: Args) -> DataFrame:
     """Write a table as CSV that reads back without loss."""
-    return OutputFolder(spark, args.output).write_csv(args.name, _read(spark, args))
+    table = _read(spark, args)
+    exported = select_columns(table, source_columns(table))
+    return OutputFolder(spark, args.output).write_csv(args.name, exported)
 
 
 def _export_split(spark: SparkSession, args: Args) -> DataFrame:
-    """Write a table's train and test features and targets, keyed by its first column."""
-    return export_train_test(_read(spark, args), args.name, OutputFolder(spark, args.output))
+    """Write a table's train and test features and targets, each with the key."""
+    table, key = _read_with_key(spark, args)
+    return export_train_test(table, args.name, OutputFolder(spark, args.output), key)
 
 
 def _append(spark: SparkSession, args: Args) -> DataFrame:
@@ -104,17 +138,19 @@ def _append(spark: SparkSession, args: Args) -> DataFrame:
 
 
 _READING = ("--schema", "--multiline", "--rename", "--lowercase")
+_JOB = ("--output", "--key", "--settings", *_READING)
 COMMANDS: Commands = {
-    "preview": (_preview, ("input", *_READING)),
+    "preview": (_preview, ("input", "--key", *_READING)),
     "profile": (_profile, ("input", *_READING)),
-    "classification": (_classification, ("input", "--output", "--settings", *_READING)),
-    "statistics": (_statistics, ("input", "--output", "--settings", *_READING)),
-    "regression": (_regression, ("input", "--output", "--settings", *_READING)),
-    "preprocess": (_preprocess, ("inputs", "--output", "--settings", *_READING)),
+    "classification": (_classification, ("input", *_JOB)),
+    "statistics": (_statistics, ("input", *_JOB)),
+    "regression": (_regression, ("input", *_JOB)),
+    "select-model": (_select_model, ("input", *_JOB)),
+    "preprocess": (_preprocess, ("inputs", "--list-dummies", *_JOB)),
     "apply": (_apply, ("input", "--model", "--output", "--name", *_READING)),
     "audit-csv": (_audit_csv, ("input", "--output")),
     "load-csv": (_load_csv, ("input", "--output", "--name", "--schema", "--clean")),
     "export": (_export, ("input", "--output", "--name", *_READING)),
-    "export-split": (_export_split, ("input", "--output", "--name", *_READING)),
+    "export-split": (_export_split, ("input", "--output", "--name", "--key", *_READING)),
     "append": (_append, ("input", "delivery", "--output", "--name", *_READING)),
 }

@@ -8,9 +8,10 @@ from tablewright.ml.dummies import AutoEncoder
 from tablewright.ml.evaluation import fit_if_possible
 from tablewright.ml.linear import COEFFICIENTS, LeastSquares
 from tablewright.ml.selection import holdout_predictions, standard_models
-from tablewright.operators.columns import ROW_NO, data_columns, text_columns
+from tablewright.operators.columns import ROW_NO, numeric_columns
 from tablewright.operators.splits import SPLIT
 from tablewright.plans.cleaning import clean_table
+from tablewright.plans.model_selection import select_model
 from tablewright.queries.tables import (
     EXAMS,
     HOUSING,
@@ -82,10 +83,22 @@ def score_with_saved_model(
 def housing_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares coefficients of price on the cleaned numbers and dummies of a home."""
     homes = clean_table(load(spark, data_dir, HOUSING).where("price IS NOT NULL"))
-    encoded = AutoEncoder(binaryCodes=False).fit(homes).transform(homes)
-    # Text that is still there has only one value, and so tells nothing.
-    features = data_columns(encoded.drop("price", *text_columns(encoded)))
-    return _coefficients(LeastSquares(inputCols=features, labelCol="price"), encoded)
+    encoder = AutoEncoder(binaryCodes=False, listCol="dummies").fit(homes)
+    estimator = LeastSquares(
+        inputCols=numeric_columns(homes, ["price"]),
+        dummies=list(encoder.dummy_columns),
+        listCol="dummies",
+        labelCol="price",
+    )
+    return _coefficients(estimator, encoder.transform(homes))
+
+
+def select_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Four models' predictions of each cleaned home's price, and the winner, which is saved."""
+    output = OutputFolder.at(spark, output_dir, "select_price_model")
+    return select_model(load(spark, data_dir, HOUSING), output)
 
 
 def _coefficients(estimator: Estimator, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import shlex
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tablewright.cli import main
@@ -89,7 +90,36 @@ def test_a_preprocessing_model_is_applied_to_raw_rows(spark, run, tmp_path):
 def test_columns_can_be_renamed_as_they_are_read(run, tmp_path):
     assert run("export @/passengers.csv --output @/out --name all --lowercase --rename Id=Key") == 0
     [part] = (tmp_path / "out" / "all").glob("*.csv")
-    assert part.read_text().startswith("row_no,Key,survived,name,sex,age,sibsp,parch,fare,port\n")
+    assert part.read_text().startswith("Key,survived,name,sex,age,sibsp,parch,fare,port\n")
+
+
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("preview {input}", None),
+        ("preprocess all={input} --list-dummies --output {output}", "cleaned_all"),
+        ("export {input} --output {output} --name all", "all"),
+        ("export-split {input} --output {output} --name all", "all/X_train"),
+    ],
+)
+def test_csv_and_parquet_input_give_the_same_result(run, tmp_path, capsys, line, written):
+    rows = pd.read_csv(tmp_path / "passengers.csv").drop_duplicates()[::-1]
+    rows.to_csv(tmp_path / "in.csv", index=False)
+    rows.to_parquet(tmp_path / "in.parquet", index=False)
+    results = []
+    for kind in ("csv", "parquet"):
+        assert run(line.format(input=f"@/in.{kind}", output=f"@/{kind}") + " --lowercase") == 0
+        lines = data_lines(tmp_path / kind / written) if written else ["1,"]
+        assert lines and {text.partition(",")[0] for text in lines} <= set("1234")
+        results.append((sorted(capsys.readouterr().out.splitlines()), lines))
+    assert results[0] == results[1]
+
+
+@pytest.mark.parametrize(("option", "message"), [("", "name the key"), ("--key price", "both")])
+def test_the_target_is_never_taken_for_a_missing_key(run, tmp_path, capsys, option, message):
+    pd.read_csv(tmp_path / "homes.csv").to_parquet(tmp_path / "homes.parquet", index=False)
+    assert run(f"preprocess homes=@/homes.parquet --output @/out {option}") == 1
+    assert message in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(("settings", "named"), [(None, "exam_score"), ({"mark": "price"}, "mark")])

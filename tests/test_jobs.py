@@ -14,7 +14,7 @@ from tablewright.plans.classification import prepare_classification
 from tablewright.plans.exports import export_train_test
 from tablewright.plans.regression_study import StudySettings, run_study
 from tablewright.plans.statistics_report import report_statistics
-from tablewright.queries import files, jobs, sql, tables
+from tablewright.queries import encoding, files, jobs, regression, sql, tables
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
@@ -145,6 +145,75 @@ def test_housing_preprocessing(spark, data_dir, output):
     assert_same_table(wide, result.dropna(axis="columns", how="all"))
 
 
+def test_a_finished_job_keeps_only_the_table_that_it_returns(spark, odd_dir, output, stage_tables):
+    result = jobs.preprocess_housing(spark, odd_dir, output.root)
+    assert [sorted(table.inputFiles()) for table in stage_tables()] == [sorted(result.inputFiles())]
+
+
+@pytest.fixture(scope="module")
+def remarks_dir(medium_dir, tmp_path_factory):
+    """Homes with 2,000 different made-up remarks in one column."""
+    homes = kept_rows(medium_dir, tables.HOUSING)[:2_600]
+    homes = homes.assign(furnishingstatus=[f"remark, no. {n % 2_000}" for n in range(len(homes))])
+    folder = tmp_path_factory.mktemp("remarks")
+    homes.to_parquet(folder / f"{tables.HOUSING}.parquet", index=False)
+    return str(folder)
+
+
+def test_every_one_of_many_values_is_encoded(spark, remarks_dir, output):
+    features = encoding.auto_encode(spark, remarks_dir, output.root).groupBy("feature")
+    totals = dict(features.sum("encoded").where("feature LIKE 'furnishing%'").collect())
+    remarks = brute_force.read(remarks_dir, tables.HOUSING)[["furnishingstatus"]]
+    assert totals == pd.get_dummies(remarks, drop_first=True).sum().to_dict()
+    assert totals.keys() < set(output.read_table("encoded_housing").columns)
+
+
+def test_many_dummies_are_still_written_as_columns(spark, remarks_dir, output):
+    jobs.preprocess_housing(spark, remarks_dir, output.root)
+    remarks = kept_rows(remarks_dir, tables.HOUSING)[["furnishingstatus"]]
+    expected = pd.get_dummies(remarks, drop_first=True).sum()
+    flags = written(output, "cleaned_housing").select_dtypes(bool).filter(like="furnishing")
+    assert len(expected) > 1_500 and flags.sum().equals(expected)
+
+
+def test_price_is_regressed_on_many_dummies(spark, remarks_dir):
+    homes = brute_force.cleaned(brute_force.read(remarks_dir, tables.HOUSING))
+    x = pd.get_dummies(homes.iloc[:, 2:], drop_first=True).astype(float)
+    expected = zip(["intercept", *x], brute_force.least_squares(x.to_numpy(), homes.price.values))
+    result = regression.housing_price_regression(spark, remarks_dir)
+    found = dict(result.select("term", "coefficient").collect())
+    assert found == pytest.approx(dict(expected), rel=1e-7, abs=0.01)
+
+
+def test_the_selected_price_model_predicts_raw_rows(spark, medium_dir, output):
+    result = regression.select_price_model(spark, medium_dir, output.root).toPandas()
+    priced = brute_force.read(medium_dir, tables.HOUSING).dropna(subset="price")
+    kept = brute_force.trimmed(brute_force.cleaned(priced))
+    assert_same_table(result, kept[["row_no", "price"]])
+    assert Counter(result.split) == brute_force.split_counts(len(kept), with_valid=True)
+
+    result = result.sort_values("row_no")
+    is_train, dummies = (result.split == "train").to_numpy(), pd.get_dummies(kept.iloc[:, 2:])
+    x = dummies[pd.get_dummies(kept[is_train].iloc[:, 2:], drop_first=True).columns].to_numpy(float)
+    intercept, *slopes = brute_force.least_squares(x[is_train], kept.price[is_train].to_numpy())
+    assert list(result.linear_prediction) == pytest.approx(intercept + x @ slopes)
+
+    lags = {"linear": 0, "tree": 0.6, "forest": 0.15, "boosting": 0.05}
+    valid, test = (
+        {name: brute_force.r_squared(rows.price, rows[f"{name}_prediction"]) for name in lags}
+        for rows in (result[result.split == "valid"], result[result.split == "test"])
+    )
+    best = max(lags, key=lambda name: round(valid[name], 2))
+    assert all(test[name] >= test["linear"] - lag for name, lag in lags.items())
+    assert_same_rows(result[["best_model", "test_r2"]].drop_duplicates(), [(best, test[best])])
+    assert_same_rows(written(output, "validation")[["model", "r2"]], valid.items())
+
+    raw = tables.load(spark, medium_dir, tables.HOUSING).drop("price")
+    again = output.read_model("model").transform(raw).toPandas().set_index("row_no").prediction
+    assert again.notna().all()
+    assert list(again[result.row_no]) == pytest.approx(list(result[f"{best}_prediction"]))
+
+
 def test_passenger_preprocessing(spark, data_dir, output):
     result = jobs.preprocess_passengers(spark, data_dir, output.root).toPandas()
     kept = kept_rows(data_dir, tables.PASSENGERS)
