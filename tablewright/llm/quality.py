@@ -51,7 +51,7 @@ class QualityModel:
         docs: DataFrame,
         ratings: DataFrame,
         sample: SampleBound = SAMPLE,
-        l1: float = 1.5,
+        l1: float = 0.4,
         l2: float = 0.01,
     ) -> "QualityModel":
         """Learn from ``ratings`` (doc_id, grade), where higher integers are better.
