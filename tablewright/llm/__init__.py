@@ -1,6 +1,10 @@
 """Prepare text corpora for training language models: filter, deduplicate, scrub and tokenize.
 
-Documents are tables with an integer ``doc_id`` and a ``text``. Operators read only the columns that
-they name, so other columns never clash with their own. Nothing else in the library imports this
-package.
+Documents are tables with an integer ``doc_id`` and a ``text``. For every operator:
+
+- a text of any length is processed whole, and an empty table gives an empty result;
+- only the named columns are read, so further ones never clash with the operator's own;
+- its docstring says what becomes of nulls, ties and repeated rows.
+
+Nothing else in the library imports this package.
 """

@@ -42,6 +42,7 @@ class BpeCodec:
         """Count the words of all texts, and compile at most ``max_words`` frequent ones.
 
         ``tokenizer`` is the path of a vocabulary that marks word ends and drops white space.
+        Equally frequent words are all taken or all left out. No words give an empty lexicon.
         """
         _require_word_tokenizer(MergeTable(tokenizer))
         tokenizer_file = share_tokenizer(docs.sparkSession, tokenizer)
@@ -61,6 +62,8 @@ class BpeCodec:
 
         No special tokens are added, and those written in a text get their own ids. ``ids`` is an
         array, or if ``packed`` the little-endian unsigned 32-bit integers that data loaders map.
+        Texts of any length are encoded whole. Repeated rows and rows without an id are treated like
+        any other, further columns are ignored, and an empty table stays empty.
         """
 
         def encode_batch(batch: pa.RecordBatch) -> dict:

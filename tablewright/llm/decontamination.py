@@ -68,6 +68,8 @@ def find_contamination(
 
     A null text has no words, in either table. An item without id causes hits but is not listed,
     and a repeated one is listed once. Rows with a null or repeated doc_id are judged each alone.
+    Texts of any length are read whole and other columns are ignored. An empty benchmark hits
+    nothing, and an empty table stays empty.
     """
     hits = _hits(docs, benchmark, window, broadcast_rows).withColumnRenamed("doc_id", "hit_id")
     n_words = F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("long").alias("n_words")

@@ -45,7 +45,7 @@ def dedup_embeddings(
 
     A null label links with nothing, nor does a vector that is null, empty or zero or has a null or
     non-finite component. Rows with the same vec_id are one vector, the greatest if they differ, and
-    rows without one are left out.
+    rows without one are left out. Other columns are ignored, and an empty table stays empty.
     """
     rows = store(_unit_vectors(vectors))
     classes = rows.where("digest IS NOT NULL").groupBy("digest")

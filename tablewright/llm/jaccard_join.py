@@ -37,7 +37,8 @@ def similarity_classes(
     component_id is the smallest doc_id that links lead to, the document's own included. Words are
     cut at ASCII white space, with A-Z lower-cased. A null text or one without words links with
     nothing. The ``n_rows`` rows of one doc_id are one document; should their texts differ, a hash
-    picks one. Rows without a doc_id are left out.
+    picks one. Rows without a doc_id are left out. A pair exactly on the threshold links. Texts of
+    any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())

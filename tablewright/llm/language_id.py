@@ -157,7 +157,8 @@ class LanguageIdentifier:
         """A struct of lang, family and score, the product of both steps' confidences.
 
         A null text or one without a letter is ``und`` with score 0, and so is every text if no
-        language was learned.
+        language was learned. An exact tie goes to the first name in the alphabet. Each text is
+        judged whole and alone, so repeated rows agree and an empty table has no predictions.
         """
         kind = "lang string, family string, score double"
         return batch_column(self._predict, text_or_empty(text), kind)

@@ -30,7 +30,8 @@ def dedup_lines(
 
     Every row comes back, with its text rebuilt and with n_lines (before) and n_dropped added or
     replaced. A null or empty text is one empty line. Rows with the same doc_id count as one
-    document, and rows without one neither count nor lose lines.
+    document, and rows without one neither count nor lose lines. Texts of any length are read
+    whole, other columns of any name pass through, and an empty table stays empty.
     """
     spark = docs.sparkSession
     sightings = store(line_sightings(docs, min_chars))

@@ -141,7 +141,8 @@ def personal_data(text: Column | str, tagger: PiiTagger | None = None) -> Column
     """The ``SPANS`` of a whole text, in code points, by start and then in the order of ``KINDS``.
 
     All pattern matches are listed, and the tagger's spans where they overlap none of those. A null
-    or empty text has no spans.
+    or empty text has no spans. A token whose labels tie is background. Each text is searched alone,
+    so repeated rows agree and an empty table has no spans.
     """
 
     def find(batch: pa.Array) -> pa.Array:

@@ -58,6 +58,8 @@ class QualityModel:
 
         At most ``sample`` of the rated documents are used. The ``l1`` penalty leaves most words
         without weight, so that a few telling ones count the same in a text of any length.
+        Ratings with a null or without a text are skipped, and of a document's several the lowest
+        counts. A single grade gives a model that always predicts it.
         """
         labels = ratings.select("doc_id", F.col("grade").cast("long").alias("label"))
         with labelled_sample(docs, labels, sample) as examples:
@@ -73,7 +75,9 @@ class QualityModel:
         """A struct of expected_grade, tail_probability (of ``min_grade`` or better) and keep.
 
         A null text or one without words has the lowest grade, probability 0, and is not kept.
-        A model that saw no ratings gives null grades and keeps every other text.
+        A model that saw no ratings gives null grades and keeps every other text. A probability
+        of exactly ``min_probability`` is kept. Each text is scored whole and alone, so repeated
+        rows score alike and an empty table has no scores.
         """
 
         def judge(texts: pa.Array) -> pa.Array:

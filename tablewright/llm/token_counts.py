@@ -48,6 +48,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the path of a byte-level BPE file. Each prefix counts as if encoded alone, with
     no special tokens added; one written in the text is one token. Null or empty text gives [0].
+    Every row is counted whole and alone, repeated or not, and keeps its other columns. An empty
+    table stays empty.
     """
     _require_byte_level(MergeTable(tokenizer))
     tokenizer_file = share_tokenizer(docs.sparkSession, tokenizer)

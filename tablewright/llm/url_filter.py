@@ -105,7 +105,8 @@ def judge_urls(
 
     The longest rule that fits decides, and the first listed among equally long ones. Otherwise a
     URL is blocked from ``threshold`` on. A null URL or one without ``://`` has an empty host and
-    path, which the model judges. Columns with the new names are replaced.
+    path, which the model judges. Columns with the new names are replaced. Repeated rows stay
+    repeated, URLs of any length are read whole, and an empty table stays empty.
     """
     host, path = F.col("host"), F.col("path")
     by_model = F.when(F.col("block_probability") >= threshold, BLOCK).otherwise(ALLOW)

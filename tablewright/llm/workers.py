@@ -7,44 +7,46 @@ from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import set_defaults
 from tablewright.sources.filesystem import Location
 from tablewright.sources.scratch import shared_folder
 
 T = TypeVar("T")
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 LONG_WORD = 64
 LONG_WORD_BUDGET = 2**24
 
 _SHARED_FILES: set[str] = set()
+_SHARING = Lock()
 
 
 def share_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     """Give every executor, also future ones, a file. Returns its name for ``SparkFiles.get``."""
     context = spark.sparkContext
     name = f"{context.applicationId}-{hashlib.sha256(content).hexdigest()[:24]}{suffix}"
-    if name not in _SHARED_FILES:
-        location = Location(spark, f"{shared_folder(spark)}/tablewright/{name}")
-        location.write(content)
-        location.remove_on_exit()
-        add = context.addPyFile if suffix == ".zip" else context.addFile
-        add(location.uri)
-        _SHARED_FILES.add(name)
+    with _SHARING:
+        if name not in _SHARED_FILES:
+            location = Location(spark, f"{shared_folder(spark)}/tablewright/{name}")
+            location.write(content)
+            location.remove_on_exit()
+            add = context.addPyFile if suffix == ".zip" else context.addFile
+            add(location.uri)
+            _SHARED_FILES.add(name)
     return name
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable in tasks, and size their batches unless the session does."""
     share_file(spark, _package_archive(), ".zip")
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    set_defaults(spark, BATCH_SETTINGS)
 
 
 def batch_column(function: Callable[[pa.Array], pa.Array], values: Column, kind: str) -> Column:
