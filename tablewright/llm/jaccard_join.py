@@ -40,30 +40,36 @@ def similarity_classes(
     picks one. Rows without a doc_id are left out. A pair exactly on the threshold links. Texts of
     any length are read whole, other columns are ignored, and an empty table stays empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    texts = texts.where(F.col("doc_id").isNotNull())
-    members = _screened_members(texts, similarity)
-    classes = store(
-        members.groupBy("digest").agg(
-            F.min("doc_id").alias("node"),
-            F.count("*").alias("count"),
-            F.bool_and("may_link").alias("may_link"),
-        )
-    )
-    chosen = lookup_side(classes.where("may_link").select(F.col("node").alias("doc_id")))
-    sets = _stored_sets(texts.join(chosen, "doc_id", "left_semi"), similarity)
+    members, classes, sets = _classes_and_sets(docs, similarity)
     components = _components(sets, similarity, tile_side)
 
     roots = classes.join(components, "node", "left")
     roots = roots.select("digest", F.coalesce("root", "node").alias("root"))
-    labelled = spread_join(members, roots, "digest", spread_by="doc_id", counts=classes)
-    component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("doc_id"))
-    labelled = labelled.withColumn("component_id", component)
-    result = store(labelled.select("doc_id", "n_rows", "n_shingles", "component_id"))
+    labelled = _with_root(members, classes, roots)
+    result = store(labelled.selectExpr("doc_id", "n_rows", "n_shingles", "root AS component_id"))
     release(members, classes, sets, components)
     return result
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, tile_side: int = TILE_SIDE
+) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of all links (a, b, similarity) with a < b, and of (doc_id, representative).
+
+    Links are listed between representatives, the smallest ids of equal sets. A group of near copies
+    has quadratically many, so prefer ``similarity_classes``, whose rules for rows hold here too.
+    """
+    members, classes, sets = _classes_and_sets(docs, similarity)
+    postings = _postings(sets, similarity)
+    mixed = _mixed_buckets(postings.withColumn("root", F.col("doc_id")))
+    candidates = _pairs_across(mixed, sets, similarity, tile_side).toDF("x", "y")
+    links = _verified(candidates.selectExpr("least(x, y)", "greatest(x, y)"), sets, similarity)
+    labelled = _with_root(members, classes, classes.selectExpr("digest", "node AS root"))
+    membership = store(labelled.selectExpr("doc_id", "root AS representative"))
+    release(members, classes, sets, postings, mixed)
+    return links, membership
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
     """One unchanged row per component, of its smallest doc_id, and all rows without a doc_id."""
     classes = similarity_classes(docs, similarity)
@@ -79,6 +85,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     return kept.union(matching(is_first & is_repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
+def _classes_and_sets(
+    docs: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of the documents, their classes of equal sets, and the sets that may link."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
+    members = _screened_members(texts, similarity)
+    classes = store(
+        members.groupBy("digest").agg(
+            F.min("doc_id").alias("node"),
+            F.count("*").alias("count"),
+            F.bool_and("may_link").alias("may_link"),
+        )
+    )
+    chosen = lookup_side(classes.where("may_link").select(F.col("node").alias("doc_id")))
+    return members, classes, _stored_sets(texts.join(chosen, "doc_id", "left_semi"), similarity)
+
+
+def _with_root(members: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give documents the ``root`` of their digest. One without words is its own."""
+    labelled = spread_join(members, roots, "digest", spread_by="doc_id", counts=classes)
+    return labelled.withColumn("root", F.expr("if(n_shingles > 0, root, doc_id)"))
+
+
 def _screened_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows (doc_id, n_rows, digest, n_shingles, may_link), from one pass over the texts.
 
@@ -113,15 +143,17 @@ def _components(sets: DataFrame, similarity: Similarity, tile_side: int) -> Data
     spokes = postings.where("doc_id != pivot.doc_id")
     spokes = spokes.where("size <= pivot.reach AND pivot.size <= reach")
     links = _verified(spokes.select("pivot.doc_id", "doc_id"), sets, similarity)
-    components = connected_components(links)
+    components = connected_components(links.select("a", "b"))
 
-    mixed = _mixed_buckets(postings, components)
+    labelled = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = store(labelled.withColumn("root", F.coalesce("root", "doc_id")).drop("pivot"))
+    mixed = _mixed_buckets(labelled)
     bridges = _verified(_pairs_across(mixed, sets, similarity, tile_side), sets, similarity)
     if bridges.count():
         partial_components = components
-        components = connected_components(partial_components.union(bridges))
+        components = connected_components(partial_components.union(bridges.select("a", "b")))
         release(partial_components)
-    release(postings, links, mixed, bridges)
+    release(postings, links, labelled, mixed, bridges)
     return components
 
 
@@ -150,10 +182,8 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return postings
 
 
-def _mixed_buckets(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The postings of buckets with several components, with the bucket's largest as ``main``."""
-    labelled = postings.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = store(labelled.withColumn("root", F.coalesce("root", "doc_id")).drop("pivot"))
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The postings of buckets with more than one ``root``, and the commonest as ``main``."""
     parts = labelled.groupBy("signature", "root").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("signature").agg(
         F.sum("n").alias("count"),
@@ -163,7 +193,7 @@ def _mixed_buckets(postings: DataFrame, components: DataFrame) -> DataFrame:
     buckets = store(buckets)
     mixed = buckets.where("n_outside > 0")
     mixed = store(spread_join(labelled, mixed, "signature", spread_by="doc_id", counts=buckets))
-    release(labelled, buckets)
+    release(buckets)
     return mixed
 
 
@@ -195,17 +225,15 @@ def _pairs_across(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of ids whose whole sets are similar enough, as a stored table."""
-    pairs = store(pairs.toDF("a", "b").distinct())
-    if pairs.count() == 0:
-        return pairs
-    both = pairs
+    """A stored table (a, b, similarity) of the distinct pairs whose whole sets link."""
+    both = pairs = store(pairs.toDF("a", "b").distinct())
     for side, other in ("ba", "ab"):
         own = sets.select(F.col("doc_id").alias(side), F.col("tokens").alias(f"{side}_tokens"))
         both = spread_join(both, own, side, spread_by=other, counts=pairs.groupBy(side).count())
     total = F.size("a_tokens").cast("long") + F.size("b_tokens")
-    n_unshared = total - 2 * F.size(F.array_intersect("a_tokens", "b_tokens"))
-    links = store(both.where(_close_enough(n_unshared, total, similarity)).select("a", "b"))
+    n_shared = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
+    links = both.where(_close_enough(total - 2 * n_shared, total, similarity))
+    links = store(links.select("a", "b", (n_shared / (total - n_shared)).alias("similarity")))
     release(pairs)
     return links
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tablewright.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from tablewright.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tablewright.llm.shingles import Similarity, parity_bits
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ascii_lower, random_words, smallest_reachable
@@ -83,6 +83,17 @@ def test_components_equal_those_of_all_pairs(documents, awkward_rows, similarity
     assert_same_rows(classes.where("n_rows > 1").select("doc_id", "n_rows"), [(4, 2)])
 
 
+def test_every_link_between_different_sets_can_be_listed(documents):
+    rng = random.Random(4)
+    sets = [frozenset(random_words(rng, 9, 10)) for _ in range(200)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(sets)]
+    links, membership = similar_pairs(documents(rows), Similarity(1, 0.75), tile_side=16)
+    pairs = combinations(sorted(set(map(sets.index, sets))), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert_same_rows(links, [link for link in scored if link[2] >= 0.75])
+    assert_same_rows(membership, enumerate(map(sets.index, sets)))
+
+
 def test_one_row_of_each_group_stays(documents):
     text = " ".join(random_words(random.Random(0), 100))
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, "other"), (5, None), (6, None)]
