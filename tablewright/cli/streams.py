@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tablewright.cli.arguments import Args, Commands, job_settings
 from tablewright.plans.statistics_report import ReportSettings
 from tablewright.sources.batch_tables import BatchTable, SnapshotTable, UpsertTable
-from tablewright.sources.inputs import read_csv_stream, read_stream
+from tablewright.sources.inputs import follow_paths, read_stream
 from tablewright.sources.outputs import OutputFolder, load_model
 from tablewright.streaming import ingest, monitors, scoring
 
@@ -20,9 +20,9 @@ def _follow(spark: SparkSession, args: Args) -> DataFrame:
 def _load_csv(spark: SparkSession, args: Args) -> DataFrame:
     """Append arriving CSV files to a typed table, and quarantine lines that cannot be read."""
     table = BatchTable(OutputFolder(spark, args.output), args.name)
-    files = read_csv_stream(spark, args.input, args.max_bytes)
+    files = follow_paths(spark, args.input, args.max_bytes)
     schema = StructType.fromDDL(args.schema)
-    ingest.ingest_csv(files, schema, table, args.interval).awaitTermination()
+    ingest.ingest_csv_files(files, schema, table, args.interval).awaitTermination()
     return table.read()
 
 

@@ -51,7 +51,9 @@ def lines_of_texts(files: DataFrame, text: str = "csv_text") -> DataFrame:
     )
 
 
-def lines_of_folder(spark: SparkSession, path: str, store: Store = materialize) -> DataFrame:
+def lines_of_folder(
+    spark: SparkSession, path: str | list[str], store: Store = materialize
+) -> DataFrame:
     """The lines of the non-empty files at a path. ``file_id`` numbers them from 0 by name.
 
     Large files are read in blocks, as usual. The raw lines are stored, to be numbered.
@@ -61,7 +63,7 @@ def lines_of_folder(spark: SparkSession, path: str, store: Store = materialize)
     return _with_fields(numbered.select("file_id", "file_name", "header", "line_no", "line"))
 
 
-def scan_folder(spark: SparkSession, path: str) -> DataFrame:
+def scan_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``line`` of the files, with its ``block`` and a ``serial`` that rises within it."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),

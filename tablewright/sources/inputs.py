@@ -117,18 +117,11 @@ def read_stream(
     return nan_to_null(_follow(spark, reader, path, max_bytes))
 
 
-def read_csv_stream(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow the CSV files at a path, one row per file. ``file_id`` is a hash of the file's name.
-
-    Each file is read whole, so this suits deliveries of many files. ``read_csv`` and
-    ``lines_of_folder`` take files of any size.
-    """
-    reader = spark.readStream.format("text").option("wholetext", True)
-    return _follow(spark, reader, path, max_bytes).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_path AS file_name",
-        "value AS csv_text",
-    )
+def follow_paths(spark: SparkSession, path: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The ``path`` of each file that arrives. The files are not opened."""
+    fields = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(fields)
+    return _follow(spark, reader, path, max_bytes).select("path")
 
 
 def _follow(spark: SparkSession, reader: DataStreamReader, path: str, max_bytes: int) -> DataFrame:

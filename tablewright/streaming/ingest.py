@@ -1,5 +1,7 @@
 """Load CSV files and drop repeated rows as they arrive."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,9 @@ from pyspark.sql.types import StructType
 from tablewright.functions.names import quoted
 from tablewright.operators.columns import nan_to_null
 from tablewright.sources.batch_tables import BatchTable
-from tablewright.sources.csv_lines import lines_of_texts
+from tablewright.sources.csv_lines import lines_of_folder, lines_of_texts
 from tablewright.sources.csv_records import accepted_rows, convert_lines, rejected_lines
+from tablewright.sources.scratch import temporary_tables
 from tablewright.streaming.runner import cached, start_stream
 
 
@@ -21,17 +24,40 @@ def ingest_csv(
     ``files`` has one row per file, with ``file_id``, ``file_name`` and ``csv_text``. There is no
     watermark, so a file counts however late it comes.
     """
-    quarantine = BatchTable(table.output, f"quarantine_{table.name}")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            quarantine.write(rejected_lines(batch), batch_no)
-            table.write(accepted_rows(batch), batch_no)
+        _write_converted(batch, table, batch_no)
 
     converted = convert_lines(lines_of_texts(files), schema)
     return start_stream(converted, write_batch, table.output, interval=interval)
 
 
+def ingest_csv_files(
+    paths: DataFrame, schema: StructType, table: BatchTable, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``ingest_csv``, for a stream of the paths of files, which may be of any size.
+
+    Each batch's files are read in blocks. ``file_id`` is a hash of the file's name.
+    """
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        # Spark holds the list of a batch's files in one place anyway.
+        patterns = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        with temporary_tables() as store:
+            lines = lines_of_folder(table.output.spark, patterns, store)
+            lines = lines.withColumn("file_id", F.xxhash64("file_name"))
+            _write_converted(convert_lines(lines, schema), table, batch_no)
+
+    return start_stream(paths, write_batch, table.output, interval=interval)
+
+
+def _write_converted(converted: DataFrame, table: BatchTable, batch_no: int) -> None:
+    quarantine = BatchTable(table.output, f"quarantine_{table.name}")
+    with cached(converted):
+        quarantine.write(rejected_lines(converted), batch_no)
+        table.write(accepted_rows(converted), batch_no)
+
+
 def pass_first_occurrences(
     rows: DataFrame, table: BatchTable, interval: str | None = None
 ) -> StreamingQuery:

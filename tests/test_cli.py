@@ -140,6 +140,17 @@ def test_csv_files_are_loaded_as_they_arrive(spark, run, tmp_path):
     assert (Path(bad.file_name).name, bad.line_no, bad.line) == ("0.csv", 3, "oops,y")
 
 
+def test_a_large_arriving_file_is_read_by_several_tasks(spark, run, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    (tmp_path / "in").mkdir()
+    numbers = "".join(f"{n}\n" for n in range(2, 5_000))
+    for name, text in (("empty.csv", ""), ("part [1].csv", f"n\n{numbers}")):
+        (tmp_path / "in" / name).write_text(text)
+        assert run("stream-load-csv @/in --output @/out --name rows --schema 'n long'") == 0
+    loaded = spark.read.parquet(f"{tmp_path}/out/rows")
+    assert loaded.where("line_no = n").count() == 4_998 and len(loaded.inputFiles()) > 3
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
