@@ -50,6 +50,11 @@ class Location:
         """Create an empty marker file, and the folders above it."""
         self._store.create(self._path).close()
 
+    def read(self) -> bytes:
+        """The whole content of a small file."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write(self, content: bytes) -> None:
         """Create a new file, and the folders above it."""
         with closing(self._store.create(self._path, False)) as stream:
