@@ -131,6 +131,12 @@ def _starts(n_places: Column, step: int = 1) -> Column:
     return F.when(n_places > 0, F.sequence(F.lit(0), n_places - 1, F.lit(step)))
 
 
+def _part(words: Column, start: Column, length: int) -> Column:
+    """Up to ``length`` words from ``start``. Inside a lambda, ``slice`` copies all words first."""
+    last = F.least(start + length, F.size(words)) - 1
+    return F.transform(F.sequence(start, last), lambda at: words[at])
+
+
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """One row (phrase, length, span, item_ids) per distinct window.
 
@@ -139,7 +145,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """
     words = F.col("words")
     n_windows = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
-    slices = F.transform(_starts(n_windows), lambda at: F.slice(words, at + 1, window))
+    slices = F.transform(_starts(n_windows), lambda at: _part(words, at, window))
     each = benchmark.select("item_id", _words()).select("item_id", F.explode(slices).alias("words"))
     windows = each.groupBy(F.array_join(words, " ").alias("phrase"), F.size(words).alias("length"))
     power = F.pow(2, F.length(F.bin("length")) - 1).cast("int")
@@ -169,7 +175,7 @@ def _document_fingerprints(texts: DataFrame, scheme: Winnowing) -> DataFrame:
     longest = 2 * scheme.span - 1
     segments = F.transform(
         _starts(F.size(words) - scheme.span + 1, SEGMENT_WORDS),
-        lambda first: F.slice(words, first + 1, SEGMENT_WORDS + longest - 1),
+        lambda first: _part(words, first, SEGMENT_WORDS + longest - 1),
     )
     n_spans = F.least(F.size(hashes) - scheme.n_grams + 1, F.lit(SEGMENT_WORDS))
     base, before = F.col("segment") * SEGMENT_WORDS, F.greatest(at - scheme.n_grams + 1, F.lit(0))

@@ -57,6 +57,12 @@ def test_every_occurrence_of_a_window_is_found(documents, frame, awkward_rows, b
     assert_same_rows(with_hit_words(found), brute_force(rows, items))
 
 
+def test_a_very_long_item_is_found_whole(documents, frame):
+    text = " ".join(f"w{number}" for number in range(100_000))
+    found = find_contamination(documents([(1, f"see {text}")]), frame([(7, text)], BENCHMARK))
+    assert_same_rows(found.drop("spans"), [(1, 100_001, 100_000, [7], True)])
+
+
 def test_only_contaminated_rows_are_dropped(documents, frame):
     rows = [(1, "The secret ANSWER!"), (1, "the answer"), (2, None), (None, "secret answer")]
     docs = documents(rows)
