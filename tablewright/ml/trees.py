@@ -34,14 +34,16 @@ from tablewright.sources.scratch import enable_checkpoints, temporary_tables
 LAID_OUT = "_laid_out"
 
 # Partitions grow from the first size to the second as the training set grows.
-_SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 10_000, 250_000
+_SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 6_000, 250_000
+# One tree at a time is less work per example than a forest, so its partitions start larger.
+_SMALL_PARTITION_CELLS = 25_000
 # The heap that one forest needs while it is grown and scored.
 _FIT_BYTES = 2**30
 
 
-def _partitions(n_rows: int) -> int:
+def _partitions(n_rows: int, small_size: int = _SMALL_PARTITION_ROWS) -> int:
     """Few enough that the statistics which every task sends for every node do not dominate."""
-    return math.ceil(max(math.sqrt(n_rows / _SMALL_PARTITION_ROWS), n_rows / _LARGE_PARTITION_ROWS))
+    return math.ceil(max(math.sqrt(n_rows / small_size), n_rows / _LARGE_PARTITION_ROWS, 1))
 
 
 def concurrent_fits(rows: DataFrame) -> int:
@@ -51,7 +53,7 @@ def concurrent_fits(rows: DataFrame) -> int:
     fits that each fill the cluster run one after the other.
     """
     spark = rows.sparkSession
-    to_keep_busy = 4 * spark.sparkContext.defaultParallelism // _partitions(rows.count() or 1)
+    to_keep_busy = 4 * spark.sparkContext.defaultParallelism // _partitions(rows.count())
     return max(1, min(to_keep_busy, heap_size(spark) // _FIT_BYTES))
 
 
@@ -61,7 +63,7 @@ def shared_layout(rows: DataFrame, features: Sequence[str], target: str) -> Iter
     if LAID_OUT in rows.columns:
         yield rows
         return
-    placed = _laid_out(rows, rows.count(), _identity(rows, features, target))
+    placed = _laid_out(rows, _partitions(rows.count()), _identity(rows, features, target))
     placed = placed.withColumn(LAID_OUT, F.lit(True)).persist()
     try:
         yield placed
@@ -121,7 +123,8 @@ class _MergingRegressor(TreeRegressor):
         )
         with temporary_tables() as store:
             cells = store(merged)
-            examples = vector.as_vector(_laid_out(cells, cells.count(), [VECTOR]))
+            n_partitions = _partitions(cells.count(), _SMALL_PARTITION_CELLS)
+            examples = vector.as_vector(_laid_out(cells, n_partitions, [VECTOR]))
             return self._grow(examples, vector, center)
 
 
@@ -148,14 +151,13 @@ def _identity(rows: DataFrame, features: Sequence[str], target: str) -> list[str
     return list(map(quoted, [*features, target, *({ROW_NO} & set(rows.columns))]))
 
 
-def _laid_out(examples: DataFrame, n_examples: int, identity: Sequence[str]) -> DataFrame:
+def _laid_out(examples: DataFrame, n_partitions: int, identity: Sequence[str]) -> DataFrame:
     """Place and order the examples by the columns that tell them apart.
 
     With the features first, neighbouring examples reach the same nodes, whose statistics then stay
     in the processor's cache.
     """
-    placed = examples.repartition(_partitions(n_examples or 1), *identity)
-    return placed.sortWithinPartitions(*identity)
+    return examples.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
 
 
 class DecisionTree(_MergingRegressor):
@@ -178,7 +180,7 @@ class RandomForest(TreeRegressor):
         [(n_rows, *extent)] = rows.agg(F.count("*"), F.min(label), F.max(label)).collect()
         center, vector = _center(*extent), FeatureVector(inputCols=features)
         if LAID_OUT not in rows.columns:
-            rows = _laid_out(rows, n_rows, _identity(rows, features, target))
+            rows = _laid_out(rows, _partitions(n_rows), _identity(rows, features, target))
         examples = rows.withColumns({"_label": label - center, "_weight": F.lit(1.0)})
         return self._grow(vector.transform(examples), vector, center)
 
