@@ -19,7 +19,7 @@ from tablewright.queries.tables import (
     load,
 )
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, released
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def remove_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_trim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences, and the passengers lost, at each turn of trimming their numeric columns."""
-    passengers = distinct_passengers(spark, data_dir, PASSENGER_NUMBERS)
-    return outliers.trim_audit(passengers, outliers.trimming_steps(passengers, PASSENGER_NUMBERS))
+    with released(distinct_passengers(spark, data_dir, PASSENGER_NUMBERS)) as rows:
+        return outliers.trim_audit(rows, outliers.trimming_steps(rows, PASSENGER_NUMBERS))
 
 
 def approx_outlier_trim(
@@ -94,6 +94,7 @@ def approx_outlier_trim(
 
 def clean_trim_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the housing numbers are distributed once they are cleaned and their outliers trimmed."""
-    homes = materialize(drop_repeats(load(spark, data_dir, HOUSING)).select(*HOUSING_NUMBERS))
-    valid = tidy.keep_non_negative(MedianImputer().fit(homes).transform(homes), HOUSING_NUMBERS)
-    return describe(outliers.trim_outliers(valid, HOUSING_NUMBERS), HOUSING_NUMBERS)
+    distinct = drop_repeats(load(spark, data_dir, HOUSING)).select(*HOUSING_NUMBERS)
+    with released(materialize(distinct)) as homes:
+        valid = tidy.keep_non_negative(MedianImputer().fit(homes).transform(homes), HOUSING_NUMBERS)
+        return describe(outliers.trim_outliers(valid, HOUSING_NUMBERS), HOUSING_NUMBERS)

@@ -18,6 +18,7 @@ from tablewright.queries.tables import (
     load,
 )
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import released
 
 
 def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,9 +52,9 @@ def categorical_preprocessor(
 ) -> DataFrame:
     """Late passengers' text, filled and one-hot encoded by a ``preprocessor`` saved before."""
     names = ["sex", "embarked", "cabin"]
-    known = distinct_passengers(spark, data_dir, names)
     output = OutputFolder.at(spark, output_dir, "categorical_preprocessor")
-    output.write_model("preprocessor", fill_and_one_hot(names).fit(known))
+    with released(distinct_passengers(spark, data_dir, names)) as known:
+        output.write_model("preprocessor", fill_and_one_hot(names).fit(known))
     model = output.read_model("preprocessor")
     return _slot_columns(model.transform(load(spark, data_dir, LATE_PASSENGERS)), model.stages[-1])
 

@@ -14,6 +14,7 @@ from tablewright.operators.splits import REPEATS, SPLIT, TEST
 from tablewright.queries.profiling import for_each_table
 from tablewright.queries.regression import score_model
 from tablewright.queries.tables import EXAMS, SCORE, SCORE_PROBLEM, STUDY, modelling_rows
+from tablewright.sources.scratch import released
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +52,17 @@ def repeated_cross_val_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that judges the ridge model: six holdout metrics and two cross-validated R2s."""
-    rows, models = modelling_rows(spark, data_dir), {"ridge": score_model("ridge")}
-    return selection.compare_models(rows, SCORE_PROBLEM, models).table.drop("model_no", "is_best")
+    with released(modelling_rows(spark, data_dir)) as rows:
+        comparison = selection.compare_models(rows, SCORE_PROBLEM, {"ridge": score_model("ridge")})
+    return comparison.table.drop("model_no", "is_best")
 
 
 def compare_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of the five linear models on five unshuffled folds, which exposes drift."""
-    plan = resampling.ordered_folds(modelling_rows(spark, data_dir), ROW_NO)
     models = selection.linear_models(SCORE_PROBLEM)
-    return evaluate(plan, SCORE_PROBLEM, models).scores.drop("model_no")
+    with released(modelling_rows(spark, data_dir)) as rows:
+        plan = resampling.ordered_folds(rows, ROW_NO)
+        return evaluate(plan, SCORE_PROBLEM, models).scores.drop("model_no")
 
 
 def best_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +76,11 @@ def best_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's train and validation R2 at five growing training sizes."""
-    rows = modelling_rows(spark, data_dir)
-    return selection.learning_curve(rows, SCORE_PROBLEM, score_model("linear"))
+    with released(modelling_rows(spark, data_dir)) as rows:
+        return selection.learning_curve(rows, SCORE_PROBLEM, score_model("linear"))
 
 
 def learning_curve_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's train and validation R2 at five growing training sizes."""
-    rows = modelling_rows(spark, data_dir)
-    return selection.learning_curve(rows, SCORE_PROBLEM, score_model("forest"))
+    with released(modelling_rows(spark, data_dir)) as rows:
+        return selection.learning_curve(rows, SCORE_PROBLEM, score_model("forest"))

@@ -26,6 +26,7 @@ from tablewright.queries.tables import (
     load,
 )
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import released
 
 # Column names for the second-degree terms of the study features.
 _TERM_COLUMNS = {
@@ -122,9 +123,9 @@ def numeric_preprocessor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Late passengers' numbers, filled and scaled by a ``preprocessor`` saved from known ones."""
-    known = distinct_passengers(spark, data_dir, PASSENGER_FEATURES)
     output = OutputFolder.at(spark, output_dir, "numeric_preprocessor")
-    output.write_model("preprocessor", fill_and_scale(PASSENGER_FEATURES).fit(known))
+    with released(distinct_passengers(spark, data_dir, PASSENGER_FEATURES)) as known:
+        output.write_model("preprocessor", fill_and_scale(PASSENGER_FEATURES).fit(known))
     late = load(spark, data_dir, LATE_PASSENGERS).select(*known.columns)
     return output.read_model("preprocessor").transform(late)
 

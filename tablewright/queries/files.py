@@ -21,7 +21,7 @@ from tablewright.session import concurrently, union_all
 from tablewright.sources import csv_records
 from tablewright.sources.csv_lines import lines_of_texts
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, released
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def feature_target_export(
     output = OutputFolder.at(spark, output_dir, "feature_target_export")
 
     def export_passengers() -> DataFrame:
-        passengers = materialize(drop_repeats(load(spark, data_dir, PASSENGERS)))
-        return export_train_test(passengers, "passengers", output)
+        with released(materialize(drop_repeats(load(spark, data_dir, PASSENGERS)))) as passengers:
+            return export_train_test(passengers, "passengers", output)
 
     def export_housing() -> DataFrame:
         return export_train_test(load(spark, data_dir, HOUSING), "housing", output)

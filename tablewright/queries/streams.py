@@ -22,6 +22,7 @@ from tablewright.queries.tables import (
 from tablewright.sources.batch_tables import BATCH_NO, BatchTable, SnapshotTable, UpsertTable
 from tablewright.sources.inputs import BATCH_BYTES
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.scratch import released
 from tablewright.streaming import ingest, monitors, scoring
 
 
@@ -86,7 +87,8 @@ def stream_preprocess_passengers(
     def learn() -> Transformer:
         chains = [fill_and_scale(numbers, "_scaled"), fill_and_label(texts, "_slot")]
         pipeline = Pipeline(stages=[stage for chain in chains for stage in chain.getStages()])
-        return pipeline.fit(distinct_passengers(spark, data_dir, numbers + texts))
+        with released(distinct_passengers(spark, data_dir, numbers + texts)) as known:
+            return pipeline.fit(known)
 
     output = OutputFolder.at(spark, output_dir, "stream_preprocess_passengers")
     table, arrivals = BatchTable(output, "features"), follow(spark, data_dir, LATE_PASSENGERS)

@@ -66,6 +66,15 @@ def release(*tables: DataFrame) -> None:
             location.remove()
 
 
+@contextmanager
+def released(table: DataFrame) -> Iterator[DataFrame]:
+    """Gives a stored table, and releases it at the end of the block."""
+    try:
+        yield table
+    finally:
+        release(table)
+
+
 @contextmanager
 def temporary_tables() -> Iterator[Store]:
     """Gives a ``materialize`` whose tables are released at the end of the block."""

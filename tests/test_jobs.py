@@ -14,7 +14,7 @@ from tablewright.plans.classification import prepare_classification
 from tablewright.plans.exports import export_train_test
 from tablewright.plans.regression_study import StudySettings, run_study
 from tablewright.plans.statistics_report import report_statistics
-from tablewright.queries import encoding, files, jobs, regression, sql, tables
+from tablewright.queries import encoding, evaluation, files, jobs, regression, sql, tables
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
@@ -145,9 +145,12 @@ def test_housing_preprocessing(spark, data_dir, output):
     assert_same_table(wide, result.dropna(axis="columns", how="all"))
 
 
-def test_a_finished_job_keeps_only_the_table_that_it_returns(spark, odd_dir, output, stage_tables):
-    result = jobs.preprocess_housing(spark, odd_dir, output.root)
-    assert [sorted(table.inputFiles()) for table in stage_tables()] == [sorted(result.inputFiles())]
+@pytest.mark.parametrize(
+    "query", [jobs.preprocess_housing, files.csv_scan_passengers, evaluation.compare_linear_models]
+)
+def test_a_finished_job_keeps_only_what_its_result_reads(spark, odd_dir, stage_tables, query):
+    read = set(query(spark, odd_dir).inputFiles())
+    assert all(read.issuperset(table.inputFiles()) for table in stage_tables())
 
 
 @pytest.fixture(scope="module")
