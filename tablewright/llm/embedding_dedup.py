@@ -167,7 +167,8 @@ def _plans(cells: DataFrame, judged: DataFrame, cell_points: int) -> DataFrame:
         F.expr("sum(if(whole, if(cell = left, n_right, n_left), 0))").alias("n_gained"),
         F.bool_and("whole").alias("is_settled"),
     )
-    cells = cells.join(outcomes, "cell")
+    # A cell that was settled in an earlier round is in no pair any more.
+    cells = cells.join(outcomes, "cell", "left").fillna({"n_gained": 0, "is_settled": True})
     large = cells.where(~F.col("is_settled") & (F.col("count") > cell_points))
     centres = map_batches(
         large.select("cell", "count", "centre", "candidates"),

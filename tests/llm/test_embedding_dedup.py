@@ -60,6 +60,16 @@ def test_links_and_components_equal_those_of_all_pairs(frame, cell_points):
     assert_same_rows(dedup_embeddings(table, 0.93, cell_points), expected)
 
 
+def test_a_tight_cluster_is_settled_whole_while_other_cells_are_still_split(frame):
+    cluster = [[-1.0, 1e-4 * number] for number in range(100)]
+    arc = [[math.cos(angle), math.sin(angle)] for angle in np.arange(-50, 50) * 0.02]
+    table = frame([(no, vector, 0) for no, vector in enumerate(cluster + arc)], SCHEMA)
+    # On the arc, a cosine of 0.93 reaches 18 steps to either side.
+    expected = [(no, 99, 0, no == 0) for no in range(100)]
+    expected += [(100 + no, min(no, 18) + min(99 - no, 18), 100, no == 0) for no in range(100)]
+    assert_same_rows(dedup_embeddings(table, 0.93, cell_points=30), expected)
+
+
 def test_unusable_vectors_link_with_nothing(frame):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(10 + no, vector, 1) for no, vector in enumerate(broken)]
