@@ -65,16 +65,11 @@ class BpeCodec:
         Texts of any length are encoded whole. Repeated rows and rows without an id are treated like
         any other, further columns are ignored, and an empty table stays empty.
         """
+        return self._encode_table(docs, packed, decode=False)
 
-        def encode_batch(batch: pa.RecordBatch) -> dict:
-            ids = self._encode(batch["text"])
-            n_tokens = ids.value_lengths().cast(pa.int64())
-            ids = _pack(ids) if packed else ids
-            return {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids}
-
-        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-        kind = "binary" if packed else "array<int>"
-        return map_batches(texts, encode_batch, f"doc_id long, n_tokens long, ids {kind}")
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """``decode(encode(docs))`` in one Python worker per task, where that would take two."""
+        return self._encode_table(docs, packed, decode=True)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add or replace ``decoded``: the tokens of ``ids``, packed or not, joined by spaces.
@@ -89,6 +84,22 @@ class BpeCodec:
 
         return encoded.withColumn("decoded", batch_column(decode_batch, F.col("ids"), "string"))
 
+    def _encode_table(self, docs: DataFrame, packed: bool, decode: bool) -> DataFrame:
+        def encode_batch(batch: pa.RecordBatch) -> dict:
+            ids = self._encode(batch["text"])
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids": _pack(ids) if packed else ids,
+            }
+            if decode:
+                columns["decoded"] = _decode(ids, _token_strings(self.tokenizer_file))
+            return columns
+
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
+        schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+        return map_batches(texts, encode_batch, f"{schema}, decoded string" if decode else schema)
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         words = Words.split(texts)
         compiled, known = Transducer(SparkFiles.get(self.lexicon_file)).lookup(words.vocabulary)

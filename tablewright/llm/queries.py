@@ -49,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     docs = load(spark, data_dir, "documents")
     codec = BpeCodec.compile(docs, tokenizer_path(WORD_TOKENIZER))
-    return codec.decode(codec.encode(docs, packed=True)).select(
+    return codec.round_trip(docs, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

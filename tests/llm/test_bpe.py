@@ -75,6 +75,8 @@ def test_the_lexicon_never_changes_the_ids(documents, awkward_rows, path, expect
     assert list(known) == [max_words > 0, False]
     found = rows_of(codec.decode(codec.encode(docs)))
     assert found == [(no, len(expected(text)[0]), *expected(text)) for no, text in awkward_rows]
+    in_two_steps = codec.decode(codec.encode(docs, packed=True))
+    assert rows_of(in_two_steps) == rows_of(codec.round_trip(docs, packed=True))
 
 
 def test_decoding_skips_unknown_ids_and_an_empty_table_stays_empty(documents, frame, path):
