@@ -5,6 +5,7 @@ the lexicon, one walk of the transducer replaces normalizing, splitting and merg
 word is merged exactly, so the lexicon changes the speed but never the ids.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -52,10 +53,11 @@ class BpeCodec:
         ids = batch_column(
             lambda words: _merger(tokenizer_file).encode(words), F.col("word"), "array<int>"
         )
-        entries = _most_frequent(counts, max_words).select("word", ids).toArrow()
+        entries = _most_frequent(counts, max_words).select("word", ids.alias("ids"))
+        lexicon = entries.repartition(1).mapInArrow(_compile_entries, "lexicon binary").first()
         release(counts)
-        lexicon = compile_transducer(dict(zip(*entries.to_pydict().values())))
-        return cls(tokenizer_file, share_file(docs.sparkSession, lexicon, ".lexicon"))
+        content = lexicon[0] if lexicon else compile_transducer({})
+        return cls(tokenizer_file, share_file(docs.sparkSession, content, ".lexicon"))
 
     def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
         """One row (doc_id, n_tokens, ids) for each row of ``docs``. A null text has no tokens.
@@ -172,6 +174,12 @@ def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
     return counts
 
 
+def _compile_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the bounded list of frequent words and their ids into one file."""
+    outputs = {word: ids for batch in batches for word, ids in zip(*batch.to_pydict().values())}
+    yield pa.record_batch({"lexicon": [compile_transducer(outputs)]})
+
+
 def _interleave(chosen: pa.Array, others: pa.Array, is_chosen: np.ndarray) -> pa.Array:
     """Put the two parts of a filtered array back in order."""
     places = np.where(is_chosen, np.cumsum(is_chosen), len(chosen) + np.cumsum(~is_chosen)) - 1
