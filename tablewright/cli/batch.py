@@ -26,6 +26,7 @@ from tablewright.sources.csv_lines import lines_of_folder
 from tablewright.sources.csv_records import audit_files, cells, infer_schema
 from tablewright.sources.inputs import read_input
 from tablewright.sources.outputs import OutputFolder, load_model
+from tablewright.sources.scratch import temporary_tables
 
 
 def _read_with_key(
@@ -104,16 +105,18 @@ def _apply(spark: SparkSession, args: Args) -> DataFrame:
 
 def _audit_csv(spark: SparkSession, args: Args) -> DataFrame:
     """Count each CSV file's complete, short, overlong and badly quoted lines."""
-    audit = audit_files(lines_of_folder(spark, args.input))
-    return OutputFolder(spark, args.output).write_csv("audit", audit)
+    with temporary_tables() as store:
+        audit = audit_files(lines_of_folder(spark, args.input, store))
+        return OutputFolder(spark, args.output).write_csv("audit", audit)
 
 
 def _load_csv(spark: SparkSession, args: Args) -> DataFrame:
     """Load CSV files into a typed table, and quarantine the lines that cannot be read."""
-    lines = lines_of_folder(spark, args.input)
-    schema = StructType.fromDDL(args.schema) if args.schema else infer_schema(cells(lines))
     job = load_and_clean_csv if args.clean else load_csv
-    return job(lines, schema, args.name, OutputFolder(spark, args.output))
+    with temporary_tables() as store:
+        lines = lines_of_folder(spark, args.input, store)
+        schema = StructType.fromDDL(args.schema) if args.schema else infer_schema(cells(lines))
+        return job(lines, schema, args.name, OutputFolder(spark, args.output))
 
 
 def _export(spark: SparkSession, args: Args) -> DataFrame:

@@ -51,6 +51,7 @@ def data_lines(folder: Path) -> list[str]:
         ("audit-csv @/*.csv --output @/out", "n_broken"),
         ("load-csv @/homes.csv --output @/out --name homes --clean", "1703.0"),
         ("export-split @/homes.csv --output @/out --name homes", "n_missing_features"),
+        ("select-model @/homes.csv --output @/out", "linear|"),
         ("append @/homes.csv @/homes.csv --output @/out --name homes", "false|   20"),
     ],
 )
