@@ -41,10 +41,9 @@ def dedup_lines(
     index.discard()
 
     repeats = union_all(by_batch)
-    keys = repeats.groupBy("line_hash").agg(
-        F.count("*").alias("count"), (F.count_distinct("doc_id") + 1).alias("n_docs")
-    )
-    keys = store(keys.withColumn("drop", F.col("n_docs") >= min_docs))
+    by_document = repeats.groupBy("line_hash", "doc_id").count()
+    is_frequent = (F.count("*") + 1 >= min_docs).alias("drop")
+    keys = store(by_document.groupBy("line_hash").agg(F.sum("count").alias("count"), is_frequent))
     judged = spread_join(repeats, keys, "line_hash", spread_by="doc_id", counts=keys)
     result = _without_lines(docs, judged.where("drop"))
     release(sightings, keys, *by_batch)
