@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.shuffles import shuffle_partitions, store
+from tablewright.llm.shuffles import enabled, shuffle_partitions, store
 from tablewright.sources.filesystem import Location
 
+# Lets a merge join rely on the order of a bucket's single file, instead of sorting it again.
+SORTED_SCAN_SETTING = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-(\w+)/_SUCCESS$")
 
 
@@ -33,8 +36,8 @@ class LineIndex:
     """Tells, batch after batch, which lines another document already owns.
 
     A batch's hashes are merge-anti-joined with every run, and what is left becomes a new run of
-    level 0. Runs are bucketed like the batch, so only the batch is shuffled. Once a level has
-    ``fan_in`` runs they are compacted into one of the next, which keeps their number logarithmic.
+    level 0. Runs are bucketed like the batch, so only the batch is shuffled and sorted. Once a
+    level has ``fan_in`` runs they are compacted into one of the next, so there are always few.
 
     The folder is the whole state, and a later application carries on from it. Runs that a crash
     left unfinished are ignored. So are compacted ones, which are removed if this object wrote them.
@@ -106,8 +109,9 @@ class LineIndex:
     def _write(self, rows: DataFrame, level: int, first_batch: int, last_batch: int) -> Run:
         """Spark writes and reads buckets only through a catalog entry, which is dropped at once."""
         run = Run(level, first_batch, last_batch, self._n_buckets, uuid.uuid4().hex)
-        writer = rows.write.bucketBy(run.n_buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(f"line_run_{run.attempt}", "parquet", path=self._path(run))
+        with enabled(self._spark, SORTED_SCAN_SETTING):
+            writer = rows.write.bucketBy(run.n_buckets, "line_hash").sortBy("line_hash")
+            writer.saveAsTable(f"line_run_{run.attempt}", "parquet", path=self._path(run))
         self._spark.sql(f"DROP TABLE line_run_{run.attempt}")
         self._written.add(run)
         return run

@@ -1,6 +1,8 @@
 """Joins that tolerate hot keys, and intermediate tables that free their shuffle files."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(setting, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """``materialize`` the rows, and have Spark drop the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(CLEANUP_SETTING)
-    settings.set(CLEANUP_SETTING, "true")
-    try:
+    with enabled(rows.sparkSession, CLEANUP_SETTING):
         return materialize(rows)
-    finally:
-        settings.set(CLEANUP_SETTING, before)
 
 
 def lookup_side(ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

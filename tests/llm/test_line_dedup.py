@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.llm.line_dedup import WHITE_SPACE, dedup_batch, dedup_lines
 from tablewright.llm.line_index import LineIndex
-from tests.comparing import assert_same_rows, physical_plan
+from tests.comparing import assert_same_rows, recorded_plans
 from tests.llm.corpora import ascii_lower
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
@@ -48,7 +48,7 @@ def test_an_empty_table_stays_empty(documents):
     assert dedup_lines(documents([])).collect() == []
 
 
-def test_deliveries_are_compacted_replayed_and_resumed(spark, documents, tmp_path, monkeypatch):
+def test_deliveries_are_compacted_replayed_and_resumed(spark, documents, tmp_path):
     def deliver(index, batch):
         docs = documents([(batch, f"in every delivery\nnew in {batch}\nnew in {batch + 1}")])
         return dedup_batch(docs, index, batch, min_chars=5).first().text
@@ -62,13 +62,10 @@ def test_deliveries_are_compacted_replayed_and_resumed(spark, documents, tmp_pat
         hashes = pq.read_table(part)["line_hash"].to_pylist()
         assert hashes == sorted(hashes)
 
-    plans, write = [], LineIndex._write
-    monkeypatch.setattr(
-        LineIndex, "_write", lambda *args: plans.append(physical_plan(args[1])) or write(*args)
-    )
     resumed = LineIndex(spark, str(tmp_path / "it's an index"), fan_in=2)
-    assert [deliver(resumed, batch) for batch in (2, 3)] == ["new in 3", "new in 4"]
-    [plan] = plans
-    assert (plan.count("SortMergeJoin LeftAnti"), plan.count(") Exchange")) == (2, 1)
+    with recorded_plans(spark) as plans:
+        assert [deliver(resumed, batch) for batch in (2, 3)] == ["new in 3", "new in 4"]
+    [merge] = [plan for plan in plans if plan.count("SortMergeJoin") == 2]
+    assert merge.count("LeftAnti") == 2 and merge.count("Exchange") == merge.count("Sort [") == 1
     with pytest.raises(ValueError, match="Batch 4 is due"):
         deliver(resumed, 1)
