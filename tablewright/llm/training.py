@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import TooManyValuesError
-from tablewright.llm.arrays import offsets_of, owners_of
 from tablewright.llm.shuffles import store
 from tablewright.llm.text import text_or_empty
 from tablewright.llm.workers import batch_column
 from tablewright.sources.scratch import release
 
 MAX_CLASSES = 1_000
+BLOCK_VALUES = 2**19
 FEATURES = "buckets array<int>, values array<float>"
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -82,15 +82,15 @@ class SparseRows:
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return self._product(self.rows, self.columns, weights, self.shape[0])
 
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
+        return self._product(self.columns, self.rows, factors, self.shape[1])
 
     def take_rows(self, chosen: np.ndarray) -> "SparseRows":
         """The rows where ``chosen`` is true."""
         kept = chosen[self.rows]
-        rows = (np.cumsum(chosen) - 1)[self.rows[kept]]
+        rows = _renumbered(chosen)[self.rows[kept]]
         shape = (int(chosen.sum()), self.shape[1])
         return SparseRows(rows, self.columns[kept], self.values[kept], shape)
 
@@ -98,10 +98,24 @@ class SparseRows:
         """Only the columns that ``min_rows`` rows use, and which columns those are."""
         used = np.bincount(self.columns, minlength=self.shape[1]) >= min_rows
         kept = used[self.columns]
-        columns = (np.cumsum(used) - 1)[self.columns[kept]]
+        columns = _renumbered(used)[self.columns[kept]]
         shape = (self.shape[0], int(used.sum()))
         return SparseRows(self.rows[kept], columns, self.values[kept], shape), np.flatnonzero(used)
 
+    def _product(
+        self, targets: np.ndarray, sources: np.ndarray, vector: np.ndarray, size: int
+    ) -> np.ndarray:
+        """Block by block, so that no temporary array is as large as the matrix."""
+        totals = np.zeros(size)
+        for start in range(0, len(self.values), BLOCK_VALUES):
+            block = slice(start, start + BLOCK_VALUES)
+            totals += np.bincount(targets[block], self.values[block] * vector[sources[block]], size)
+        return totals
+
+
+def _renumbered(is_kept: np.ndarray) -> np.ndarray:
+    return np.cumsum(is_kept, dtype=np.int32) - 1
+
 
 def collect_features(
     sample: DataFrame, featurize: Callable[[pa.Array], pa.StructArray], n_buckets: int
@@ -109,11 +123,19 @@ def collect_features(
     """The feature matrix and labels of a bounded sample. ``featurize`` runs in tasks."""
     features = batch_column(featurize, F.col("text"), FEATURES).alias("features")
     rows = sample.select("doc_id", "label", features).select("doc_id", "label", "features.*")
-    table = rows.toArrow().sort_by("doc_id")
-    owners = owners_of(offsets_of(pc.list_value_length(table["buckets"]).to_numpy()))
-    buckets, values = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
-    matrix = SparseRows(owners, buckets, values, (table.num_rows, n_buckets))
-    return matrix, table["label"].to_numpy()
+    table = rows.toArrow()
+    order = pc.sort_indices(table["doc_id"]).to_numpy()
+    lengths = pc.list_value_length(table["buckets"]).to_numpy()[order]
+    buckets, values = (
+        np.concatenate([np.empty(0, dtype), *table[name].to_numpy()[order]])
+        for name, dtype in (("buckets", np.int32), ("values", np.float32))
+    )
+    labels = table["label"].to_numpy()[order]
+    # Arrow would hold on to this memory throughout the fit.
+    del table
+    pa.default_memory_pool().release_unused()
+    owners = np.repeat(np.arange(len(labels), dtype=np.int32), lengths)
+    return SparseRows(owners, buckets, values, (len(labels), n_buckets)), labels
 
 
 def minimize(
