@@ -29,7 +29,7 @@ def dedup_lines(
     repeat it.
 
     Every row comes back, with its text rebuilt and with n_lines (before) and n_dropped added or
-    replaced. A null or empty text is one empty line. Rows with the same doc_id count as one
+    replaced. A null or empty text is one empty line, and stays. Rows with one doc_id count as one
     document, and rows without one neither count nor lose lines. Texts of any length are read
     whole, other columns of any name pass through, and an empty table stays empty.
     """
@@ -92,14 +92,16 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     numbers = dropped.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
     rows = rows.join(store(numbers).hint("shuffle_hash"), ["doc_id", "version"], "left")
-    rows = rows.select("row", "gone", _lines("row.text").alias("lines"))
 
-    lines, gone = F.col("lines"), F.col("gone")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    kept = F.transform(kept_numbers, lambda line_no: lines[line_no])
+    def kept_text(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # As a lambda's argument the text is split once, even where a later filter repeats all this.
+    rebuilt = F.transform(F.array(_lines("row.text")), kept_text)[0]
     columns = {name: F.col(f"row.{quoted(name)}") for name in docs.columns} | {
-        "text": F.array_join(F.when(gone.isNull(), lines).otherwise(kept), "\n"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
+        "text": F.when(F.isnull("gone"), F.col("row.text")).otherwise(rebuilt),
+        "n_lines": F.size(_lines("row.text")).cast("long"),
+        "n_dropped": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
     }
     return rows.select(*[value.alias(name) for name, value in columns.items()])

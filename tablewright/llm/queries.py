@@ -60,7 +60,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines of 20 or more characters that three or more documents hold."""
     docs = dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2(text_or_empty("text"), 256).alias("kept_sha256")
+    return docs.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def brute_force(rows):
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if doc_id not in losers.get(key(line), ())]
-        yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
+        yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 @pytest.mark.parametrize("n_batches", [1, 5])
