@@ -16,7 +16,7 @@ from tablewright.functions.names import column
 from tablewright.llm.bpe import BpeCodec
 from tablewright.llm.decontamination import drop_contaminated
 from tablewright.llm.jaccard_join import drop_near_duplicates
-from tablewright.llm.line_dedup import WHITE_SPACE, dedup_lines
+from tablewright.llm.line_dedup import dedup_lines
 from tablewright.llm.merges import tokenizer_path
 from tablewright.llm.queries import TOP_GRADE, WORD_TOKENIZER, fit_quality_model, load
 from tablewright.llm.shuffles import store
@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut boilerplate lines, and bring n_chars up to date.
 
-    A document with nothing left goes. Rows that lose no line stay, with a null text as empty.
+    A document with nothing left goes. Rows that lose no line stay as they are, null texts too.
     """
     rest = F.struct(*[column(name) for name in docs.columns if name != "text"]).alias("rest")
     cleaned = dedup_lines(docs.select("doc_id", "text", rest))
@@ -40,7 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
-    cleaned = cleaned.where(~changed | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
+    cleaned = cleaned.where(~changed | F.col("text").rlike(r"\S"))
     return cleaned.select(*[value.alias(name) for name, value in columns.items()])
 
 
