@@ -1,7 +1,8 @@
 """Document quality by ordinal regression with a cumulative logit link (McCullagh, 1980).
 
 One weight vector over hashed features gives a text a score, and ordered thresholds cut the scale
-into grades: P(grade >= g) = sigmoid(score - threshold of g).
+into grades: P(grade >= g) = sigmoid(score - threshold of g). During the fit, words are scaled by
+their log-count ratios (Wang and Manning, 2012), so that a rare but telling word can earn a weight.
 """
 
 import string
@@ -30,6 +31,10 @@ WORD_BUCKETS = 2**22
 SHAPE_BUCKETS = 2**14
 REPETITION_BUCKET = WORD_BUCKETS + SHAPE_BUCKETS
 N_BUCKETS = REPETITION_BUCKET + 1
+# Words also count by their first characters, so that a rating carries over to inflected forms.
+STEM_CHARS = (5, 7)
+# Occurrences that every word is credited with on both sides of a threshold.
+PRIOR_COUNT = 4.0
 # Shares are scaled up so that the penalty weighs less on them than on single words.
 SHARE_SCALE = 10.0
 SAMPLE = SampleBound(max_rows=20_000, max_bytes=48 * 2**20)
@@ -68,8 +73,10 @@ class QualityModel:
         if len(grades) < 2:
             return cls(grades, np.empty(0), np.empty(0, int), np.empty(0))
         matrix, buckets = matrix.compact(min_rows=3)
+        scales = _log_count_ratios(matrix, ranks, is_word=buckets < WORD_BUCKETS)
+        matrix = matrix.scale_columns(scales)
         weights, thresholds = _fit_cumulative_logit(matrix, ranks, l1, l2)
-        return cls(grades, thresholds, buckets[weights != 0], weights[weights != 0])
+        return cls(grades, thresholds, buckets[weights != 0], (weights * scales)[weights != 0])
 
     def score(self, text: Column | str, min_grade: int, min_probability: float = 0.5) -> Column:
         """A struct of expected_grade, tail_probability (of ``min_grade`` or better) and keep.
@@ -101,15 +108,17 @@ class QualityModel:
 
 
 def _features(words: Words) -> SparseRows:
-    """Which words occur, the share of each word shape, and the share of repeated word pairs."""
+    """Which words and stems occur, and the shares of each word shape and of repeated word pairs."""
     vocabulary, n_texts = words.vocabulary, len(words.lengths)
     per_word = SHARE_SCALE / np.maximum(words.lengths, 1)
 
     bare = pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation))
-    hashes = hash_strings(bare)[words.codes]
-    word_rows, word_buckets, _ = words.tally(hashes % WORD_BUCKETS)
+    stems = [pc.utf8_slice_codeunits(bare, 0, n_chars) for n_chars in STEM_CHARS]
+    forms = np.stack([hash_strings(form) for form in (bare, *stems)])
+    word_rows, word_buckets, _ = words.tally((forms % WORD_BUCKETS)[:, words.codes])
     shape_rows, shapes, n_shaped = words.tally((_shapes(vocabulary) % SHAPE_BUCKETS)[words.codes])
 
+    hashes = forms[0, words.codes]
     previous = np.roll(hashes, 1)
     previous[words.offsets[:-1][words.lengths > 0]] = 0
     pair_rows, _, n_pairs = words.tally(chain_hashes(previous, hashes) >> np.uint64(32))
@@ -143,6 +152,20 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
     return struct_array(buckets=buckets, values=list_array(offsets, matrix.values[order]))
 
 
+def _log_count_ratios(matrix: SparseRows, ranks: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+    """How unevenly each word falls on the two sides of a threshold; 1 for the other features.
+
+    The ratios are averaged over the thresholds, of which the more balanced ones count more.
+    """
+    ratios, balances = [], []
+    for rank in range(ranks.max()):
+        below, above = (matrix.transposed_times(side) for side in (ranks <= rank, ranks > rank))
+        share = (below[is_word].sum() + 1) / ((below + above)[is_word].sum() + 2)
+        ratios.append(np.log((below / share + PRIOR_COUNT) / (above / (1 - share) + PRIOR_COUNT)))
+        balances.append(share * (1 - share))
+    return np.where(is_word, np.abs(np.dot(balances, ratios)) / sum(balances), 1.0)
+
+
 def _fit_cumulative_logit(
     matrix: SparseRows, ranks: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, np.ndarray]:

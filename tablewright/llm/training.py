@@ -3,7 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +94,9 @@ class SparseRows:
         shape = (int(chosen.sum()), self.shape[1])
         return SparseRows(rows, self.columns[kept], self.values[kept], shape)
 
+    def scale_columns(self, scales: np.ndarray) -> "SparseRows":
+        return replace(self, values=self.values * scales.astype(self.values.dtype)[self.columns])
+
     def compact(self, min_rows: int = 1) -> tuple["SparseRows", np.ndarray]:
         """Only the columns that ``min_rows`` rows use, and which columns those are."""
         used = np.bincount(self.columns, minlength=self.shape[1]) >= min_rows

@@ -36,7 +36,10 @@ class Words:
         return np.diff(self.offsets)
 
     def tally(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count one 32-bit value per word by text. Returns (text, value, count), sorted."""
+        """Count 32-bit values by text. Returns (text, value, count), sorted.
+
+        ``values`` has one value per word, or several such rows.
+        """
         keys = owners_of(self.offsets) << 32 | values.astype(np.int64)
         keys, counts = np.unique(keys, return_counts=True)
         return keys >> 32, keys & 0xFFFFFFFF, counts

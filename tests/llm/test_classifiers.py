@@ -51,6 +51,25 @@ def test_ordinal_regression_recovers_held_out_grades(rated, documents, awkward_r
     assert all(1 <= row.expected_grade <= 5 for row in odd)
 
 
+def test_a_rating_carries_over_to_unseen_forms_of_a_word(frame):
+    """Every fifth text is rated low and holds its own inflection of one made-up stem."""
+    rng, rows = random.Random(0), []
+    for doc_id in range(500):
+        is_good = doc_id % 5 > 0
+        words = [*random_words(rng, 20, 30), f"{'mellow' if is_good else 'grumble'}{doc_id}"]
+        rows.append((doc_id, " ".join(words), int(is_good)))
+    docs = frame(rows, "doc_id long, text string, grade int")
+    keep = QualityModel.fit(docs, docs.where("doc_id >= 100")).score("text", 1)["keep"]
+    held_out = docs.where("doc_id < 100")
+    assert_same_rows(held_out.select("doc_id", keep.cast("int")), held_out.drop("text"))
+
+
+def test_texts_that_share_no_feature_get_the_overall_shares_of_the_grades(frame):
+    docs = frame([(1, " ", 0), (2, "words", 1)], "doc_id long, text string, grade int")
+    scores = QualityModel.fit(docs, docs).score("text", 1)
+    assert_same_rows(docs.select("doc_id", scores["tail_probability"]), [(1, 0.0), (2, 0.5)])
+
+
 @pytest.mark.parametrize(
     ("ratings", "expected"),
     [([], (None, 1.0, True)), ([(1, 0), (1, 0), (1, None), (None, 2), (7, 2)], (0.0, 0.0, False))],
