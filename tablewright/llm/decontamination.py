@@ -87,8 +87,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` hits no word."""
-    hits = _hits(docs, benchmark, window, BROADCAST_ROWS)
-    gone = lookup_side(store(hits.select(*_ROW)))
+    gone = lookup_side(_hits(docs, benchmark, window, BROADCAST_ROWS).select(*_ROW))
     same_row = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.xxhash64("text") == gone["version"])
     return docs.join(gone, same_row, "left_anti")
 
