@@ -7,7 +7,8 @@ points pair up. Only the node pairs in between are opened.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import Self
 
 import numpy as np
 
@@ -15,7 +16,9 @@ from tablewright.llm.arrays import offsets_of, ranges
 
 # Distances that come from dot products are exact to about 1e-8. Bounds keep this much in hand.
 ROUNDING = 1e-6
-STRIP_ROWS = 256
+STRIP_ROWS = 128
+# In many dimensions, balls wider than this are seldom far enough apart to be worth comparing.
+WIDE_RADIUS = 0.25
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -46,6 +49,20 @@ class CoverTree:
         self.first_children, self.n_children = np.array(first_children), np.array(n_children)
         self.centres = self.order[self.starts]
 
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> Self:
+        """The tree whose ``vars`` these are."""
+        tree = cls.__new__(cls)
+        vars(tree).update(arrays)
+        return tree
+
+    def cover(self, max_radius: float) -> np.ndarray:
+        """The highest nodes of at most this radius, in tree order. They hold each point once."""
+        nodes = np.zeros(1, int)
+        while (is_wide := self.radii[nodes] > max_radius).any():
+            nodes = np.concatenate((nodes[~is_wide], self.children(nodes[is_wide])))
+        return nodes[np.argsort(self.starts[nodes])]
+
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_children[nodes], self.n_children[nodes])
 
@@ -86,15 +103,14 @@ def linked_nodes(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Node pairs that together hold each pair of points of at least ``min_cosine`` exactly once.
 
-    A node is compared with all its remaining partners in one matrix product.
+    Wide nodes are opened all at once. Any other is compared with all its remaining partners in one
+    matrix product.
     """
     limit = chord(min_cosine)
-    pending = [(np.zeros(1, int), np.zeros(1, int))]
+    pending = [(left.cover(WIDE_RADIUS), right.cover(WIDE_RADIUS))]
     while pending:
-        nodes, partners = pending.pop()
-        partner_centres = right.points[right.centres[partners]]
-        for strip in _strips(nodes):
-            cosines = left.points[left.centres[strip]] @ partner_centres.T
+        for strip, partners in _within_reach(left, right, *pending.pop(), limit):
+            cosines = left.points[left.centres[strip]] @ right.points[right.centres[partners]].T
             distances, radii = chord(cosines), left.radii[strip, None] + right.radii[partners]
             whole = np.where(radii > 0, distances + radii <= limit, cosines >= min_cosine)
             rows, columns = np.nonzero(whole)
@@ -111,5 +127,29 @@ def linked_nodes(
                 pending.append((leaves[undecided[:, column]], right.children(partners[[column]])))
 
 
+def _within_reach(
+    left: CoverTree, right: CoverTree, nodes: np.ndarray, partners: np.ndarray, limit: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strips of the nodes with their partners, less those that are clearly too far from all.
+
+    Centres are within ``reach + radius`` if ``cosine + (reach + radius)**2 / 2 >= 1``, which is one
+    dot product. It is taken in single precision, with a margin beyond its worst rounding error.
+    """
+    if min(len(nodes), len(partners)) < STRIP_ROWS:
+        yield from ((strip, partners) for strip in _strips(nodes))
+        return
+    reach, radii = limit + left.radii[nodes], right.radii[partners]
+    ours = (left.points[left.centres[nodes]], reach**2 / 2, reach, np.ones(len(nodes)))
+    theirs = (right.points[right.centres[partners]], np.ones(len(partners)), radii, radii**2 / 2)
+    ours, theirs = (np.column_stack(side).astype(np.float32) for side in (ours, theirs))
+    largest = 1 + (reach.max() + radii.max()) ** 2 / 2
+    least = 1 - 4 * ours.shape[1] * largest * np.finfo(np.float32).eps
+    for strip, terms in zip(_strips(nodes), _strips(ours)):
+        closeness = terms @ theirs.T
+        is_near = closeness.max(axis=1) >= least
+        if is_near.any():
+            yield strip[is_near], partners[closeness[is_near].max(axis=0) >= least]
+
+
 def _strips(values: np.ndarray) -> Iterator[np.ndarray]:
     return (values[start : start + STRIP_ROWS] for start in range(0, len(values), STRIP_ROWS))

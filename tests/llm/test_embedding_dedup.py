@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tablewright.llm import cover_tree
 from tablewright.llm.cover_tree import CoverTree, linked_nodes
 from tablewright.llm.embedding_dedup import dedup_embeddings
 from tests.comparing import assert_same_rows
@@ -60,6 +61,22 @@ def test_links_and_components_equal_those_of_all_pairs(frame, cell_points):
     assert_same_rows(dedup_embeddings(table, 0.93, cell_points), expected)
 
 
+def test_scattered_vectors_are_ruled_out_in_bulk_and_borderline_pairs_are_exact(monkeypatch):
+    rng = np.random.default_rng(2)
+    a, aside = np.linalg.qr(rng.normal(size=(3_000, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.93 + np.resize([1e-12, -1e-12], (3_000, 1))
+    left, right = CoverTree(a), CoverTree(a * cosines + aside * np.sqrt(1 - cosines**2))
+    measured, chord = [], cover_tree.chord
+    monkeypatch.setattr(cover_tree, "chord", lambda c: measured.append(np.size(c)) or chord(c))
+    pairs = [
+        pair
+        for ours, theirs in linked_nodes(left, right, 0.93)
+        for pair in zip(left.members(ours), right.members(theirs))
+    ]
+    assert sorted(pairs) == [(no, no) for no in range(0, 3_000, 2)]
+    assert sum(measured) < 3_000**2 / 10
+
+
 def test_a_tight_cluster_is_settled_whole_while_other_cells_are_still_split(frame):
     cluster = [[-1.0, 1e-4 * number] for number in range(100)]
     arc = [[math.cos(angle), math.sin(angle)] for angle in np.arange(-50, 50) * 0.02]
