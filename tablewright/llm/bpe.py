@@ -23,8 +23,9 @@ from tablewright.llm.shuffles import store
 from tablewright.llm.text import text_or_empty
 from tablewright.llm.transducer import Transducer, compile_transducer
 from tablewright.llm.words import Words
-from tablewright.llm.workers import batch_column, map_batches, share_file
+from tablewright.llm.workers import batch_column, map_batches
 from tablewright.sources.scratch import release
+from tablewright.sources.shipping import share_file
 
 LEXICON_WORDS = 2**18
 SHORT_WORD_BYTES = 64

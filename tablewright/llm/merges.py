@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import list_array, offsets_of
-from tablewright.llm.workers import share_file
+from tablewright.sources.shipping import share_file
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _GONE = -1

@@ -1,13 +1,7 @@
-"""What Python tasks need: this package, shared files, and batches of bounded size."""
+"""What Python tasks need: this package, and batches of bounded size."""
 
-import hashlib
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache
-from importlib import resources
-from importlib.resources.abc import Traversable
-from threading import Lock
+from functools import lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import set_defaults
-from tablewright.sources.filesystem import Location
-from tablewright.sources.scratch import shared_folder
+from tablewright.sources.shipping import share_package
 
 T = TypeVar("T")
 
@@ -24,28 +17,10 @@ BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 LONG_WORD = 64
 LONG_WORD_BUDGET = 2**24
 
-_SHARED_FILES: set[str] = set()
-_SHARING = Lock()
-
-
-def share_file(spark: SparkSession, content: bytes, suffix: str) -> str:
-    """Give every executor, also future ones, a file. Returns its name for ``SparkFiles.get``."""
-    context = spark.sparkContext
-    name = f"{context.applicationId}-{hashlib.sha256(content).hexdigest()[:24]}{suffix}"
-    with _SHARING:
-        if name not in _SHARED_FILES:
-            location = Location(spark, f"{shared_folder(spark)}/tablewright/{name}")
-            location.write(content)
-            location.remove_on_exit()
-            add = context.addPyFile if suffix == ".zip" else context.addFile
-            add(location.uri)
-            _SHARED_FILES.add(name)
-    return name
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable in tasks, and size their batches unless the session does."""
-    share_file(spark, _package_archive(), ".zip")
+    share_package(spark)
     set_defaults(spark, BATCH_SETTINGS)
 
 
@@ -86,20 +61,3 @@ def memoized(function: Callable[[str], T], max_words: int) -> Callable[[str], T]
         return function(word)
 
     return lookup
-
-
-@cache
-def _package_archive() -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for path, source in _sources(resources.files("tablewright"), "tablewright"):
-            archive.writestr(path, source)
-    return buffer.getvalue()
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()

@@ -22,7 +22,7 @@ from tablewright.ml.base import PREDICTION
 from tablewright.ml.cross_products import cross_products
 from tablewright.ml.linear import LeastSquares, weighted_sum
 from tablewright.ml.resampling import Resampling, Subset
-from tablewright.ml.trees import RandomForest, concurrent_fits, shared_layout
+from tablewright.ml.trees import RandomForest, concurrent_fits, predict_by_cell, shared_layout
 from tablewright.operators.columns import ROW_NO, select_columns
 from tablewright.session import concurrently, small_table, union_all
 
@@ -75,7 +75,7 @@ def fit_if_possible(estimator: Estimator, rows: DataFrame) -> Transformer | None
 
 def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction``, which is null if there is no model."""
-    return model.transform(rows) if model else rows.withColumn(PREDICTION, double(None))
+    return predict_by_cell(model, rows) if model else rows.withColumn(PREDICTION, double(None))
 
 
 def rows_for(

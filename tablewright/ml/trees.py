@@ -1,10 +1,10 @@
-"""Regression trees, random forests and gradient boosting, grown by MLlib.
+"""Regression trees, random forests and gradient boosting, as MLlib models.
 
 Each model has one method at every size. MLlib makes a pass over its examples for every level of
 every tree in turn, and only ever looks at the bin that a feature falls in. So for a single tree and
 for boosting, the rows of each combination of bins are merged into one example with their count and
 mean target. Under squared loss that gives the same trees, and the passes do not grow with the
-table. A forest resamples single rows, so its examples are the rows themselves.
+table. A forest resamples single rows first, and merges what each tree drew; see ``forest``.
 
 The examples are laid out by nothing but their content. MLlib samples by partition and position, so
 this is what makes a fit repeatable, also when a lost partition is computed again.
@@ -15,28 +15,36 @@ from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import DataError, NoRowsError
 from tablewright.functions.names import quoted
 from tablewright.functions.numeric import number
-from tablewright.ml.base import Regressor, param
+from tablewright.ml.base import PREDICTION, Regressor, param
+from tablewright.ml.forest import Forest
+from tablewright.ml.forest_model import forest_model
 from tablewright.ml.tree_stages import VECTOR, CompletePrediction, FeatureVector, all_present
 from tablewright.operators.columns import ROW_NO, numeric_columns
 from tablewright.operators.quantiles import Quantiles, quantiles
-from tablewright.session import heap_size, task_memory
+from tablewright.session import heap_size
 from tablewright.sources.scratch import enable_checkpoints, temporary_tables
 
-# Marks rows that are in a repeatable order already.
+# Marks rows that are cached in the order of their features already.
 LAID_OUT = "_laid_out"
 
 # Partitions grow from the first size to the second as the training set grows.
 _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 6_000, 250_000
 # One tree at a time is less work per example than a forest, so its partitions start larger.
 _SMALL_PARTITION_CELLS = 25_000
+# The partitions of rows whose merged draws make up one task.
+_MERGED_PARTITIONS = 4
+# The most combinations of bins whose predictions are broadcast.
+_LOOKUP_CELLS = 1_000_000
+# The most levels that an MLlib model can hold.
+_DEEPEST = 30
 # The heap that one forest needs while it is grown and scored.
 _FIT_BYTES = 2**30
 
@@ -59,7 +67,7 @@ def concurrent_fits(rows: DataFrame) -> int:
 
 @contextmanager
 def shared_layout(rows: DataFrame, features: Sequence[str], target: str) -> Iterator[DataFrame]:
-    """Lay the rows out once, for all forests that learn from filters of them."""
+    """Lay the rows out once, for all forests that learn from and are scored on filters of them."""
     if LAID_OUT in rows.columns:
         yield rows
         return
@@ -71,6 +79,33 @@ def shared_layout(rows: DataFrame, features: Sequence[str], target: str) -> Iter
         placed.unpersist()
 
 
+def predict_by_cell(model: Transformer, rows: DataFrame) -> DataFrame:
+    """``model.transform(rows)``, but a forest is walked once per combination of bins, not per row.
+
+    The rows are read more than once, so they should be stored. Other models, and rows that fill
+    too many combinations to broadcast, are predicted row by row.
+    """
+    stages = getattr(model, "stages", [])
+    if list(map(type, stages)) != [FeatureVector, RandomForestRegressionModel, CompletePrediction]:
+        return model.transform(rows)
+    vector, forest, complete = stages
+    # A feature without edges is a flag.
+    sizes = [len(vector.get("edges").get(name, [1])) + 1 for name in vector.get("inputCols")]
+    if math.prod(sizes) >= 2**63:
+        return model.transform(rows)
+    strides = [math.prod(sizes[:no]) for no in range(len(sizes))]
+    number_of_cell = " + ".join(f"bigint({VECTOR}[{no}]) * {s}L" for no, s in enumerate(strides))
+    placed = vector.with_values(rows).withColumn("_cell", F.expr(number_of_cell)).drop(VECTOR)
+    cells = placed.select("_cell").distinct()
+    if math.prod(sizes) > _LOOKUP_CELLS and cells.count() > _LOOKUP_CELLS:
+        return model.transform(rows)
+    bins = [F.expr(f"double(_cell DIV {s}L % {size})") for s, size in zip(strides, sizes)]
+    cells = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_cell")
+    cells = cells.sortWithinPartitions("_cell").withColumn(VECTOR, F.array(*bins))
+    lookup = forest.transform(vector.as_vector(cells)).select("_cell", PREDICTION)
+    return complete.transform(placed.join(F.broadcast(lookup), "_cell", "left").drop("_cell"))
+
+
 class TreeRegressor(Regressor):
     """A squared-error learner that tries every feature at every split."""
 
@@ -79,10 +114,6 @@ class TreeRegressor(Regressor):
     seed = param("seed", "seed of all sampling")
     defaults = {"maxDepth": 10, "maxBins": 32, "seed": 42}
 
-    @abstractmethod
-    def _learner(self, spark: SparkSession) -> Estimator:
-        """The MLlib estimator, with the settings that are particular to it."""
-
     @abstractmethod
     def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
         """Learn from rows that have all their values."""
@@ -91,6 +122,25 @@ class TreeRegressor(Regressor):
         features, target = list(self.get("inputCols")), self.get("labelCol")
         return self._fit_complete(dataset.where(all_present([*features, target])), features, target)
 
+    def _bins_and_center(
+        self, rows: DataFrame, features: list[str], binned: list[str], target: str
+    ) -> tuple[FeatureVector, float, int]:
+        """The vector with the bins of some features, the target's center, and the row count."""
+        n_bins = self.get("maxBins")
+        levels = [step / (n_bins - 1) for step in range(n_bins)]
+        spreads = quantiles(rows, [*binned, target], levels, exact=False)
+        center = _center(spreads[target].values[0], spreads[target].values[-1])
+        edges = {name: _bin_edges(spreads[name]) for name in binned}
+        return FeatureVector(inputCols=features, edges=edges), center, spreads[target].n_values
+
+
+class _MergingRegressor(TreeRegressor):
+    """Learns from one example per combination of bins, with its rows' mean target and count."""
+
+    @abstractmethod
+    def _learner(self, spark: SparkSession) -> Estimator:
+        """The MLlib estimator, with the settings that are particular to it."""
+
     def _grow(self, examples: DataFrame, vector: FeatureVector, center: float) -> PipelineModel:
         """Learn from examples with a vector, a ``_weight``, and a ``_label`` less the center."""
         learner = self._learner(examples.sparkSession).setParams(
@@ -104,18 +154,10 @@ class TreeRegressor(Regressor):
         complete = CompletePrediction(inputCols=vector.get("inputCols"), center=center)
         return PipelineModel([vector, learner.fit(examples), complete])
 
-
-class _MergingRegressor(TreeRegressor):
-    """Learns from one example per combination of bins, with its rows' mean target and count."""
-
     def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
-        n_bins, numeric = self.get("maxBins"), set(numeric_columns(rows))
+        numeric = set(numeric_columns(rows))
         binned = [name for name in features if name in numeric]
-        levels = [step / (n_bins - 1) for step in range(n_bins)]
-        spreads = quantiles(rows, [*binned, target], levels, exact=False)
-        center = _center(spreads[target].values[0], spreads[target].values[-1])
-        edges = {name: _bin_edges(spreads[name]) for name in binned}
-        vector = FeatureVector(inputCols=features, edges=edges)
+        vector, center, _ = self._bins_and_center(rows, features, binned, target)
 
         merged = vector.with_values(rows).groupBy(VECTOR)
         merged = merged.agg(
@@ -131,7 +173,7 @@ class _MergingRegressor(TreeRegressor):
 def _center(lowest: float | None, highest: float | None) -> float:
     """A target in the middle of their range, to measure the others from.
 
-    On a handful of rows, MLlib's resample can come out empty, and its tree then predicts 0. The
+    On a handful of rows, a resample can come out empty, and its tree then predicts 0. The
     center is a whole number where possible, which keeps the sums of whole targets exact.
     """
     if lowest is None:
@@ -154,8 +196,8 @@ def _identity(rows: DataFrame, features: Sequence[str], target: str) -> list[str
 def _laid_out(examples: DataFrame, n_partitions: int, identity: Sequence[str]) -> DataFrame:
     """Place and order the examples by the columns that tell them apart.
 
-    With the features first, neighbouring examples reach the same nodes, whose statistics then stay
-    in the processor's cache.
+    With the features first, neighbouring examples reach the same nodes, which then stay in the
+    processor's cache.
     """
     return examples.repartition(n_partitions, *identity).sortWithinPartitions(*identity)
 
@@ -176,25 +218,26 @@ class RandomForest(TreeRegressor):
     defaults = {"numTrees": 100}
 
     def _fit_complete(self, rows: DataFrame, features: list[str], target: str) -> PipelineModel:
-        label = number(target)
-        [(n_rows, *extent)] = rows.agg(F.count("*"), F.min(label), F.max(label)).collect()
-        center, vector = _center(*extent), FeatureVector(inputCols=features)
-        if LAID_OUT not in rows.columns:
-            rows = _laid_out(rows, _partitions(n_rows), _identity(rows, features, target))
-        examples = rows.withColumns({"_label": label - center, "_weight": F.lit(1.0)})
-        return self._grow(vector.transform(examples), vector, center)
-
-    def _learner(self, spark: SparkSession) -> Estimator:
-        # Each task holds the split statistics of as many nodes as this allows, so more memory
-        # means fewer passes. It has no effect on the trees.
-        statistics_mb = min(max(task_memory(spark) // 4 // 2**20, 8), 256)
-        return RandomForestRegressor(
-            numTrees=self.get("numTrees"),
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            maxMemoryInMB=statistics_mb,
+        if not 0 <= self.get("maxDepth") <= _DEEPEST or self.get("numTrees") < 1:
+            raise ValueError(f"A forest needs a tree or more, of a depth from 0 to {_DEEPEST}")
+        flags = {name for name, kind in rows.dtypes if kind == "boolean"}
+        binned = [name for name in features if name not in flags]
+        vector, center, n_rows = self._bins_and_center(rows, features, binned, target)
+        forest = Forest(
+            n_trees=self.get("numTrees"),
+            max_depth=self.get("maxDepth"),
+            n_features=len(features),
+            n_bins=self.get("maxBins"),
+            seed=self.get("seed"),
         )
+        examples = vector.with_values(rows).select(
+            F.col(VECTOR).cast("array<int>").alias("bins"), (number(target) - center).alias("label")
+        )
+        blocks = forest.resample(examples, n_rows, _partitions(n_rows, _SMALL_PARTITION_CELLS))
+        with temporary_tables() as store:
+            nodes = forest.grow(blocks, math.ceil(_partitions(n_rows) / _MERGED_PARTITIONS), store)
+            model = forest_model(forest, nodes)
+        return PipelineModel([vector, model, CompletePrediction(inputCols=features, center=center)])
 
 
 class GradientBoosting(_MergingRegressor):

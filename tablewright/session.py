@@ -47,13 +47,6 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
-def task_memory(spark: SparkSession) -> int:
-    """The bytes that Spark manages for one task, averaged over the cluster."""
-    context = spark.sparkContext
-    executors = context._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(each.totalOnHeapStorageMemory() for each in executors) // context.defaultParallelism
-
-
 def heap_size(spark: SparkSession) -> int:
     """The bytes that the JVM which plans the jobs and holds the models may use."""
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -5,18 +5,20 @@ from collections import Counter
 from functools import partial
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from tablewright.errors import NoRowsError
-from tablewright.ml import trees
+from tablewright.ml import forest, trees
 from tablewright.ml.evaluation import Problem
 from tablewright.ml.selection import compare_models
-from tablewright.ml.tree_stages import VECTOR
+from tablewright.ml.tree_stages import VECTOR, FeatureVector
 from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest
 from tablewright.queries import regression
 from tablewright.session import concurrently
+from tablewright.sources.scratch import temporary_tables
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table
 
@@ -132,6 +134,45 @@ def test_a_large_forest_resamples_single_rows(spark, output):
     assert drawn == pytest.approx([n_rows] * 4, abs=5 * math.sqrt(n_rows)) and len(set(drawn)) == 4
 
 
+def test_a_forest_passes_over_cells_and_not_over_rows(crowded, monkeypatch):
+    roots, build = [], trees.forest_model
+
+    def recording(shape, nodes):
+        roots.extend(nodes.where("node = 1").collect())
+        return build(shape, nodes)
+
+    monkeypatch.setattr(trees, "forest_model", recording)
+    monkeypatch.setattr(forest, "CELL_ROWS", 700)
+    RandomForest(**COLUMNS, numTrees=3, maxBins=8).fit(crowded)
+    assert [root.weight for root in roots] == pytest.approx([6_000] * 3, rel=0.06)
+    assert max(root.n_cells for root in roots) <= 8 * 8
+
+
+def test_a_forest_is_the_same_however_many_levels_are_split_across_tasks(crowded, monkeypatch):
+    expected = SMALL_MODELS[1].fit(crowded).transform(crowded)
+    monkeypatch.setattr(forest, "BRANCH_VALUES", 1)
+    assert_same_rows(SMALL_MODELS[1].fit(crowded).transform(crowded), expected)
+
+
+def test_a_tree_of_a_forest_is_the_one_that_mllib_grows_from_its_resample(crowded, frame):
+    shape = forest.Forest(n_trees=1, max_depth=4, n_features=2, n_bins=16, seed=1)
+    rows = crowded.selectExpr("array(int(a / 32), int(`b.c` * 7 + 7)) AS bins", "y * 1D AS label")
+    blocks, vector = shape.resample(rows, 6_000, 2), FeatureVector(inputCols=["a", "b"])
+    cells = np.frombuffer(b"".join(row.block for row in blocks.collect()), shape._cell)
+    drawn = [(*bins.tolist(), total / weight, weight) for bins, (weight, total, _) in cells]
+    drawn = vector.transform(frame(drawn, "a long, b long, label double, weight double"))
+    expected = DecisionTreeRegressor(featuresCol=VECTOR, weightCol="weight", maxDepth=4).fit(drawn)
+    with temporary_tables() as store:
+        grown = trees.forest_model(shape, shape.grow(blocks, 2, store))
+    assert_same_rows(grown.transform(drawn).drop(VECTOR), expected.transform(drawn).drop(VECTOR))
+
+
+def test_predicting_by_cell_equals_predicting_by_row(crowded):
+    rows = crowded.selectExpr("row_no", "nullif(a, 7) AS a", "`b.c` > 0 AS `b.c`", "y")
+    model = SMALL_MODELS[1].fit(rows)
+    assert_same_rows(trees.predict_by_cell(model, rows), model.transform(rows))
+
+
 def test_all_folds_of_a_forest_share_one_layout(examples, monkeypatch):
     layouts, lay_out = [], trees._laid_out
     monkeypatch.setattr(trees, "_laid_out", lambda *args: layouts.append(args) or lay_out(*args))
