@@ -46,7 +46,7 @@ _LOOKUP_CELLS = 1_000_000
 # The most levels that an MLlib model can hold.
 _DEEPEST = 30
 # The heap that one forest needs while it is grown and scored.
-_FIT_BYTES = 2**30
+_FIT_BYTES = 160 * 2**20
 
 
 def _partitions(n_rows: int, small_size: int = _SMALL_PARTITION_ROWS) -> int:
@@ -57,12 +57,11 @@ def _partitions(n_rows: int, small_size: int = _SMALL_PARTITION_ROWS) -> int:
 def concurrent_fits(rows: DataFrame) -> int:
     """How many models to fit to these rows at a time.
 
-    Enough to keep the cores busy, as far as the heap allows. Every fit caches its examples, so
-    fits that each fill the cluster run one after the other.
+    One per core, as far as the heap allows. Most steps of a fit work on merged rows, and so keep
+    few cores busy however large the table is.
     """
     spark = rows.sparkSession
-    to_keep_busy = 4 * spark.sparkContext.defaultParallelism // _partitions(rows.count())
-    return max(1, min(to_keep_busy, heap_size(spark) // _FIT_BYTES))
+    return max(1, min(spark.sparkContext.defaultParallelism, heap_size(spark) // _FIT_BYTES))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from tablewright.ml.selection import (
     standard_models,
     with_residuals,
 )
-from tablewright.ml.trees import LAID_OUT, concurrent_fits
+from tablewright.ml.trees import LAID_OUT
 from tablewright.operators.charts import scatter_points
 from tablewright.operators.columns import ROW_NO, require_columns
 from tablewright.operators.duplicates import drop_repeats
@@ -107,22 +107,17 @@ def _write_findings(
 def _compare_and_measure_curve(
     rows: DataFrame, models: Mapping[str, Estimator], settings: StudySettings
 ) -> tuple[Comparison, DataFrame]:
-    """The comparison and the learning curve, which each get half of the concurrent fits."""
-    slots = concurrent_fits(rows)
-    shared = {"folds": settings.folds, "parallelism": max(1, slots // 2)}
-    compare = partial(
-        compare_models,
+    """The comparison and then the learning curve, so that each has all the concurrent fits."""
+    comparison = compare_models(
         rows,
         settings.problem,
         models,
         test_share=settings.test_share,
+        folds=settings.folds,
         repeats=settings.repeats,
         seed=settings.seed,
         metric=settings.metric,
         places=settings.places,
-        **shared,
     )
-    curve_model = models[settings.curve_model]
-    measure_curve = partial(learning_curve, rows, settings.problem, curve_model, **shared)
-    comparison, curve = concurrently(rows.sparkSession, compare, measure_curve, limit=slots)
+    curve = learning_curve(rows, settings.problem, models[settings.curve_model], settings.folds)
     return comparison, curve

@@ -173,6 +173,12 @@ def test_predicting_by_cell_equals_predicting_by_row(crowded):
     assert_same_rows(trees.predict_by_cell(model, rows), model.transform(rows))
 
 
+def test_fits_run_side_by_side_on_a_small_heap_and_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(trees, "heap_size", lambda _: 750 * 2**20)
+    expected = min(4, spark.sparkContext.defaultParallelism)
+    assert trees.concurrent_fits(spark.range(10**8)) == expected
+
+
 def test_all_folds_of_a_forest_share_one_layout(examples, monkeypatch):
     layouts, lay_out = [], trees._laid_out
     monkeypatch.setattr(trees, "_laid_out", lambda *args: layouts.append(args) or lay_out(*args))
