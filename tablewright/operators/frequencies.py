@@ -99,7 +99,9 @@ def modes(df: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     if not names:
         return {}
     winner = F.min_by("value_text", F.struct(-F.col("n_rows"), "sort_key"))
-    # An aggregate of text sorts its input by the group, which is far quicker if that is a number.
-    column_no = F.array_position(F.lit(list(names)), F.col("column_name"))
-    found = dict(present_values(df, names).groupBy(column_no).agg(winner).collect())
-    return {name: found.get(number) for number, name in enumerate(names, start=1)}
+    # Alone, an aggregate of text sorts all distinct values of a task. Beside a set, Spark keeps
+    # just each column's leader in a hash table.
+    own_name = F.collect_set("column_name")[0]
+    leaders = present_values(df, names).groupBy("column_name").agg(own_name, winner)
+    found = {name: mode for _, name, mode in leaders.collect()}
+    return {name: found.get(name) for name in names}

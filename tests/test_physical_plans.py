@@ -98,3 +98,16 @@ def test_the_pass_that_cleans_and_trims_is_short_enough_to_compile(spark, small_
     kept = round_numbers(trim_outliers(clean_table(raw, keys), numeric_columns(raw, keys)))
     [size] = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(kept, "codegen"))
     assert int(size) <= COMPILED_METHOD_BYTES
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.clean_table,
+    ],
+)
+def test_modes_are_found_without_sorting_the_distinct_values(spark, odd_dir, query):
+    with recorded_plans(spark) as plans:
+        query(spark, odd_dir)
+    searches = [plan for plan in plans if "min_by(value_text" in plan]
+    assert searches and not any("Sort" in plan for plan in searches)
