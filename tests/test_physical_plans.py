@@ -104,6 +104,7 @@ def test_the_pass_that_cleans_and_trims_is_short_enough_to_compile(spark, small_
     "query",
     [
         cleaning.clean_table,
+        cleaning.impute_mode,
     ],
 )
 def test_modes_are_found_without_sorting_the_distinct_values(spark, odd_dir, query):
