@@ -14,7 +14,13 @@ from tablewright.ml.dummies import AutoEncoder
 from tablewright.ml.imputers import FillModel
 from tablewright.ml.linear import LeastSquares
 from tablewright.ml.selection import best_name, score_predictions
-from tablewright.ml.trees import DecisionTree, GradientBoosting, RandomForest, concurrent_fits
+from tablewright.ml.trees import (
+    DecisionTree,
+    GradientBoosting,
+    RandomForest,
+    concurrent_fits,
+    predict_by_cell,
+)
 from tablewright.operators.columns import (
     choose_key,
     keyed_by,
@@ -120,7 +126,7 @@ def _candidates(
 
 def _predict(rows: DataFrame, models: dict[str, Transformer], carried: list[str]) -> DataFrame:
     for name, model in models.items():
-        rows = model.transform(rows).withColumnRenamed(PREDICTION, f"{name}_{PREDICTION}")
+        rows = predict_by_cell(model, rows).withColumnRenamed(PREDICTION, f"{name}_{PREDICTION}")
     return select_columns(rows, [*carried, *[f"{name}_{PREDICTION}" for name in models]])
 
 

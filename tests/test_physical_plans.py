@@ -1,13 +1,16 @@
 """What small tables cannot show: how much a plan reads and shuffles, and whether it compiles."""
 
 import re
+from functools import partial
 
 import pytest
 
+from tablewright.ml.trees import GradientBoosting
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.outliers import iqr_outliers, trim_outliers, within_fences, z_outliers
 from tablewright.operators.quantiles import Quartiles
 from tablewright.operators.tidy import round_numbers
+from tablewright.plans import model_selection
 from tablewright.plans.cleaning import clean_table
 from tablewright.queries import (
     cleaning,
@@ -115,3 +118,11 @@ def test_modes_are_found_without_sorting_the_distinct_values(spark, odd_dir, que
         query(spark, odd_dir)
     searches = [plan for plan in plans if "min_by(value_text" in plan]
     assert searches and not any("Sort" in plan for plan in searches)
+
+
+def test_model_selection_walks_the_forest_once_per_cell(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(model_selection, "GradientBoosting", partial(GradientBoosting, stages=2))
+    with recorded_plans(spark) as plans:
+        regression.select_price_model(spark, odd_dir)
+    predicting = next(plan for plan in plans if "AS forest_prediction" in plan)
+    assert "BroadcastHashJoin [_cell" in predicting
