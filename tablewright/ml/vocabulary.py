@@ -21,6 +21,7 @@ from tablewright.operators.frequencies import (
     sort_order,
 )
 from tablewright.operators.ranking import with_position
+from tablewright.task_sizes import bounded_tasks
 
 # A column's vocabulary is broadcast up to this measured size, and joined by a shuffle beyond it.
 BROADCAST_BYTES = 32 * 2**20
@@ -130,7 +131,8 @@ class _VocabularyEstimator(ColumnEstimator):
         names = self._columns(dataset, text_columns)
         counts = (count_values if self.get("nullIsValue") else present_values)(dataset, names)
         order = [F.col("value_text").isNull(), *sort_order(counts)]
-        table = with_position(counts, order, "code", within="column_name").drop("sort_key")
+        with bounded_tasks(select_columns(dataset, names)):
+            table = with_position(counts, order, "code", within="column_name").drop("sort_key")
 
         measured = {name: figures for name, *figures in _measure(table, names).collect()}
         columns = {}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
 from tablewright.operators.columns import ROW_NO, data_columns, nan_to_null, select_columns
+from tablewright.sources.scratch import Store, materialize
+from tablewright.task_sizes import bounded_tasks
 
 N_COPIES = "n_copies"
 
@@ -25,6 +27,12 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     return count_copies(df).drop(N_COPIES)
 
 
+def store_distinct(df: DataFrame, store: Store = materialize) -> DataFrame:
+    """``drop_repeats`` in tasks of bounded size, and store the rows for repeated passes."""
+    with bounded_tasks(df):
+        return store(drop_repeats(df))
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows, and how many of them repeat an earlier one."""
     return count_copies(df).agg(

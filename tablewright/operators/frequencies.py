@@ -9,6 +9,7 @@ from tablewright.functions.names import quoted
 from tablewright.operators.columns import nan_to_null, select_columns
 from tablewright.operators.ranking import with_position
 from tablewright.session import small_table
+from tablewright.task_sizes import bounded_tasks
 
 
 def count_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -66,7 +67,8 @@ def ranked_value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``value_counts`` with a ``value_rank`` from 1 in each column; ties go by ``value_text``."""
     counts = present_values(df, names).drop("sort_key")
     order = [F.desc("n_rows"), F.asc("value_text")]
-    ranked = with_position(counts, order, "value_rank", within="column_name")
+    with bounded_tasks(select_columns(df, names)):
+        ranked = with_position(counts, order, "value_rank", within="column_name")
     return ranked.select(*counts.columns, (F.col("value_rank") + 1).alias("value_rank"))
 
 
@@ -103,5 +105,6 @@ def modes(df: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     # just each column's leader in a hash table.
     own_name = F.collect_set("column_name")[0]
     leaders = present_values(df, names).groupBy("column_name").agg(own_name, winner)
-    found = {name: mode for _, name, mode in leaders.collect()}
+    with bounded_tasks(select_columns(df, names)):
+        found = {name: mode for _, name, mode in leaders.collect()}
     return {name: found.get(name) for name in names}

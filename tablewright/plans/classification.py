@@ -23,6 +23,7 @@ from tablewright.plans.exports import train_test_files
 from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize
+from tablewright.task_sizes import bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ def prepare_classification(
     derived = with_is_alone(with_family_size(drop_repeats(raw), *settings.relatives))
     derived = with_title(derived, settings.name)
     # The only shuffle of whole rows. The long texts are gone before the result is stored.
-    rows = materialize(drop_columns(derived, [settings.name, *settings.dropped]))
+    with bounded_tasks(raw):
+        rows = materialize(drop_columns(derived, [settings.name, *settings.dropped]))
 
     prepared, _ = concurrently(
         output.spark,

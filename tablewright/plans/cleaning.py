@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from tablewright.ml.imputers import TableImputer
 from tablewright.ml.transforms import TextNormalizer
 from tablewright.operators.columns import numeric_columns
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.operators.tidy import keep_non_negative
-from tablewright.sources.scratch import materialize
 
 
 def fill_and_tidy(keys: Collection[str] = ()) -> Pipeline:
@@ -26,6 +25,6 @@ def clean_table(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     spelling are not repeats. Key columns are left as they are. A column without any value is an
     error.
     """
-    rows = materialize(drop_repeats(df))
+    rows = store_distinct(df)
     tidied = fill_and_tidy(keys).fit(rows).transform(rows)
     return keep_non_negative(tidied, numeric_columns(tidied, keys))

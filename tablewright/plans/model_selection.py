@@ -28,7 +28,7 @@ from tablewright.operators.columns import (
     require_columns,
     select_columns,
 )
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.operators.outliers import trim_outliers
 from tablewright.operators.splits import (
     SEED,
@@ -73,7 +73,7 @@ def select_model(
     require_columns(raw, [target])
     key = choose_key(raw, settings.key, target)
     with temporary_tables() as store:
-        distinct = store(drop_repeats(keyed_by(raw, key).where(number(target).isNotNull())))
+        distinct = store_distinct(keyed_by(raw, key).where(number(target).isNotNull()), store)
         cleaner, numbers = _fit_cleaner(distinct, key, target), numeric_columns(distinct, [key])
         valid = keep_non_negative(cleaner.transform(distinct), numbers)
         kept = store(trim_outliers(valid, numbers))

@@ -20,7 +20,7 @@ from tablewright.ml.selection import (
 from tablewright.ml.trees import LAID_OUT
 from tablewright.operators.charts import scatter_points
 from tablewright.operators.columns import ROW_NO, require_columns
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.operators.profile import missing_counts
 from tablewright.operators.splits import FOLDS, REPEATS, SEED, SPLIT, TEST, TEST_SHARE
 from tablewright.operators.statistics import correlation_matrix
@@ -71,7 +71,7 @@ def run_study(
     require_columns(raw, problem.columns)
     models = models or standard_models(problem, settings.seed)
     with temporary_tables() as store:
-        distinct = store(drop_repeats(raw))
+        distinct = store_distinct(raw, store)
         with rows_for(models, problem.complete_rows(distinct), problem) as rows:
             comparison, curve = _compare_and_measure_curve(rows, models, settings)
             if comparison.best_model is None:

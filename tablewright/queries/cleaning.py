@@ -20,6 +20,7 @@ from tablewright.queries.tables import (
 )
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.scratch import materialize, released
+from tablewright.task_sizes import bounded_tasks
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,9 @@ def approx_outlier_trim(
 
 def clean_trim_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the housing numbers are distributed once they are cleaned and their outliers trimmed."""
-    distinct = drop_repeats(load(spark, data_dir, HOUSING)).select(*HOUSING_NUMBERS)
-    with released(materialize(distinct)) as homes:
+    housing = load(spark, data_dir, HOUSING)
+    with bounded_tasks(housing):
+        distinct = materialize(drop_repeats(housing).select(*HOUSING_NUMBERS))
+    with released(distinct) as homes:
         valid = tidy.keep_non_negative(MedianImputer().fit(homes).transform(homes), HOUSING_NUMBERS)
         return describe(outliers.trim_outliers(valid, HOUSING_NUMBERS), HOUSING_NUMBERS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.plans.csv_loading import load_and_clean_csv, load_csv
 from tablewright.plans.deliveries import add_delivery
 from tablewright.plans.exports import export_train_test
@@ -21,7 +21,7 @@ from tablewright.session import concurrently, union_all
 from tablewright.sources import csv_records
 from tablewright.sources.csv_lines import lines_of_texts
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.scratch import materialize, released
+from tablewright.sources.scratch import released
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def feature_target_export(
     output = OutputFolder.at(spark, output_dir, "feature_target_export")
 
     def export_passengers() -> DataFrame:
-        with released(materialize(drop_repeats(load(spark, data_dir, PASSENGERS)))) as passengers:
+        with released(store_distinct(load(spark, data_dir, PASSENGERS))) as passengers:
             return export_train_test(passengers, "passengers", output)
 
     def export_housing() -> DataFrame:

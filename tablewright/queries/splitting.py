@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import splits
 from tablewright.operators.columns import ROW_NO
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.operators.splits import SPLIT, TEST, TRAIN, VALID_SHARE
 from tablewright.queries.tables import (
     HOUSING,
@@ -15,12 +15,11 @@ from tablewright.queries.tables import (
     distinct_passengers,
     load,
 )
-from tablewright.sources.scratch import materialize
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct study records, a random fifth of them marked 'test' and the rest 'train'."""
-    return splits.with_split(materialize(drop_repeats(load(spark, data_dir, STUDY))), ROW_NO)
+    return splits.with_split(store_distinct(load(spark, data_dir, STUDY)), ROW_NO)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.ml.evaluation import Problem
 from tablewright.operators.columns import ROW_NO, nan_to_null, select_columns
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import drop_repeats, store_distinct
 from tablewright.sources.inputs import BATCH_BYTES, read_stream
-from tablewright.sources.scratch import materialize
 
 PASSENGERS = "passenger_list"
 LATE_PASSENGERS = "late_passengers"
@@ -83,7 +82,7 @@ def distinct_passengers(spark: SparkSession, data_dir: str, names: Sequence[str]
     Rows with the same id are copies, so the other columns need not be read or compared.
     """
     chosen = select_columns(load(spark, data_dir, PASSENGERS), [PASSENGER_KEY, *names])
-    return materialize(drop_repeats(chosen))
+    return store_distinct(chosen)
 
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +92,4 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``usable_records``, stored for repeated passes."""
-    return materialize(usable_records(spark, data_dir))
+    return store_distinct(SCORE_PROBLEM.complete_rows(load(spark, data_dir, STUDY)))
