@@ -17,7 +17,7 @@ from tablewright.operators.columns import (
     keyed_by,
     numeric_columns,
 )
-from tablewright.operators.duplicates import drop_repeats
+from tablewright.operators.duplicates import store_distinct
 from tablewright.operators.outliers import trim_outliers
 from tablewright.operators.profile import missing_counts, quality_report
 from tablewright.operators.splits import (
@@ -113,7 +113,7 @@ def _run(
     raw = keyed_by(raw, key)
 
     # The only shuffle of whole rows. Every later step is a scan of some of their columns.
-    distinct = materialize(drop_repeats(raw))
+    distinct = store_distinct(raw)
     cleaner, _ = concurrently(
         output.spark,
         lambda: fill_and_tidy([key]).fit(distinct),

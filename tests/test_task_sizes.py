@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright import task_sizes
 from tablewright.operators.duplicates import store_distinct
-from tablewright.queries import cleaning, tables
+from tablewright.queries import cleaning, jobs, tables
 from tablewright.task_sizes import bounded_tasks
 from tests.comparing import assert_same_rows, recorded_plans
 
@@ -71,6 +71,8 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         (cleaning.impute_mode, REPEATS, "full_name"),
         (cleaning.impute_mode, VALUES, "min_by(value_text"),
         (cleaning.clean_table, REPEATS, "full_name"),
+        (jobs.preprocess_passengers, REPEATS, "full_name"),
+        (jobs.preprocess_passengers, VALUES, "min_by(value_text"),
     ],
 )
 def test_groupings_take_tasks_by_the_size_of_the_table(
