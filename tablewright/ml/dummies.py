@@ -12,8 +12,9 @@ from tablewright.errors import DataError, TooManyValuesError
 from tablewright.functions.names import column
 from tablewright.ml.base import ColumnEstimator, Stage, param
 from tablewright.ml.vocabulary import LabelEncoder, VocabularyModel
-from tablewright.operators.columns import text_columns
+from tablewright.operators.columns import select_columns, text_columns
 from tablewright.operators.frequencies import distinct_counts, present_values
+from tablewright.task_sizes import bounded_tasks
 
 # Dummy columns are part of the plan. This is far more of them than Spark can plan with.
 MAX_COLLECTED_VALUES = 100_000
@@ -49,7 +50,9 @@ class AutoEncoderModel(Stage, Model):
         """The number of dummies. If they are only listed, counting them takes a shuffle."""
         if self.has_dummy_columns:
             return len(self.dummy_columns)
-        sizes = distinct_counts(learned_from, list(self.get("baselines"))).collect()
+        names = list(self.get("baselines"))
+        with bounded_tasks(select_columns(learned_from, names)):
+            sizes = distinct_counts(learned_from, names).collect()
         return sum(row.n_distinct - 1 for row in sizes)
 
     def long_form(self, dataset: DataFrame, key: str) -> DataFrame:

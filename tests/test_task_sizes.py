@@ -73,6 +73,8 @@ def test_a_session_with_smaller_tasks_keeps_them(spark, configure):
         (cleaning.clean_table, REPEATS, "full_name"),
         (jobs.preprocess_passengers, REPEATS, "full_name"),
         (jobs.preprocess_passengers, VALUES, "min_by(value_text"),
+        (jobs.preprocess_all_datasets, REPEATS, "full_name"),
+        (jobs.preprocess_all_datasets, VALUES, "count(value_text"),
     ],
 )
 def test_groupings_take_tasks_by_the_size_of_the_table(
